@@ -1,0 +1,60 @@
+"""The rows that are shuffled between sweeps.
+
+All vectors that one block sends to another travel as a single row. Spark's cost per shuffled row
+is several times that of the arithmetic done with a vector, so a row per vector would dominate.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# ``recipient`` is the block that opens a parcel; ``block`` is the one that receives it next.
+SCHEMA = "recipient int, kind string, payload binary, block int"
+
+OWN, PARTNERS, SHARES, NOTES = "own", "partners", "shares", "notes"
+
+
+def vector_type(width: int) -> np.dtype:
+    """An entity's id, a bit for each fold that it is rated in, and its vectors end to end."""
+    return np.dtype([("id", "<i8"), ("folds", "<i8"), ("factors", "<f8", (width,))])
+
+
+def address(kind: str, recipients: Sequence[int], payloads: Sequence[bytes] | pa.Array) -> pa.Table:
+    return pa.table(
+        {
+            "recipient": pa.array(recipients, pa.int32()),
+            "kind": pa.repeat(kind, len(payloads)),
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )
+
+
+def wrap(kind: str, recipients: np.ndarray, records: np.ndarray) -> pa.Table:
+    """One parcel for each run of records with the same recipient."""
+    starts = np.flatnonzero(np.diff(recipients, prepend=-1))
+    offsets = np.append(starts, len(records)) * records.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    payloads = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return address(kind, recipients[starts], payloads.cast(pa.binary()))
+
+
+def payloads(parcels: pa.Table, kind: str) -> list[bytes]:
+    return parcels.filter(pc.equal(parcels["kind"], kind))["payload"].to_pylist()
+
+
+def unwrap(parcels: pa.Table, kind: str, width: int) -> np.ndarray:
+    """The vector records in all parcels of one kind."""
+    return np.frombuffer(b"".join(payloads(parcels, kind)), vector_type(width))
+
+
+def dispatch(outgoing: Sequence[pa.Table], working: Sequence[int] = (0, 1)) -> pa.Table:
+    """Choose who receives each parcel, given which sides work next (0 users, 1 items).
+
+    A resting block's parcels wait with its neighbor on the other side, which spares it a task.
+    """
+    parcels = pa.concat_tables(outgoing, promote_options="permissive")
+    recipients = parcels["recipient"].to_numpy()
+    resting = ~np.isin(recipients % 2, working)
+    return parcels.append_column("block", pa.array(recipients ^ resting, pa.int32()))
