@@ -1,7 +1,9 @@
-"""Moving vector columns between Arrow and NumPy inside tasks."""
+"""Linear algebra on batches of vectors inside tasks, where Spark has no function for it."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -15,3 +17,27 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as a column with one list per row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def times_matrix(vector: str, matrix: np.ndarray) -> Column:
+    """A vector column multiplied by a small constant matrix."""
+
+    @F.arrow_udf("array<double>")
+    def product(vectors: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(vectors) @ matrix)
+
+    return product(vector)
+
+
+def solve_ridge(gram: np.ndarray, moment: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
+    """Per row, the x that minimizes |Wx - r|² + penalty·|x|², given WᵀW and Wᵀr."""
+    ridge = np.multiply.outer(penalty, np.eye(moment.shape[1]))
+    return np.linalg.solve(gram + ridge, moment[:, :, None])[:, :, 0]
+
+
+def from_triangle(triangles: np.ndarray, rank: int) -> np.ndarray:
+    """The symmetric matrices whose lower triangles lie along the last axis."""
+    rows, columns = np.tril_indices(rank)
+    matrices = np.empty((*triangles.shape[:-1], rank, rank))
+    matrices[..., rows, columns] = matrices[..., columns, rows] = triangles
+    return matrices

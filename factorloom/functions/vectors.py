@@ -24,11 +24,12 @@ def is_sound(vector: str, rank: int) -> Column:
     return F.coalesce((F.size(vector) == rank) & F.forall(vector, is_finite), F.lit(False))
 
 
-def dot(left: str, right: str, rank: int) -> Column:
-    """The inner product, added up from the first component to the last."""
+def dot(left: str, right: str, rank: int, offset: int = 0) -> Column:
+    """The inner product of the ``rank`` components from ``offset`` on, added up in order."""
     if rank <= MAX_UNROLLED_RANK:
-        return F.expr(" + ".join(f"{left}[{k}] * {right}[{k}]" for k in range(rank)))
-    products = F.zip_with(left, right, lambda a, b: a * b)
+        terms = (f"{left}[{k}] * {right}[{k}]" for k in range(offset, offset + rank))
+        return F.expr(" + ".join(terms))
+    products = F.slice(F.zip_with(left, right, lambda a, b: a * b), offset + 1, rank)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
@@ -40,3 +41,9 @@ def componentwise(template: str, rank: int) -> Column:
 def norm(vector: str | Column) -> Column:
     """The Euclidean length, free of overflow and underflow in the squares."""
     return F.aggregate(vector, F.lit(0.0), lambda length, x: F.hypot(length, x))
+
+
+def gram_triangle(vector: str, rank: int) -> Column:
+    """An aggregate: the lower triangle, row by row, of the summed outer products of a vector."""
+    sums = (f"sum({vector}[{i}] * {vector}[{j}])" for i in range(rank) for j in range(i + 1))
+    return F.expr(f"array({', '.join(sums)})")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.draws import normal_vector
-from factorloom.functions.vectors import componentwise
+from factorloom.functions.vectors import componentwise, dot
 from factorloom.model import (
     DEFAULT_RANK,
     DEFAULT_SEED,
@@ -24,7 +24,8 @@ from factorloom.model import (
     by_side,
     per_side,
 )
-from factorloom.operators.scoring import residuals, squared_delta
+from factorloom.operators.scoring import residuals, squared_delta, squared_error
+from factorloom.sources.storage import Scratch, small_table
 
 # The gain times the busiest id's number of ratings that keeps steps stable on star ratings.
 STABLE_REACH = 0.1
@@ -76,21 +77,45 @@ def gradients(ratings: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def stepped(step_size: float, penalty: Penalty) -> Column:
-    """The row's ``factors`` after one step against its ``gradient`` and its penalty."""
-    weight = per_side(penalty.user, penalty.item)
-    return F.zip_with("factors", "gradient", lambda x, g: x - step_size * (g + 2 * weight * x))
-
-
-def step(ratings: DataFrame, model: Model, step_size: float, penalty: Penalty) -> Model:
-    """Move both sides from the same old vectors. Vectors without a scored rating disappear."""
-    vectors = model.stacked().join(gradients(ratings, model), ENTITY)
-    moved = vectors.withColumn("factors", stepped(step_size, penalty))
-    return Model.from_stacked(moved, model.rank)
+def stepped(vector: str, step_size: float, weight: Column) -> Column:
+    """The row's ``vector`` after one step against its ``gradient`` and its penalty ``weight``."""
+    return F.zip_with(vector, "gradient", lambda x, g: x - step_size * (g + 2 * weight * x))
 
 
 def step_side(
     ratings: DataFrame, model: Model, side: Side, step_size: float, penalty: Penalty
 ) -> DataFrame:
-    """One side's vector table after a step; the other side's sums are never computed."""
-    return step(ratings, model, step_size, penalty).table(side)
+    """One side's vector table after a step. Vectors without a scored rating disappear.
+
+    Stepping both sides from the same ``model`` is one iteration of gradient descent.
+    """
+    pull = componentwise(f"sum(2 * delta * {side.other.vector}[{{k}}])", model.rank)
+    pulls = residuals(ratings, model, first=side).groupBy(side.key).agg(pull.alias("gradient"))
+    moved = stepped(side.vector, step_size, F.lit(penalty.of(side.name)))
+    return model.table(side).join(pulls, side.key).select(side.key, moved.alias(side.vector))
+
+
+def step_report(ratings: DataFrame, model: Model, gain: float, penalty: Penalty) -> DataFrame:
+    """The objective and RMSE before and after one step on both sides, with a capped gain.
+
+    Only vectors with a scored rating count. Without any there is no row.
+    """
+    rows = []
+    with Scratch(ratings.sparkSession) as scratch:
+        entities = scratch.save(model.stacked().join(gradients(ratings, model), ENTITY))
+        busiest = entities.agg(F.max("n_ratings")).first()[0]
+        if busiest:
+            gain, weight = capped_gain(gain, busiest), per_side(penalty.user, penalty.item)
+            entities = entities.withColumn("moved", stepped("factors", gain, weight))
+            n_train, error_before, penalty_before, penalty_after = entities.agg(
+                F.sum(per_side("n_ratings", 0)),
+                F.sum(per_side("squared_error", 0.0)),
+                *(F.sum(weight * dot(x, x, model.rank)) for x in ("factors", "moved")),
+            ).first()
+            after = Model.from_stacked(entities.withColumn("factors", F.col("moved")), model.rank)
+            error_after = squared_error(ratings, after).first().squared_error
+            objectives = error_before + penalty_before, error_after + penalty_after
+            rmses = math.sqrt(error_before / n_train), math.sqrt(error_after / n_train)
+            rows.append((n_train, gain, *objectives, *rmses))
+    figures = "objective_before double, objective_after double, rmse_before double, rmse_after double"
+    return small_table(ratings.sparkSession, rows, f"n_train long, gain double, {figures}")

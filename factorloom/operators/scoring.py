@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import root_mean, sum_or_zero
 from factorloom.functions.vectors import dot
-from factorloom.model import SIDES, Model, Penalty, per_side
+from factorloom.model import SIDES, USER, Model, Penalty, Side, per_side
 
 
-def attach_vectors(rows: DataFrame, model: Model, how: str = "inner") -> DataFrame:
-    """Add ``u`` and ``v``. Rows that lack one drop out, or get a null with ``how='left'``."""
-    joined = rows.join(model.users, "user_id", how).join(model.items, "item_id", how)
-    return joined.select(*rows.columns, "u", "v")
+def attach_vectors(
+    rows: DataFrame, model: Model, how: str = "inner", first: Side = USER
+) -> DataFrame:
+    """Add ``u`` and ``v``. Rows that lack one drop out, or get a null with ``how='left'``.
+
+    Join ``first`` on the side that the result will be grouped by. Grouping on the last join's key
+    would reuse its partitions, and Spark would then leave a busy id's partition whole.
+    """
+    joined = rows
+    for side in (first, first.other):
+        joined = joined.join(model.table(side), side.key, how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def matched(rows: DataFrame, model: Model) -> DataFrame:
@@ -27,14 +35,15 @@ def matched(rows: DataFrame, model: Model) -> DataFrame:
     return kept.select(*rows.columns)
 
 
-def predict(pairs: DataFrame, model: Model, how: str = "inner") -> DataFrame:
+def predict(pairs: DataFrame, model: Model, how: str = "inner", first: Side = USER) -> DataFrame:
     """Add both vectors and their inner product, ``prediction``."""
-    return attach_vectors(pairs, model, how).withColumn("prediction", dot("u", "v", model.rank))
+    joined = attach_vectors(pairs, model, how, first)
+    return joined.withColumn("prediction", dot("u", "v", model.rank))
 
 
-def residuals(ratings: DataFrame, model: Model, how: str = "inner") -> DataFrame:
+def residuals(rows: DataFrame, model: Model, how: str = "inner", first: Side = USER) -> DataFrame:
     """Add both vectors, ``prediction`` and ``delta``, which is prediction minus rating."""
-    return predict(ratings, model, how).withColumn("delta", F.col("prediction") - F.col("rating"))
+    return predict(rows, model, how, first).withColumn("delta", F.expr("prediction - rating"))
 
 
 def squared_delta() -> Column:

@@ -8,6 +8,7 @@ restarted job can simply try again. A table has one writer at a time.
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 
@@ -29,6 +30,7 @@ class Versions:
         self.spark = spark
         self.path = path
         self._complete: dict[int, str] = {}
+        self._known_details: dict[int, dict] = {}
 
     def numbers(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -81,7 +83,10 @@ class Versions:
         return self._complete[number]
 
     def _details(self, number: int) -> dict:
-        return json.loads(storage.read_small_file(self.spark, f"{self._folder(number)}/{_DETAILS}"))
+        if number not in self._known_details:
+            text = storage.read_small_file(self.spark, f"{self._folder(number)}/{_DETAILS}")
+            self._known_details[number] = json.loads(text)
+        return self._known_details[number]
 
 
 class KeyedTable:
@@ -124,3 +129,29 @@ class KeyedTable:
         numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
         rows = reduce(DataFrame.unionByName, numbered)
         return rows.groupBy(*self.keys).agg(F.max_by(row, "_layer").alias("_row")).select("_row.*")
+
+
+class DailyLog:
+    """An append-only table whose rows have a ``day`` number, and that can be read by day."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = Versions(spark, path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows, which are read twice. Repeating a ``batch_id`` has no effect."""
+        per_day = [list(row) for row in rows.groupBy("day").count().collect()]
+        self.versions.commit(batch_id, {"rows": rows.sortWithinPartitions("day")}, per_day=per_day)
+
+    def rows_per_day(self, batch_id: int | None = None) -> Counter[int]:
+        """The row counts of one batch, or of the whole log."""
+        counts = Counter()
+        for number in self.versions.numbers() if batch_id is None else [batch_id]:
+            counts.update(dict(self.versions.facts(number)["per_day"]))
+        return counts
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        """The rows of some days. Batches that hold none of them are not opened."""
+        days, numbers = set(days), self.versions.numbers()
+        holding = [number for number in numbers if days & self.rows_per_day(number).keys()]
+        rows = self.versions.read("rows", holding or numbers[-1:])
+        return rows.where(f"day IN ({', '.join(map(str, days))})" if days else "false")

@@ -137,7 +137,7 @@ class _Work:
         self._own, self._sweep = own, sweep
         self._vectors = self._per_rule(own)
         self._trained = [own["folds"] & fold_mask(rule.split.train) != 0 for rule in sweep.rules]
-        self._notes: dict[tuple[int, str], float] = defaultdict(float)
+        self._notes: dict[tuple[int, str], float | np.ndarray] = defaultdict(float)
 
     def begin(self, partners: np.ndarray, n_blocks: int) -> list[pa.Table]:
         rectangles = list(self._rectangles(np.unique(partners["id"], return_index=True)[1]))
@@ -167,7 +167,10 @@ class _Work:
 
     def notes_as_json(self) -> bytes:
         stamp = {"label": self._sweep.label, "noted_at": time.time()}
-        notes = [dict(stamp, rule=r, name=n, value=value) for (r, n), value in self._notes.items()]
+        notes = [
+            {**stamp, "rule": rule, "name": name, "values": np.ravel(value).tolist()}
+            for (rule, name), value in self._notes.items()
+        ]
         return json.dumps(notes).encode()
 
     def _update(self, index: int, rows: np.ndarray, sums: np.ndarray) -> None:
@@ -176,7 +179,7 @@ class _Work:
             rows, rule = rows[trained], self._sweep.rules[index]
             vectors[rows], notes = rule.update(self._side, vectors[rows], sums[trained])
             for name, value in notes.items():
-                self._notes[index, name] += float(value)
+                self._notes[index, name] += value
 
     def _per_rule(self, records: np.ndarray) -> list[np.ndarray]:
         return np.hsplit(records["factors"], np.cumsum([r.width for r in self._sweep.rules])[:-1])

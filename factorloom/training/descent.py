@@ -68,10 +68,11 @@ class Options:
 
 
 class Trial(NamedTuple):
-    """One model to train."""
+    """One model to train. ``name`` marks its lines in the log."""
 
     split: Split
     options: Options
+    name: str = "model"
 
 
 class Iteration(NamedTuple):
@@ -147,12 +148,22 @@ class Run:
     history: list[Iteration] = field(default_factory=list)
     stop: Stop | None = None
 
+    def __str__(self) -> str:
+        return (
+            f"{self.trial.name}: {self.sizes.n_train} training rows, {self.n_test} test rows, "
+            f"{self.sizes.n_users} users, {self.sizes.n_items} items"
+        )
+
+    @property
+    def has_empty_set(self) -> bool:
+        return not self.sizes.n_train or (bool(self.trial.split.test) and not self.n_test)
+
     def step_size(self, iteration: int) -> float:
         options = self.trial.options
         busiest = self.sizes.busiest if options.scaling == "busiest" else 0
         return capped_gain(options.gain, busiest) / iteration**options.power
 
-    def record(self, figures: dict[str, float], elapsed_s: float) -> None:
+    def record(self, figures: Notes, elapsed_s: float) -> None:
         number, error = len(self.history) + 1, figures["test_error"]
         n_scored = round(figures["n_scored"])
         entry = Iteration(
@@ -167,7 +178,7 @@ class Run:
             rmse_scored=math.sqrt(error / n_scored) if n_scored else None,
         )
         self.history.append(entry)
-        log.info("%s: %s", self.trial.split, entry)
+        log.info("%s: %s", self.trial.name, entry)
 
     def check(self, stop_rule: StopRule) -> None:
         options = self.trial.options
@@ -216,16 +227,18 @@ def train(
     stop_rule: StopRule = on_convergence,
     history: Sequence[Iteration] = (),
     on_save: Callable[[Fit], None] | None = None,
+    allow_empty: bool = False,
 ) -> Fit:
     """Train one model on usable ratings: on all of them, or on the folds that ``split`` names.
 
     Training begins with random vectors, or with those of ``start``, and then ignores ratings that
     ``start`` cannot score. To continue an earlier run, pass its model and its ``history``.
-    ``on_save`` receives the model every ``options.save_every`` iterations and at the end.
+    ``on_save`` receives the model every ``options.save_every`` iterations and at the end. An empty
+    training or test set raises ``ValueError`` unless ``allow_empty`` is set.
     """
     if split is None:
         ratings, split = as_one_fold(ratings), EVERYTHING
-    with _prepared(ratings, [Trial(split, options)], start) as (matrix, (run,)):
+    with _prepared(ratings, [Trial(split, options)], start, allow_empty) as (matrix, (run,)):
 
         def fit_of(vectors: DataFrame) -> Fit:
             fit = Fit(Model.from_stacked(vectors, options.rank), run)
@@ -249,9 +262,10 @@ def run_trials(
     trials: Sequence[Trial],
     start: Model | None = None,
     stop_rule: StopRule = on_convergence,
+    allow_empty: bool = False,
 ) -> list[Run]:
     """Train many models in shared passes over the ratings, keeping only their histories."""
-    with _prepared(ratings, trials, start) as (matrix, runs):
+    with _prepared(ratings, trials, start, allow_empty) as (matrix, runs):
         for group in matrix.sharing([trial.options.rank for trial in trials]):
             descent = _Descent(matrix, runs[group], start, stop_rule)
             while not all(run.stop for run in runs[group]):
@@ -261,7 +275,7 @@ def run_trials(
 
 @contextmanager
 def _prepared(
-    ratings: DataFrame, trials: Sequence[Trial], start: Model | None
+    ratings: DataFrame, trials: Sequence[Trial], start: Model | None, allow_empty: bool
 ) -> Iterator[tuple[RatingMatrix, list[Run]]]:
     splits, ranks = [t.split for t in trials], [t.options.rank for t in trials]
     if start and set(ranks) != {start.rank}:
@@ -273,9 +287,12 @@ def _prepared(
         if start and tested:
             counts = dict(ratings.where(in_folds(tested)).groupBy("fold").count().collect())
             n_test = {split: sum(counts.get(fold, 0) for fold in split.test) for split in splits}
-        for split in n_test:
-            log.info("%s: %s", split, matrix.sizes[split])
-        yield matrix, [Run(t, matrix.sizes[t.split], n_test[t.split]) for t in trials]
+        runs = [Run(trial, matrix.sizes[trial.split], n_test[trial.split]) for trial in trials]
+        for run in runs:
+            log.info("%s", run)
+            if run.has_empty_set and not allow_empty:
+                raise ValueError(f"empty training or test set for {run}")
+        yield matrix, runs
 
 
 class _Descent:
@@ -327,7 +344,7 @@ class _Descent:
 
     @staticmethod
     def _step(run: Run, iteration: int) -> GradientStep:
-        split, options = run.trial
+        split, options, _ = run.trial
         per_rating = options.scaling == "own"
         return GradientStep(
             split, options.rank, run.step_size(iteration), options.penalty, per_rating

@@ -16,7 +16,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.draws import bucket
@@ -30,6 +31,8 @@ from factorloom.training.rules import Notes, Sweep
 MAX_FOLDS = 63
 # Models share a sweep up to at least this total width, and beyond it while memory allows.
 SHARED_WIDTH = 64
+# A lost executor costs at most this many sweeps of its blocks.
+LONGEST_CHAIN = 13
 
 EVERYTHING = Split(train=(0,))
 
@@ -65,14 +68,20 @@ class Totals:
     """The notes of the sweeps that led to a state, added up over all users and items."""
 
     def __init__(self, state: State):
-        entries = "array<struct<label int, rule int, name string, value double, noted_at double>>"
-        notes = state.parcels.where(F.col("kind") == parcels.NOTES)
-        notes = notes.select(F.inline(F.from_json(F.col("payload").cast("string"), entries)))
-        totals = notes.groupBy("label", "rule", "name").agg(F.sum("value"), F.max("noted_at"))
+        entry = "struct<label int, rule int, name string, values array<double>, noted_at double>"
+        text = F.col("payload").cast("string")
+        totals = (
+            state.parcels.where(F.col("kind") == parcels.NOTES)
+            .select(F.inline(F.from_json(text, f"array<{entry}>")))
+            .select("*", F.posexplode("values").alias("position", "value"))
+            .groupBy("label", "rule", "name", "position")
+            .agg(F.sum("value"), F.max("noted_at"))
+        )
         self._figures: dict[tuple[int, int], Notes] = defaultdict(lambda: defaultdict(float))
         self.finished_at: dict[int, float] = defaultdict(float)
-        for label, rule, name, value, noted_at in totals.collect():
-            self._figures[label, rule][name] = value
+        for label, rule, name, position, value, noted_at in sorted(totals.collect()):
+            figures = self._figures[label, rule]
+            figures[name] = np.append(figures[name], value) if position else value
             self.finished_at[label] = max(self.finished_at[label], noted_at)
 
     def of(self, label: int = 0, rule: int = 0) -> Notes:
@@ -97,8 +106,8 @@ class RatingMatrix:
         used = Split(tuple(sorted({fold for s in splits for fold in s.train + s.test})))
         if any(not 0 <= fold < MAX_FOLDS for fold in used.train):
             raise ValueError(f"folds must be numbered from 0 to at most {MAX_FOLDS - 1}")
-        ratings = ratings.where(in_folds(used.train)).select(
-            *(F.col(key).cast("long") for key in PAIR), F.col("rating").cast("double"), "fold"
+        ratings = ratings.where(in_folds(used.train)).selectExpr(
+            "bigint(user_id)", "bigint(item_id)", "double(rating)", "int(fold)"
         )
         distinct = list(dict.fromkeys([used, *splits]))
         self.sizes: dict[Split, Row] = {
@@ -136,17 +145,18 @@ class RatingMatrix:
     def sweep(self, state: State, sweeps: Sequence[Sweep]) -> State:
         """The state after ``sweeps``, with their notes and no earlier ones.
 
-        Nothing runs yet. The sweeps form one plan with a shuffle each, or two if an id is spread.
+        Up to ``LONGEST_CHAIN`` sweeps form one lazy plan with a shuffle each, or two if some id is
+        spread. Longer runs are saved in between.
         """
         state = state._replace(parcels=state.parcels.where(F.col("kind") == parcels.OWN))
-        if sweeps:
-            state = self._visit(state, sweeps[0].sides, send=True)
-        for sweep, following in zip(sweeps, [*sweeps[1:], None]):
-            work = {"begin": sweep}
-            if self.has_spread_entities:
-                state, work = self._visit(state, sweep.sides, **work), {"finish": sweep}
-            sides = following.sides if following else SIDES
-            state = self._visit(state, sides, send=following is not None, **work)
+        saved = None
+        for first in range(0, len(sweeps), LONGEST_CHAIN):
+            if first:
+                state = self.save(state)
+                if saved:
+                    self.release(saved)
+                saved = state
+            state = self._chain(state, sweeps[first : first + LONGEST_CHAIN])
         return state
 
     def save(self, state: State) -> State:
@@ -224,20 +234,40 @@ class RatingMatrix:
             ratings = ratings.join(F.broadcast(ids), side.key, "left")
         return ratings.fillna(1, ["user_pieces", "item_pieces"])
 
-    def _visit(self, state: State, sides_next: Sequence[Side], **work) -> State:
+    def _chain(self, state: State, sweeps: Sequence[Sweep]) -> State:
+        """A block sends its vectors on in the same task that updates them, where it can."""
+        sent = False
+        for sweep, following in zip(sweeps, [*sweeps[1:], None]):
+            if not sent:
+                state = self._visit(state, SIDES, sweep.sides, send=True)
+            work = {"begin": sweep}
+            if self.has_spread_entities:
+                state = self._visit(state, sweep.sides, sweep.sides, **work)
+                work = {"finish": sweep}
+            sent = bool(following) and all(side.other in sweep.sides for side in following.sides)
+            sides_next = following.sides if sent else SIDES
+            state = self._visit(state, sweep.sides, sides_next, send=sent, **work)
+        return state
+
+    def _visit(
+        self, state: State, sides: Sequence[Side], sides_next: Sequence[Side], **work
+    ) -> State:
         work.update(
             width=state.width,
             n_blocks=2 * self.blocks_per_side,
             working_next=[SIDES.index(side) for side in sides_next],
         )
-        visited = self._with_blocks(state.parcels).applyInArrow(
-            lambda block, received: blocks.visit(block, received, **work), state.parcels.schema
+        visited = self._with_blocks(state.parcels, sides).applyInArrow(
+            lambda block, received: blocks.visit(block, received, **work), parcels.SCHEMA
         )
         return state._replace(parcels=visited)
 
-    def _with_blocks(self, rows: DataFrame):
+    def _with_blocks(self, rows: DataFrame, sides: Sequence[Side] = SIDES) -> PandasCogroupedOps:
+        in_place = self._blocks
+        if len(sides) == 1:
+            in_place = in_place.where(f"block % 2 = {SIDES.index(sides[0])}")
         # Renaming the columns tells this use of the blocks apart from earlier ones in ``rows``.
-        in_place = self._blocks.toDF(*self._blocks.columns)
+        in_place = in_place.toDF(*self._blocks.columns)
         return in_place.groupBy("block").cogroup(self._partitioned(rows).groupBy("block"))
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:

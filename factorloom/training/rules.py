@@ -10,7 +10,7 @@ import numpy as np
 from factorloom.model import SIDES, Side
 from factorloom.operators.ratings import Split
 
-Notes = dict[str, float]
+Notes = dict[str, float | np.ndarray]
 
 
 class Batch(NamedTuple):
