@@ -31,7 +31,7 @@ parts AS (
         try_cast(regexp_extract(body, '^\(([+-]?\d+),', 1) AS BIGINT) AS entity_id,
         string_split(regexp_extract(body, '^\([^,]*,array\(\[(.*)\]\)\)$', 1), ',') AS words,
         list_transform(words, lambda x: try_cast(x AS DOUBLE)) AS numbers,
-        list_filter(words, lambda x: x ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+        list_filter(words, lambda x: x SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
             AND isfinite(try_cast(x AS DOUBLE))) AS good_words
     FROM records
 )

@@ -16,8 +16,11 @@ stored AS (
     UNION ALL SELECT 'item', item_id, v FROM item_factors
 ),
 sound AS MATERIALIZED (
-    SELECT * FROM stored
-    WHERE len(factors) = 10 AND len(list_filter(factors, lambda x: isfinite(x))) = 10
+    SELECT * FROM (
+        SELECT side, entity_id, list_filter(factors, lambda x: isfinite(x)) AS factors
+        FROM stored WHERE len(factors) = 10
+    )
+    WHERE len(factors) = 10
 ),
 users AS (SELECT entity_id AS user_id, factors AS u FROM sound WHERE side = 'user'),
 items AS (SELECT entity_id AS item_id, factors AS v FROM sound WHERE side = 'item'),
@@ -58,10 +61,10 @@ line_fields AS (
 ),
 parsed_lines AS (
     SELECT line_id, folder,
-        if(field[1] ~ '[+-]?\d+', try_cast(field[1] AS BIGINT), NULL) AS user_id,
-        if(field[2] ~ '[+-]?\d+', try_cast(field[2] AS BIGINT), NULL) AS item_id,
+        if(field[1] SIMILAR TO '[+-]?\d+', try_cast(field[1] AS BIGINT), NULL) AS user_id,
+        if(field[2] SIMILAR TO '[+-]?\d+', try_cast(field[2] AS BIGINT), NULL) AS item_id,
         if(
-            lower(field[3]) ~ '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)',
+            lower(field[3]) SIMILAR TO '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)',
             try_cast(field[3] AS DOUBLE),
             NULL
         ) AS rating,
@@ -74,6 +77,7 @@ parsed_lines AS (
     FROM line_fields
 ),
 fold_lines AS (
-    SELECT try_cast(folder[5] AS INTEGER) AS fold, * FROM parsed_lines WHERE folder ~ 'fold[0-4]'
+    SELECT try_cast(folder[5] AS INTEGER) AS fold, *
+    FROM parsed_lines WHERE folder SIMILAR TO 'fold[0-4]'
 )
 """

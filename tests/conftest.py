@@ -34,7 +34,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -51,3 +51,8 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
