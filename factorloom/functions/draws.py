@@ -4,24 +4,19 @@ Unlike ``rand`` and ``randn``, they give the same value however the rows are ord
 partitioned, and when a lost task runs again.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def normal_vector(seed: int, rank: int, *keys: str | Column) -> Column:
-    """``rank`` independent standard-normal numbers, by the Box-Muller transform of a hash."""
-
-    def uniform(digest: Column, start: int) -> Column:
-        return (F.conv(F.substring(digest, start, 8), 16, 10).cast("long") + 0.5) / 2.0**32
-
-    def normal(digest: Column) -> Column:
-        return F.sqrt(-2 * F.ln(uniform(digest, 1))) * F.cos(2 * math.pi * uniform(digest, 9))
+def normal_vector(seed: int, rank: int, *keys: str) -> Column:
+    """``rank`` independent standard-normal numbers, by the Box-Muller transform of a hash.
 
-    components = F.sequence(F.lit(0), F.lit(rank - 1))
-    digests = F.transform(components, lambda k: F.md5(F.concat_ws(":", F.lit(seed), *keys, k)))
-    return F.transform(digests, normal)
+    ``keys`` are SQL expressions. A shorter vector is the beginning of a longer one.
+    """
+    digest = f"md5(concat_ws(':', '{seed}', {', '.join(keys)}, k))"
+    a, b = (f"(bigint(conv(substr(h, {at}, 8), 16, 10)) + 0.5D) / {2**32}D" for at in (1, 9))
+    digests = f"transform(sequence(0, {rank - 1}), k -> {digest})"
+    return F.expr(f"transform({digests}, h -> sqrt(-2 * ln({a})) * cos(2 * pi() * {b}))")
 
 
 def bucket(n_buckets: int | Column, *keys: str | Column) -> Column:

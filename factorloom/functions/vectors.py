@@ -5,23 +5,27 @@ code while it interprets higher-order functions.
 """
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Beyond this rank a spelled-out sum outgrows the methods that the JVM will compile.
 MAX_UNROLLED_RANK = 32
+LARGEST = sys.float_info.max
 
 
 def is_finite(number: str | Column) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null."""
-    number = F.col(number) if isinstance(number, str) else number
-    return number.between(-sys.float_info.max, sys.float_info.max)
+    if isinstance(number, str):
+        return F.expr(f"{number} >= -{LARGEST}D AND {number} <= {LARGEST}D")
+    return number.between(-LARGEST, LARGEST)
 
 
 def is_sound(vector: str, rank: int) -> Column:
     """Whether a vector has exactly ``rank`` finite components; never null."""
-    return F.coalesce((F.size(vector) == rank) & F.forall(vector, is_finite), F.lit(False))
+    finite = f"forall({vector}, x -> abs(x) <= {LARGEST}D)"
+    return F.expr(f"coalesce(size({vector}) = {rank} AND {finite}, false)")
 
 
 def dot(left: str, right: str, rank: int, offset: int = 0) -> Column:
@@ -38,6 +42,11 @@ def componentwise(template: str, rank: int) -> Column:
     return F.expr(f"array({', '.join(template.format(k=k) for k in range(rank))})")
 
 
+def end_to_end(vectors: Sequence[str]) -> Column:
+    """Several vectors, each given as SQL, joined into one."""
+    return F.expr(f"concat({', '.join(vectors)})")
+
+
 def norm(vector: str | Column) -> Column:
     """The Euclidean length, free of overflow and underflow in the squares."""
     return F.aggregate(vector, F.lit(0.0), lambda length, x: F.hypot(length, x))

@@ -57,8 +57,8 @@ class Model:
     def from_stacked(cls, vectors: DataFrame, rank: int) -> Model:
         """Build a model from ``(side, entity_id, factors)`` rows."""
         users, items = (
-            vectors.where(F.col("side") == side.name).select(
-                F.col("entity_id").alias(side.key), F.col("factors").alias(side.vector)
+            vectors.where(f"side = '{side.name}'").selectExpr(
+                f"entity_id AS {side.key}", f"factors AS {side.vector}"
             )
             for side in SIDES
         )
@@ -70,10 +70,8 @@ class Model:
     def stacked(self) -> DataFrame:
         """Both tables as ``(side, entity_id, factors)`` rows."""
         users, items = (
-            self.table(side).select(
-                F.lit(side.name).alias("side"),
-                F.col(side.key).alias("entity_id"),
-                F.col(side.vector).alias("factors"),
+            self.table(side).selectExpr(
+                f"'{side.name}' AS side", f"{side.key} AS entity_id", f"{side.vector} AS factors"
             )
             for side in SIDES
         )
@@ -87,11 +85,11 @@ class Model:
 
 def by_side(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """List each row under its user and under its item, as ``(side, entity_id, *columns)``."""
-    doubled = rows.withColumn("side", F.explode(F.lit([side.name for side in SIDES])))
+    doubled = rows.selectExpr("*", "explode(array('user', 'item')) AS side")
     return doubled.select("side", per_side("user_id", "item_id").alias("entity_id"), *columns)
 
 
 def per_side(for_user: str | float, for_item: str | float) -> Column:
     """Choose between two column names, or two numbers, by the row's ``side``."""
-    user, item = (F.col(x) if isinstance(x, str) else F.lit(x) for x in (for_user, for_item))
-    return F.when(F.col("side") == USER.name, user).otherwise(item)
+    user, item = (f"{x}D" if isinstance(x, float) else x for x in (for_user, for_item))
+    return F.expr(f"if(side = 'user', {user}, {item})")

@@ -5,6 +5,7 @@ over the same ratings use ``factorloom.training``, which shuffles the ratings on
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,7 @@ from factorloom.model import (
     DEFAULT_RANK,
     DEFAULT_SEED,
     ENTITY,
-    ITEM,
     SIDES,
-    USER,
     Model,
     Penalty,
     Side,
@@ -38,17 +37,23 @@ def capped_gain(gain: float, busiest: int) -> float:
     return min(gain, STABLE_REACH / busiest) if busiest else gain
 
 
-def starting_vector(rank: int, seed: int, mean_rating: float | None = None) -> Column:
-    """The standard-normal start of the row's ``side`` and ``entity_id``.
+def starting_vector(rank: int, seed: int) -> Column:
+    """The standard-normal start of the row's ``side`` and ``entity_id``."""
+    return normal_vector(seed, rank, "if(side = 'user', 'u', 'v')", "entity_id")
 
-    With ``mean_rating`` the draw is shrunk and shifted so that predictions begin near that value.
-    """
-    letter = F.when(F.col("side") == USER.name, USER.vector).otherwise(ITEM.vector)
-    draw = normal_vector(seed, rank, letter, "entity_id")
-    if mean_rating is None:
-        return draw
+
+def near_mean(draw: str, rank: int, mean_rating: float) -> str:
+    """SQL that shrinks and shifts a normal ``draw``, so that predictions begin near the mean."""
     level = math.sqrt(max(abs(mean_rating), 1.0) / rank)
-    return F.transform(draw, lambda x: level * (1 + START_SCATTER * x))
+    return f"transform({draw}, x -> {level}D * (1 + {START_SCATTER}D * x))"
+
+
+def with_draws(entities: DataFrame, wanted: Sequence[tuple[int, int]]) -> tuple[DataFrame, list[str]]:
+    """Draw once per seed for many models, and give SQL for the draw of each ``(rank, seed)``."""
+    longest, seeds = max(rank for rank, _ in wanted), sorted({seed for _, seed in wanted})
+    draws = {f"draw_{k}": starting_vector(longest, seed) for k, seed in enumerate(seeds)}
+    parts = [f"slice(draw_{seeds.index(seed)}, 1, {rank})" for rank, seed in wanted]
+    return entities.withColumns(draws), parts
 
 
 def random_vectors(

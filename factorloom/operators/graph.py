@@ -30,8 +30,7 @@ def dense_core(ratings: DataFrame, min_partners: int) -> DataFrame:
             # Ids that were peeled off earlier have only negative rows here.
             total, present = F.sum("n_ratings").alias("n_ratings"), F.max("n_ratings") > 0
             lowered = changes.groupBy(*ENTITY).agg(total, present.alias("present"))
-            before, counts = counts, scratch.save(lowered.where("present").drop("present"))
-            scratch.release(before)
+            counts = scratch.save(lowered.where("present").drop("present"), replacing=counts)
         core = materialize(counts)
     kept = ratings
     for side in SIDES:

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.draws import bucket
-from factorloom.functions.numbers import sum_or_zero
 from factorloom.functions.vectors import is_finite
-from factorloom.model import DEFAULT_SEED, ENTITY, PAIR, USER, by_side
+from factorloom.model import DEFAULT_SEED, ENTITY, PAIR, by_side
 from factorloom.operators.ordered import numbered
 from factorloom.sources.storage import materialize
 
@@ -38,7 +37,7 @@ def cross_validation_splits(n_folds: int) -> list[Split]:
 
 
 def has_both_ids() -> Column:
-    return F.isnotnull("user_id") & F.isnotnull("item_id")
+    return F.expr("user_id IS NOT NULL AND item_id IS NOT NULL")
 
 
 def usable(ratings: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def usable(ratings: DataFrame) -> DataFrame:
 
 
 def in_folds(folds: Sequence[int]) -> Column:
-    return F.expr(f"fold IN ({', '.join(map(str, folds))})") if folds else F.lit(False)
+    return F.expr(_fold_filter(folds))
 
 
 def label_split(ratings: DataFrame, split: Split) -> DataFrame:
@@ -98,25 +97,27 @@ def split_sizes(ratings: DataFrame, splits: Sequence[Split]) -> DataFrame:
     that any one of them has, and ``train_mean`` is the mean training rating, or 0 without any.
     """
     per_entity, overall = [], []
-    is_user = F.col("side") == USER.name
-    for index, split in enumerate(splits):
-        train, test = F.col(f"train_{index}"), F.col(f"test_{index}")
+    for k, split in enumerate(splits):
+        train, test = _fold_filter(split.train), _fold_filter(split.test)
         per_entity += [
-            F.count_if(in_folds(split.train)).alias(f"train_{index}"),
-            F.count_if(in_folds(split.test)).alias(f"test_{index}"),
-            F.sum(F.when(in_folds(split.train), F.col("rating"))).alias(f"sum_{index}"),
+            f"count_if({train}) AS train_{k}",
+            f"count_if({test}) AS test_{k}",
+            f"sum(if({train}, rating, 0)) AS sum_{k}",
         ]
-        mean = F.try_divide(F.sum(f"sum_{index}"), F.sum(train))
         overall.append(
-            F.struct(
-                F.lit(index).alias("split"),
-                sum_or_zero(F.when(is_user, train)).alias("n_train"),
-                sum_or_zero(F.when(is_user, test)).alias("n_test"),
-                F.count_if(is_user & (train > 0)).alias("n_users"),
-                F.count_if(~is_user & (train > 0)).alias("n_items"),
-                F.coalesce(F.max(train), F.lit(0)).alias("busiest"),
-                F.coalesce(mean, F.lit(0.0)).alias("train_mean"),
-            )
+            f"""struct(
+                {k} AS split,
+                coalesce(sum(if(side = 'user', train_{k}, 0)), 0) AS n_train,
+                coalesce(sum(if(side = 'user', test_{k}, 0)), 0) AS n_test,
+                count_if(side = 'user' AND train_{k} > 0) AS n_users,
+                count_if(side = 'item' AND train_{k} > 0) AS n_items,
+                coalesce(max(train_{k}), 0) AS busiest,
+                coalesce(try_divide(sum(sum_{k}), sum(train_{k})), 0) AS train_mean
+            )"""
         )
-    entities = by_side(ratings, "fold", "rating").groupBy(*ENTITY).agg(*per_entity)
-    return entities.agg(F.array(*overall).alias("sizes")).select(F.inline("sizes"))
+    entities = by_side(ratings, "fold", "rating").groupBy(*ENTITY).agg(*map(F.expr, per_entity))
+    return entities.agg(F.expr(f"array({', '.join(overall)}) AS sizes")).select(F.inline("sizes"))
+
+
+def _fold_filter(folds: Sequence[int]) -> str:
+    return f"fold IN ({', '.join(map(str, folds))})" if folds else "false"

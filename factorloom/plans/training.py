@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from factorloom.model import DEFAULT_RANK, ENTITY, Penalty
 from factorloom.operators.gradients import starting_vector
 from factorloom.operators.ratings import Split
-from factorloom.operators.scoring import matched
 from factorloom.plans.settings import HOLD_OUT, N_FOLDS, PENALTY, output_folder
 from factorloom.sources.model_store import load_model, require_unused, save_model
 from factorloom.sources.rating_text import unpack_folds
@@ -107,9 +106,11 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from the stored model until a step changes the objective by under 0.005 per rating."""
-    tables = Tables(spark, data_dir)
-    tolerance = matched(tables.usable_ratings(), tables.model()).count() / 200
-    model, run = _from_stored(spark, data_dir, replace(WARM, epsilon=tolerance, save_every=5))
+
+    def settled(run: descent.Run) -> descent.Stop | None:
+        return descent.on_convergence(run, epsilon=run.sizes.n_train / 200)
+
+    model, run = _from_stored(spark, data_dir, replace(WARM, save_every=5), stop_rule=settled)
     outcome = {"iterations": F.lit(run.stop.steps), "stop_reason": F.lit(run.stop.reason)}
     return model.stacked().withColumns(outcome)
 

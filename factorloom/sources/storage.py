@@ -88,6 +88,7 @@ class Scratch:
         self._spark = spark
         self._folder = fresh_path(spark, "scratch")
         self._tables: dict[DataFrame, str] = {}
+        self._holds_results = False
         self._system, self._location = _locate(spark, self._folder)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
@@ -98,22 +99,35 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self.close()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return a scan of the result."""
+    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once and return a scan of the result.
+
+        Then remove ``replacing`` if it is a table saved here; any other DataFrame is left alone.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._tables[table] = path
+        if replacing in self._tables:
+            self._remove(replacing)
         return table
 
-    def release(self, table: DataFrame) -> None:
-        """Remove a table that ``save`` returned; any other DataFrame is left alone."""
-        if table in self._tables:
-            self._system.delete(_locate(self._spark, self._tables.pop(table))[1], True)
+    def keep(self, table: DataFrame) -> bool:
+        """Let a table last until the application ends. False if it was not saved here."""
+        is_ours = self._tables.pop(table, None) is not None
+        self._holds_results |= is_ours
+        return is_ours
 
     def close(self) -> None:
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+        if self._holds_results:
+            for table in list(self._tables):
+                self._remove(table)
+        else:
+            self._system.delete(self._location, True)
+            self._system.cancelDeleteOnExit(self._location)
+
+    def _remove(self, table: DataFrame) -> None:
+        self._system.delete(_locate(self._spark, self._tables.pop(table))[1], True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.model import ENTITY, ITEM, USER
-from factorloom.sources.storage import materialize
 from factorloom.training.matrix import EVERYTHING, RatingMatrix, as_one_fold
 from factorloom.training.rules import Batch, Notes, Sweep
 
@@ -37,7 +36,7 @@ def fit_biases(ratings: DataFrame, passes: int = 10, damping: float = 5.0) -> Da
     with RatingMatrix(as_one_fold(ratings), [EVERYTHING], [1], sides_per_sweep=1) as matrix:
         mean = matrix.sizes[EVERYTHING].train_mean
         one_pass = [Sweep([_ShrunkMean(mean, damping)], [side]) for side in (ITEM, USER)]
-        state = matrix.sweep(matrix.start(F.lit([0.0]), 1), one_pass * passes)
-        biases = materialize(matrix.vectors(state, EVERYTHING))
+        zeros = matrix.entities().withColumn("factors", F.lit([0.0]))
+        biases = matrix.result(matrix.sweep(zeros, one_pass * passes), EVERYTHING)
     bias = F.col("factors")[0].alias("bias")
     return biases.select(*ENTITY, bias, F.lit(mean).alias("global_mean"))

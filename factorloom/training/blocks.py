@@ -1,9 +1,8 @@
-"""What one task does with one block of the rating matrix; ``matrix`` arranges the blocks."""
+"""The arithmetic that a task does on one block of rating lists; ``matrix`` arranges the blocks."""
 
 from __future__ import annotations
 
 import json
-import pickle
 import time
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -13,22 +12,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from factorloom.functions.arrays import to_lists, to_matrix
-from factorloom.model import SIDES
-from factorloom.training import parcels
-from factorloom.training.parcels import NOTES, OWN, PARTNERS, SHARES
 from factorloom.training.rules import Batch, Sweep
 
-# A user or item of the block. A busy one is spread over ``pieces`` blocks, this being ``piece``.
-MEMBER = np.dtype([("size", "<i4"), ("piece", "<i4"), ("pieces", "<i4")])
-# One of a member's ratings; ``partner`` is a position among the block's sorted partner ids.
-CELL = np.dtype([("rating", "<f8"), ("weight", "<f8"), ("partner", "<i4"), ("fold", "<i4")])
-# A block of the other side that needs a member's vector.
-ROUTE = np.dtype([("member", "<i4"), ("reader", "<i4")])
-
-SCHEMA = (
-    "block int, entity_ids array<long>, folds array<long>, "
-    "members binary, cells binary, routes binary"
+# One id's ratings in one block. ``fold_bits`` has a bit for each of ``folds``, ``weights`` is empty
+# unless equal ratings were merged, and ``new_partners`` are those in no earlier list of the block.
+LISTS = pa.schema(
+    {
+        "block": pa.int32(),
+        "entity_id": pa.int64(),
+        "spread": pa.bool_(),
+        "partner_ids": pa.list_(pa.int64()),
+        "ratings": pa.list_(pa.float64()),
+        "folds": pa.list_(pa.int8()),
+        "weights": pa.list_(pa.int64()),
+        "fold_bits": pa.int64(),
+        "new_partners": pa.list_(pa.int64()),
+    }
+)
+# ``notes`` are a whole block's figures as JSON lines, and ride on its first row. Unlike an
+# accumulator they count once when a task is run again. ``sums`` is filled only for the pieces of a
+# spread id, with an entry per rule. Unused arrays are empty, as null ones convert slowly to Arrow.
+VECTORS = pa.schema(
+    {
+        "entity_id": pa.int64(),
+        "home": pa.int32(),
+        "folds": pa.int64(),
+        "blocks": pa.list_(pa.int32()),
+        "factors": pa.list_(pa.float64()),
+        "notes": pa.string(),
+        "sums": pa.list_(pa.list_(pa.float64())),
+    }
 )
+NOTE = "label int, rule int, name string, values array<double>, noted_at double"
 # Small enough that a batch's vectors stay in the processor's cache.
 CELLS_PER_BATCH = 8192
 
@@ -37,167 +52,120 @@ def fold_mask(folds: Sequence[int]) -> int:
     return sum(1 << fold for fold in set(folds))
 
 
-def pack_ratings(edges: pa.Table) -> pa.Table:
-    """Turn a block's ratings into one row, in an order that does not depend on their arrival."""
-    edges = edges.sort_by([(c, "ascending") for c in ("entity_id", "partner_id", "fold", "rating")])
-    column = {name: edges[name].to_numpy() for name in edges.column_names}
-    ids, starts, sizes = np.unique(column["entity_id"], return_index=True, return_counts=True)
-    partner = np.unique(column["partner_id"], return_inverse=True)[1]
-    member = np.repeat(np.arange(len(ids)), sizes)
-    reader, member = np.divmod(np.unique(column["reader"] * np.int64(len(ids)) + member), len(ids))
-
-    def records(dtype: np.dtype, *fields: np.ndarray) -> list[bytes]:
-        return [np.rec.fromarrays(fields, dtype).tobytes()]
-
-    return pa.table(
-        {
-            "block": column["block"][:1],
-            "entity_ids": [ids],
-            "folds": [np.bitwise_or.reduceat(np.int64(1) << column["fold"], starts)],
-            "members": records(MEMBER, sizes, column["piece"][starts], column["pieces"][starts]),
-            "cells": records(CELL, column["rating"], column["weight"], partner, column["fold"]),
-            "routes": records(ROUTE, member, reader),
-        }
-    )
-
-
-def pack_vectors(rows: pa.Table) -> pa.Table:
-    """Turn a block's ``(entity_id, folds, factors)`` rows into the parcel of its own vectors."""
-    rows = rows.sort_by("entity_id")
-    factors = to_matrix(rows["factors"])
-    records = np.empty(len(rows), parcels.vector_type(factors.shape[1]))
-    records["id"], records["folds"], records["factors"] = rows["entity_id"], rows["folds"], factors
-    return parcels.dispatch([parcels.wrap(OWN, rows["block"].to_numpy(), records)])
-
-
-def unpack_vectors(block: pa.Table, received: pa.Table, width: int) -> pa.Table:
-    """The reverse of ``pack_vectors``. A spread entity is reported by its first piece only."""
-    records = parcels.unwrap(received, OWN, width)[_array(block, "members", MEMBER)["piece"] == 0]
-    return pa.table(
-        {
-            "side": pa.repeat(SIDES[block["block"][0].as_py() % 2].name, len(records)),
-            "entity_id": records["id"],
-            "folds": records["folds"],
-            "factors": to_lists(records["factors"]),
-        }
-    )
-
-
-def visit(
-    block: pa.Table,
-    received: pa.Table,
-    *,
-    width: int,
-    n_blocks: int,
-    working_next: Sequence[int],
-    begin: Sweep | None = None,
-    finish: Sweep | None = None,
-    send: bool = False,
-) -> pa.Table:
-    """One task: open the block's parcels, do its work, and write the parcels for the next stage.
-
-    To ``begin`` a sweep updates the members whose ratings are all here, and shares the sums of the
-    others with their sibling pieces. To ``finish`` it updates those from the shares. To ``send``
-    is to give the vectors to the blocks that need them as partners.
+def gather_lists(cells: pa.Table) -> pa.Table:
+    """A block's cells as one list per id, sorted so that no result depends on their arrival."""
+    cells = cells.sort_by([(c, "ascending") for c in ("entity_id", "partner_id", "fold", "rating")])
+    column = {name: cells[name].to_numpy() for name in cells.column_names}
+    starts = np.unique(column["entity_id"], return_index=True)[1]
+    offsets = np.append(starts, len(cells))
+    lists = {name: column[name][starts] for name in ("block", "entity_id", "spread")}
+    lists["weights"] = [[]] * len(starts)
+    for name in column.keys() & {"partner_id", "rating", "fold", "weight"}:
+        lists[f"{name}s"] = pa.ListArray.from_arrays(offsets, column[name])
+    lists["fold_bits"] = np.bitwise_or.reduceat(np.int64(1) << column["fold"], starts)
+    firsts = np.sort(np.unique(column["partner_id"], return_index=True)[1])
+    new_partners = np.searchsorted(firsts, offsets), column["partner_id"][firsts]
+    return pa.table({**lists, "new_partners": pa.ListArray.from_arrays(*new_partners)}, LISTS)
+
+
+def sweep_block(lists: pa.Table, copies: pa.Table, sweep: Sweep) -> pa.Table:
+    """The new vectors of a block's ids, given ``copies`` of their own and their partners' vectors.
+
+    A spread id keeps its vector for now and gets the ``sums`` over the ratings that lie here.
     """
-    received = received.drop_columns("block")
-    if not len(block):
-        return parcels.dispatch([received], working_next)
-    number = block["block"][0].as_py()
-    mine = pc.and_(pc.equal(received["recipient"], number), pc.not_equal(received["kind"], NOTES))
-    outgoing, received = [received.filter(pc.invert(mine))], received.filter(mine)
-    own = parcels.unwrap(received, OWN, width).copy()
-    if begin or finish:
-        work = _Work(block, own, begin or finish)
-        # A diverging run reports itself through its objective, not through warnings in task logs.
-        with np.errstate(all="ignore"):
-            if begin:
-                outgoing += work.begin(parcels.unwrap(received, PARTNERS, width), n_blocks)
-            else:
-                work.finish(parcels.payloads(received, SHARES))
-        outgoing.append(parcels.address(NOTES, [number], [work.notes_as_json()]))
-    outgoing.append(parcels.wrap(OWN, np.full(len(own), number), own))
-    if send and (number + 1) % 2 in working_next:
-        routes = _array(block, "routes", ROUTE)
-        outgoing.append(parcels.wrap(PARTNERS, routes["reader"], own.take(routes["member"])))
-    return parcels.dispatch(outgoing, working_next)
-
-
-def _array(block: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(block[name][0].as_buffer(), dtype)
-
-
-class _Work:
-    """Applies one sweep's rules to ``own``, the vector records of a block's members, in place."""
-
-    def __init__(self, block: pa.Table, own: np.ndarray, sweep: Sweep):
-        self._number = block["block"][0].as_py()
-        self._side = SIDES[self._number % 2].name
-        self._members, self._cells = _array(block, "members", MEMBER), _array(block, "cells", CELL)
-        self._own, self._sweep = own, sweep
-        self._vectors = self._per_rule(own)
-        self._trained = [own["folds"] & fold_mask(rule.split.train) != 0 for rule in sweep.rules]
+    if not len(lists):
+        return _Update(copies, sweep).result(copies)
+    ids, folds = copies["entity_id"], copies["folds"].to_numpy()
+    same_side = pc.equal(pc.less(copies["home"], 0), pc.less(copies["block"], 0))
+    owners = pc.index_in(lists["entity_id"], pc.if_else(same_side, ids, None))
+    partners = pc.index_in(pc.list_flatten(lists["partner_ids"]), pc.if_else(same_side, None, ids))
+    batches = list(_padded(lists, partners.to_numpy().astype(np.intp)))
+    update, spread = _Update(copies.take(owners), sweep), lists["spread"].to_numpy()
+    piece_sums = defaultdict(list)
+
+    for index, old in enumerate(sweep.per_rule(to_matrix(copies["factors"]))):
+        rule, old = sweep.rules[index], np.ascontiguousarray(old)
+        train, test = fold_mask(rule.split.train), fold_mask(rule.split.test)
+        is_trained = folds & train != 0
+        for rows, partner, rating, weight, fold in batches:
+            tested = np.zeros(weight.shape)
+            if test and update.side == "user":
+                tested = weight * ((fold & test != 0) & is_trained.take(partner))
+            vectors = update.vectors[index][rows], old.take(partner, axis=0)
+            batch = Batch(update.side, *vectors, rating, weight * (fold & train != 0), tested)
+            # A diverging run reports itself through its objective, not through warnings.
+            with np.errstate(all="ignore"):
+                sums, whole = rule.gather(batch), ~spread[rows]
+            update.apply(index, rows[whole], sums[whole])
+            for row, part in zip(rows[~whole], sums[~whole]):
+                piece_sums[row].append(part)
+    return update.result(copies, piece_sums)
+
+
+def join_pieces(rows: pa.Table, sweep: Sweep) -> pa.Table:
+    """Update the spread ids that are at home in one block, from the sums of all their pieces."""
+    pieces, at_home = (rows.filter(_lengths(rows[name]) > 0) for name in ("sums", "blocks"))
+    update = _Update(at_home, sweep)
+    for row in np.flatnonzero(_lengths(at_home["sums"])):
+        own = pieces["sums"].filter(pc.equal(pieces["entity_id"], at_home["entity_id"][row]))
+        for index in range(len(sweep.rules)):
+            # Sorting makes the total the same whichever piece arrives first.
+            parts = np.sort(to_matrix(pc.list_element(own, index)), axis=0)
+            update.apply(index, np.array([row]), parts.sum(0, keepdims=True))
+    return update.result(rows)
+
+
+def _lengths(arrays: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(arrays).to_numpy()
+
+
+def _padded(lists: pa.Table, partners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The cells as rectangles, each for lists of similar length. Padding has no weight."""
+    sizes = _lengths(lists["ratings"])
+    flat = (pc.list_flatten(lists[name]).to_numpy() for name in ("ratings", "folds", "weights"))
+    ratings, folds, weights = flat
+    starts, by_size = np.cumsum(sizes) - sizes, np.lexsort((lists["entity_id"], sizes))
+    group = np.cumsum(sizes[by_size]) // CELLS_PER_BATCH + np.floor(np.log2(sizes[by_size]))
+    for rows in np.split(by_size, np.flatnonzero(np.diff(group)) + 1):
+        offsets = np.arange(sizes[rows[-1]])
+        real = offsets < sizes[rows, None]
+        at = starts[rows, None] + offsets * real
+        weight = real * (weights.take(at) * 1.0 if len(weights) else 1.0)
+        yield rows, partners.take(at), ratings.take(at), weight, np.int64(1) << folds.take(at)
+
+
+class _Update:
+    """Vector rows of one side while a sweep's rules change them and take notes."""
+
+    def __init__(self, rows: pa.Table, sweep: Sweep):
+        self._rows, self._sweep = rows, sweep
+        self._factors = to_matrix(rows["factors"]).copy()
         self._notes: dict[tuple[int, str], float | np.ndarray] = defaultdict(float)
-
-    def begin(self, partners: np.ndarray, n_blocks: int) -> list[pa.Table]:
-        rectangles = list(self._rectangles(np.unique(partners["id"], return_index=True)[1]))
-        spread, shares = self._members["pieces"] > 1, defaultdict(list)
-        for index, (rule, theirs) in enumerate(zip(self._sweep.rules, self._per_rule(partners))):
-            train, test = fold_mask(rule.split.train), fold_mask(rule.split.test)
-            theirs, partner_trained = theirs.copy(), partners["folds"] & train != 0
-            for rows, partner, rating, weight, fold in rectangles:
-                both_trained = self._trained[index][rows, None] & partner_trained[partner]
-                weights = weight * (fold & train != 0), weight * ((fold & test != 0) & both_trained)
-                vectors = self._vectors[index][rows], theirs.take(partner, axis=0)
-                sums = rule.gather(Batch(self._side, *vectors, rating, *weights))
-                self._update(index, rows[~spread[rows]], sums[~spread[rows]])
-                for row, share in zip(rows[spread[rows]], sums[spread[rows]]):
-                    shares[row].append(share)
-        return [self._to_siblings(row, sums, n_blocks) for row, sums in shares.items()]
-
-    def finish(self, shares: list[bytes]) -> None:
-        pieces = defaultdict(list)
-        # Every piece adds the shares in the same order, and so arrives at the very same vector.
-        for entity_id, _, sums in sorted(map(pickle.loads, shares), key=lambda share: share[:2]):
-            pieces[entity_id].append(sums)
-        for entity_id, sums in pieces.items():
-            rows = np.searchsorted(self._own["id"], [entity_id])
-            for index, parts in enumerate(zip(*sums)):
-                self._update(index, rows, np.sum(parts, axis=0, keepdims=True))
-
-    def notes_as_json(self) -> bytes:
-        stamp = {"label": self._sweep.label, "noted_at": time.time()}
-        notes = [
-            {**stamp, "rule": rule, "name": name, "values": np.ravel(value).tolist()}
-            for (rule, name), value in self._notes.items()
-        ]
-        return json.dumps(notes).encode()
-
-    def _update(self, index: int, rows: np.ndarray, sums: np.ndarray) -> None:
-        trained, vectors = self._trained[index][rows], self._vectors[index]
+        folds = rows["folds"].to_numpy()
+        self._trained = [folds & fold_mask(rule.split.train) != 0 for rule in sweep.rules]
+        self.side = "user" if rows["home"][0].as_py() >= 0 else "item"
+        self.vectors = sweep.per_rule(self._factors)
+
+    def apply(self, index: int, rows: np.ndarray, sums: np.ndarray) -> None:
+        """Let rule ``index`` update those of ``rows`` that have a rating in its training set."""
+        trained, vectors = self._trained[index][rows], self.vectors[index]
         if trained.any():
             rows, rule = rows[trained], self._sweep.rules[index]
-            vectors[rows], notes = rule.update(self._side, vectors[rows], sums[trained])
-            for name, value in notes.items():
-                self._notes[index, name] += value
-
-    def _per_rule(self, records: np.ndarray) -> list[np.ndarray]:
-        return np.hsplit(records["factors"], np.cumsum([r.width for r in self._sweep.rules])[:-1])
-
-    def _rectangles(self, partner_rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The cells in padded batches, each for members with a similar number of ratings."""
-        sizes = self._members["size"]
-        starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
-        group = np.cumsum(sizes[by_size]) // CELLS_PER_BATCH + np.floor(2 * np.log2(sizes[by_size]))
-        for rows in np.split(by_size, np.flatnonzero(np.diff(group)) + 1):
-            offsets = np.arange(sizes[rows[-1]])
-            real = offsets < sizes[rows, None]
-            cells = self._cells.take(starts[rows, None] + offsets * real)
-            partner, fold = partner_rows[cells["partner"]], np.int64(1) << cells["fold"]
-            yield rows, partner, cells["rating"].copy(), cells["weight"] * real, fold
-
-    def _to_siblings(self, row: int, sums: list[np.ndarray], n_blocks: int) -> pa.Table:
-        _, piece, pieces = self._members[row].tolist()
-        siblings = (self._number + 2 * (np.arange(pieces) - piece)) % n_blocks
-        share = pickle.dumps((int(self._own["id"][row]), piece, sums))
-        return parcels.address(SHARES, siblings, [share] * pieces)
+            with np.errstate(all="ignore"):
+                vectors[rows], notes = rule.update(self.side, vectors[rows], sums[trained])
+                for name, value in notes.items():
+                    self._notes[index, name] += value
+
+    def result(self, received: pa.Table, piece_sums: dict[int, list] | None = None) -> pa.Table:
+        """The updated rows, with the new notes and all those on the rows ``received``."""
+        stamp, n_rows = {"label": self._sweep.label, "noted_at": time.time()}, len(self._rows)
+        notes = received["notes"].filter(pc.not_equal(received["notes"], "")).to_pylist()
+        for (rule, name), value in self._notes.items():
+            values = np.ravel(value).tolist()
+            notes.append(json.dumps({**stamp, "rule": rule, "name": name, "values": values}))
+        sums = [[]] * n_rows
+        for row, parts in (piece_sums or {}).items():
+            sums[row] = parts
+        columns = {name: self._rows[name] for name in ("entity_id", "home", "folds", "blocks")}
+        columns["notes"] = ["\n".join(notes)] + [""] * (n_rows - 1)
+        return pa.table({**columns, "factors": to_lists(self._factors), "sums": sums}, VECTORS)

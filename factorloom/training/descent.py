@@ -17,21 +17,19 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from factorloom.model import DEFAULT_RANK, DEFAULT_SEED, USER, Model, Penalty
-from factorloom.operators.gradients import capped_gain, starting_vector
+from factorloom.functions.vectors import end_to_end
+from factorloom.model import DEFAULT_RANK, DEFAULT_SEED, ENTITY, USER, Model, Penalty
+from factorloom.operators.gradients import capped_gain, with_draws
 from factorloom.operators.ratings import Split, in_folds
 from factorloom.operators.scoring import matched
-from factorloom.sources.storage import materialize
-from factorloom.training.matrix import EVERYTHING, RatingMatrix, State, Totals, as_one_fold
+from factorloom.training.matrix import EVERYTHING, RatingMatrix, Totals, as_one_fold
 from factorloom.training.rules import Batch, Notes, Sweep, weighted_sum
 
 log = logging.getLogger(__name__)
 
 SCALINGS = ("none", "busiest", "own")
-STARTS = ("normal", "near_mean")
 
 
 @dataclass(frozen=True)
@@ -42,9 +40,8 @@ class Options:
     'busiest' lowers the gain to what that id can bear, 'own' divides each vector's step by its own
     number of ratings, and 'none' uses the gain as given.
 
-    Training stops once the objective changes by ``epsilon`` or less. Random vectors are standard
-    normal, or with ``start='near_mean'`` scattered around those that predict the mean rating. The
-    model goes to shared storage every ``save_every`` iterations.
+    Training stops once the objective changes by ``epsilon`` or less. ``seed`` fixes the
+    standard-normal start, and the model goes to shared storage every ``save_every`` iterations.
     """
 
     rank: int = DEFAULT_RANK
@@ -55,16 +52,14 @@ class Options:
     max_iter: int = 20
     epsilon: float = 1e-99
     seed: int = DEFAULT_SEED
-    start: str = "normal"
     save_every: int = 10
 
     def __post_init__(self) -> None:
         for name in ("rank", "max_iter", "save_every"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
-        for name, choices in (("scaling", SCALINGS), ("start", STARTS)):
-            if getattr(self, name) not in choices:
-                raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
+        if self.scaling not in SCALINGS:
+            raise ValueError(f"scaling must be one of {SCALINGS}, not {self.scaling!r}")
 
 
 class Trial(NamedTuple):
@@ -106,38 +101,6 @@ class Stop(NamedTuple):
     steps: int
 
 
-StopRule = Callable[[Sequence[Iteration], Options], Stop | None]
-
-
-def on_convergence(history: Sequence[Iteration], options: Options) -> Stop | None:
-    """Stop when the objective settles or is not a number. That iteration still takes its step."""
-    last = history[-1]
-    change = abs(last.objective - history[-2].objective) if len(history) > 1 else math.inf
-    if math.isnan(last.objective) or math.isnan(change):
-        return Stop("diverged", last.iteration)
-    return Stop("converged", last.iteration) if change <= options.epsilon else None
-
-
-def on_overflow(history: Sequence[Iteration], options: Options) -> Stop | None:
-    """Like ``on_convergence``, but give up as soon as the objective is infinite."""
-    if math.isinf(history[-1].objective):
-        return Stop("diverged", history[-1].iteration)
-    return on_convergence(history, options)
-
-
-def on_test_error(history: Sequence[Iteration], options: Options) -> Stop | None:
-    """Keep only the steps that were seen to lower the held-out error."""
-    last = history[-1]
-    if len(history) > 1 and not last.test_error < history[-2].test_error:
-        return Stop("test_error", last.iteration - 2)
-    return Stop("max_iter", last.iteration - 1) if last.iteration == options.max_iter else None
-
-
-def on_max_iter(history: Sequence[Iteration], options: Options) -> Stop | None:
-    """Run every iteration."""
-    return Stop("max_iter", options.max_iter) if history[-1].iteration >= options.max_iter else None
-
-
 @dataclass
 class Run:
     """The course of one trial. ``sizes`` is its row of ``split_sizes``."""
@@ -181,8 +144,49 @@ class Run:
         log.info("%s: %s", self.trial.name, entry)
 
     def check(self, stop_rule: StopRule) -> None:
-        options = self.trial.options
-        self.stop = stop_rule(self.history, options) or on_max_iter(self.history, options)
+        self.stop = stop_rule(self) or on_max_iter(self)
+
+
+# A stop rule is asked after each iteration whether the run should end.
+StopRule = Callable[[Run], Stop | None]
+
+
+def on_convergence(run: Run, epsilon: float | None = None) -> Stop | None:
+    """Stop when the objective settles or is not a number. That iteration still takes its step."""
+    *earlier, last = run.history
+    change = abs(last.objective - earlier[-1].objective) if earlier else math.inf
+    if math.isnan(last.objective) or math.isnan(change):
+        return Stop("diverged", last.iteration)
+    settled = change <= (run.trial.options.epsilon if epsilon is None else epsilon)
+    return Stop("converged", last.iteration) if settled else None
+
+
+def on_overflow(run: Run) -> Stop | None:
+    """Like ``on_convergence``, but give up as soon as the objective is infinite."""
+    last = run.history[-1]
+    return Stop("diverged", last.iteration) if math.isinf(last.objective) else on_convergence(run)
+
+
+def on_rising_objective(run: Run) -> Stop | None:
+    """Stop at the first step that fails to lower the objective, and undo it."""
+    *earlier, last = run.history
+    if earlier and not last.objective < earlier[-1].objective:
+        return Stop("unstable", last.iteration - 2)
+    return None
+
+
+def on_test_error(run: Run) -> Stop | None:
+    """Keep only the steps that were seen to lower the held-out error."""
+    *earlier, last = run.history
+    if earlier and not last.test_error < earlier[-1].test_error:
+        return Stop("test_error", last.iteration - 2)
+    return Stop("max_iter", last.iteration - 1) if on_max_iter(run) else None
+
+
+def on_max_iter(run: Run) -> Stop | None:
+    """Run every iteration."""
+    limit = run.trial.options.max_iter
+    return Stop("max_iter", limit) if len(run.history) >= limit else None
 
 
 class Fit(NamedTuple):
@@ -251,10 +255,10 @@ def train(
             run.check(stop_rule)
         descent = _Descent(matrix, [run], start, stop_rule)
         while not run.stop:
-            state = descent.advance(keep_last=True)
+            vectors = descent.advance(keep_last=True)
             if on_save and not run.stop:
-                fit_of(matrix.vectors(state, split))
-        return fit_of(materialize(matrix.vectors(descent.state_after(run.stop.steps), split)))
+                fit_of(matrix.trained(vectors, split))
+        return fit_of(matrix.result(descent.vectors_after(run.stop.steps), split))
 
 
 def run_trials(
@@ -299,7 +303,7 @@ class _Descent:
     """Runs that share their sweeps.
 
     Several iterations form one Spark job, and the stop rule reads their figures afterwards. If it
-    ends a run in the middle of such a stretch, the model is recomputed from the state before.
+    ends a run in the middle of such a stretch, the model is recomputed from the one saved before.
     """
 
     def __init__(
@@ -307,35 +311,36 @@ class _Descent:
     ):
         self._matrix, self._runs, self._stop_rule = matrix, runs, stop_rule
         self._began = time.time()
-        width = sum(run.trial.options.rank for run in runs)
         if start:
-            copies = F.flatten(F.array_repeat("factors", len(runs)))
-            state = matrix.start(copies, width, start.stacked())
+            first, parts = matrix.entities().join(start.stacked(), ENTITY), ["factors"] * len(runs)
         else:
-            state = matrix.start(F.concat(*map(self._random_start, runs)), width)
-        self._saved = {len(runs[0].history): state}
+            wanted = [(run.trial.options.rank, run.trial.options.seed) for run in runs]
+            first, parts = with_draws(matrix.entities(), wanted)
+        self._saved = {len(runs[0].history): first.withColumn("factors", end_to_end(parts))}
 
-    def advance(self, keep_last: bool) -> State:
+    def advance(self, keep_last: bool) -> DataFrame:
         """Run the next stretch. The last one is saved only if its model will be needed."""
         live = [run.trial.options for run in self._runs if not run.stop]
         done, last = max(self._saved), max(options.max_iter for options in live)
         end = min(done + min(options.save_every for options in live), last)
-        state = self.state_after(end)
+        vectors = self.vectors_after(end)
         if keep_last or end < last:
-            state = self._saved[end] = self._matrix.save(state)
-            for steps in sorted(self._saved)[:-3]:
-                self._matrix.release(self._saved.pop(steps))
-        totals = Totals(state)
+            # A stop rule may go back as far as the stretch before this one.
+            outdated = self._saved.pop(min(self._saved)) if len(self._saved) > 2 else None
+            vectors = self._saved[end] = self._matrix.save(vectors, replacing=outdated)
+        totals = Totals(vectors)
         for iteration in range(done + 1, end + 1):
             elapsed_s = max(totals.finished_at[iteration] - self._began, 0.0)
             for index, run in enumerate(self._runs):
                 if not run.stop:
                     run.record(totals.of(iteration, index), elapsed_s)
                     run.check(self._stop_rule)
-        return state
+        return vectors
 
-    def state_after(self, steps: int) -> State:
-        done = max(saved for saved in self._saved if saved <= steps)
+    def vectors_after(self, steps: int) -> DataFrame:
+        if steps in self._saved:
+            return self._saved[steps]
+        done = max(saved for saved in self._saved if saved < steps)
         sweeps = [
             Sweep([self._step(run, iteration) for run in self._runs], label=iteration)
             for iteration in range(done + 1, steps + 1)
@@ -349,9 +354,3 @@ class _Descent:
         return GradientStep(
             split, options.rank, run.step_size(iteration), options.penalty, per_rating
         )
-
-    @staticmethod
-    def _random_start(run: Run) -> Column:
-        options = run.trial.options
-        mean = run.sizes.train_mean if options.start == "near_mean" else None
-        return starting_vector(options.rank, options.seed, mean)

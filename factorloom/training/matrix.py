@@ -1,11 +1,15 @@
-"""The rating matrix, laid out once for the many passes of iterative training.
+"""The ratings, arranged once for the many passes of iterative training.
 
-Each rating is stored twice: in the block of its user and in the block of its item. The blocks
-then stay where they are. A sweep shuffles only vectors, one copy to each block that needs it, and
-every block works out the new vectors of its own users or items. Nothing is broadcast but the short
-list of ids so busy that their ratings are spread over several blocks.
+Two tables take part. The *lists* hold each user's ratings and each item's ratings as arrays. They
+are hashed into blocks of bounded size, cached, and never shuffled again. The *vectors* hold a row
+per user and item that names the blocks in which it occurs.
 
-Several models, such as one per fold, share a sweep: their vectors lie end to end in one array.
+A *sweep* explodes the vectors by block and cogroups them with the lists, and each block works out
+the new vectors of its users or items. Several models, such as one per fold, share a sweep: their
+vectors lie end to end in ``factors``.
+
+An id too busy for one block is salted over several. Those blocks return partial sums, which a
+second grouping adds up.
 """
 
 from __future__ import annotations
@@ -14,26 +18,28 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.functions.draws import bucket
-from factorloom.model import ENTITY, ITEM, PAIR, SIDES, USER, Side, by_side, per_side
+from factorloom.model import ENTITY, ITEM, PAIR, SIDES, USER, by_side, per_side
 from factorloom.operators.ratings import Split, entity_counts, in_folds, split_sizes
-from factorloom.sources.storage import Scratch
-from factorloom.training import blocks, parcels
+from factorloom.sources.storage import Scratch, materialize
+from factorloom.training import blocks
 from factorloom.training.rules import Notes, Sweep
 
-# An entity's folds are the bits of one signed 64-bit number.
+# The folds that an id is rated in are the bits of one signed 64-bit number.
 MAX_FOLDS = 63
 # Models share a sweep up to at least this total width, and beyond it while memory allows.
 SHARED_WIDTH = 64
 # A lost executor costs at most this many sweeps of its blocks.
 LONGEST_CHAIN = 13
+# Users' blocks are numbered from 0 up and items' blocks from -1 down.
+BLOCKS_OF = {USER: "block >= 0", ITEM: "block < 0"}
 
+VECTOR_SCHEMA = from_arrow_schema(blocks.VECTORS)
 EVERYTHING = Split(train=(0,))
 
 
@@ -44,10 +50,11 @@ def as_one_fold(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on one task's work, set by ``spark.factorloom.<name>`` in the session."""
+    """Bounds on the work of one block, set by ``spark.factorloom.<name>`` in the session."""
 
     ratings_per_block: int = 2_000_000
     vector_bytes_per_block: int = 256 * 2**20
+    min_ratings_per_block: int = 20_000
     min_ratings_to_spread: int = 100_000
 
     @classmethod
@@ -57,23 +64,15 @@ class Limits:
         return cls(*(int(setting(f"spark.factorloom.{name}", str(x))) for name, x in defaults))
 
 
-class State(NamedTuple):
-    """The vectors of all users and items, ``width`` numbers each, packed by block."""
-
-    parcels: DataFrame
-    width: int
-
-
 class Totals:
-    """The notes of the sweeps that led to a state, added up over all users and items."""
+    """The notes of the sweeps that led to some vectors, added up over all blocks."""
 
-    def __init__(self, state: State):
-        entry = "struct<label int, rule int, name string, values array<double>, noted_at double>"
-        text = F.col("payload").cast("string")
+    def __init__(self, vectors: DataFrame):
         totals = (
-            state.parcels.where(F.col("kind") == parcels.NOTES)
-            .select(F.inline(F.from_json(text, f"array<{entry}>")))
-            .select("*", F.posexplode("values").alias("position", "value"))
+            vectors.where("notes != ''")
+            .select(F.explode(F.split("notes", "\n")).alias("line"))
+            .select(F.from_json("line", blocks.NOTE).alias("note"))
+            .selectExpr("note.*", "posexplode_outer(note.values) AS (position, value)")
             .groupBy("label", "rule", "name", "position")
             .agg(F.sum("value"), F.max("noted_at"))
         )
@@ -90,7 +89,7 @@ class Totals:
 
 
 class RatingMatrix:
-    """Usable ratings in blocks. Use it in a ``with`` statement, which frees its storage.
+    """Usable ratings as lists in blocks. Use it in a ``with`` statement, which frees its storage.
 
     The blocks are sized for models with the given ``splits`` and ``widths``, and for sweeps that
     work on ``sides_per_sweep`` sides. ``sizes`` holds each split's row of ``split_sizes``.
@@ -107,75 +106,76 @@ class RatingMatrix:
         if any(not 0 <= fold < MAX_FOLDS for fold in used.train):
             raise ValueError(f"folds must be numbered from 0 to at most {MAX_FOLDS - 1}")
         ratings = ratings.where(in_folds(used.train)).selectExpr(
-            "bigint(user_id)", "bigint(item_id)", "double(rating)", "int(fold)"
+            "bigint(user_id)", "bigint(item_id)", "double(rating)", "tinyint(fold)"
         )
         distinct = list(dict.fromkeys([used, *splits]))
         self.sizes: dict[Split, Row] = {
             distinct[row.split]: row for row in split_sizes(ratings, distinct).collect()
         }
-        tasks = math.ceil(ratings.sparkSession.sparkContext.defaultParallelism / sides_per_sweep)
-        self._choose_layout(self.sizes[used], widths, tasks, Limits.of(ratings))
+        self._choose_layout(ratings, self.sizes[used], widths, sides_per_sweep)
 
         self._scratch = Scratch(ratings.sparkSession)
-        edges = self._partitioned(self._edges(ratings)).groupBy("block")
-        self._packed = self._scratch.save(edges.applyInArrow(blocks.pack_ratings, blocks.SCHEMA))
-        in_place = self._partitioned(self._packed.drop("entity_ids", "folds"))
-        self._blocks = in_place.sortWithinPartitions("block").persist()
+        self.spread_sides: set[str] = set()
+        if self.sizes[used].busiest > self._spread_above:
+            cells = self._salted_cells(ratings)
+        else:
+            cells = _cells(ratings).selectExpr("*", "false AS spread", "0 AS salt")
+        self._members = self._scratch.save(self._to_lists(cells))
+        lists = self._partitioned(self._members.drop("fold_bits", "new_partners"), "block")
+        self.lists = lists.sortWithinPartitions("block").persist()
 
     def __enter__(self) -> RatingMatrix:
         return self
 
     def __exit__(self, *error) -> None:
-        self._blocks.unpersist()
+        self.lists.unpersist()
         self._scratch.close()
 
-    def start(self, factors: Column, width: int, known: DataFrame | None = None) -> State:
-        """The first state. ``factors`` may use ``side``, ``entity_id`` and columns of ``known``."""
-        members = self._packed.select(
+    def entities(self) -> DataFrame:
+        """A row per user and item. Give it ``factors`` to obtain the vectors of a first sweep.
+
+        Between sweeps a vector stays in its ``home``, a block that holds its own list.
+        """
+        occurrences = self._members.selectExpr(
             "block",
-            F.when(F.col("block") % 2 == 0, USER.name).otherwise(ITEM.name).alias("side"),
-            F.inline(F.arrays_zip("entity_ids", "folds")).alias("entity_id", "folds"),
+            "fold_bits",
+            "posexplode(array(entity_id) || new_partners) AS (position, entity_id)",
+        ).selectExpr("*", f"if((position = 0) = ({BLOCKS_OF[USER]}), 'user', 'item') AS side")
+        entities = occurrences.repartition(self._n_partitions, *ENTITY).groupBy(*ENTITY)
+        return entities.agg(
+            F.expr("min(block) FILTER (WHERE position = 0) AS home"),
+            F.expr("bit_or(fold_bits) FILTER (WHERE position = 0) AS folds"),
+            F.expr("collect_list(block) AS blocks"),
         )
-        if known is not None:
-            members = members.join(known, ENTITY, "left")
-        rows = members.select("block", "entity_id", "folds", factors.alias("factors"))
-        by_block = self._partitioned(rows).groupBy("block")
-        return State(by_block.applyInArrow(blocks.pack_vectors, parcels.SCHEMA), width)
 
-    def sweep(self, state: State, sweeps: Sequence[Sweep]) -> State:
-        """The state after ``sweeps``, with their notes and no earlier ones.
+    def sweep(self, vectors: DataFrame, sweeps: Sequence[Sweep]) -> DataFrame:
+        """The vectors after ``sweeps``, with their notes and no earlier ones.
 
-        Up to ``LONGEST_CHAIN`` sweeps form one lazy plan with a shuffle each, or two if some id is
+        Up to ``LONGEST_CHAIN`` sweeps form one lazy plan with a shuffle each, or two where an id is
         spread. Longer runs are saved in between.
         """
-        state = state._replace(parcels=state.parcels.where(F.col("kind") == parcels.OWN))
+        vectors = vectors.withColumn("notes", F.lit(""))
         saved = None
-        for first in range(0, len(sweeps), LONGEST_CHAIN):
-            if first:
-                state = self.save(state)
-                if saved:
-                    self.release(saved)
-                saved = state
-            state = self._chain(state, sweeps[first : first + LONGEST_CHAIN])
-        return state
-
-    def save(self, state: State) -> State:
+        for done, sweep in enumerate(sweeps):
+            if done and done % LONGEST_CHAIN == 0:
+                vectors = saved = self.save(vectors, replacing=saved)
+            vectors = self._sweep_once(vectors, sweep)
+        return vectors
+
+    def save(self, vectors: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Run the pending sweeps into shared storage, which cuts their lineage."""
-        return state._replace(parcels=self._scratch.save(state.parcels))
-
-    def release(self, state: State) -> None:
-        """Remove a saved state that is no longer needed."""
-        self._scratch.release(state.parcels)
-
-    def vectors(self, state: State, split: Split) -> DataFrame:
-        """``(side, entity_id, factors)`` of the entities with a training rating in ``split``."""
-        width, own = state.width, state.parcels.where(F.col("kind") == parcels.OWN)
-        rows = self._with_blocks(own).applyInArrow(
-            lambda block, received: blocks.unpack_vectors(block, received, width),
-            "side string, entity_id long, folds long, factors array<double>",
-        )
-        trained = F.col("folds").bitwiseAND(blocks.fold_mask(split.train)) != 0
-        return rows.where(trained).drop("folds")
+        return self._scratch.save(vectors, replacing)
+
+    def trained(self, vectors: DataFrame, split: Split) -> DataFrame:
+        """``(side, entity_id, factors)`` of the ids with a training rating in ``split``."""
+        rows = vectors.where(f"folds & {blocks.fold_mask(split.train)} != 0")
+        return rows.selectExpr("if(home >= 0, 'user', 'item') AS side", "entity_id", "factors")
+
+    def result(self, vectors: DataFrame, split: Split) -> DataFrame:
+        """Like ``trained``, as a table that outlasts the matrix."""
+        if self._scratch.keep(vectors):
+            return self.trained(vectors, split)
+        return materialize(self.trained(vectors, split))
 
     def sharing(self, widths: Sequence[int]) -> Iterator[slice]:
         """Cut a list of models into groups that are narrow enough to share their sweeps."""
@@ -185,106 +185,78 @@ class RatingMatrix:
                 yield slice(first, end)
                 first = end
 
-    def _choose_layout(self, whole: Row, widths: Sequence[int], tasks: int, limits: Limits) -> None:
-        n_ids = max(whole.n_users, whole.n_items, 1)
+    def _choose_layout(
+        self, ratings: DataFrame, whole: Row, widths: Sequence[int], sides_per_sweep: int
+    ) -> None:
+        """As few blocks as fit in memory and keep the cores busy: each adds copies of vectors."""
+        spark, limits = ratings.sparkSession, Limits.of(ratings)
+        n_ratings, n_ids = max(whole.n_train, 1), max(whole.n_users, whole.n_items, 1)
         width = max(*widths, min(sum(widths), SHARED_WIDTH))
         numbers_per_block = limits.vector_bytes_per_block // 8
         # A block needs one partner vector per rating at most, and never more than there are ids.
         capacity = limits.ratings_per_block
         if n_ids * width > numbers_per_block:
             capacity = min(capacity, max(numbers_per_block // width, 1))
-        self.blocks_per_side = tasks * max(math.ceil(whole.n_train / capacity / tasks), 1)
-        self._block_size = max(math.ceil(whole.n_train / self.blocks_per_side), 1)
+
+        cores = spark.sparkContext.defaultParallelism
+        worthwhile = math.ceil(n_ratings / limits.min_ratings_per_block)
+        at_once = min(math.ceil(cores / sides_per_sweep), worthwhile)
+        self._blocks_per_side = at_once * math.ceil(n_ratings / capacity / at_once)
+        self._block_size = math.ceil(n_ratings / self._blocks_per_side)
+        most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+        self._n_partitions = min(self._blocks_per_side * sides_per_sweep, most_tasks)
         self._max_width = max(width, numbers_per_block // min(n_ids, self._block_size))
-        self._spread_above = max(self._block_size // 2, limits.min_ratings_to_spread)
-        self.has_spread_entities = whole.busiest > self._spread_above
+        self._spread_above = max(self._block_size, limits.min_ratings_to_spread)
 
-    def _edges(self, ratings: DataFrame) -> DataFrame:
-        """Each rating from its user's and from its item's point of view, with both its blocks."""
-        if self.has_spread_entities:
-            ratings = self._with_pieces(_condensed(ratings), entity_counts(ratings))
-        else:
-            ratings = ratings.selectExpr("*", "1D weight", "1 user_pieces", "1 item_pieces")
-        for parity, side in enumerate(SIDES):
-            piece = bucket(F.col(f"{side.name}_pieces"), side.other.key)
-            index = (bucket(self.blocks_per_side, side.key) + piece) % self.blocks_per_side
-            placed = {f"{side.name}_piece": piece, f"{side.name}_block": 2 * index + parity}
-            ratings = ratings.withColumns(placed)
-        edges = by_side(
-            ratings,
-            *(per_side(f"user_{c}", f"item_{c}").alias(c) for c in ("block", "piece", "pieces")),
-            per_side("item_id", "user_id").alias("partner_id"),
-            per_side("item_block", "user_block").alias("reader"),
-            "rating",
-            "weight",
-            "fold",
-        )
-        return edges.drop("side")
-
-    def _with_pieces(self, ratings: DataFrame, counts: DataFrame) -> DataFrame:
-        """Add the number of blocks that each rating's user and item are spread over."""
-        eighths = F.ceil(8 * F.col("n_ratings") / self._block_size)
-        pieces = F.least(eighths, F.lit(self.blocks_per_side)).cast("int")
-        # Each busy id fills half a block, so at most two per block are broadcast.
-        busy = self._scratch.save(counts.where(F.col("n_ratings") > self._spread_above))
-        for side in SIDES:
-            ids = busy.where(F.col("side") == side.name).select(
-                F.col("entity_id").alias(side.key), pieces.alias(f"{side.name}_pieces")
-            )
-            ratings = ratings.join(F.broadcast(ids), side.key, "left")
-        return ratings.fillna(1, ["user_pieces", "item_pieces"])
-
-    def _chain(self, state: State, sweeps: Sequence[Sweep]) -> State:
-        """A block sends its vectors on in the same task that updates them, where it can."""
-        sent = False
-        for sweep, following in zip(sweeps, [*sweeps[1:], None]):
-            if not sent:
-                state = self._visit(state, SIDES, sweep.sides, send=True)
-            work = {"begin": sweep}
-            if self.has_spread_entities:
-                state = self._visit(state, sweep.sides, sweep.sides, **work)
-                work = {"finish": sweep}
-            sent = bool(following) and all(side.other in sweep.sides for side in following.sides)
-            sides_next = following.sides if sent else SIDES
-            state = self._visit(state, sweep.sides, sides_next, send=sent, **work)
-        return state
-
-    def _visit(
-        self, state: State, sides: Sequence[Side], sides_next: Sequence[Side], **work
-    ) -> State:
-        work.update(
-            width=state.width,
-            n_blocks=2 * self.blocks_per_side,
-            working_next=[SIDES.index(side) for side in sides_next],
+    def _salted_cells(self, ratings: DataFrame) -> DataFrame:
+        """Cells whose ``salt`` cuts a busy id into pieces of about an eighth of a block.
+
+        No salt could tell equal ratings apart, so they become one cell with a ``weight``.
+        """
+        pieces = f"least(ceil(8 * n_ratings / {self._block_size}), {self._blocks_per_side})"
+        busy = entity_counts(ratings).where(f"n_ratings > {self._spread_above}")
+        busy = self._scratch.save(busy.selectExpr(*ENTITY, f"{pieces} AS pieces"))
+        self.spread_sides = {row.side for row in busy.select("side").distinct().collect()}
+        weighted = ratings.groupBy(*PAIR, "rating", "fold").agg(F.count("*").alias("weight"))
+        # Each busy id would fill a block, so at most one row per block is broadcast.
+        cells = _cells(weighted, "weight").join(F.broadcast(busy), ENTITY, "left")
+        salt = "coalesce(pmod(xxhash64(partner_id, rating), pieces), 0) AS salt"
+        return cells.selectExpr("*", "pieces IS NOT NULL AS spread", salt)
+
+    def _to_lists(self, cells: DataFrame) -> DataFrame:
+        count = self._blocks_per_side
+        index = f"int((pmod(xxhash64(entity_id), {count}) + salt) % {count})"
+        placed = cells.selectExpr("*", f"if(side = 'user', {index}, -1 - {index}) AS block")
+        by_block = self._partitioned(placed.drop("side", "salt"), "block").groupBy("block")
+        return by_block.applyInArrow(blocks.gather_lists, from_arrow_schema(blocks.LISTS))
+
+    def _sweep_once(self, vectors: DataFrame, sweep: Sweep) -> DataFrame:
+        working = BLOCKS_OF[sweep.sides[0]] if len(sweep.sides) < len(SIDES) else "true"
+        # Only the copy that stays at home carries the bookkeeping on to the next sweep.
+        at_home = "if(block = home, blocks, array()) blocks", "if(block = home, notes, '') notes"
+        copies = (
+            vectors.selectExpr("*", "explode(blocks) AS block")
+            .where(f"block = home OR {working}")
+            .selectExpr("block", "entity_id", "home", "folds", "factors", *at_home)
         )
-        visited = self._with_blocks(state.parcels, sides).applyInArrow(
-            lambda block, received: blocks.visit(block, received, **work), parcels.SCHEMA
+        # Renaming the columns tells this use of the lists apart from earlier ones in ``vectors``.
+        lists = self.lists.where(working).toDF(*self.lists.columns)
+        swept = (
+            lists.groupBy("block")
+            .cogroup(self._partitioned(copies, "block").groupBy("block"))
+            .applyInArrow(lambda own, sent: blocks.sweep_block(own, sent, sweep), VECTOR_SCHEMA)
         )
-        return state._replace(parcels=visited)
-
-    def _with_blocks(self, rows: DataFrame, sides: Sequence[Side] = SIDES) -> PandasCogroupedOps:
-        in_place = self._blocks
-        if len(sides) == 1:
-            in_place = in_place.where(f"block % 2 = {SIDES.index(sides[0])}")
-        # Renaming the columns tells this use of the blocks apart from earlier ones in ``rows``.
-        in_place = in_place.toDF(*self._blocks.columns)
-        return in_place.groupBy("block").cogroup(self._partitioned(rows).groupBy("block"))
+        if self.spread_sides.isdisjoint(side.name for side in sweep.sides):
+            return swept
+        homes = self._partitioned(swept, "home").groupBy("home")
+        return homes.applyInArrow(lambda rows: blocks.join_pieces(rows, sweep), VECTOR_SCHEMA)
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        """One partition per block. Users have the even blocks and items the odd ones."""
-        return rows.repartitionById(2 * self.blocks_per_side, "block")
+    def _partitioned(self, rows: DataFrame, block: str) -> DataFrame:
+        """Deal the blocks to the partitions in turn; hashing them would leave some idle."""
+        return rows.repartitionById(self._n_partitions, block)
 
 
-def _condensed(ratings: DataFrame) -> DataFrame:
-    """At most two weighted ratings per pair and fold, however often the pair was rated.
-
-    Half the weight one deviation above the mean and half below keeps the count, the sum and the
-    sum of squares, which is all that a squared error depends on.
-    """
-    pairs = ratings.groupBy(*PAIR, "fold").agg(
-        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.stddev_pop("rating").alias("sd")
-    )
-    points = pairs.withColumn("offsets", F.expr("if(sd = 0, array(0D), array(-sd, sd))"))
-    return points.withColumn("offset", F.explode("offsets")).selectExpr(
-        *PAIR, "fold", "mean + offset AS rating", "n / size(offsets) AS weight"
-    )
+def _cells(ratings: DataFrame, *columns: str) -> DataFrame:
+    """Each rating twice: as a cell of its user's list and as a cell of its item's list."""
+    partner = per_side("item_id", "user_id").alias("partner_id")
+    return by_side(ratings, partner, "rating", "fold", *columns)

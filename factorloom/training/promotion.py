@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.model import DEFAULT_SEED, ENTITY, Model, Penalty, by_side
-from factorloom.operators.gradients import starting_vector
+from factorloom.operators.gradients import near_mean, starting_vector
 from factorloom.operators.ratings import Split, deal_folds, in_folds
 from factorloom.operators.scoring import predict
 from factorloom.sources.storage import Scratch, small_table
@@ -52,7 +52,8 @@ def retrain_and_promote(
         if not n_train:
             raise ValueError("there are no ratings to retrain on")
         newcomers = by_side(train).distinct().join(live.stacked(), ENTITY, "left_anti")
-        newcomers = newcomers.withColumn("factors", starting_vector(live.rank, seed, mean))
+        newcomers = newcomers.withColumn("draw", starting_vector(live.rank, seed))
+        newcomers = newcomers.selectExpr(*ENTITY, f"{near_mean('draw', live.rank, mean)} factors")
         start = Model.from_stacked(scratch.save(live.stacked().unionByName(newcomers)), live.rank)
 
         method = alternating.LeastSquares(Split(split.train), live.rank, penalty)

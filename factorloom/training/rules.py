@@ -16,8 +16,8 @@ Notes = dict[str, float | np.ndarray]
 class Batch(NamedTuple):
     """Some users, or some items, with their ratings padded to one length.
 
-    ``train`` and ``test`` say how often each cell counts in that set. They are 0 for padding, and
-    ``test`` is 0 unless both the user and the item are trained.
+    ``train`` and ``test`` say how often each cell counts in that set, and are 0 for padding. A
+    held-out rating counts only in its user's list, and only if its item is trained.
     """
 
     side: str
@@ -51,6 +51,10 @@ class Sweep(NamedTuple):
     sides: Sequence[Side] = SIDES
     label: int = 0
 
+    def per_rule(self, factors: np.ndarray) -> list[np.ndarray]:
+        """Each model's columns of vectors that lie end to end."""
+        return np.hsplit(factors, np.cumsum([rule.width for rule in self.rules])[:-1])
+
 
 def products(partners: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The inner product of each entity's vector with each of its partners' vectors."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.cones import Cones
 from factorloom.functions.vectors import dot
 from factorloom.model import SIDES, Model, Penalty
-from factorloom.operators import diagnostics, feeds, gradients, graph, nearest, scoring, structure
+from factorloom.operators import diagnostics, feeds, gradients, graph, nearest, structure
 from factorloom.operators.ordered import running
 from factorloom.operators.ratings import Split, label_split
 from factorloom.plans import ingest

@@ -156,8 +156,9 @@ def test_busy_ids_are_spread_over_blocks_of_even_size(spark, configure, skewed):
     configure(SMALL_BLOCKS)
     ratings = rating_table(spark, skewed.itertuples(index=False))
     with RatingMatrix(ratings, [Split((0, 1, 2))], [4], sides_per_sweep=2) as matrix:
-        assert matrix.has_spread_entities
-        assert max(row["count"] for row in matrix._edges(ratings).groupBy("block").count().collect()) < 240
+        sizes = matrix.lists.selectExpr("block", "size(ratings) AS n").groupBy("block").sum("n")
+        assert matrix.spread_sides == {"user", "item"}
+        assert max(n_cells for _, n_cells in sizes.collect()) < 240
 
 
 def test_spreading_and_narrow_sweeps_do_not_change_descent(spark, configure, skewed):
