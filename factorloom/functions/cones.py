@@ -16,6 +16,8 @@ ANGLE_MARGIN = 1e-6
 SCORE_MARGIN = 1e-9
 # Vectors are compared with all axes this many at a time.
 CHUNK = 1024
+# The cone number for candidates that may point anywhere.
+ANY_DIRECTION = -1
 
 
 class Cones(NamedTuple):
@@ -34,7 +36,8 @@ class Cones(NamedTuple):
         bands = np.zeros(n_cones, int)
         if not unit_length:
             center = np.median(sample, axis=0)
-            variances, directions = np.linalg.eigh(_unit(sample - center).T @ _unit(sample - center))
+            bearings = _unit(sample - center)
+            variances, directions = np.linalg.eigh(bearings.T @ bearings)
             whitening = directions / np.sqrt(np.maximum(variances, 1e-4 * max(variances[-1], 1.0)))
             bands = np.log2(np.arange(n_cones) + 1).astype(int)
         points = (sample - center) @ whitening
@@ -58,10 +61,7 @@ class Cones(NamedTuple):
     def ceilings(
         self, queries: np.ndarray, cones: np.ndarray, lengths: np.ndarray, angles: np.ndarray
     ) -> np.ndarray:
-        """The most that each query can score in each listed cone, given how far it reaches.
-
-        Cone -1 stands for candidates in any direction.
-        """
+        """The most that each query can score in each listed cone, given how far it reaches."""
         turned = np.linalg.solve(self.whitening, queries.T).T
         cosines = np.clip(_unit(turned) @ self.axes.T, -1, 1)
         walls = np.zeros_like(cosines)
@@ -71,7 +71,7 @@ class Cones(NamedTuple):
             apart = np.sqrt(np.maximum(2 - 2 * axes[near.argmax(1)] @ axes.T, ANGLE_MARGIN))
             walls[:, self.bands == band] = (near.max(1, keepdims=True) - near) / apart
         gaps = np.arcsin(np.minimum(walls[:, cones], 1))
-        gaps = np.maximum(gaps, np.arccos(cosines[:, cones]) - angles) * (cones >= 0)
+        gaps = np.maximum(gaps, np.arccos(cosines[:, cones]) - angles) * (cones != ANY_DIRECTION)
         reach = _lengths(turned)[:, None] * lengths
         base = queries @ self.center + SCORE_MARGIN * np.abs(queries) @ np.abs(self.center)
         alignment = np.cos(np.clip(gaps - ANGLE_MARGIN, 0, np.pi / 2))

@@ -28,7 +28,7 @@ def parse_double(text: Column) -> Column:
     return F.coalesce(number, F.when(text.rlike(_padded(NOT_A_NUMBER)), float("nan")))
 
 
-def root_mean(total: Column, count: Column) -> Column:
+def root_mean(total: str | Column, count: str | Column) -> Column:
     """The root of ``total / count``; null when the count is 0."""
     return F.sqrt(F.try_divide(total, count))
 

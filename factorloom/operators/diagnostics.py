@@ -1,6 +1,6 @@
 """Where a model errs, and what it has to beat. All functions take usable ratings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import power_of_two_band, root_mean, sum_or_zero
@@ -10,6 +10,9 @@ from factorloom.operators.ordered import numbered, running
 from factorloom.operators.scoring import predict, residuals, squared_delta
 from factorloom.sources.storage import materialize
 
+# How many rating values get a running count of their own when pairs are counted.
+GRADES_PER_DIGIT = 4
+
 
 def baseline_rmse(ratings: DataFrame) -> DataFrame:
     """Cross-validate the global, per-user and per-item mean ratings over all folds present.
@@ -107,28 +110,38 @@ def calibration(ratings: DataFrame, model: Model, bin_width: float, last_bin: in
 def pair_order_accuracy(ratings: DataFrame, model: Model) -> DataFrame:
     """Per user, how many pairs of differently rated rows the model puts in the same order.
 
-    No pair is formed. Number the distinct rating values: two numbers differ first in exactly one
-    bit, which says which rating is higher. So for each bit, the rows that agree in the bits above
-    it fall into a low and a high class, and running counts in order of prediction tell how many of
-    the other class lie below each row.
+    No pair is formed. Running counts of each rating value, in order of prediction, tell how many
+    lower ratings lie below each row. For a scale with more than ``GRADES_PER_DIGIT`` values, the
+    values are numbered, and a pair is counted at the first digit in which its numbers differ.
     """
     values = ratings.select(F.lit(0).alias("scale"), "rating").distinct()
     grades = materialize(numbered(values, ["scale"], ["rating"], "grade"))
-    n_bits = max((grades.count() - 1).bit_length(), 1)
-    rows = predict(ratings, model).join(grades, "rating")
-    rows = rows.selectExpr("*", f"explode(sequence(0, {n_bits - 1})) AS bit")
-    is_high = F.expr("getbit(grade - 1, bit) = 1")
-    keys = ["user_id", "bit", "bits_above"]
-    classes = (
-        rows.withColumn("bits_above", F.expr("shiftright(grade - 1, bit + 1)"))
+    n_grades = grades.count()
+    base, places = min(max(n_grades, 2), GRADES_PER_DIGIT), [1]
+    while places[-1] * base < n_grades:
+        places.append(places[-1] * base)
+    keys, digits = ["user_id", "place", "leading"], range(1, base + 1)
+    tallies = (
+        predict(ratings, model)
+        .join(grades, "rating")
+        .withColumn("place", F.explode(F.lit(places)))
+        .selectExpr("*", "(grade - 1) DIV place AS shifted", f"shifted DIV {base} AS leading")
         .groupBy(*keys, "prediction")
-        .agg(F.count_if(~is_high).alias("low"), F.count_if(is_high).alias("high"))
+        .agg(*(F.expr(f"count_if(shifted % {base} < {d}) AS here_{d}") for d in digits))
     )
-    walked = running(classes, keys, ["prediction"], lows=(F.sum, "low"), highs=(F.sum, "high"))
+    # here_d counts the rows with a digit below d at this prediction, upto_d those up to it.
+    sums = {f"upto_{d}": (F.sum, f"here_{d}") for d in digits}
+    walked = running(tallies, keys, ["prediction"], **sums)
+
+    def total(term: str) -> Column:
+        terms = (term.format(d=d, e=d + 1) for d in range(1, base))
+        return F.expr(f"sum({' + '.join(terms)})")
+
+    new, old = "(here_{e} - here_{d})", "(upto_{e} - upto_{d} - here_{e} + here_{d})"
     counts = walked.groupBy("user_id").agg(
-        F.expr("sum(high * lows + low * (highs - high)) AS n_pairs"),
-        F.expr("sum(high * (lows - low)) AS n_agree"),
-        F.expr("sum(high * low) AS n_tied"),
+        total(new + " * upto_{d} + here_{d} * " + old).alias("n_pairs"),
+        total(new + " * (upto_{d} - here_{d})").alias("n_agree"),
+        total(new + " * here_{d}").alias("n_tied"),
     )
     accuracy = F.expr("(n_agree + n_tied / 2) / n_pairs")
     return counts.where("n_pairs > 0").withColumn("accuracy", accuracy)

@@ -15,6 +15,12 @@ def normal_equations(partner: str, rank: int) -> list[Column]:
     return [gram_triangle(partner, rank).alias("gram"), moment.alias("moment")]
 
 
+def summed_equations(rank: int) -> list[Column]:
+    """The aggregates that add up several rows of ``normal_equations``."""
+    sizes = {"gram": rank * (rank + 1) // 2, "moment": rank}
+    return [componentwise(f"sum({name}[{{k}}])", size).alias(name) for name, size in sizes.items()]
+
+
 def fitted_vector(weight: Column, rank: int) -> Column:
     """The vector that solves the row's ``normal_equations`` under a positive penalty weight."""
 

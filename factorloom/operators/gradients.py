@@ -82,9 +82,14 @@ def gradients(ratings: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def stepped(vector: str, step_size: float, weight: Column) -> Column:
-    """The row's ``vector`` after one step against its ``gradient`` and its penalty ``weight``."""
-    return F.zip_with(vector, "gradient", lambda x, g: x - step_size * (g + 2 * weight * x))
+def stepped(vector: str, rank: int, step_size: float, weight: str | float = 0.0) -> Column:
+    """The row's ``vector`` after one step against its ``gradient`` and its penalty.
+
+    ``weight`` is the penalty weight, or the name of the column that holds it.
+    """
+    weight = weight if isinstance(weight, str) else f"{weight}D"
+    slope = f"gradient[{{k}}] + 2 * {weight} * {vector}[{{k}}]"
+    return componentwise(f"{vector}[{{k}}] - {step_size}D * ({slope})", rank)
 
 
 def step_side(
@@ -96,7 +101,7 @@ def step_side(
     """
     pull = componentwise(f"sum(2 * delta * {side.other.vector}[{{k}}])", model.rank)
     pulls = residuals(ratings, model, first=side).groupBy(side.key).agg(pull.alias("gradient"))
-    moved = stepped(side.vector, step_size, F.lit(penalty.of(side.name)))
+    moved = stepped(side.vector, model.rank, step_size, penalty.of(side.name))
     return model.table(side).join(pulls, side.key).select(side.key, moved.alias(side.vector))
 
 
@@ -111,7 +116,8 @@ def step_report(ratings: DataFrame, model: Model, gain: float, penalty: Penalty)
         busiest = entities.agg(F.max("n_ratings")).first()[0]
         if busiest:
             gain, weight = capped_gain(gain, busiest), per_side(penalty.user, penalty.item)
-            entities = entities.withColumn("moved", stepped("factors", gain, weight))
+            moved = stepped("factors", model.rank, gain, "weight")
+            entities = entities.withColumn("weight", weight).withColumn("moved", moved)
             n_train, error_before, penalty_before, penalty_after = entities.agg(
                 F.sum(per_side("n_ratings", 0)),
                 F.sum(per_side("squared_error", 0.0)),
@@ -122,5 +128,8 @@ def step_report(ratings: DataFrame, model: Model, gain: float, penalty: Penalty)
             objectives = error_before + penalty_before, error_after + penalty_after
             rmses = math.sqrt(error_before / n_train), math.sqrt(error_after / n_train)
             rows.append((n_train, gain, *objectives, *rmses))
-    figures = "objective_before double, objective_after double, rmse_before double, rmse_after double"
-    return small_table(ratings.sparkSession, rows, f"n_train long, gain double, {figures}")
+    schema = (
+        "n_train long, gain double, objective_before double, objective_after double, "
+        "rmse_before double, rmse_after double"
+    )
+    return small_table(ratings.sparkSession, rows, schema)

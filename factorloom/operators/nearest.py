@@ -1,8 +1,9 @@
 """Each query vector's best candidates by inner product, without scoring all pairs.
 
-Candidates are divided into cells of bounded size. A query first visits its most promising cell,
-which sets a score to beat, and then only the cells whose upper bound reaches that score. Visits
-are rows that Spark shuffles to the cells, and a much-visited cell is copied to several tasks.
+Candidates are divided into cones, and a crowded cone into parts of bounded size. A query first
+visits its most promising cone, which sets a score to beat, and then only the cones whose upper
+bound reaches that score. Visits are rows that Spark shuffles to the parts, and a much-visited part
+is copied to several tasks. The driver sees a bounded sample and one row per cone.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import to_matrix
-from factorloom.functions.cones import CHUNK, SCORE_MARGIN, Cones
-from factorloom.functions.draws import bucket
+from factorloom.functions.cones import ANY_DIRECTION, CHUNK, Cones
+from factorloom.functions.top_scores import chunks, top_scores
 from factorloom.functions.vectors import norm
+from factorloom.session import task_count
 from factorloom.sources.storage import Scratch, materialize, small_table
 
 USUAL_CELL_SIZE = 1024
 MAX_CELL_SIZE = 32_768
 MAX_CONES = 8192
 SAMPLES_PER_CONE = 32
-VISITS_PER_TASK = 8192
-SCORES_PER_CHUNK = 2**19
+VISITS_PER_TASK = 4096
 CALIBRATION_QUERIES = 1000
 
+MATCHES = "query_id long, position int, match_id long, score double"
+# A cell is one part of one cone.
+CELL = ["cone", "part"]
+
 
 def best_matches(
     queries: DataFrame,
@@ -42,115 +47,156 @@ def best_matches(
     ``queries`` and ``candidates`` each hold an id and a sound vector, and ``excluded`` holds
     (query id, candidate id) pairs to leave out. Ties go to the lower candidate id.
 
-    The result is exact unless ``recall`` is below 1. Then each query visits only as many cells as
+    The result is exact unless ``recall`` is below 1. Then each query visits only as many cones as
     a sample of queries needed to find that share of their true matches.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    spark = queries.sparkSession
-    with Scratch(spark) as scratch:
-        candidates = candidates.toDF("match_id", "vector")
-        n_candidates = candidates.count()
-        if not n_candidates:
-            return small_table(spark, [], "query_id long, position int, match_id long, score double")
-        index = _Index(candidates, n_candidates, k, excluded, scratch)
-        first = scratch.save(index.visit_first(queries.toDF("query_id", "query")))
+    candidates = candidates.toDF("match_id", "vector")
+    n_candidates = candidates.count()
+    if not n_candidates:
+        return small_table(queries.sparkSession, [], MATCHES)
+    with Scratch(queries.sparkSession) as scratch:
+        search = _Search(scratch, *_place(candidates, n_candidates), excluded, k)
+        first = scratch.save(search.visit_first(queries.toDF("query_id", "query")))
         if recall < 1:
-            further = F.slice("further", 1, _visits_needed(index, first, recall))
             # A query that is still short of k matches makes all its visits.
-            complete = F.size("match_ids") == k
-            first = first.withColumn("further", F.when(complete, further).otherwise(first.further))
-        best = _top(first.unionByName(index.visit_further(first), allowMissingColumns=True), k)
-        return materialize(best.select("query_id", "position", "match_id", "score"))
+            few = f"slice(further, 1, {search.visits_needed(first, recall)})"
+            further = F.expr(f"if(size(match_ids) = {k}, {few}, further)")
+            first = first.withColumn("further", further)
+        return materialize(search.finish(first).drop("visit"))
 
 
 def most_similar(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     """Like ``best_matches`` by cosine, among the non-zero vectors of one (id, vector) table."""
     lengths = vectors.toDF("id", "vector").withColumn("length", norm("vector"))
-    unit = F.transform("vector", lambda x: x / F.col("length")).alias("vector")
-    units = lengths.where(F.col("length") > 0).select("id", unit)
-    # Of many equal vectors, only the lowest ids can be anyone's match.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    units = lengths.where("length > 0").selectExpr("id", "transform(vector, x -> x / length) unit")
+    # Of many equal vectors, only the lowest ids can be anyone's match. Spark applies the limit
+    # inside each task before it shuffles, so the copies never gather in one place.
+    copy = F.row_number().over(Window.partitionBy("unit").orderBy("id"))
     candidates = materialize(units.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy"))
     others = best_matches(units, candidates, k + 1, recall=recall).where("query_id != match_id")
     position = F.row_number().over(Window.partitionBy("query_id").orderBy("position"))
-    return others.withColumn("position", position).where(F.col("position") <= k)
+    return others.withColumn("position", position).where(f"position <= {k}")
 
 
-class _Cells(NamedTuple):
-    """The cells that hold candidates: their number, cone, greatest length and widest angle."""
+class _Occupied(NamedTuple):
+    """The cones that hold candidates, with their greatest length, widest angle and part count."""
 
     space: Cones
-    numbers: np.ndarray
     cones: np.ndarray
     lengths: np.ndarray
     angles: np.ndarray
+    n_parts: np.ndarray
 
     def ceilings(self, queries: np.ndarray) -> np.ndarray:
         return self.space.ceilings(queries, self.cones, self.lengths, self.angles)
 
-    def chunks(self, n_queries: int) -> list[slice]:
-        return _chunks(n_queries, len(self.numbers))
+    def most_promising(self, queries: np.ndarray) -> np.ndarray:
+        pieces = chunks(len(queries), len(self.cones))
+        return self.cones[np.concatenate([self.ceilings(queries[p]).argmax(1) for p in pieces])]
+
+    def still_open(self, queries: np.ndarray, bars: np.ndarray, visited: int) -> pa.ChunkedArray:
+        """Per query, the cones with unvisited parts that could reach its bar, best first."""
+        unvisited, lists = (self.cones != visited) | (self.n_parts > 1), []
+        for piece in chunks(len(queries), len(self.cones)):
+            ceilings = self.ceilings(queries[piece])
+            is_open, order = ~(ceilings < bars[piece, None]) & unvisited, np.argsort(-ceilings)
+            cones = self.cones[order[np.take_along_axis(is_open, order, 1)]].astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(np.append(0, is_open.sum(1).cumsum()), cones))
+        return pa.chunked_array(lists)
 
 
-class _Index:
-    """The candidates by cell, and for each query the excluded candidates by cell."""
+class _Search:
+    """The candidates by cell, each query's excluded candidates by cell, and the visits to them."""
 
     def __init__(
-        self, candidates: DataFrame, count: int, k: int, excluded: DataFrame | None, scratch: Scratch
+        self, scratch: Scratch, space: Cones, placed: DataFrame, excluded: DataFrame | None, k: int
     ):
-        self.k, self._scratch, self._barred = k, scratch, None
-        space, placed = _place(candidates, count)
+        self._k, self._scratch, self._barred = k, scratch, None
         self._placed = scratch.save(placed)
-        reach = self._placed.groupBy("cell", "cone").agg(F.max("length"), F.max("angle"))
-        self._cells = _Cells(space, *map(np.array, zip(*sorted(reach.collect()))))
+        extremes = F.max("length"), F.max("angle"), F.expr("max(part) + 1")
+        reach = sorted(self._placed.groupBy("cone").agg(*extremes).collect())
+        self._occupied = _Occupied(space, *map(np.array, zip(*reach)))
+        n_parts = [(row[0], row[-1]) for row in reach]
+        self._n_parts = small_table(placed.sparkSession, n_parts, "cone int, n_parts int")
         if excluded is not None:
             located = excluded.toDF("query_id", "match_id").join(self._placed, "match_id")
             barred = F.collect_set("match_id").alias("barred")
-            self._barred = scratch.save(located.groupBy("query_id", "cell").agg(barred))
+            self._barred = scratch.save(located.groupBy("query_id", *CELL).agg(barred))
 
     def visit_first(self, queries: DataFrame) -> DataFrame:
-        """Each query's matches in its best cell, and the ``further`` cells that could beat them."""
-        cells = self._cells
+        """Each query's matches in one cell, and the ``further`` cones that could beat them."""
+        occupied = self._occupied
 
         @F.arrow_udf("int")
-        def best_cell(vectors: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors)
-            best = [cells.ceilings(matrix[rows]).argmax(1) for rows in cells.chunks(len(matrix))]
-            return pa.array(cells.numbers[np.concatenate(best)], pa.int32())
-
-        visits = self._scratch.save(queries.withColumn("cell", best_cell("query")))
-        return self._search(visits.withColumns({"visit": F.lit(0), "bar": F.lit(-math.inf)}), cells)
-
-    def visit_further(self, first: DataFrame) -> DataFrame:
-        visits = first.select("query_id", "query", "bar", F.posexplode("further"))
-        return self._search(visits.selectExpr("query_id", "query", "bar", "pos + 1 visit", "col cell"))
-
-    def _search(self, visits: DataFrame, plan_with: _Cells | None = None) -> DataFrame:
-        # The broadcast holds one row per cell.
-        copies = F.ceil(F.count("*") / VISITS_PER_TASK).cast("int").alias("copies")
-        load = F.broadcast(visits.groupBy("cell").agg(copies))
-        nothing = F.array().cast("array<long>")
+        def best_cone(vectors: pa.Array) -> pa.Array:
+            return pa.array(occupied.most_promising(to_matrix(vectors)), pa.int32())
+
+        visits = self._scratch.save(queries.withColumn("cone", best_cone("query")))
+        visits = visits.selectExpr("*", "0 AS part", "0 AS visit", "double('-inf') AS bar")
+        return self._visit(visits, plan_with=occupied)
+
+    def finish(self, first: DataFrame) -> DataFrame:
+        """Make the further visits. Each match comes with the ``visit`` that found it."""
+        visits = (
+            first.withColumnRenamed("cone", "visited")
+            .selectExpr("*", "posexplode(further) AS (turn, cone)")
+            .join(F.broadcast(self._n_parts), "cone")
+            .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+            .where("cone != visited OR part > 0")
+            .selectExpr("query_id", "query", *CELL, "turn + 1 AS visit", "bar")
+        )
+        found = first.unionByName(self._visit(visits), allowMissingColumns=True).selectExpr(
+            "query_id", "inline(arrays_zip(match_ids, scores)) AS (match_id, score)", "visit"
+        )
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
+        position = F.row_number().over(order).alias("position")
+        ranked = found.select("query_id", position, "match_id", "score", "visit")
+        return ranked.where(f"position <= {self._k}")
+
+    def visits_needed(self, first: DataFrame, recall: float) -> int:
+        """How many further visits find ``recall`` of the true matches of a sample of queries."""
+        sample = first.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
+        exact = self.finish(self._scratch.save(sample))
+        return exact.agg(F.percentile_approx("visit", recall)).first()[0] or 0
+
+    def _visit(self, visits: DataFrame, plan_with: _Occupied | None = None) -> DataFrame:
+        # Both broadcasts in this class hold one row per cone.
+        load = visits.groupBy("cone").agg(
+            F.expr("max(part) AS last_part"),
+            F.expr(f"int(ceil(count(*) / (max(part) + 1) / {VISITS_PER_TASK})) AS copies"),
+        )
         if self._barred is None:
-            visits = visits.withColumn("barred", nothing)
+            visits = visits.selectExpr("*", "cast(NULL AS array<long>) AS barred")
         else:
-            visits = visits.join(self._barred, ["query_id", "cell"], "left")
-            visits = visits.withColumn("barred", F.coalesce("barred", nothing))
-        visits = visits.join(load, "cell").withColumn("copy", bucket(F.col("copies"), "query_id"))
-        members = self._placed.join(load, "cell").selectExpr(
-            "cell", "explode(sequence(0, copies - 1)) AS copy", "match_id", "vector"
+            visits = visits.join(self._barred, ["query_id", *CELL], "left")
+        visits = visits.join(F.broadcast(load), "cone").selectExpr(
+            *CELL,
+            "int(pmod(xxhash64(query_id), copies)) AS copy",
+            *("query_id", "query", "visit", "bar"),
+            "coalesce(barred, array()) AS barred",
         )
-        k, schema = self.k, "query_id long, visit int, match_ids array<long>, scores array<double>"
-        if plan_with:
-            schema += ", query array<double>, bar double, further array<int>"
+        members = self._placed.join(F.broadcast(load), "cone").where("part <= last_part")
+        copy = "explode(sequence(0, copies - 1)) AS copy"
+        members = members.selectExpr(*CELL, copy, "match_id", "vector")
+        # A visit is few bytes but much work, so Spark must not merge the partitions by size.
         # Renaming the columns tells the two sides apart although they share ``load``.
-        sides = [rows.toDF(*rows.columns).groupBy("cell", "copy") for rows in (visits, members)]
-        paired = sides[0].cogroup(sides[1])
-        return paired.applyInArrow(lambda v, m: _search_cell(v, m, k, plan_with), schema)
+        n_tasks, keys = task_count(visits.sparkSession), [*CELL, "copy"]
+        left, right = (
+            rows.toDF(*rows.columns).repartition(n_tasks, *keys).groupBy(*keys)
+            for rows in (visits, members)
+        )
+        k, schema = self._k, "query_id long, visit int, match_ids array<long>, scores array<double>"
+        if plan_with:
+            schema += ", query array<double>, cone int, bar double, further array<int>"
+        return left.cogroup(right).applyInArrow(
+            lambda guests, hosts: _search_cell(guests, hosts, k, plan_with), schema
+        )
 
 
 def _place(candidates: DataFrame, count: int) -> tuple[Cones, DataFrame]:
-    """Fit cones to a bounded sample, and cut crowded cones into several cells."""
+    """Fit cones to a bounded sample, and give every candidate its cell, length and angle."""
     n_cones = max(min(count // USUAL_CELL_SIZE, math.isqrt(count), MAX_CONES), 1)
     n_samples = max(SAMPLES_PER_CONE * n_cones, CHUNK)
     sample = candidates.orderBy(F.xxhash64("match_id")).limit(n_samples).toArrow()
@@ -158,104 +204,48 @@ def _place(candidates: DataFrame, count: int) -> tuple[Cones, DataFrame]:
     unit_length = np.allclose(np.hypot.reduce(points, axis=1, initial=0.0), 1.0)
     space = Cones.fit(points, n_cones, unit_length)
     sizes = stride * np.bincount(space.place(points)[0], minlength=n_cones)
-    n_cells = (sizes // MAX_CELL_SIZE).astype(int) + 1
-    first_cell = np.cumsum(n_cells) - n_cells + 1
-    # A zero query ties with everything. Cell 0 holds the lowest ids, which settle it in one visit.
-    low_ids = np.sort(sample["match_id"].to_numpy())[: 2 + int(USUAL_CELL_SIZE / 4 / stride)]
+    n_parts = (sizes // MAX_CELL_SIZE).astype(np.int32) + 1
+    # A zero query ties with everything. The lowest ids get a cell that settles it in one visit.
+    lowest = candidates.select("match_id").orderBy("match_id").limit(USUAL_CELL_SIZE // 4)
+    last_low_id = None if unit_length else lowest.collect()[-1].match_id
 
-    @F.arrow_udf("struct<cell int, cone int, length double, angle double>")
+    @F.arrow_udf("struct<cone int, part int, length double, angle double>")
     def locate(ids: pa.Array, hashes: pa.Array, vectors: pa.Array) -> pa.Array:
         cones, lengths, angles = space.place(to_matrix(vectors))
-        cells = (first_cell[cones] + hashes.to_numpy() % n_cells[cones]).astype(np.int32)
-        if not unit_length:
-            low = ids.to_numpy() <= low_ids[-1]
-            cells[low], cones[low] = 0, -1
-        columns = {"cell": cells, "cone": cones, "length": lengths, "angle": angles}
+        parts = hashes.to_numpy() % n_parts[cones]
+        if last_low_id is not None:
+            low = ids.to_numpy() <= last_low_id
+            cones[low], parts[low] = ANY_DIRECTION, 0
+        columns = {"cone": cones, "part": parts, "length": lengths, "angle": angles}
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
     spot = locate("match_id", F.hash("match_id"), "vector")
     return space, candidates.withColumn("spot", spot).select("match_id", "vector", "spot.*")
 
 
-def _top(found: DataFrame, k: int) -> DataFrame:
-    hits = F.inline(F.arrays_zip("match_ids", "scores")).alias("match_id", "score")
-    position = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
-    ranked = found.select("query_id", "visit", hits).withColumn("position", position)
-    return ranked.where(F.col("position") <= k)
-
-
-def _visits_needed(index: _Index, first: DataFrame, recall: float) -> int:
-    """How many further visits find ``recall`` of the true matches of a sample of queries."""
-    sample = materialize(first.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
-    exact = _top(sample.unionByName(index.visit_further(sample), allowMissingColumns=True), index.k)
-    return exact.agg(F.expr(f"percentile_approx(visit, {recall}D)")).first()[0] or 0
-
-
-def _search_cell(visits: pa.Table, members: pa.Table, k: int, cells: _Cells | None) -> pa.Table:
-    """One task: the best ``k`` members that reach each visit's bar; with ``cells``, where next."""
-    queries, bars = to_matrix(visits["query"]), visits["bar"].to_numpy()
-    rows, ids, scores = _best_members(queries, bars, visits["barred"].combine_chunks(), members, k)
-    offsets = np.searchsorted(rows, np.arange(len(visits) + 1)).astype(np.int32)
-    found = {
-        "query_id": visits["query_id"],
-        "visit": visits["visit"],
-        "match_ids": pa.ListArray.from_arrays(offsets, ids),
-        "scores": pa.ListArray.from_arrays(offsets, scores),
-    }
-    if cells is None:
+def _search_cell(
+    visits: pa.Table, members: pa.Table, k: int, plan_with: _Occupied | None
+) -> pa.Table:
+    """The best ``k`` members that reach each visit's bar; with ``plan_with``, where to go next."""
+    rows, ids, scores = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
+    if len(visits) and len(members):
+        members, barred = members.sort_by("match_id"), visits["barred"].combine_chunks()
+        asked = to_matrix(visits["query"]), visits["bar"].to_numpy(), barred
+        offered = members["match_id"].to_numpy(), to_matrix(members["vector"])
+        rows, ids, scores = top_scores(*asked, *offered, k)
+    offsets = np.searchsorted(rows, np.arange(len(visits) + 1))
+    found = {name: visits[name] for name in ("query_id", "visit")}
+    found["match_ids"] = pa.ListArray.from_arrays(offsets, ids)
+    found["scores"] = pa.ListArray.from_arrays(offsets, scores)
+    if plan_with is None:
         return pa.table(found).filter(np.diff(offsets) > 0)
-    bars, full = bars.copy(), np.diff(offsets) == k
+
+    bars, full = visits["bar"].to_numpy().copy(), np.diff(offsets) == k
     bars[full] = scores[offsets[1:][full] - 1]
-    here, further = visits["cell"][0].as_py(), []
-    settled = full & ~queries.any(1) & (here == 0)
-    for chunk in cells.chunks(len(queries)):
-        ceilings = cells.ceilings(queries[chunk])
-        open_cells = ~(ceilings < bars[chunk, None]) & (cells.numbers != here) & ~settled[chunk, None]
-        order = np.argsort(-ceilings, axis=1)
-        numbers = cells.numbers[order[np.take_along_axis(open_cells, order, 1)]].astype(np.int32)
-        further.append(pa.ListArray.from_arrays(np.append(0, open_cells.sum(1).cumsum()), numbers))
-    query = visits["query"].cast(pa.list_(pa.float64()))
-    return pa.table({**found, "query": query, "bar": bars, "further": pa.chunked_array(further)})
-
-
-def _best_members(
-    queries: np.ndarray, bars: np.ndarray, barred: pa.ListArray, members: pa.Table, k: int
-) -> list[np.ndarray]:
-    """Query row, member id and score of each query's best members, in order."""
-    members = members.sort_by("match_id")
-    ids, vectors = members["match_id"].to_numpy(), to_matrix(members["vector"])
-    slack = SCORE_MARGIN * np.abs(queries) @ np.abs(vectors).max(0)
-    earlier_copies, results = _earlier_copies(vectors), []
-    for chunk in _chunks(len(queries), len(ids)):
-        rough, barred_here = queries[chunk] @ vectors.T, barred[chunk]
-        n_barred = barred_here.value_lengths().to_numpy()
-        # Ties go to the lower id, so break the mass ties here rather than shortlist them all.
-        rough[~queries[chunk].any(1)] = np.arange(len(ids), 0, -1)
-        rough[:, earlier_copies >= k + n_barred.max()] = -np.inf
-        barred_columns = np.searchsorted(ids, barred_here.flatten().to_numpy())
-        rough[np.repeat(np.arange(len(rough)), n_barred), barred_columns] = -np.inf
-
-        cuts = np.maximum(bars[chunk] - slack[chunk], np.finfo(float).min)
-        crowded = np.flatnonzero(np.count_nonzero(rough >= cuts[:, None], axis=1) > 2 * k)
-        if len(crowded):
-            kth = np.partition(rough[crowded], -k, axis=1)[:, -k]
-            cuts[crowded] = np.maximum(cuts[crowded], kth - slack[chunk][crowded])
-        rows, columns = np.divmod(np.flatnonzero(rough >= cuts[:, None]), len(ids))
-        # A matrix product may treat equal vectors unequally, so add up the shortlist in order.
-        scores = np.add.accumulate(queries[chunk][rows] * vectors[columns], axis=1)[:, -1] + 0.0
-        order = np.lexsort((-scores, rows))
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        results.append((rows[order] + chunk.start, ids[columns[order]], scores[order]))
-    return [np.concatenate(column) for column in zip(*results)]
-
-
-def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
-    """How many earlier rows equal each row."""
-    order, positions = np.lexsort(vectors.T), np.arange(len(vectors))
-    is_new = np.append(True, (vectors[order[1:]] != vectors[order[:-1]]).any(1))
-    return (positions - np.maximum.accumulate(positions * is_new))[np.argsort(order)]
-
-
-def _chunks(n_rows: int, n_columns: int) -> list[slice]:
-    size = max(SCORES_PER_CHUNK // n_columns, 1)
-    return [slice(first, first + size) for first in range(0, n_rows, size)]
+    further = pa.array([], pa.list_(pa.int32()))
+    if len(visits):
+        queries, cone = to_matrix(visits["query"]), visits["cone"][0].as_py()
+        settled = full & ~queries.any(1) & (cone == ANY_DIRECTION)
+        further = plan_with.still_open(queries, np.where(settled, np.inf, bars), cone)
+    found["query"] = visits["query"].cast(pa.list_(pa.float64()))
+    return pa.table({**found, "cone": visits["cone"], "bar": bars, "further": further})

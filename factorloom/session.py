@@ -14,9 +14,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Free the shuffle files of finished iterations soon.
     "spark.cleaner.periodicGC.interval": "2min",
+    # Recording a call site for every column expression slows down loops that build many plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "factorloom") -> SparkSession:
     """Get or create a session. The master, sizes and folders come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is more."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

@@ -10,6 +10,8 @@ from factorloom.functions.vectors import is_finite
 from factorloom.sources import storage
 
 FIELDS = ["user_id", "item_id", "rating"]
+# The columns that tell a reader which line was bad.
+EVIDENCE = ["file", "line"]
 
 
 class MalformedLineError(ValueError):
@@ -47,6 +49,13 @@ def parse_lines(lines: DataFrame, finite_only: bool = False) -> DataFrame:
     return typed.withColumn("problem", problem).select(*lines.columns, *good, "problem")
 
 
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Blank the ``file`` and ``line`` of good lines, so that saving the rows costs little."""
+    is_bad = F.isnotnull("problem")
+    kept = {name: F.when(is_bad, F.col(name)) for name in EVIDENCE if name in parsed.columns}
+    return parsed.withColumns(kept)
+
+
 def require_well_formed(parsed: DataFrame) -> None:
     """Raise ``MalformedLineError`` naming a bad line, if there is one."""
     bad = parsed.where(F.isnotnull("problem")).drop(*FIELDS).first()
@@ -67,15 +76,12 @@ def accept_lines(
     without such a path, or with ``strict``, the first one fails the job.
     """
     is_bad = F.isnotnull("problem")
-    evidence = [name for name in ("line", "file") if name in lines.columns]
-    parsed = parse_lines(lines, finite_only)
-    parsed = parsed.withColumns({name: F.when(is_bad, F.col(name)) for name in evidence})
-    parsed = storage.materialize(parsed)
+    parsed = storage.materialize(without_good_text(parse_lines(lines, finite_only)))
     if strict or rejects_path is None:
         require_well_formed(parsed)
     else:
         parsed.where(is_bad).drop(*FIELDS).write.parquet(rejects_path)
-    return parsed.where(~is_bad).drop("problem", *evidence)
+    return parsed.where(~is_bad).drop("problem", *EVIDENCE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

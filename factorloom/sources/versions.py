@@ -109,11 +109,12 @@ class KeyedTable:
             changes = self._merge([*(self.versions.read("rows", n) for n in live), changes])
         self.versions.commit(batch_id, {"rows": changes}, snapshot=snapshot)
 
-    def read(self) -> DataFrame:
-        live = self._live()
-        if len(live) <= 1:
-            return self.versions.read("rows", live)
-        return self._merge([self.versions.read("rows", number) for number in live])
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key is in ``only``."""
+        layers = [self.versions.read("rows", number) for number in self._live()]
+        if not layers:
+            raise FileNotFoundError(f"no complete version to read in {self.versions.path}")
+        return self._merge(layers, only)
 
     def _live(self) -> list[int]:
         """The latest snapshot and the versions after it."""
@@ -124,10 +125,14 @@ class KeyedTable:
                 break
         return live
 
-    def _merge(self, layers: list[DataFrame]) -> DataFrame:
+    def _merge(self, layers: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
         row = F.struct(*layers[0].columns)
         numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
         rows = reduce(DataFrame.unionByName, numbered)
+        if only is not None:
+            rows = rows.join(only, self.keys, "left_semi")
+        if len(layers) == 1:
+            return rows.select(*layers[0].columns)
         return rows.groupBy(*self.keys).agg(F.max_by(row, "_layer").alias("_row")).select("_row.*")
 
 

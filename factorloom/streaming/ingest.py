@@ -5,13 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import sum_or_zero
 from factorloom.model import PAIR
 from factorloom.operators.feeds import latest_changes
-from factorloom.sources.rating_text import FIELDS, parse_lines
+from factorloom.sources.rating_text import FIELDS, parse_lines, without_good_text
 from factorloom.sources.tables import BYTES_PER_BATCH
 from factorloom.sources.versions import Versions
-from factorloom.streaming.job import StreamJob, upserting
+from factorloom.streaming.job import StreamJob, batch_by_batch, running_totals, upserting
 
 
 def arriving_fold_lines(spark: SparkSession, folder: str, n_folds: int) -> DataFrame:
@@ -33,30 +32,22 @@ def ingest_folds(lines: DataFrame, path: str) -> StreamJob:
     lines and the new ``totals``, so the three always agree.
     """
     table = Versions(lines.sparkSession, f"{path}/table")
-    good = F.isnull("problem")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, finite_only=True).persist()
-        counts = parsed.select(
+    def append(parsed: DataFrame, batch_id: int) -> None:
+        counts = parsed.selectExpr(
             "fold",
-            good.cast("long").alias("n_accepted"),
-            (~good).cast("long").alias("n_rejected"),
-            F.col("rating").alias("rating_sum"),
+            "bigint(problem IS NULL) AS n_accepted",
+            "bigint(problem IS NOT NULL) AS n_rejected",
+            "rating AS rating_sum",
         )
-        if batch_id > 0:
-            counts = counts.unionByName(table.read("totals", batch_id - 1))
-        sums = (sum_or_zero(name).alias(name) for name in counts.columns[1:])
         outputs = {
-            "ratings": parsed.where(good).select("fold", *FIELDS),
-            "rejected": parsed.where(~good).drop(*FIELDS),
-            "totals": counts.groupBy("fold").agg(*sums),
+            "ratings": parsed.where("problem IS NULL").select("fold", *FIELDS),
+            "rejected": parsed.where("problem IS NOT NULL").drop(*FIELDS),
+            "totals": running_totals(counts, "fold", table, batch_id),
         }
-        try:
-            table.commit(batch_id, outputs)
-        finally:
-            parsed.unpersist()
+        table.commit(batch_id, outputs)
 
-    writer = lines.writeStream.foreachBatch(append)
+    writer = batch_by_batch(without_good_text(parse_lines(lines, finite_only=True)), append)
     return StreamJob(path, writer, lambda: table.read("totals", table.latest()))
 
 

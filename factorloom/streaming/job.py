@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from factorloom.sources.versions import KeyedTable
+from factorloom.functions.numbers import sum_or_zero
+from factorloom.sources.storage import Scratch
+from factorloom.sources.versions import KeyedTable, Versions
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,27 @@ class StreamJob:
         return self.result()
 
 
+def batch_by_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Give ``handle`` each micro-batch, and its id, as a saved table of the caller's session.
+
+    Spark turns adaptive execution off inside a stateful stream, so a join there would send all
+    rows of a busy id to one task. On the saved table it splits them as in any batch job.
+    """
+
+    def save_and_handle(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(stream.sparkSession) as scratch:
+            handle(scratch.save(batch), batch_id)
+
+    return stream.writeStream.foreachBatch(save_and_handle)
+
+
+def running_totals(rows: DataFrame, key: str, table: Versions, batch_id: int) -> DataFrame:
+    """The other columns of ``rows`` summed by ``key``, plus the previous batch's ``totals``."""
+    if batch_id > 0:
+        rows = rows.unionByName(table.read("totals", batch_id - 1).select(*rows.columns))
+    return rows.groupBy(key).agg(*(sum_or_zero(c).alias(c) for c in rows.columns if c != key))
+
+
 def upserting(changes: DataFrame, path: str, keys: list[str]) -> StreamJob:
     """Keep the table ``<path>/table`` equal to a streaming aggregate, writing only changed rows."""
     table = KeyedTable(changes.sparkSession, f"{path}/table", keys)
@@ -43,4 +66,5 @@ def upserting(changes: DataFrame, path: str, keys: list[str]) -> StreamJob:
         else:
             table.upsert(batch, batch_id)
 
-    return StreamJob(path, changes.writeStream.outputMode("update").foreachBatch(upsert), table.read)
+    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
+    return StreamJob(path, writer, table.read)

@@ -5,22 +5,34 @@ from pyspark.sql import functions as F
 
 from factorloom.model import ENTITY, PAIR, Model, by_side
 from factorloom.operators.feeds import rating_events
-from factorloom.operators.fold_in import fitted_vector, normal_equations
+from factorloom.operators.fold_in import fitted_vector, normal_equations, summed_equations
 from factorloom.operators.gradients import capped_gain, gradients, stepped
 from factorloom.operators.scoring import matched
-from factorloom.sources.versions import DailyLog, Versions
-from factorloom.streaming.job import StreamJob, upserting
+from factorloom.sources.versions import DailyLog, KeyedTable, Versions
+from factorloom.streaming.job import StreamJob, batch_by_batch
 
 
-def user_vectors(feed: DataFrame, items: DataFrame, rank: int, weight: float, path: str) -> StreamJob:
+def user_vectors(
+    feed: DataFrame, items: DataFrame, rank: int, weight: float, path: str
+) -> StreamJob:
     """Keep each user's vector fitted to all their events, against frozen item vectors.
 
-    A user's state is their normal equations, whose size does not depend on how much they rate.
+    Beside the vector the table holds the user's normal equations, whose size does not depend on
+    how much they rate. A batch adds to those of its own users and solves them again.
     """
-    evidence = rating_events(feed).join(items, "item_id").groupBy("user_id")
-    sums = evidence.agg(F.count("*").alias("n_events"), *normal_equations("v", rank))
-    fitted = sums.select("user_id", "n_events", fitted_vector(F.lit(weight), rank).alias("u"))
-    return upserting(fitted, path, ["user_id"])
+    table = KeyedTable(feed.sparkSession, f"{path}/table", ["user_id"])
+
+    def refit(events: DataFrame, batch_id: int) -> None:
+        evidence = events.join(items, "item_id").groupBy("user_id")
+        sums = evidence.agg(F.count("*").alias("n_events"), *normal_equations("v", rank))
+        if batch_id > 0:
+            earlier = table.read(only=events.select("user_id").distinct()).drop("u")
+            both = sums.unionByName(earlier).groupBy("user_id")
+            sums = both.agg(F.sum("n_events").alias("n_events"), *summed_equations(rank))
+        table.upsert(sums.withColumn("u", fitted_vector(F.lit(weight), rank)), batch_id)
+
+    writer = batch_by_batch(rating_events(feed).select(*PAIR, "rating"), refit)
+    return StreamJob(path, writer, lambda: table.read().select("user_id", "n_events", "u"))
 
 
 def daily_training(
@@ -33,7 +45,7 @@ def daily_training(
     that has had its step, training goes on from the model before that day.
     """
     trainer = _DailyTrainer(model, path, gain, power)
-    writer = rating_events(feed).writeStream.foreachBatch(trainer.take_in)
+    writer = batch_by_batch(rating_events(feed).drop("event_id", "rated_at"), trainer.take_in)
     return StreamJob(path, writer, lambda: trainer.advance(last_day_too=True).where("n_days > 0"))
 
 
@@ -45,11 +57,7 @@ class _DailyTrainer:
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         day = F.unix_date(F.to_date("logged_at")).alias("day")
-        events = matched(batch, self._start).select(day, *PAIR, "rating").persist()
-        try:
-            self._events.append(events, batch_id)
-        finally:
-            events.unpersist()
+        self._events.append(matched(batch, self._start).select(day, *PAIR, "rating"), batch_id)
         self.advance(last_day_too=False)
 
     def advance(self, last_day_too: bool) -> DataFrame:
@@ -66,7 +74,7 @@ class _DailyTrainer:
         return vectors
 
     def _furthest_saved(self, due: list[list[int]]) -> tuple[int, DataFrame]:
-        """The latest saved model that saw just the first days of ``due``, and how many those are."""
+        """How many of the first days of ``due`` a saved model has seen, and that model."""
         for version in reversed(self._models.numbers()):
             seen = self._models.facts(version)["days"]
             if seen == due[: len(seen)]:
@@ -81,8 +89,9 @@ class _DailyTrainer:
 
     def _step(self, vectors: DataFrame, events: DataFrame, step_size: float) -> DataFrame:
         pulls = gradients(events, Model.from_stacked(vectors, self._start.rank))
+        moved, is_active = stepped("factors", self._start.rank, step_size), F.isnotnull("gradient")
         return vectors.join(pulls, ENTITY, "left").select(
             *ENTITY,
-            F.coalesce(stepped("factors", step_size, F.lit(0.0)), "factors").alias("factors"),
-            (F.col("n_days") + F.isnotnull("gradient").cast("int")).alias("n_days"),
+            F.when(is_active, moved).otherwise(F.col("factors")).alias("factors"),
+            F.expr("n_days + int(gradient IS NOT NULL) AS n_days"),
         )

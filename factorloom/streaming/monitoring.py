@@ -7,19 +7,24 @@ remember every event id instead of using a watermark. Run them with the RocksDB
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.model import ENTITY, Model, by_side
+from factorloom.functions.numbers import root_mean
+from factorloom.model import ENTITY, PAIR, Model, by_side
 from factorloom.operators.feeds import rating_events
-from factorloom.operators.scoring import error_figures, residuals
-from factorloom.streaming.job import StreamJob, upserting
+from factorloom.operators.scoring import residuals
+from factorloom.sources.versions import Versions
+from factorloom.streaming.job import StreamJob, batch_by_batch, running_totals, upserting
 
 
 def scored_events(feed: DataFrame, model: Model, path: str) -> StreamJob:
     """Append each event that the model can score, with its prediction and residual."""
-    scored = residuals(rating_events(feed), model)
-    scored = scored.select("event_id", "user_id", "item_id", "prediction", "delta")
-    writer = scored.writeStream.format("parquet").option("path", f"{path}/table")
-    reader = feed.sparkSession.read.schema(scored.schema)
-    return StreamJob(path, writer, lambda: reader.parquet(f"{path}/table"))
+    table = Versions(feed.sparkSession, f"{path}/table")
+
+    def append(events: DataFrame, batch_id: int) -> None:
+        scored = residuals(events, model).select("event_id", *PAIR, "prediction", "delta")
+        table.commit(batch_id, {"rows": scored})
+
+    events = rating_events(feed.select("event_id", *PAIR, "rating"))
+    return StreamJob(path, batch_by_batch(events, append), lambda: table.read("rows"))
 
 
 def daily_error(feed: DataFrame, model: Model, path: str, max_delay_hours: int = 24) -> StreamJob:
@@ -28,19 +33,39 @@ def daily_error(feed: DataFrame, model: Model, path: str, max_delay_hours: int =
     Events logged more than ``max_delay_hours`` after they were given are left out. That is a
     property of the event, so the figures do not depend on the order of arrival.
     """
+    table = Versions(feed.sparkSession, f"{path}/table")
+
+    def add(events: DataFrame, batch_id: int) -> None:
+        terms = residuals(events, model, "left").selectExpr(
+            "to_date(rated_at) AS day",
+            "1L AS n_events",
+            "bigint(delta IS NOT NULL) AS n_scored",
+            "delta * delta AS squared_error",
+        )
+        errors = {
+            "rmse": root_mean("squared_error", "n_events"),
+            "rmse_scored": root_mean("squared_error", "n_scored"),
+        }
+        totals = running_totals(terms, "day", table, batch_id)
+        table.commit(batch_id, {"totals": totals.withColumns(errors)})
+
+    def figures() -> DataFrame:
+        return table.read("totals", table.latest()).drop("squared_error")
+
     on_time = feed.where(f"rated_at >= logged_at - INTERVAL {max_delay_hours} HOURS")
-    scored = residuals(rating_events(on_time), model, "left")
-    daily = scored.groupBy(F.to_date("rated_at").alias("day")).agg(*error_figures("n_events"))
-    return upserting(daily, path, ["day"])
+    return StreamJob(path, batch_by_batch(rating_events(on_time), add), figures)
 
 
 def cold_entities(feed: DataFrame, model: Model, path: str) -> StreamJob:
-    """Keep the users and items that get ratings but have no vector, and when they were logged."""
-    mentions = by_side(rating_events(feed), "logged_at")
-    cold = mentions.join(model.stacked().select(*ENTITY), ENTITY, "left_anti")
-    summary = cold.groupBy(*ENTITY).agg(
+    """Keep the users and items that get ratings but have no vector, and when they were logged.
+
+    Events are counted before the model is consulted, so the join sees one row per id.
+    """
+    mentions = by_side(rating_events(feed), "logged_at").groupBy(*ENTITY)
+    active = mentions.agg(
         F.count("*").alias("n_events"),
         F.min("logged_at").alias("first_logged_at"),
         F.max("logged_at").alias("last_logged_at"),
     )
-    return upserting(summary, path, ENTITY)
+    cold = active.join(model.stacked().select(*ENTITY), ENTITY, "left_anti")
+    return upserting(cold, path, ENTITY)

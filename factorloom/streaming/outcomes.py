@@ -12,7 +12,7 @@ from factorloom.model import PAIR
 from factorloom.operators.ordered import first_from
 from factorloom.operators.ratings import has_both_ids, usable
 from factorloom.sources.versions import DailyLog, KeyedTable
-from factorloom.streaming.job import StreamJob
+from factorloom.streaming.job import StreamJob, batch_by_batch
 
 REQUEST = ["request_id", *PAIR, "requested_at"]
 EVENT = ["rated_at", "event_id", "rating"]
@@ -25,13 +25,14 @@ def request_outcomes(requests: DataFrame, feed: DataFrame, path: str) -> StreamJ
     table = KeyedTable(spark, f"{path}/table", REQUEST)
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        for log, time, columns in ((asked, "requested_at", REQUEST), (rated, "rated_at", EVENT + PAIR)):
+        logs = (asked, "requested_at", REQUEST), (rated, "rated_at", EVENT + PAIR)
+        for log, time, columns in logs:
             day = F.unix_date(F.to_date(time)).alias("day")
             log.append(batch.where(F.isnotnull(time)).select(day, *columns), batch_id)
         table.upsert(_affected_outcomes(asked, rated, batch_id), batch_id)
 
     both = requests.where(has_both_ids()).unionByName(usable(feed), allowMissingColumns=True)
-    return StreamJob(path, both.writeStream.foreachBatch(link), table.read)
+    return StreamJob(path, batch_by_batch(both, link), table.read)
 
 
 def _affected_outcomes(asked: DailyLog, rated: DailyLog, batch_id: int) -> DataFrame:

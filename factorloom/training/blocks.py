@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import time
 from collections import defaultdict
@@ -73,6 +74,9 @@ def sweep_block(lists: pa.Table, copies: pa.Table, sweep: Sweep) -> pa.Table:
 
     A spread id keeps its vector for now and gets the ``sums`` over the ratings that lie here.
     """
+    # A worker collects garbage after every task. Sparing it the loaded modules halves a short task.
+    if not gc.get_freeze_count():
+        gc.freeze()
     if not len(lists):
         return _Update(copies, sweep).result(copies)
     ids, folds = copies["entity_id"], copies["folds"].to_numpy()

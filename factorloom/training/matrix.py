@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.model import ENTITY, ITEM, PAIR, SIDES, USER, by_side, per_side
 from factorloom.operators.ratings import Split, entity_counts, in_folds, split_sizes
+from factorloom.session import task_count
 from factorloom.sources.storage import Scratch, materialize
 from factorloom.training import blocks
 from factorloom.training.rules import Notes, Sweep
@@ -203,8 +204,7 @@ class RatingMatrix:
         at_once = min(math.ceil(cores / sides_per_sweep), worthwhile)
         self._blocks_per_side = at_once * math.ceil(n_ratings / capacity / at_once)
         self._block_size = math.ceil(n_ratings / self._blocks_per_side)
-        most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-        self._n_partitions = min(self._blocks_per_side * sides_per_sweep, most_tasks)
+        self._n_partitions = min(self._blocks_per_side * sides_per_sweep, task_count(spark))
         self._max_width = max(width, numbers_per_block // min(n_ids, self._block_size))
         self._spread_above = max(self._block_size, limits.min_ratings_to_spread)
 
