@@ -41,3 +41,8 @@ def sum_or_zero(number: str | Column) -> Column:
 def power_of_two_band(count: str) -> Column:
     """The largest power of two not above a count; 0 for a count that is 0 or null."""
     return F.expr(f"if({count} > 0, shiftleft(1L, length(bin({count})) - 1), 0L)")
+
+
+def clamped_bin(number: str, width: float, last: int) -> Column:
+    """Which bin of ``width`` a number falls in, from 0 to ``last``. Both ends are open."""
+    return F.expr(f"int(least(greatest({number} / {width}D, 0), {last}))")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import power_of_two_band, root_mean, sum_or_zero
+from factorloom.functions.numbers import clamped_bin, power_of_two_band, root_mean, sum_or_zero
 from factorloom.functions.vectors import dot
 from factorloom.model import ENTITY, Model, by_side
 from factorloom.operators.ordered import numbered, running
@@ -21,30 +21,29 @@ def baseline_rmse(ratings: DataFrame) -> DataFrame:
     its error on this fold both follow from those, so the ratings are never joined to anything.
     """
     groups = "stack(3, 'global_mean', 0L, 'user_mean', user_id, 'item_mean', item_id)"
-    cells = (
-        ratings.selectExpr(f"{groups} AS (baseline, id)", "fold", "rating")
-        .groupBy("baseline", "id", "fold")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("var"))
+    cells = ratings.selectExpr(f"{groups} AS (baseline, id)", "fold", "rating")
+    cells = cells.groupBy("baseline", "id", "fold").agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("var")
     )
-    n, mean = F.col("n"), F.col("mean")
-    all_folds = Window.partitionBy("baseline", "id")
-    guess = F.try_divide(F.sum(n * mean).over(all_folds) - n * mean, F.sum(n).over(all_folds) - n)
-    cold = F.isnull("guess")
-    folds = (
-        cells.withColumn("guess", guess)
+    all_folds = "OVER (PARTITION BY baseline, id)"
+    guess = f"try_divide(sum(n * mean) {all_folds} - n * mean, sum(n) {all_folds} - n)"
+    # An id that no other fold knows is cold. Its error follows once the global mean is known.
+    cold = (f"sum(if(guess IS NULL, n * pow(mean, {k}), 0)) AS cold_{k}" for k in range(3))
+    cold_error = "greatest(cold_2 - 2 * fallback * cold_1 + fallback * fallback * cold_0, 0)"
+    return (
+        cells.selectExpr("*", f"{guess} AS guess")
         .groupBy("baseline", "fold")
         .agg(
-            F.sum(n).alias("n"),
-            (F.sum(n * F.col("var")) + sum_or_zero(n * (mean - F.col("guess")) ** 2)).alias("error"),
-            *(sum_or_zero(F.when(cold, n * mean**k)).alias(f"cold_{k}") for k in range(3)),
-            F.max(F.when(F.col("baseline") == "global_mean", F.col("guess"))).alias("fallback"),
+            F.sum("n").alias("n"),
+            F.expr("sum(n * (var + coalesce(pow(mean - guess, 2), 0))) AS error"),
+            F.expr("max(guess) FILTER (WHERE baseline = 'global_mean') AS fallback"),
+            *map(F.expr, cold),
         )
         .withColumn("fallback", F.max("fallback").over(Window.partitionBy("fold")))
         .where(F.isnotnull("fallback"))
+        .selectExpr("baseline", "fold", f"sqrt((error + {cold_error}) / n) AS rmse")
+        .withColumn("cv_rmse", F.avg("rmse").over(Window.partitionBy("baseline")))
     )
-    cold_error = F.expr("greatest(cold_2 - 2 * fallback * cold_1 + fallback * fallback * cold_0, 0)")
-    errors = folds.select("baseline", "fold", root_mean(F.col("error") + cold_error, n).alias("rmse"))
-    return errors.withColumn("cv_rmse", F.avg("rmse").over(Window.partitionBy("baseline")))
 
 
 def entity_errors(ratings: DataFrame, model: Model) -> DataFrame:
@@ -94,10 +93,9 @@ def worst_fit(ratings: DataFrame, model: Model, count: int, min_ratings: int) ->
 
 def calibration(ratings: DataFrame, model: Model, bin_width: float, last_bin: int) -> DataFrame:
     """Mean prediction and mean rating per bin of predictions; the outer bins are open-ended."""
-    position = F.least(F.greatest(F.col("prediction") / bin_width, F.lit(0.0)), F.lit(last_bin))
     return (
         residuals(ratings, model)
-        .groupBy(position.cast("int").alias("bin"))
+        .groupBy(clamped_bin("prediction", bin_width, last_bin).alias("bin"))
         .agg(
             F.count("*").alias("n_ratings"),
             F.avg("prediction").alias("mean_prediction"),

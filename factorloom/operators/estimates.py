@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import sum_or_zero
 from factorloom.model import DEFAULT_SEED, PAIR, SIDES, Model, by_side
-from factorloom.operators.ratings import cross_validation_splits, in_folds
+from factorloom.operators.ratings import cross_validation_splits, fold_filter
 from factorloom.operators.scoring import residuals, squared_delta
 
 # 2^15 buckets give distinct counts a standard error of about 0.6%.
@@ -24,14 +23,14 @@ def split_sizes(ratings: DataFrame, n_folds: int) -> DataFrame:
     sketches = (F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items())
     in_range = ratings.where(F.col("fold").between(0, n_folds - 1))
     per_fold = in_range.groupBy("fold").agg(F.count("*").alias("n"), *sketches)
-    rows = []
+    sizes = []
     for fold, split in enumerate(cross_validation_splits(n_folds)):
-        trains = in_folds(split.train)
-        n_train = sum_or_zero(F.when(trains, F.col("n"))).alias("n_train")
-        unions = {name: F.hll_union_agg(F.when(trains, F.col(name))) for name in keys}
-        counts = (F.coalesce(F.hll_sketch_estimate(u), F.lit(0)).alias(n) for n, u in unions.items())
-        rows.append(F.struct(F.lit(fold).alias("fold"), n_train, *counts))
-    return per_fold.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        trains = f"FILTER (WHERE {fold_filter(split.train)})"
+        unions = {name: f"hll_sketch_estimate(hll_union_agg({name}) {trains})" for name in keys}
+        counts = {"n_train": f"sum(n) {trains}", **unions}
+        fields = (f"coalesce({count}, 0) AS {name}" for name, count in counts.items())
+        sizes.append(F.expr(f"struct({fold} AS fold, {', '.join(fields)})"))
+    return per_fold.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 
 def busiest_entities(ratings: DataFrame, min_share: float) -> DataFrame:

@@ -18,7 +18,8 @@ def rating_events(feed: DataFrame) -> DataFrame:
 def latest_changes(feed: DataFrame) -> DataFrame:
     """Each pair's latest event, by ``rated_at`` and then ``event_id``. This also works on a stream.
 
-    A null rating is a withdrawal. Events without ids or time, or with a non-finite rating, are void.
+    A null rating is a withdrawal. Events without ids or a time are ignored, and so are those with
+    a rating that is not finite.
     """
     valid = has_both_ids() & F.isnotnull("rated_at") & (F.isnull("rating") | is_finite("rating"))
     latest = F.max(F.struct("rated_at", "event_id", "rating")).alias("latest")
@@ -36,7 +37,9 @@ def merge_feed(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     # The changes are saved, so that Spark knows their size and can spare the history a shuffle.
     changes = materialize(latest_changes(feed).drop("event_id"))
     timed = base.join(changes.selectExpr(*PAIR, "rated_at AS changed_at"), PAIR)
-    overtaken = timed.where("rated_at > changed_at").select(F.struct(*PAIR).alias("pair")).distinct()
+    # Grouping on the join's own keys would stop Spark from splitting a busy pair, hence the struct.
+    newer = timed.where("rated_at > changed_at")
+    overtaken = newer.select(F.struct(*PAIR).alias("pair")).distinct()
     effective = materialize(changes.join(overtaken.select("pair.*"), PAIR, "left_anti"))
     kept = base.join(effective, PAIR, "left_anti").withColumn("origin", F.lit("base"))
     added = effective.where(F.isnotnull("rating")).withColumn("origin", F.lit("feed"))

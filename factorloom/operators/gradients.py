@@ -7,11 +7,14 @@ over the same ratings use ``factorloom.training``, which shuffles the ratings on
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import from_triangle, to_matrix
 from factorloom.functions.draws import normal_vector
-from factorloom.functions.vectors import componentwise, dot
+from factorloom.functions.vectors import componentwise, dot, gram_triangle
 from factorloom.model import (
     DEFAULT_RANK,
     DEFAULT_SEED,
@@ -23,7 +26,7 @@ from factorloom.model import (
     by_side,
     per_side,
 )
-from factorloom.operators.scoring import residuals, squared_delta, squared_error
+from factorloom.operators.scoring import attach_vectors, residuals, squared_delta, squared_error
 from factorloom.sources.storage import Scratch, small_table
 
 # The gain times the busiest id's number of ratings that keeps steps stable on star ratings.
@@ -48,7 +51,9 @@ def near_mean(draw: str, rank: int, mean_rating: float) -> str:
     return f"transform({draw}, x -> {level}D * (1 + {START_SCATTER}D * x))"
 
 
-def with_draws(entities: DataFrame, wanted: Sequence[tuple[int, int]]) -> tuple[DataFrame, list[str]]:
+def with_draws(
+    entities: DataFrame, wanted: Sequence[tuple[int, int]]
+) -> tuple[DataFrame, list[str]]:
     """Draw once per seed for many models, and give SQL for the draw of each ``(rank, seed)``."""
     longest, seeds = max(rank for rank, _ in wanted), sorted({seed for _, seed in wanted})
     draws = {f"draw_{k}": starting_vector(longest, seed) for k, seed in enumerate(seeds)}
@@ -105,6 +110,27 @@ def step_side(
     return model.table(side).join(pulls, side.key).select(side.key, moved.alias(side.vector))
 
 
+def gain_limits(ratings: DataFrame, model: Model, penalty: Penalty) -> DataFrame:
+    """Per user and item, the step size ``max_gain`` beyond which its own step overshoots.
+
+    With the other side held still, an id's loss is a parabola that bends most along the leading
+    direction of its partners' vectors. No gain above the lowest limit can be stable. An id whose
+    loss is flat has no limit.
+    """
+    rank = model.rank
+
+    @F.arrow_udf("double")
+    def top_eigenvalue(triangles: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.eigvalsh(from_triangle(to_matrix(triangles), rank))[:, -1])
+
+    partners = by_side(attach_vectors(ratings, model), per_side("v", "u").alias("partner"))
+    sums = partners.groupBy(*ENTITY).agg(
+        F.count("*").alias("n_ratings"), gram_triangle("partner", rank).alias("gram")
+    )
+    bend = top_eigenvalue("gram") + per_side(penalty.user, penalty.item)
+    return sums.select(*ENTITY, "n_ratings", F.try_divide(F.lit(1.0), bend).alias("max_gain"))
+
+
 def step_report(ratings: DataFrame, model: Model, gain: float, penalty: Penalty) -> DataFrame:
     """The objective and RMSE before and after one step on both sides, with a capped gain.
 

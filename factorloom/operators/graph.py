@@ -26,7 +26,8 @@ def dense_core(ratings: DataFrame, min_partners: int) -> DataFrame:
             changes = counts.where(~is_short)
             for side in SIDES:
                 cut = links.join(_ids(counts.where(is_short), side), side.key, "left_semi")
-                changes = changes.union(cut.selectExpr(f"'{side.other.name}'", side.other.key, "-1"))
+                losses = cut.selectExpr(f"'{side.other.name}'", side.other.key, "-1")
+                changes = changes.union(losses)
             # Ids that were peeled off earlier have only negative rows here.
             total, present = F.sum("n_ratings").alias("n_ratings"), F.max("n_ratings") > 0
             lowered = changes.groupBy(*ENTITY).agg(total, present.alias("present"))

@@ -45,8 +45,13 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_both_ids() & is_finite("rating"))
 
 
+def fold_filter(folds: Sequence[int]) -> str:
+    """SQL for whether the row's fold is one of ``folds``."""
+    return f"fold IN ({', '.join(map(str, folds))})" if folds else "false"
+
+
 def in_folds(folds: Sequence[int]) -> Column:
-    return F.expr(_fold_filter(folds))
+    return F.expr(fold_filter(folds))
 
 
 def label_split(ratings: DataFrame, split: Split) -> DataFrame:
@@ -98,7 +103,7 @@ def split_sizes(ratings: DataFrame, splits: Sequence[Split]) -> DataFrame:
     """
     per_entity, overall = [], []
     for k, split in enumerate(splits):
-        train, test = _fold_filter(split.train), _fold_filter(split.test)
+        train, test = fold_filter(split.train), fold_filter(split.test)
         per_entity += [
             f"count_if({train}) AS train_{k}",
             f"count_if({test}) AS test_{k}",
@@ -117,7 +122,3 @@ def split_sizes(ratings: DataFrame, splits: Sequence[Split]) -> DataFrame:
         )
     entities = by_side(ratings, "fold", "rating").groupBy(*ENTITY).agg(*map(F.expr, per_entity))
     return entities.agg(F.expr(f"array({', '.join(overall)}) AS sizes")).select(F.inline("sizes"))
-
-
-def _fold_filter(folds: Sequence[int]) -> str:
-    return f"fold IN ({', '.join(map(str, folds))})" if folds else "false"

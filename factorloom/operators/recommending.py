@@ -70,7 +70,7 @@ def exposure(ratings: DataFrame, model: Model, offers: DataFrame) -> DataFrame:
         .unionByName(viewers.selectExpr("item_id", "'viewer' AS mark"))
         .unionByName(offers.selectExpr("item_id", "'offer' AS mark"))
     )
-    counts = (F.count_if(F.col("mark") == m).alias(f"n_{m}s") for m in ("vector", "viewer", "offer"))
+    counts = (F.expr(f"count_if(mark = '{m}') AS n_{m}s") for m in ("vector", "viewer", "offer"))
     bands = (
         marks.groupBy("item_id")
         .agg(*counts)
@@ -83,8 +83,8 @@ def exposure(ratings: DataFrame, model: Model, offers: DataFrame) -> DataFrame:
         )
     )
     # There are at most 64 bands.
-    overall = bands.agg(F.collect_list(F.struct("*")).alias("bands"), F.sum("n_offers").alias("total"))
-    shares = overall.select(F.inline("bands"), "total")
+    listed = F.collect_list(F.struct("*")).alias("bands")
+    shares = bands.agg(listed, F.sum("n_offers").alias("total")).select(F.inline("bands"), "total")
     return shares.withColumn("offer_share", F.try_divide("n_offers", "total")).drop("total")
 
 

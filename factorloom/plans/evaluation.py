@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.model import DEFAULT_RANK
-from factorloom.operators import diagnostics, estimates, recommending, scoring, structure
+from factorloom.operators import (
+    diagnostics,
+    estimates,
+    recommending,
+    scoring,
+    structure,
+    uncertainty,
+)
 from factorloom.operators.feeds import latest_user_vectors
 from factorloom.operators.ratings import in_folds
-from factorloom.plans.settings import FOLDS, HOLD_OUT
+from factorloom.plans.settings import FOLDS, HOLD_OUT, PENALTY
 from factorloom.sources.tables import Tables
 
 
@@ -47,6 +54,12 @@ def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_by_activity(tables.usable_ratings(), tables.model())
 
 
+def leave_one_out_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a user's other ratings predict each one, to see how many a newcomer needs."""
+    tables = Tables(spark, data_dir)
+    return uncertainty.leave_one_out_error(tables.usable_ratings(), tables.model(), PENALTY.user)
+
+
 def worst_fit_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users and the hundred items that the model fits worst."""
     tables = Tables(spark, data_dir)

@@ -28,7 +28,9 @@ guesses AS (
     FROM in_folds JOIN overall o USING (fold)
     LEFT JOIN by_user u USING (fold, user_id) LEFT JOIN by_item i USING (fold, item_id)
 ),
-errors AS (SELECT baseline, fold, sqrt(avg((guess - rating) ** 2)) AS rmse FROM guesses GROUP BY ALL)
+errors AS (
+    SELECT baseline, fold, sqrt(avg((guess - rating) ** 2)) AS rmse FROM guesses GROUP BY ALL
+)
 SELECT *, avg(rmse) OVER (PARTITION BY baseline) AS cv_rmse FROM errors
 """
 

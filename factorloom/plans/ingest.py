@@ -16,7 +16,7 @@ from factorloom.sources.versions import Versions
 
 
 def read_ratings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Parse every rating line, naming the problem of each bad one. ``strict`` fails on the first."""
+    """Parse every rating line and name the problem of each bad one, or fail on it if strict."""
     parsed = rating_text.parse_lines(Tables(spark, data_dir).read("rating_lines"))
     if strict:
         rating_text.require_well_formed(parsed)

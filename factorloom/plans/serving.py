@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.model import ITEM, PAIR
+from factorloom.operators import uncertainty
 from factorloom.operators.feeds import point_in_time_residuals
 from factorloom.operators.fold_in import fit_newcomers
 from factorloom.operators.nearest import most_similar
@@ -23,6 +24,13 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("request_id", *PAIR, "prediction")
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every requested prediction a range that holds the real rating nine times in ten."""
+    tables = Tables(spark, data_dir)
+    requests = tables.read("score_requests").drop("requested_at")
+    return uncertainty.prediction_intervals(requests, tables.usable_ratings(), tables.model())
+
+
 def rerank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each request's candidates, using an item's mean rating where the model is silent."""
     tables = Tables(spark, data_dir)

@@ -30,6 +30,16 @@ def init_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model.from_stacked(init_factors(spark, data_dir), DEFAULT_RANK).items
 
 
+def join_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach both stored vectors to each rating; ratings that lack one drop out."""
+    return scoring.attach_vectors(*_inputs(spark, data_dir))
+
+
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the stored model's prediction beside every rating, or null where it has none."""
+    return scoring.predict(*_inputs(spark, data_dir), how="left").drop("u", "v")
+
+
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the stored vectors, their prediction and its error to every rating they can score."""
     scored = scoring.residuals(*_inputs(spark, data_dir))
@@ -42,6 +52,21 @@ def gradient_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.select(*PAIR, "rating", "user_term", "item_term")
 
 
+def user_gradient_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's pull on its user's vector alone."""
+    return gradient_terms(spark, data_dir).drop("item_term")
+
+
+def item_gradient_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's pull on its item's vector alone."""
+    return gradient_terms(spark, data_dir).drop("user_term")
+
+
+def squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's summed squared error, and the number of ratings behind it."""
+    return scoring.squared_error(*_inputs(spark, data_dir))
+
+
 def l2_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each side of the stored model adds to the objective; no rating is read."""
     return scoring.l2_penalty(Tables(spark, data_dir).model(), PENALTY)

@@ -35,6 +35,12 @@ STARTING_ITEMS = f"""{_WITH_STARTS}
 SELECT entity_id AS item_id, factors AS v FROM starts WHERE side = 'item'
 """
 
+RATINGS_WITH_VECTORS = f"{WITH_SHARED_TERMS} SELECT user_id, item_id, rating, u, v FROM scored"
+
+RATING_PREDICTIONS = f"""{WITH_SHARED_TERMS}
+SELECT user_id, item_id, rating, prediction FROM attempted
+"""
+
 RESIDUALS = f"""{WITH_SHARED_TERMS}
 SELECT user_id, item_id, rating, prediction, delta, u, v FROM scored
 """
@@ -46,6 +52,14 @@ SELECT user_id, item_id, rating,
 FROM scored
 """
 
+USER_GRADIENT_TERMS = f"SELECT * EXCLUDE (item_term) FROM ({GRADIENT_TERMS})"
+
+ITEM_GRADIENT_TERMS = f"SELECT * EXCLUDE (user_term) FROM ({GRADIENT_TERMS})"
+
+SQUARED_ERROR = f"""{WITH_SHARED_TERMS}
+SELECT count(*) AS n_matched, coalesce(sum(delta * delta), 0) AS squared_error FROM scored
+"""
+
 SIDE_PENALTIES = f"""{WITH_SHARED_TERMS}
 SELECT side, count(*) AS n_vectors,
     if(side = 'user', 0.5, 0.25) * sum(list_dot_product(factors, factors)) AS penalty

@@ -75,10 +75,15 @@ def cross_validate_resume(
 def fit_full(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Train on all rating text, save ``model_U`` and ``model_V``, and show each vector's journey."""
+    """Train on all rating text, and list each vector at the start and at the end.
+
+    Writes ``model_U``, ``model_V``, the ``rejected`` lines and the timed ``history``.
+    """
     out, options = output_folder(spark, out_dir, "full-fit"), FROM_SCRATCH
     Tables(spark, data_dir).read("rating_lines").select("line").write.text(f"{out}/text")
-    fit = workflows.fit_text(spark, f"{out}/text", f"{out}/model", options, f"{out}/rejected", strict)
+    screening = {"rejects_path": f"{out}/rejected", "strict": strict}
+    fit = workflows.fit_text(spark, f"{out}/text", f"{out}/model", options, **screening)
+    _write_history(spark, fit.run, out)
     start = starting_vector(options.rank, options.seed).alias("start")
     train_rmse = F.lit(fit.run.history[-1].test_rmse).alias("train_rmse")
     return load_model(spark, f"{out}/model").stacked().select(*ENTITY, start, "factors", train_rmse)
@@ -97,10 +102,13 @@ def train_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return load_model(spark, prefix).stacked()
 
 
-def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the objective and the held-out error through twenty iterations."""
+def training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the objective and the held-out error through twenty iterations.
+
+    The written ``history`` also has the time that had passed at each iteration.
+    """
     run = _history_from_stored(spark, data_dir, Trial(HOLD_OUT, WARM), on_max_iter)
-    history = small_table(spark, run.history, ITERATION_SCHEMA)
+    history = _write_history(spark, run, output_folder(spark, out_dir, "training-history"))
     return history.drop("elapsed_s", "n_scored", "test_error")
 
 
@@ -158,7 +166,8 @@ def train_backtracking(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_alternating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Improve the stored model with five passes of exact alternating least squares."""
     tables, method = Tables(spark, data_dir), alternating.LeastSquares(EVERYTHING, penalty=PENALTY)
-    return alternating.fit(as_one_fold(tables.usable_ratings()), [method], 5, tables.model()).vectors
+    ratings = as_one_fold(tables.usable_ratings())
+    return alternating.fit(ratings, [method], passes=5, start=tables.model()).vectors
 
 
 def train_stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +204,12 @@ def spectral_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectral_vectors(Tables(spark, data_dir).usable_ratings())
 
 
+def _write_history(spark: SparkSession, run: descent.Run, out: str) -> DataFrame:
+    history = small_table(spark, run.history, ITERATION_SCHEMA)
+    history.coalesce(1).write.parquet(f"{out}/history")
+    return history
+
+
 def _from_stored(
     spark: SparkSession,
     data_dir: str,

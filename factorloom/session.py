@@ -16,12 +16,18 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.periodicGC.interval": "2min",
     # Recording a call site for every column expression slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Open no web server unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "factorloom") -> SparkSession:
-    """Get or create a session. The master, sizes and folders come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Get or create a session with the recommended settings, which ``settings`` override.
+
+    The master, sizes and folders usually come from ``spark-submit``.
+    """
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("factorloom").config(map=chosen).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -83,8 +83,8 @@ def cross_validate(
         parts = ratings.withColumn("fold", F.array_position(F.lit(held_out), F.col("fold")))
         trials = []
         for part, fold in enumerate(held_out, 1):
-            split = Split.holding_out(part, len(held_out) + 1)
-            trials.append(Trial(split if n_folds > 1 else Split((1,), (1,)), options, f"fold {fold}"))
+            split = Split.holding_out(part, len(held_out) + 1) if n_folds > 1 else Split((1,), (1,))
+            trials.append(Trial(split, options, f"fold {fold}"))
         runs.update(zip(held_out, run_trials(parts, trials, start, stop_rule)))
     return CrossValidation(ratings.sparkSession, runs)
 

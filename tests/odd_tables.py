@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 USERS = [7] * 12 + [*range(-3, 18), 6_000_000_000, LARGEST, SMALLEST, None]
 ITEMS = [7] * 6 + [*range(-2, 28), 6_000_000_000, LARGEST, None]
-RATINGS = [0.5, 1.0, 2.5, 3.0, 3.25, 4.0, 4.5, 5.0] * 4 + [0.0, -1.0, 10.0, None, None, nan, inf, -inf]
+RATINGS = [0.5, 1.0, 2.5, 3.0, 3.25, 4.0, 4.5, 5.0] * 4
+RATINGS += [0.0, -1.0, 10.0, None, None, nan, inf, -inf]
 TIMES = [datetime(2025, 1, 1) + timedelta(hours=12 * k) for k in range(8)]
 HISTORY = [datetime(2023, 6, 1), datetime(2024, 1, 1), datetime(2024, 9, 30, 23, 59, 59), None]
 

@@ -77,7 +77,8 @@ def test_biases_help_with_and_without_vectors(spark, sample_dir):
 
 
 def test_spectral_start(spark, any_dir):
-    cells = load(any_dir, "usable").groupby(["user_id", "item_id"]).rating.mean().unstack(fill_value=0)
+    means = load(any_dir, "usable").groupby(["user_id", "item_id"]).rating.mean()
+    cells = means.unstack(fill_value=0)
     vectors = vectors_of(training.spectral_start(spark, any_dir))
     users = np.array([vectors["user", key] for key in cells.index])
     items = np.array([vectors["item", key] for key in cells.columns])

@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.plans import evaluation, ingest, preparation, serving, steps
+from factorloom.operators.uncertainty import prediction_intervals
+from factorloom.plans import evaluation, ingest, preparation, serving, steps, tuning
 from factorloom.plans.serving_sql import WITH_UNSEEN_PAIRS
+from factorloom.sources.tables import Tables
 from tests.brute_force import entities, load, ridge_fit, stored_vectors
 from tests.helpers import assert_same_vectors, run_sql, vectors_of
 
@@ -86,7 +88,8 @@ def test_error_quantiles(spark, any_dir):
 
 
 def test_sampled_rmse(spark, any_dir):
-    squares, row = load(any_dir, "scored").delta ** 2, evaluation.sampled_rmse(spark, any_dir).first()
+    squares = load(any_dir, "scored").delta ** 2
+    row = evaluation.sampled_rmse(spark, any_dir).first()
     std_error = squares.std() / math.sqrt(row.n_sampled)
     assert abs(row.n_sampled - len(squares) / 10) <= 1.5 * math.sqrt(len(squares))
     assert abs(row.mse - squares.mean()) <= 5 * std_error
@@ -112,6 +115,45 @@ def test_fold_in_newcomers(spark, any_dir):
     assert vectors_of(result, "n_ratings") == counts
 
 
+def test_leave_one_out_equals_refitting_without_each_rating(spark, odd_dir):
+    rows = []
+    for user, own in load(odd_dir, "usable JOIN items USING (item_id)").groupby("user_id"):
+        whole, band = ridge_fit(own.v, own.rating, 0.5), 2 ** int(math.log2(len(own)))
+        for row in own.itertuples():
+            rest = own.drop(row.Index)
+            without = ridge_fit(rest.v, rest.rating, 0.5) if len(rest) else np.zeros(10)
+            rows.append((band, user, *((x @ row.v - row.rating) ** 2 for x in (whole, without))))
+    bands = pd.DataFrame(rows, columns=["band", "user", "fit", "left_out"]).groupby("band")
+    expected = [
+        (band, x.user.nunique(), len(x), x.fit.mean() ** 0.5, x.left_out.mean() ** 0.5)
+        for band, x in bands
+    ]
+    result = evaluation.leave_one_out_error(spark, odd_dir).orderBy("band").collect()
+    np.testing.assert_allclose(result, expected, rtol=1e-9)
+
+
+def test_gain_limits_are_set_by_the_partners_largest_singular_value(spark, any_dir):
+    expected = {
+        (side, key): 1 / (np.linalg.norm(np.stack(own.partner), 2) ** 2 + weight)
+        for side, weight in (("user", 0.5), ("item", 0.25))
+        for key, own in load(any_dir, f"scored_by_side WHERE side = '{side}'").groupby("entity_id")
+    }
+    assert_same_vectors(vectors_of(tuning.gain_limits(spark, any_dir), "max_gain"), expected, 0)
+
+
+def test_intervals_cover_nine_in_ten_held_out_ratings(spark, sample_dir):
+    ratings, model = Tables(spark, sample_dir).usable_ratings(), Tables(spark, sample_dir).model()
+    rows = prediction_intervals(ratings.where("fold = 0"), ratings.where("fold > 0"), model)
+    rows = rows.toPandas()
+    assert rows.rating.between(rows.low, rows.high).mean() == pytest.approx(0.9, abs=0.015)
+
+
+def test_every_predicted_request_gets_an_ordered_interval_or_none(spark, any_dir):
+    rows = serving.prediction_intervals(spark, any_dir).toPandas()
+    assert len(rows) == serving.predict_requests(spark, any_dir).count()
+    assert ((rows.low <= rows.high) | (rows.low.isna() & rows.high.isna())).all()
+
+
 def test_cluster_users(spark, any_dir):
     users = load(any_dir, "users")
     result = serving.cluster_users(spark, any_dir).toPandas().merge(users, validate="1:1")

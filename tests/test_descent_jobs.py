@@ -43,7 +43,8 @@ def test_cross_validate(spark, any_dir, tmp_path):
         expected.append((fold, *sizes, error))
     mean = np.mean([row[-1] for row in expected])
     np.testing.assert_allclose(result, [(*row, mean) for row in expected], rtol=1e-9)
-    assert len(pd.read_parquet(tmp_path / "rejected")) == len(load(any_dir, "fold_lines")) - len(rows)
+    n_rejected = len(pd.read_parquet(tmp_path / "rejected"))
+    assert n_rejected == len(load(any_dir, "fold_lines")) - len(rows)
     history = pd.read_parquet(tmp_path / "history").sort_values("iteration")
     assert len(history) == 100 and history.elapsed_s.is_monotonic_increasing
 
@@ -67,7 +68,8 @@ def test_fit_full(spark, any_dir, tmp_path):
     descent = Descent(accepted(any_dir, "parsed_lines"), vectors_of(result, "start"))
     assert set(descent.keys) == entities(accepted(any_dir, "parsed_lines"))
     descent.run(19)
-    assert result.first().train_rmse == pytest.approx(np.sqrt(descent.objective() / len(descent.rows)))
+    train_rmse = np.sqrt(descent.objective() / len(descent.rows))
+    assert result.first().train_rmse == pytest.approx(train_rmse)
     descent.step(20)
     assert_same_vectors(vectors_of(result), descent.vectors)
     assert (tmp_path / "model_U").is_dir() and (tmp_path / "model_V").is_dir()

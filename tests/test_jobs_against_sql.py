@@ -35,8 +35,13 @@ CASES = [
     (steps.init_factors, steps_sql.STARTING_VECTORS),
     (steps.init_user_factors, steps_sql.STARTING_USERS),
     (steps.init_item_factors, steps_sql.STARTING_ITEMS),
+    (steps.join_factors, steps_sql.RATINGS_WITH_VECTORS),
+    (steps.predict, steps_sql.RATING_PREDICTIONS),
     (steps.residuals, steps_sql.RESIDUALS),
     (steps.gradient_terms, steps_sql.GRADIENT_TERMS),
+    (steps.user_gradient_terms, steps_sql.USER_GRADIENT_TERMS),
+    (steps.item_gradient_terms, steps_sql.ITEM_GRADIENT_TERMS),
+    (steps.squared_error, steps_sql.SQUARED_ERROR),
     (steps.l2_penalty, steps_sql.SIDE_PENALTIES),
     (steps.objective, steps_sql.OBJECTIVE),
     (steps.update_user_factors, steps_sql.STEPPED_USERS),

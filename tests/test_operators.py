@@ -24,14 +24,16 @@ def test_running_aggregates_equal_a_window_although_a_key_spans_many_tasks(spark
         "if(id < 300 OR id > 3900, hash(id) % 100, NULL) AS value",
     )
     functions = {"total": F.sum, "most": F.max, "least": F.min}
-    result = running(rows, ["key"], [F.desc("id")], **{n: (f, "value") for n, f in functions.items()})
+    aggregates = {name: (function, "value") for name, function in functions.items()}
+    result = running(rows, ["key"], [F.desc("id")], **aggregates)
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = rows.withColumns({name: f("value").over(window) for name, f in functions.items()})
     assert_same_rows(result, expected.toArrow())
 
 
 def test_a_single_fold_is_labelled_as_both_sets(spark):
-    rows = label_split(rating_table(spark, [(1, 2, 3.0, 0), (1, 2, 3.0, 1)]), Split.holding_out(0, 1))
+    ratings = rating_table(spark, [(1, 2, 3.0, 0), (1, 2, 3.0, 1)])
+    rows = label_split(ratings, Split.holding_out(0, 1))
     assert sorted(rows.collect()) == [("test", 1, 2, 3.0, 0), ("train", 1, 2, 3.0, 0)]
 
 
@@ -53,9 +55,12 @@ def test_shuffled_joins_split_a_busy_id_and_stay_in_the_jvm(spark, configure, si
         }
     )
     ratings = spark.range(0, 40_000, 1, 8).selectExpr(
-        "if(id % 2 = 0, 1, id % 997) user_id", "if(id % 3 > 0, 1, id % 991) item_id", "rand(1) rating"
+        "if(id % 2 = 0, 1, id % 997) user_id",
+        "if(id % 3 > 0, 1, id % 991) item_id",
+        "rand(1) rating",
     )
-    model = Model(*(spark.range(1000).selectExpr(f"id {s.key}", f"array(1D) {s.vector}") for s in SIDES), 1)
+    tables = (spark.range(1000).selectExpr(f"id {s.key}", f"array(1D) {s.vector}") for s in SIDES)
+    model = Model(*tables, rank=1)
     stepped = gradients.step_side(ratings, model, side, 0.001, Penalty())
     stepped.collect()
     plan = stepped._jdf.queryExecution().executedPlan().toString()
@@ -111,7 +116,8 @@ def test_cosine_neighbors_exactly_and_to_a_chosen_recall(spark, small_cells):
 
 
 def test_equal_vectors_are_each_others_neighbors_by_lowest_id(spark):
-    rows = nearest.most_similar(vector_table(spark, {k: [1.0, 2.0] for k in range(50)}), 2).collect()
+    copies = vector_table(spark, {k: [1.0, 2.0] for k in range(50)})
+    rows = nearest.most_similar(copies, 2).collect()
     assert {row[:3] for row in rows if row.query_id in (1, 49)} == {
         (1, 1, 0),
         (1, 2, 2),
@@ -173,7 +179,7 @@ def test_merging_and_upserting_again_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_updates_may_arrive_in_any_order(spark, odd_dir):
-    users, updates = (Tables(spark, odd_dir).read(t) for t in ("user_factors", "user_factor_updates"))
+    users, updates = map(Tables(spark, odd_dir).read, ("user_factors", "user_factor_updates"))
     later_first = feeds.upsert_user_vectors(users, updates.where("day(saved_at) > 2"), 10)
     in_two_goes = feeds.upsert_user_vectors(later_first, updates.where("day(saved_at) <= 2"), 10)
     assert_same_rows(in_two_goes, feeds.upsert_user_vectors(users, updates, 10).toArrow())

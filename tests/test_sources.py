@@ -53,7 +53,8 @@ def test_a_bad_line_fails_the_job_or_is_set_aside(spark, tmp_path):
     for screening in ({}, {"strict": True, "rejects_path": rejects}):
         with pytest.raises(MalformedLineError, match="1,10,4d"):
             rating_text.read_ratings(spark, path, **screening)
-    assert rating_text.read_ratings(spark, path, rejects_path=rejects, finite_only=True).count() == 1
+    accepted = rating_text.read_ratings(spark, path, rejects_path=rejects, finite_only=True)
+    assert accepted.count() == 1
     aside = dict(spark.read.parquet(rejects).select("line", "problem").collect())
     assert aside == {"1,10,4d": "bad_rating", "2,10,nan": "non_finite_rating"}
 
