@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Free the shuffle files of finished iterations soon.
     "spark.cleaner.periodicGC.interval": "2min",
+    # Groups are bounded here, and measuring an Arrow batch after every row is slow.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Recording a call site for every column expression slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Open no web server unless asked to.

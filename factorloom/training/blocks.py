@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from factorloom.functions.arrays import to_lists, to_matrix
+from factorloom.operators.ratings import Split
 from factorloom.training.rules import Batch, Sweep
 
 # One id's ratings in one block. ``fold_bits`` has a bit for each of ``folds``, ``weights`` is empty
@@ -55,7 +56,8 @@ def fold_mask(folds: Sequence[int]) -> int:
 
 def gather_lists(cells: pa.Table) -> pa.Table:
     """A block's cells as one list per id, sorted so that no result depends on their arrival."""
-    cells = cells.sort_by([(c, "ascending") for c in ("entity_id", "partner_id", "fold", "rating")])
+    order = [(name, "ascending") for name in ("entity_id", "partner_id", "fold", "rating")]
+    cells = cells.combine_chunks().sort_by(order)
     column = {name: cells[name].to_numpy() for name in cells.column_names}
     starts = np.unique(column["entity_id"], return_index=True)[1]
     offsets = np.append(starts, len(cells))
@@ -72,50 +74,40 @@ def gather_lists(cells: pa.Table) -> pa.Table:
 def sweep_block(lists: pa.Table, copies: pa.Table, sweep: Sweep) -> pa.Table:
     """The new vectors of a block's ids, given ``copies`` of their own and their partners' vectors.
 
-    A spread id keeps its vector for now and gets the ``sums`` over the ratings that lie here.
+    A spread id keeps its vector for now and gets the ``sums`` over the ratings that lie here. A
+    block without lists belongs to the side that rests, and passes its vectors on.
     """
     # A worker collects garbage after every task. Sparing it the loaded modules halves a short task.
     if not gc.get_freeze_count():
         gc.freeze()
     if not len(lists):
         return _Update(copies, sweep).result(copies)
-    ids, folds = copies["entity_id"], copies["folds"].to_numpy()
-    same_side = pc.equal(pc.less(copies["home"], 0), pc.less(copies["block"], 0))
-    owners = pc.index_in(lists["entity_id"], pc.if_else(same_side, ids, None))
-    partners = pc.index_in(pc.list_flatten(lists["partner_ids"]), pc.if_else(same_side, None, ids))
-    batches = list(_padded(lists, partners.to_numpy().astype(np.intp)))
-    update, spread = _Update(copies.take(owners), sweep), lists["spread"].to_numpy()
-    piece_sums = defaultdict(list)
-
-    for index, old in enumerate(sweep.per_rule(to_matrix(copies["factors"]))):
-        rule, old = sweep.rules[index], np.ascontiguousarray(old)
-        train, test = fold_mask(rule.split.train), fold_mask(rule.split.test)
-        is_trained = folds & train != 0
-        for rows, partner, rating, weight, fold in batches:
-            tested = np.zeros(weight.shape)
-            if test and update.side == "user":
-                tested = weight * ((fold & test != 0) & is_trained.take(partner))
-            vectors = update.vectors[index][rows], old.take(partner, axis=0)
-            batch = Batch(update.side, *vectors, rating, weight * (fold & train != 0), tested)
-            # A diverging run reports itself through its objective, not through warnings.
-            with np.errstate(all="ignore"):
-                sums, whole = rule.gather(batch), ~spread[rows]
-            update.apply(index, rows[whole], sums[whole])
-            for row, part in zip(rows[~whole], sums[~whole]):
-                piece_sums[row].append(part)
-    return update.result(copies, piece_sums)
+    cells, spread = _Cells(lists, copies), lists["spread"].to_numpy()
+    update = _Update(copies.take(cells.owners), sweep)
+    old_vectors = sweep.per_rule(to_matrix(copies["factors"]))
+    for split, indexes in sweep.by_split().items():
+        batches = list(cells.batches(split, with_test=update.side == "user"))
+        for index in indexes:
+            old, own = np.ascontiguousarray(old_vectors[index]), update.vectors[index]
+            for rows, partners, *figures in batches:
+                batch = Batch(update.side, own[rows], old.take(partners, axis=0), *figures)
+                update.learn(index, rows, batch, spread[rows])
+    return update.result(copies)
 
 
 def join_pieces(rows: pa.Table, sweep: Sweep) -> pa.Table:
     """Update the spread ids that are at home in one block, from the sums of all their pieces."""
     pieces, at_home = (rows.filter(_lengths(rows[name]) > 0) for name in ("sums", "blocks"))
     update = _Update(at_home, sweep)
-    for row in np.flatnonzero(_lengths(at_home["sums"])):
-        own = pieces["sums"].filter(pc.equal(pieces["entity_id"], at_home["entity_id"][row]))
+    for entity_id in pc.unique(pieces["entity_id"]):
+        row = np.flatnonzero(pc.equal(at_home["entity_id"], entity_id))
+        sums = pieces["sums"].filter(pc.equal(pieces["entity_id"], entity_id))
         for index in range(len(sweep.rules)):
-            # Sorting makes the total the same whichever piece arrives first.
-            parts = np.sort(to_matrix(pc.list_element(own, index)), axis=0)
-            update.apply(index, np.array([row]), parts.sum(0, keepdims=True))
+            parts = pc.list_element(sums, index)
+            parts = parts.filter(_lengths(parts) > 0)
+            if len(parts):
+                # Sorting makes the total the same whichever piece arrives first.
+                update.apply(index, row, np.sort(to_matrix(parts), axis=0).sum(0, keepdims=True))
     return update.result(rows)
 
 
@@ -123,53 +115,91 @@ def _lengths(arrays: pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(arrays).to_numpy()
 
 
-def _padded(lists: pa.Table, partners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The cells as rectangles, each for lists of similar length. Padding has no weight."""
-    sizes = _lengths(lists["ratings"])
-    flat = (pc.list_flatten(lists[name]).to_numpy() for name in ("ratings", "folds", "weights"))
-    ratings, folds, weights = flat
-    starts, by_size = np.cumsum(sizes) - sizes, np.lexsort((lists["entity_id"], sizes))
-    group = np.cumsum(sizes[by_size]) // CELLS_PER_BATCH + np.floor(np.log2(sizes[by_size]))
-    for rows in np.split(by_size, np.flatnonzero(np.diff(group)) + 1):
-        offsets = np.arange(sizes[rows[-1]])
-        real = offsets < sizes[rows, None]
-        at = starts[rows, None] + offsets * real
-        weight = real * (weights.take(at) * 1.0 if len(weights) else 1.0)
-        yield rows, partners.take(at), ratings.take(at), weight, np.int64(1) << folds.take(at)
+class _Cells:
+    """A block's ratings as flat arrays, with the row in ``copies`` of each owner and partner."""
+
+    def __init__(self, lists: pa.Table, copies: pa.Table):
+        ids = copies["entity_id"]
+        is_owner = pc.equal(pc.less(copies["home"], 0), pc.less(copies["block"], 0))
+        partner_ids, ratings, folds, weights = (
+            pc.list_flatten(lists[name]) for name in ("partner_ids", "ratings", "folds", "weights")
+        )
+        self.owners = pc.index_in(lists["entity_id"], pc.if_else(is_owner, ids, None)).to_numpy()
+        self._partners = pc.index_in(partner_ids, pc.if_else(is_owner, None, ids)).to_numpy()
+        self._rated_in = copies["folds"].to_numpy()
+        self._ids, self._sizes = lists["entity_id"].to_numpy(), _lengths(lists["ratings"])
+        self._ratings, self._folds = ratings.to_numpy(), np.int64(1) << folds.to_numpy()
+        self._weights = weights.to_numpy().astype(float) if len(weights) else 1.0
+
+    def batches(self, split: Split, with_test: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """A split's cells as padded rectangles, each for lists of similar length.
+
+        A rectangle is its lists' rows, then its partners, ratings, training and test weights.
+        """
+        trains = self._folds & fold_mask(split.train) != 0
+        tests = np.zeros_like(trains)
+        if with_test and split.test:
+            known = self._rated_in & fold_mask(split.train) != 0
+            scorable = known[self._partners] & np.repeat(known[self.owners], self._sizes)
+            tests = scorable & (self._folds & fold_mask(split.test) != 0)
+        used, weights = np.flatnonzero(trains | tests), [x * self._weights for x in (trains, tests)]
+        ends = np.searchsorted(used, np.cumsum(self._sizes))
+        sizes = np.diff(ends, prepend=0)
+        for rows in self._similar_lists(sizes):
+            offsets = np.arange(sizes[rows[-1]])
+            real = offsets < sizes[rows, None]
+            at = used.take((ends[rows] - sizes[rows])[:, None] + offsets * real)
+            partners = self._partners.take(at).astype(np.intp)
+            yield rows, partners, self._ratings.take(at), *(w.take(at) * real for w in weights)
+
+    def _similar_lists(self, sizes: np.ndarray) -> list[np.ndarray]:
+        rows = np.lexsort((self._ids, sizes))[np.count_nonzero(sizes == 0) :]
+        group = np.cumsum(sizes[rows]) // CELLS_PER_BATCH + np.floor(np.log2(sizes[rows]))
+        return np.split(rows, np.flatnonzero(np.diff(group)) + 1) if len(rows) else []
 
 
 class _Update:
-    """Vector rows of one side while a sweep's rules change them and take notes."""
+    """Vector rows of one side while a sweep's rules change them and take notes.
+
+    A diverging run reports itself through its objective, so overflow raises no warning here.
+    """
 
     def __init__(self, rows: pa.Table, sweep: Sweep):
         self._rows, self._sweep = rows, sweep
         self._factors = to_matrix(rows["factors"]).copy()
         self._notes: dict[tuple[int, str], float | np.ndarray] = defaultdict(float)
-        folds = rows["folds"].to_numpy()
-        self._trained = [folds & fold_mask(rule.split.train) != 0 for rule in sweep.rules]
+        self._piece_sums: dict[int, list] = defaultdict(lambda: [[]] * len(sweep.rules))
         self.side = "user" if rows["home"][0].as_py() >= 0 else "item"
         self.vectors = sweep.per_rule(self._factors)
 
+    def learn(self, index: int, rows: np.ndarray, batch: Batch, spread: np.ndarray) -> None:
+        """Update ``rows`` from their ratings by rule ``index``, or keep their sums if spread."""
+        with np.errstate(all="ignore"):
+            sums = self._sweep.rules[index].gather(batch)
+        if spread.any():
+            for row, part in zip(rows[spread], sums[spread]):
+                self._piece_sums[row][index] = part
+            rows, sums = rows[~spread], sums[~spread]
+        if len(rows):
+            self.apply(index, rows, sums)
+
     def apply(self, index: int, rows: np.ndarray, sums: np.ndarray) -> None:
-        """Let rule ``index`` update those of ``rows`` that have a rating in its training set."""
-        trained, vectors = self._trained[index][rows], self.vectors[index]
-        if trained.any():
-            rows, rule = rows[trained], self._sweep.rules[index]
-            with np.errstate(all="ignore"):
-                vectors[rows], notes = rule.update(self.side, vectors[rows], sums[trained])
-                for name, value in notes.items():
-                    self._notes[index, name] += value
-
-    def result(self, received: pa.Table, piece_sums: dict[int, list] | None = None) -> pa.Table:
+        """Update ``rows`` by rule ``index`` from the sums over all their ratings."""
+        vectors, rule = self.vectors[index], self._sweep.rules[index]
+        with np.errstate(all="ignore"):
+            vectors[rows], notes = rule.update(self.side, vectors[rows], sums)
+            for name, value in notes.items():
+                self._notes[index, name] += value
+
+    def result(self, received: pa.Table) -> pa.Table:
         """The updated rows, with the new notes and all those on the rows ``received``."""
         stamp, n_rows = {"label": self._sweep.label, "noted_at": time.time()}, len(self._rows)
         notes = received["notes"].filter(pc.not_equal(received["notes"], "")).to_pylist()
         for (rule, name), value in self._notes.items():
             values = np.ravel(value).tolist()
             notes.append(json.dumps({**stamp, "rule": rule, "name": name, "values": values}))
-        sums = [[]] * n_rows
-        for row, parts in (piece_sums or {}).items():
-            sums[row] = parts
         columns = {name: self._rows[name] for name in ("entity_id", "home", "folds", "blocks")}
+        columns["factors"] = to_lists(self._factors)
         columns["notes"] = ["\n".join(notes)] + [""] * (n_rows - 1)
-        return pa.table({**columns, "factors": to_lists(self._factors), "sums": sums}, VECTORS)
+        columns["sums"] = [self._piece_sums.get(row, []) for row in range(n_rows)]
+        return pa.table(columns, VECTORS)

@@ -209,14 +209,14 @@ class GradientStep:
         pulls = deltas * batch.train
         sums = [2 * weighted_sum(batch.partners, pulls), batch.train.sum(1)]
         if batch.side == USER.name:
-            sums += [(pulls * deltas).sum(1), (batch.test * deltas * deltas).sum(1)]
+            sums += [np.vecdot(pulls, deltas), np.vecdot(batch.test * deltas, deltas)]
             sums += [batch.test.sum(1)]
         return np.column_stack(sums)
 
     def update(self, side: str, vectors: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, Notes]:
-        gradient, n_ratings, errors = np.hsplit(sums, [self.width, self.width + 1])
-        weight = self.penalty.of(side)
-        notes = dict(zip(("squared_error", "test_error", "n_scored"), errors.sum(0)))
+        gradient, n_ratings = sums[:, : self.width], sums[:, self.width, None]
+        errors, weight = sums[:, self.width + 1 :].sum(0), self.penalty.of(side)
+        notes = dict(zip(("squared_error", "test_error", "n_scored"), errors))
         if weight:
             notes["penalty"] = weight * np.square(vectors).sum()
         step_size = self.step_size / n_ratings if self.per_rating else self.step_size

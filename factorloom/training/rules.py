@@ -17,7 +17,7 @@ class Batch(NamedTuple):
     """Some users, or some items, with their ratings padded to one length.
 
     ``train`` and ``test`` say how often each cell counts in that set, and are 0 for padding. A
-    held-out rating counts only in its user's list, and only if its item is trained.
+    held-out rating counts only in its user's list, and only if both its ids are trained.
     """
 
     side: str
@@ -51,6 +51,13 @@ class Sweep(NamedTuple):
     sides: Sequence[Side] = SIDES
     label: int = 0
 
+    def by_split(self) -> dict[Split, list[int]]:
+        """The positions of the rules that use each split."""
+        positions = {}
+        for index, rule in enumerate(self.rules):
+            positions.setdefault(rule.split, []).append(index)
+        return positions
+
     def per_rule(self, factors: np.ndarray) -> list[np.ndarray]:
         """Each model's columns of vectors that lie end to end."""
         return np.hsplit(factors, np.cumsum([rule.width for rule in self.rules])[:-1])
