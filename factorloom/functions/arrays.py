@@ -31,8 +31,12 @@ def times_matrix(vector: str, matrix: np.ndarray) -> Column:
 
 def solve_ridge(gram: np.ndarray, moment: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
     """Per row, the x that minimizes |Wx - r|² + penalty·|x|², given WᵀW and Wᵀr."""
-    ridge = np.multiply.outer(penalty, np.eye(moment.shape[1]))
-    return np.linalg.solve(gram + ridge, moment[:, :, None])[:, :, 0]
+    system = gram + np.multiply.outer(penalty, np.eye(moment.shape[1]))
+    try:
+        return np.linalg.solve(system, moment[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        # Beside enormous vectors the penalty is lost to rounding. The shortest fit is its limit.
+        return (np.linalg.pinv(system, hermitian=True) @ moment[:, :, None])[:, :, 0]
 
 
 def from_triangle(triangles: np.ndarray, rank: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 Candidates are divided into cones, and a crowded cone into parts of bounded size. A query first
 visits its most promising cone, which sets a score to beat, and then only the cones whose upper
 bound reaches that score. Visits are rows that Spark shuffles to the parts, and a much-visited part
-is copied to several tasks. The driver sees a bounded sample and one row per cone.
+is copied to several tasks. Only a bounded sample and one row per cone are collected.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.sources.storage import materialize
+from factorloom.sources.storage import Scratch
 
 # How each supported aggregate combines a value handed on with a value from inside a range.
 _COMBINE = {
@@ -24,16 +24,18 @@ def running(
     rows: DataFrame,
     keys: list[str],
     order: list[str | Column],
+    scratch: Scratch | None = None,
     **aggregates: tuple[Callable[[str | Column], Column], str | Column],
 ) -> DataFrame:
     """Add aggregates over each row and the rows before it with the same ``keys``.
 
     Each is given as ``name=(function, column)``, where the function is ``F.sum``, ``F.max`` or
-    ``F.min``. Rows should differ in ``keys`` or ``order``, as equal rows cannot be cut apart.
+    ``F.min``. Rows should differ in ``keys`` or ``order``, as equal rows cannot be cut apart. The
+    result is valid while ``scratch`` is open, or without one until the application ends.
     """
     # Range boundaries come from a sample, so both readers below must see one saved cut.
     cut = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(cut).withColumn("_key", F.struct(*keys))
+    ranges = (scratch or Scratch(rows.sparkSession)).save(cut).withColumn("_key", F.struct(*keys))
 
     totals = F.struct(*(fn(column).alias(name) for name, (fn, column) in aggregates.items()))
     last_keys = (
@@ -76,13 +78,19 @@ def last_before(
 
 
 def first_from(
-    probes: DataFrame, at: str, events: DataFrame, keys: list[str], fields: list[str]
+    probes: DataFrame,
+    at: str,
+    events: DataFrame,
+    keys: list[str],
+    fields: list[str],
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Give each distinct probe the earliest event at or after ``at``, as struct ``found``.
 
     ``fields`` are the event's columns, its time first; the least remaining fields win ties.
     """
-    return _as_of(probes, at, events, keys, fields, F.min, [F.desc("_at"), F.desc("_is_event")])
+    backwards = [F.desc("_at"), F.desc("_is_event")]
+    return _as_of(probes, at, events, keys, fields, F.min, backwards, scratch)
 
 
 def _as_of(
@@ -93,6 +101,7 @@ def _as_of(
     fields: list[str],
     choose: Callable[[str], Column],
     order: list[Column],
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Walk probes and events along one timeline, so that no pairs of them are formed."""
     events = events.select(
@@ -104,5 +113,6 @@ def _as_of(
     timeline = probes.withColumns({"_at": F.col(at), "_is_event": F.lit(False)})
     timeline = timeline.unionByName(events, allowMissingColumns=True)
     spread_within_instant = F.xxhash64(*timeline.columns)
-    walked = running(timeline, keys, [*order, spread_within_instant], found=(choose, "_event"))
+    order = [*order, spread_within_instant]
+    walked = running(timeline, keys, order, scratch, found=(choose, "_event"))
     return walked.where(~F.col("_is_event")).select(*probes.columns, "found")

@@ -29,11 +29,8 @@ def leave_one_out_error(ratings: DataFrame, model: Model, weight: float) -> Data
         fitted_vector(F.lit(weight), rank).alias("u"),
         _ridge_inverse(weight, rank).alias("inverse"),
     )
-    # ``inverse`` is a lower triangle, so entries off its diagonal count twice.
-    entries = enumerate((i, j) for i in range(rank) for j in range(i + 1))
-    terms = (f"{1 + (i != j)} * inverse[{k}] * v[{i}] * v[{j}]" for k, (i, j) in entries)
     scored = evidence.join(materialize(users), "user_id").withColumns(
-        {"delta": dot("u", "v", rank) - F.col("rating"), "leverage": F.expr(" + ".join(terms))}
+        {"delta": dot("u", "v", rank) - F.col("rating"), "leverage": _leverage(rank)}
     )
     return scored.groupBy(power_of_two_band("n").alias("band")).agg(
         F.expr("bigint(round(sum(1 / n))) AS n_users"),
@@ -87,3 +84,16 @@ def _ridge_inverse(weight: float, rank: int) -> Column:
         return to_lists(inverses[:, rows, columns])
 
     return invert("gram")
+
+
+def _leverage(rank: int) -> Column:
+    """vᵀAv for the row's ``v``, where ``inverse`` is the lower triangle of A."""
+    rows, columns = np.tril_indices(rank)
+
+    @F.arrow_udf("double")
+    def quadratic_form(triangles: pa.Array, vectors: pa.Array) -> pa.Array:
+        v = to_matrix(vectors)
+        terms = to_matrix(triangles) * v[:, rows] * v[:, columns]
+        return pa.array(terms @ np.where(rows == columns, 1.0, 2.0))
+
+    return quadratic_form("inverse", "v")

@@ -1,4 +1,4 @@
-"""Jobs that judge the stored model."""
+"""Jobs that measure the stored model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +79,7 @@ def pair_order_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each user's top ten against the items that they gave four stars or more, held out."""
+    """Score each user's top ten against the items that they gave four stars or more, held out."""
     tables = Tables(spark, data_dir)
     ratings, model = tables.usable_ratings(), tables.model()
     return recommending.ranking_metrics(ratings, model, HOLD_OUT, k=10, liked_from=4.0)

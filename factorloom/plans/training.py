@@ -136,8 +136,8 @@ def train_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir, "resumed-training")
     require_unused(spark, f"{out}/model")
     job = tables.usable_ratings(), f"{out}/state", replace(CAUTIOUS, save_every=7), tables.model()
-    resumable.train_resumably(*job, on_max_iter, pause_after=7)
-    fit, resumed_after = resumable.train_resumably(*job, on_max_iter)
+    resumable.train_resumably(*job, on_max_iter, pause_after=7, allow_empty=True)
+    fit, resumed_after = resumable.train_resumably(*job, on_max_iter, allow_empty=True)
     save_model(fit.model, f"{out}/model")
     saved = load_model(spark, f"{out}/model")
     return saved.stacked().withColumn("resumed_after", F.lit(resumed_after))

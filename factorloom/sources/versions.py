@@ -6,6 +6,7 @@ restarted job can simply try again. A table has one writer at a time.
 """
 
 import json
+import math
 import re
 import uuid
 from collections import Counter
@@ -154,9 +155,9 @@ class DailyLog:
             counts.update(dict(self.versions.facts(number)["per_day"]))
         return counts
 
-    def read(self, days: Iterable[int]) -> DataFrame:
-        """The rows of some days. Batches that hold none of them are not opened."""
-        days, numbers = set(days), self.versions.numbers()
+    def read(self, days: Iterable[int], before: float = math.inf) -> DataFrame:
+        """Some days' rows in the batches ``before`` an id. Batches without any are not opened."""
+        days, numbers = set(days), [number for number in self.versions.numbers() if number < before]
         holding = [number for number in numbers if days & self.rows_per_day(number).keys()]
         rows = self.versions.read("rows", holding or numbers[-1:])
         return rows.where(f"day IN ({', '.join(map(str, days))})" if days else "false")

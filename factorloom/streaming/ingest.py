@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from factorloom.model import PAIR
 from factorloom.operators.feeds import latest_changes
 from factorloom.sources.rating_text import FIELDS, parse_lines, without_good_text
+from factorloom.sources.storage import small_table
 from factorloom.sources.tables import BYTES_PER_BATCH
 from factorloom.sources.versions import Versions
 from factorloom.streaming.job import StreamJob, batch_by_batch, running_totals, upserting
 
+FOLD_TOTALS = "fold int, n_accepted long, n_rejected long, rating_sum double"
+
 
 def arriving_fold_lines(spark: SparkSession, folder: str, n_folds: int) -> DataFrame:
     """A stream of ``(fold, file, line)`` from files put in ``fold0`` to ``fold<n_folds - 1>``."""
@@ -47,8 +50,13 @@ def ingest_folds(lines: DataFrame, path: str) -> StreamJob:
         }
         table.commit(batch_id, outputs)
 
+    def totals() -> DataFrame:
+        if table.latest() is None:
+            return small_table(lines.sparkSession, [], FOLD_TOTALS)
+        return table.read("totals", table.latest())
+
     writer = batch_by_batch(without_good_text(parse_lines(lines, finite_only=True)), append)
-    return StreamJob(path, writer, lambda: table.read("totals", table.latest()))
+    return StreamJob(path, writer, totals)
 
 
 def current_ratings(feed: DataFrame, path: str) -> StreamJob:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.model import PAIR
 from factorloom.operators.ordered import first_from
 from factorloom.operators.ratings import has_both_ids, usable
+from factorloom.sources.storage import Scratch
 from factorloom.sources.versions import DailyLog, KeyedTable
 from factorloom.streaming.job import StreamJob, batch_by_batch
 
@@ -29,21 +30,27 @@ def request_outcomes(requests: DataFrame, feed: DataFrame, path: str) -> StreamJ
         for log, time, columns in logs:
             day = F.unix_date(F.to_date(time)).alias("day")
             log.append(batch.where(F.isnotnull(time)).select(day, *columns), batch_id)
-        table.upsert(_affected_outcomes(asked, rated, batch_id), batch_id)
+        with Scratch(spark) as scratch:
+            table.upsert(_affected_outcomes(asked, rated, batch_id, scratch), batch_id)
 
     both = requests.where(has_both_ids()).unionByName(usable(feed), allowMissingColumns=True)
     return StreamJob(path, batch_by_batch(both, link), table.read)
 
 
-def _affected_outcomes(asked: DailyLog, rated: DailyLog, batch_id: int) -> DataFrame:
+def _affected_outcomes(
+    asked: DailyLog, rated: DailyLog, batch_id: int, scratch: Scratch
+) -> DataFrame:
     """The outcomes of a batch's requests, and of earlier requests that its events may answer."""
     days = {day - back for day in rated.rows_per_day(batch_id) for back in (0, 1)}
-    answered = _near(asked.read(days), rated.versions.read("rows", batch_id), -1)
-    requests = asked.versions.read("rows", batch_id).unionByName(answered).distinct()
+    requests = asked.versions.read("rows", batch_id)
+    if batch_id > 0:
+        earlier = asked.read(days, before=batch_id)
+        requests = requests.unionByName(_near(earlier, rated.versions.read("rows", batch_id), -1))
 
     days |= asked.rows_per_day(batch_id).keys()
     events = _near(rated.read(day + ahead for day in days for ahead in (0, 1)), requests, 1)
-    linked = first_from(requests.select(*REQUEST), "requested_at", events.distinct(), PAIR, EVENT)
+    probes = requests.select(*REQUEST).distinct()
+    linked = first_from(probes, "requested_at", events.distinct(), PAIR, EVENT, scratch)
     in_time = F.expr("found.rated_at <= requested_at + INTERVAL 24 HOURS")
     outcome = (F.when(in_time, F.col(f"found.{c}")).alias(c) for c in ("event_id", "rating"))
     return linked.select(*REQUEST, *outcome)
@@ -51,5 +58,7 @@ def _affected_outcomes(asked: DailyLog, rated: DailyLog, batch_id: int) -> DataF
 
 def _near(rows: DataFrame, others: DataFrame, shift: int) -> DataFrame:
     """The rows whose pair is in ``others`` on the same day, or ``shift`` days earlier."""
-    days = others.selectExpr(*PAIR, f"explode(array(day, day + {shift})) AS day").distinct()
+    days = others.selectExpr(*PAIR, f"explode(array(day, day + {shift})) AS day")
+    # Grouping on the join's own keys would stop Spark from splitting a busy pair, hence the struct.
+    days = days.select(F.struct("*").alias("key")).distinct().select("key.*")
     return rows.join(days, [*PAIR, "day"], "left_semi")

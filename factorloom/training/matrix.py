@@ -124,6 +124,8 @@ class RatingMatrix:
         self._members = self._scratch.save(self._to_lists(cells))
         lists = self._partitioned(self._members.drop("fold_bits", "new_partners"), "block")
         self.lists = lists.sortWithinPartitions("block").persist()
+        # Only a filled cache tells Spark its partitioning, which spares the sweeps a shuffle.
+        self.lists.select("block").write.format("noop").mode("append").save()
 
     def __enter__(self) -> RatingMatrix:
         return self

@@ -18,6 +18,7 @@ def train_resumably(
     start: Model | None = None,
     stop_rule: StopRule = on_convergence,
     pause_after: int | None = None,
+    allow_empty: bool = False,
 ) -> tuple[Fit, int]:
     """Train from the last complete state in ``state_path``; also return that state's step.
 
@@ -42,7 +43,8 @@ def train_resumably(
         options = replace(options, max_iter=min(pause_after, options.max_iter))
     if len(history) > options.max_iter:
         raise ValueError(f"{state_path} is at step {step}, past the limit of {options.max_iter}")
-    fit = train(ratings, options, start, stop_rule=stop_rule, history=history, on_save=save)
+    progress = {"history": history, "on_save": save}
+    fit = train(ratings, options, start, stop_rule=stop_rule, allow_empty=allow_empty, **progress)
     return fit, len(history)
 
 

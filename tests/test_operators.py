@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import solve_ridge
 from factorloom.functions.cones import Cones
 from factorloom.functions.vectors import dot
 from factorloom.model import SIDES, Model, Penalty
@@ -44,6 +45,12 @@ def test_inner_products_at_any_rank(spark, rank):
     assert result.first()[0] == pytest.approx(vector[2:] @ vector[2:])
 
 
+def test_a_penalty_lost_to_rounding_still_gives_a_fit():
+    partner = np.full(3, 2.0**40)
+    fitted = solve_ridge(np.outer(partner, partner)[None], 4.0 * partner[None], penalty=0.5)
+    np.testing.assert_allclose(fitted[0], 4.0 * partner / (partner @ partner))
+
+
 @pytest.mark.parametrize("side", SIDES, ids=lambda side: side.name)
 def test_shuffled_joins_split_a_busy_id_and_stay_in_the_jvm(spark, configure, side):
     configure(

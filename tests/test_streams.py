@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from factorloom.plans import streams, streams_sql
+from factorloom.session import RECOMMENDED_SETTINGS
 from factorloom.sources.versions import Versions
 from factorloom.streaming import ingest
 from tests import odd_tables
@@ -64,6 +65,19 @@ def test_restarts_neither_lose_nor_double(spark, tmp_path, job):
     assert_same_rows(run_in_pieces(spark, job, tmp_path), run_sql(str(tmp_path), CASES[job]))
 
 
+def test_the_recommended_state_store_restarts_too(spark, configure, tmp_path):
+    configure({key: value for key, value in RECOMMENDED_SETTINGS.items() if "streaming" in key})
+    result = run_in_pieces(spark, streams.stream_cold_entities, tmp_path)
+    assert_same_rows(result, run_sql(str(tmp_path), streams_sql.COLD_ENTITIES))
+
+
+def test_batches_leave_nothing_in_shared_storage(spark, configure, odd_dir, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": f"{tmp_path}/shared"})
+    streams.stream_request_outcomes(spark, odd_dir, f"{tmp_path}/out")
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_user_vectors(run):
     result, folder = run(streams.stream_user_vectors)
     groups = load(folder, "rating_events JOIN items USING (item_id)").groupby("user_id")
@@ -86,6 +100,11 @@ def test_daily_training(run):
     assert_same_vectors(vectors_of(result), {key: vectors[key] for key in n_days})
 
 
+def test_no_text_gives_no_totals(spark, tmp_path):
+    lines = ingest.arriving_fold_lines(spark, str(tmp_path), 5)
+    assert ingest.ingest_folds(lines, f"{tmp_path}/out").catch_up().isEmpty()
+
+
 def test_arriving_text_is_appended_once(spark, tmp_path):
     arrivals = [
         {"fold0": "1,2,3\n1,2,3\nuser,item,rating\n", "fold10": "9,9,9\n"},

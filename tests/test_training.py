@@ -15,7 +15,8 @@ from factorloom.training import alternating, descent, resumable
 from factorloom.training.backtracking import train_backtracking
 from factorloom.training.biases import fit_biases
 from factorloom.training.descent import Options, Stop, train
-from factorloom.training.matrix import EVERYTHING, RatingMatrix
+from factorloom.training.matrix import EVERYTHING, RatingMatrix, Totals
+from factorloom.training.rules import Sweep
 from factorloom.training.spectral import spectral_vectors
 from factorloom.training.workflows import cross_validate
 from tests.brute_force import Descent, squared_error
@@ -161,6 +162,41 @@ def test_busy_ids_are_spread_over_blocks_of_even_size(spark, configure, skewed):
         assert max(n_cells for _, n_cells in sizes.collect()) < 240
 
 
+def three_sweeps(matrix: RatingMatrix, split: Split):
+    first = matrix.entities().withColumn("factors", gradients.starting_vector(2, seed=1))
+    step = descent.GradientStep(split, 2, 1e-4, Penalty(), per_rating=False)
+    return matrix.sweep(matrix.save(first), [Sweep([step], label=k) for k in range(3)])
+
+
+def test_a_sweep_shuffles_only_vectors_and_broadcasts_nothing(spark):
+    with RatingMatrix(rating_table(spark, TRAIN), [EVERYTHING], [2], sides_per_sweep=2) as matrix:
+        plan = three_sweeps(matrix, EVERYTHING)._jdf.queryExecution().executedPlan().toString()
+    # Each cogroup's left branch, marked by colons, is the cached lists and what once built them.
+    outside_cache = [line for line in plan.splitlines() if not line.lstrip().startswith(": ")]
+    assert sum("Exchange" in line for line in outside_cache) == 3
+    assert sum("InMemoryTableScan" in line for line in outside_cache) == 3
+    assert "Broadcast" not in plan
+
+
+def test_lost_blocks_are_recomputed_to_the_same_vectors_and_figures(spark, configure, skewed):
+    configure(SMALL_BLOCKS)
+    ratings, split = rating_table(spark, skewed.itertuples(index=False)), Split((0, 1, 2))
+    with RatingMatrix(ratings, [split], [2], sides_per_sweep=2) as matrix:
+        pending = three_sweeps(matrix, split)
+        first = matrix.save(pending)
+        matrix.lists.unpersist(blocking=True)
+        again = matrix.save(pending)
+        assert_same_vectors(*(vectors_of(matrix.trained(x, split)) for x in (first, again)), atol=0)
+        assert Totals(again).of(2) == pytest.approx(Totals(first).of(2), rel=1e-14)
+
+
+def test_training_leaves_only_its_result_in_shared_storage(spark, configure, start, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    model, _ = train(rating_table(spark, TRAIN), replace(OPTIONS, max_iter=4, save_every=1), start)
+    assert len(list(tmp_path.glob("*/*"))) == 1 and model.users.count() == 3
+
+
 def test_spreading_and_narrow_sweeps_do_not_change_descent(spark, configure, skewed):
     configure({**SMALL_BLOCKS, "spark.factorloom.vector_bytes_per_block": 40_000})
     ratings = rating_table(spark, skewed.itertuples(index=False))
