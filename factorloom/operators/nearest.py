@@ -29,6 +29,8 @@ MAX_CONES = 8192
 SAMPLES_PER_CONE = 32
 VISITS_PER_TASK = 4096
 CALIBRATION_QUERIES = 1000
+# With fewer cones, an exact search costs less than finding out which visits to leave out.
+MIN_CONES_TO_APPROXIMATE = 16
 
 MATCHES = "query_id long, position int, match_id long, score double"
 # A cell is one part of one cone.
@@ -59,7 +61,7 @@ def best_matches(
     with Scratch(queries.sparkSession) as scratch:
         search = _Search(scratch, *_place(candidates, n_candidates), excluded, k)
         first = scratch.save(search.visit_first(queries.toDF("query_id", "query")))
-        if recall < 1:
+        if recall < 1 and search.n_cones >= MIN_CONES_TO_APPROXIMATE:
             # A query that is still short of k matches makes all its visits.
             few = f"slice(further, 1, {search.visits_needed(first, recall)})"
             further = F.expr(f"if(size(match_ids) = {k}, {few}, further)")
@@ -117,7 +119,7 @@ class _Search:
         self._placed = scratch.save(placed)
         extremes = F.max("length"), F.max("angle"), F.expr("max(part) + 1")
         reach = sorted(self._placed.groupBy("cone").agg(*extremes).collect())
-        self._occupied = _Occupied(space, *map(np.array, zip(*reach)))
+        self._occupied, self.n_cones = _Occupied(space, *map(np.array, zip(*reach))), len(reach)
         n_parts = [(row[0], row[-1]) for row in reach]
         self._n_parts = small_table(placed.sparkSession, n_parts, "cone int, n_parts int")
         if excluded is not None:

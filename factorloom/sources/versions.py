@@ -32,10 +32,11 @@ class Versions:
         self.path = path
         self._complete: dict[int, str] = {}
         self._known_details: dict[int, dict] = {}
+        self._is_writer = False
 
     def numbers(self) -> list[int]:
-        """The complete versions, oldest first."""
-        for name in storage.list_names(self.spark, self.path):
+        """The complete versions, oldest first. The writer knows them without listing again."""
+        for name in [] if self._is_writer else storage.list_names(self.spark, self.path):
             attempt = _ATTEMPT.fullmatch(name)
             if attempt and int(attempt[1]) not in self._complete:
                 if storage.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
@@ -56,7 +57,7 @@ class Versions:
         details = json.dumps({"schemas": schemas, "facts": facts})
         storage.write_small_file(self.spark, f"{folder}/{_DETAILS}", details)
         storage.write_small_file(self.spark, f"{folder}/{_COMPLETE}", "")
-        self._complete[number] = folder
+        self._complete[number], self._is_writer = folder, True
 
     def append(self, tables: dict[str, DataFrame], **facts) -> int:
         """Write the next version and return its number."""

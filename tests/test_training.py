@@ -171,11 +171,9 @@ def three_sweeps(matrix: RatingMatrix, split: Split):
 def test_a_sweep_shuffles_only_vectors_and_broadcasts_nothing(spark):
     with RatingMatrix(rating_table(spark, TRAIN), [EVERYTHING], [2], sides_per_sweep=2) as matrix:
         plan = three_sweeps(matrix, EVERYTHING)._jdf.queryExecution().executedPlan().toString()
-    # Each cogroup's left branch, marked by colons, is the cached lists and what once built them.
-    outside_cache = [line for line in plan.splitlines() if not line.lstrip().startswith(": ")]
-    assert sum("Exchange" in line for line in outside_cache) == 3
-    assert sum("InMemoryTableScan" in line for line in outside_cache) == 3
-    assert "Broadcast" not in plan
+    # Each cogroup reads the cache directly, and Spark has had to add no exchange of its own.
+    assert plan.count("FlatMapCoGroupsInArrow") == plan.count(":- InMemoryTableScan") == 3
+    assert "ENSURE_REQUIREMENTS" not in plan and "Broadcast" not in plan
 
 
 def test_lost_blocks_are_recomputed_to_the_same_vectors_and_figures(spark, configure, skewed):
