@@ -7,6 +7,7 @@ import json
 import time
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,19 @@ from factorloom.functions.arrays import to_lists, to_matrix
 from factorloom.operators.ratings import Split
 from factorloom.training.rules import Batch, Sweep
 
-# One id's ratings in one block. ``fold_bits`` has a bit for each of ``folds``, ``weights`` is empty
-# unless equal ratings were merged, and ``new_partners`` are those in no earlier list of the block.
+# One rating in a list. ``partner`` is a position among the block's partners in order of id, and
+# ``weight`` is the number of equal ratings that the cell stands for.
+CELL = np.dtype([("partner", "<i4"), ("fold", "i1"), ("rating", "<f8"), ("weight", "<f8")])
+# One id's ratings in one block. ``cells`` is a NumPy array as bytes, which reaches a task without
+# being converted number by number. ``folds`` has a bit for each fold that occurs among them, and
+# ``new_partners`` are the partners that occur in no earlier list of the block.
 LISTS = pa.schema(
     {
         "block": pa.int32(),
         "entity_id": pa.int64(),
         "spread": pa.bool_(),
-        "partner_ids": pa.list_(pa.int64()),
-        "ratings": pa.list_(pa.float64()),
-        "folds": pa.list_(pa.int8()),
-        "weights": pa.list_(pa.int64()),
-        "fold_bits": pa.int64(),
+        "cells": pa.binary(),
+        "folds": pa.int64(),
         "new_partners": pa.list_(pa.int64()),
     }
 )
@@ -54,21 +56,29 @@ def fold_mask(folds: Sequence[int]) -> int:
     return sum(1 << fold for fold in set(folds))
 
 
-def gather_lists(cells: pa.Table) -> pa.Table:
-    """A block's cells as one list per id, sorted so that no result depends on their arrival."""
+def gather_lists(rows: pa.Table) -> pa.Table:
+    """A block's ratings as one list per id, sorted so that no result depends on their arrival."""
     order = [(name, "ascending") for name in ("entity_id", "partner_id", "fold", "rating")]
-    cells = cells.combine_chunks().sort_by(order)
-    column = {name: cells[name].to_numpy() for name in cells.column_names}
-    starts = np.unique(column["entity_id"], return_index=True)[1]
-    offsets = np.append(starts, len(cells))
-    lists = {name: column[name][starts] for name in ("block", "entity_id", "spread")}
-    lists["weights"] = [[]] * len(starts)
-    for name in column.keys() & {"partner_id", "rating", "fold", "weight"}:
-        lists[f"{name}s"] = pa.ListArray.from_arrays(offsets, column[name])
-    lists["fold_bits"] = np.bitwise_or.reduceat(np.int64(1) << column["fold"], starts)
-    firsts = np.sort(np.unique(column["partner_id"], return_index=True)[1])
-    new_partners = np.searchsorted(firsts, offsets), column["partner_id"][firsts]
-    return pa.table({**lists, "new_partners": pa.ListArray.from_arrays(*new_partners)}, LISTS)
+    rows = rows.combine_chunks().sort_by(order)
+    column = {name: rows[name].to_numpy() for name in rows.column_names}
+    ids, starts = np.unique(column["entity_id"], return_index=True)
+    _, firsts, partners = np.unique(column["partner_id"], return_index=True, return_inverse=True)
+    firsts, offsets = np.sort(firsts), np.append(starts, len(rows))
+
+    cells = np.empty(len(rows), CELL)
+    cells["partner"], cells["fold"] = partners, column["fold"]
+    cells["rating"], cells["weight"] = column["rating"], column.get("weight", 1)
+    lists = {
+        "block": column["block"][starts],
+        "entity_id": ids,
+        "spread": column["spread"][starts] if "spread" in column else np.zeros(len(ids), bool),
+        "cells": [cells[start:end].tobytes() for start, end in pairwise(offsets.tolist())],
+        "folds": np.bitwise_or.reduceat(np.int64(1) << column["fold"], starts),
+        "new_partners": pa.ListArray.from_arrays(
+            np.searchsorted(firsts, offsets), column["partner_id"][firsts]
+        ),
+    }
+    return pa.table(lists, LISTS)
 
 
 def sweep_block(lists: pa.Table, copies: pa.Table, sweep: Sweep) -> pa.Table:
@@ -77,7 +87,7 @@ def sweep_block(lists: pa.Table, copies: pa.Table, sweep: Sweep) -> pa.Table:
     A spread id keeps its vector for now and gets the ``sums`` over the ratings that lie here. A
     block without lists belongs to the side that rests, and passes its vectors on.
     """
-    # A worker collects garbage after every task. Sparing it the loaded modules halves a short task.
+    # A worker collects garbage after every task, which is slow unless its modules are exempt.
     if not gc.get_freeze_count():
         gc.freeze()
     if not len(lists):
@@ -119,17 +129,18 @@ class _Cells:
     """A block's ratings as flat arrays, with the row in ``copies`` of each owner and partner."""
 
     def __init__(self, lists: pa.Table, copies: pa.Table):
-        ids = copies["entity_id"]
-        is_owner = pc.equal(pc.less(copies["home"], 0), pc.less(copies["block"], 0))
-        partner_ids, ratings, folds, weights = (
-            pc.list_flatten(lists[name]) for name in ("partner_ids", "ratings", "folds", "weights")
-        )
-        self.owners = pc.index_in(lists["entity_id"], pc.if_else(is_owner, ids, None)).to_numpy()
-        self._partners = pc.index_in(partner_ids, pc.if_else(is_owner, None, ids)).to_numpy()
-        self._rated_in = copies["folds"].to_numpy()
-        self._ids, self._sizes = lists["entity_id"].to_numpy(), _lengths(lists["ratings"])
-        self._ratings, self._folds = ratings.to_numpy(), np.int64(1) << folds.to_numpy()
-        self._weights = weights.to_numpy().astype(float) if len(weights) else 1.0
+        ids, homes, blocks = (copies[name].to_numpy() for name in ("entity_id", "home", "block"))
+        by_id = np.argsort(ids)
+        is_owner = (homes[by_id] < 0) == (blocks[0] < 0)
+        cells = np.frombuffer(b"".join(lists["cells"].to_numpy()), CELL)
+        if len(copies) != len(lists) + cells["partner"].max() + 1:
+            raise ValueError("every rated user and item needs exactly one vector")
+        self._ids = lists["entity_id"].to_numpy()
+        self._sizes = pc.binary_length(lists["cells"]).to_numpy() // CELL.itemsize
+        self.owners = by_id[is_owner][np.argsort(np.argsort(self._ids))]
+        self._partners = by_id[~is_owner].take(cells["partner"])
+        self._rated_in, self._folds = copies["folds"].to_numpy(), np.int64(1) << cells["fold"]
+        self._ratings, self._weights = cells["rating"].copy(), cells["weight"].copy()
 
     def batches(self, split: Split, with_test: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """A split's cells as padded rectangles, each for lists of similar length.
@@ -149,8 +160,8 @@ class _Cells:
             offsets = np.arange(sizes[rows[-1]])
             real = offsets < sizes[rows, None]
             at = used.take((ends[rows] - sizes[rows])[:, None] + offsets * real)
-            partners = self._partners.take(at).astype(np.intp)
-            yield rows, partners, self._ratings.take(at), *(w.take(at) * real for w in weights)
+            train, test = (weight.take(at) * real for weight in weights)
+            yield rows, self._partners.take(at), self._ratings.take(at), train, test
 
     def _similar_lists(self, sizes: np.ndarray) -> list[np.ndarray]:
         rows = np.lexsort((self._ids, sizes))[np.count_nonzero(sizes == 0) :]
@@ -201,5 +212,7 @@ class _Update:
         columns = {name: self._rows[name] for name in ("entity_id", "home", "folds", "blocks")}
         columns["factors"] = to_lists(self._factors)
         columns["notes"] = ["\n".join(notes)] + [""] * (n_rows - 1)
-        columns["sums"] = [self._piece_sums.get(row, []) for row in range(n_rows)]
+        columns["sums"] = [[]] * n_rows
+        for row, sums in self._piece_sums.items():
+            columns["sums"][row] = sums
         return pa.table(columns, VECTORS)

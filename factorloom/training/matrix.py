@@ -1,6 +1,6 @@
 """The ratings, arranged once for the many passes of iterative training.
 
-Two tables take part. The *lists* hold each user's ratings and each item's ratings as arrays. They
+Two tables take part. The *lists* hold each user's ratings, and each item's, in one row. They
 are hashed into blocks of bounded size, cached, and never shuffled again. The *vectors* hold a row
 per user and item that names the blocks in which it occurs.
 
@@ -18,9 +18,10 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -120,9 +121,9 @@ class RatingMatrix:
         if self.sizes[used].busiest > self._spread_above:
             cells = self._salted_cells(ratings)
         else:
-            cells = _cells(ratings).selectExpr("*", "false AS spread", "0 AS salt")
+            cells = _cells(ratings).selectExpr("*", "0 AS salt")
         self._members = self._scratch.save(self._to_lists(cells))
-        lists = self._partitioned(self._members.drop("fold_bits", "new_partners"), "block")
+        lists = self._partitioned(self._members.drop("folds", "new_partners"), "block")
         self.lists = lists.sortWithinPartitions("block").persist()
         # Only a filled cache tells Spark its partitioning, which spares the sweeps a shuffle.
         self.lists.select("block").write.format("noop").mode("append").save()
@@ -139,15 +140,16 @@ class RatingMatrix:
 
         Between sweeps a vector stays in its ``home``, a block that holds its own list.
         """
+        # Position 0 is a list's own id; the others are its partners, from the other side.
         occurrences = self._members.selectExpr(
             "block",
-            "fold_bits",
+            "folds",
             "posexplode(array(entity_id) || new_partners) AS (position, entity_id)",
         ).selectExpr("*", f"if((position = 0) = ({BLOCKS_OF[USER]}), 'user', 'item') AS side")
         entities = occurrences.repartition(self._n_partitions, *ENTITY).groupBy(*ENTITY)
         return entities.agg(
             F.expr("min(block) FILTER (WHERE position = 0) AS home"),
-            F.expr("bit_or(fold_bits) FILTER (WHERE position = 0) AS folds"),
+            F.expr("bit_or(folds) FILTER (WHERE position = 0) AS folds"),
             F.expr("collect_list(block) AS blocks"),
         )
 
@@ -226,6 +228,7 @@ class RatingMatrix:
         return cells.selectExpr("*", "pieces IS NOT NULL AS spread", salt)
 
     def _to_lists(self, cells: DataFrame) -> DataFrame:
+        """A row per block and id. The pieces of a salted id go to consecutive blocks."""
         count = self._blocks_per_side
         index = f"int((pmod(xxhash64(entity_id), {count}) + salt) % {count})"
         placed = cells.selectExpr("*", f"if(side = 'user', {index}, -1 - {index}) AS block")
@@ -233,16 +236,13 @@ class RatingMatrix:
         return by_block.applyInArrow(blocks.gather_lists, from_arrow_schema(blocks.LISTS))
 
     def _sweep_once(self, vectors: DataFrame, sweep: Sweep) -> DataFrame:
-        working = BLOCKS_OF[sweep.sides[0]] if len(sweep.sides) < len(SIDES) else "true"
-        # Only the copy that stays at home carries the bookkeeping on to the next sweep.
-        at_home = "if(block = home, blocks, array()) blocks", "if(block = home, notes, '') notes"
-        copies = (
-            vectors.selectExpr("*", "explode(blocks) AS block")
-            .where(f"block = home OR {working}")
-            .selectExpr("block", "entity_id", "home", "folds", "factors", *at_home)
-        )
+        lists, copies = self.lists, vectors.withColumn("block", F.explode("blocks"))
+        if len(sweep.sides) < len(SIDES):
+            working = BLOCKS_OF[sweep.sides[0]]
+            lists, copies = lists.where(working), copies.where(f"block = home OR {working}")
+        copies = copies.select(self._copy_columns)
         # Renaming the columns tells this use of the lists apart from earlier ones in ``vectors``.
-        lists = self.lists.where(working).toDF(*self.lists.columns)
+        lists = lists.toDF(*self.lists.columns)
         swept = (
             lists.groupBy("block")
             .cogroup(self._partitioned(copies, "block").groupBy("block"))
@@ -253,6 +253,12 @@ class RatingMatrix:
         homes = self._partitioned(swept, "home").groupBy("home")
         return homes.applyInArrow(lambda rows: blocks.join_pieces(rows, sweep), VECTOR_SCHEMA)
 
+    @cached_property
+    def _copy_columns(self) -> list[Column]:
+        """Only the copy that stays at home carries the bookkeeping on to the next sweep."""
+        at_home = "if(block = home, blocks, array()) blocks", "if(block = home, notes, '') notes"
+        return [F.expr(c) for c in ("block", "entity_id", "home", "folds", "factors", *at_home)]
+
     def _partitioned(self, rows: DataFrame, block: str) -> DataFrame:
         """Deal the blocks to the partitions in turn; hashing them would leave some idle."""
         return rows.repartitionById(self._n_partitions, block)

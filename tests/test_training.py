@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from factorloom.model import ITEM, USER, Model, Penalty
 from factorloom.operators import gradients, scoring
@@ -14,6 +15,7 @@ from factorloom.sources.versions import Versions
 from factorloom.training import alternating, descent, resumable
 from factorloom.training.backtracking import train_backtracking
 from factorloom.training.biases import fit_biases
+from factorloom.training.blocks import CELL
 from factorloom.training.descent import Options, Stop, train
 from factorloom.training.matrix import EVERYTHING, RatingMatrix, Totals
 from factorloom.training.rules import Sweep
@@ -143,6 +145,12 @@ def test_missing_folds_are_refused(spark, n_folds):
         cross_validate(rating_table(spark, TRAIN), n_folds)
 
 
+def test_a_start_with_two_vectors_for_one_id_is_refused(spark, start):
+    doubled = Model(start.users, start.items.union(start.items.limit(1)), start.rank)
+    with pytest.raises(PythonException, match="exactly one vector"):
+        train(rating_table(spark, TRAIN), OPTIONS, doubled)
+
+
 def test_no_ratings_give_no_vectors(spark, start):
     nothing = rating_table(spark, [])
     with pytest.raises(ValueError, match="empty"):
@@ -157,9 +165,9 @@ def test_busy_ids_are_spread_over_blocks_of_even_size(spark, configure, skewed):
     configure(SMALL_BLOCKS)
     ratings = rating_table(spark, skewed.itertuples(index=False))
     with RatingMatrix(ratings, [Split((0, 1, 2))], [4], sides_per_sweep=2) as matrix:
-        sizes = matrix.lists.selectExpr("block", "size(ratings) AS n").groupBy("block").sum("n")
+        sizes = matrix.lists.selectExpr("block", "length(cells) AS n").groupBy("block").sum("n")
         assert matrix.spread_sides == {"user", "item"}
-        assert max(n_cells for _, n_cells in sizes.collect()) < 240
+        assert max(n_bytes for _, n_bytes in sizes.collect()) / CELL.itemsize < 240
 
 
 def three_sweeps(matrix: RatingMatrix, split: Split):
