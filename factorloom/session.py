@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit this library."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -14,8 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Free the shuffle files of finished iterations soon.
     "spark.cleaner.periodicGC.interval": "2min",
-    # Groups are bounded here, and measuring an Arrow batch after every row is slow.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Recording a call site for every column expression slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Open no web server unless asked to.
@@ -36,3 +37,19 @@ def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or its number of cores if that is more."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def using(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
