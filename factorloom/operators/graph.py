@@ -50,7 +50,7 @@ def components(ratings: DataFrame) -> DataFrame:
         links = ratings.join(anchors, "item_id").selectExpr("user_id AS a", "node AS b")
         users = ratings.selectExpr("'user' AS side", "user_id AS entity_id", "user_id AS node")
         members = users.distinct().union(anchors.selectExpr("'item'", "item_id", "node"))
-        members = materialize(_renamed(members, "node", _contract(links, scratch)))
+        members = materialize(renamed(members, "node", _contract(links, scratch)))
     is_user = F.col("side") == USER.name
     sizes = members.groupBy("node").agg(
         F.min(F.when(is_user, F.col("entity_id"))).alias("component_id"),
@@ -72,14 +72,15 @@ def _contract(links: DataFrame, scratch: Scratch) -> DataFrame:
         choices = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (old, new)")
         lowest = F.min_by("new", F.xxhash64(F.lit(len(steps)), "new")).alias("new")
         steps.append(scratch.save(choices.groupBy("old").agg(lowest)))
-        links = _renamed(_renamed(links, "a", steps[-1]), "b", steps[-1])
+        links = renamed(renamed(links, "a", steps[-1]), "b", steps[-1])
     names = steps.pop() if steps else links.toDF("old", "new")
     for step in reversed(steps):
-        names = scratch.save(_renamed(step, "new", names))
+        names = scratch.save(renamed(step, "new", names))
     return names
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace a column's values by the ``(old, new)`` rows of ``names``, where they are listed."""
     joined = rows.join(names.selectExpr(f"old AS {column}", "new AS _new"), column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
