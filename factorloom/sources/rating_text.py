@@ -114,14 +114,15 @@ def read_folds(spark: SparkSession, folder: str, n_folds: int, **screening) -> D
 def write_fold_lines(lines: DataFrame, folder: str, n_folds: int) -> None:
     """Write ``(fold, line)`` rows as text in one pass, a folder for each fold that has any.
 
-    ``folder`` must not exist yet.
+    ``folder`` must not exist yet, and appears only with all its folds.
     """
     spark = lines.sparkSession
-    lines.select("fold", "line").write.partitionBy("fold").text(folder)
-    written = storage.list_names(spark, folder)
-    for fold in range(n_folds):
-        if f"fold={fold}" in written:
-            storage.rename(spark, f"{folder}/fold={fold}", fold_folder(folder, fold))
+    with storage.staged(spark, folder) as draft:
+        lines.select("fold", "line").write.partitionBy("fold").text(draft)
+        written = storage.list_names(spark, draft)
+        for fold in range(n_folds):
+            if f"fold={fold}" in written:
+                storage.rename(spark, f"{draft}/fold={fold}", fold_folder(draft, fold))
 
 
 def write_folds(ratings: DataFrame, folder: str, n_folds: int) -> None:

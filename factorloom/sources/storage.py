@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,32 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place to build a new folder, which moves to ``path`` once the block has succeeded.
+
+    So if ``path`` exists it is complete, wherever an earlier job was stopped.
+    """
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    draft = f"{parent}{slash}_{name}-{uuid.uuid4().hex}"
+    yield draft
+    rename(spark, draft, path)
+
+
+class OwnFolder:
+    """A folder with a new random name. Only its maker, through this object, can remove it."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a file, failing if it exists."""
     system, location = _locate(spark, path)
@@ -105,13 +132,15 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self.close()
 
-    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Compute ``rows`` once and return a scan of the result.
+    def save(
+        self, rows: DataFrame, replacing: DataFrame | None = None, by: str | None = None
+    ) -> DataFrame:
+        """Compute ``rows`` once, into a folder per value of ``by`` if given, and return a scan.
 
         Then remove ``replacing`` if it is a table saved here; any other DataFrame is left alone.
         """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=by)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._tables[table] = path
         if replacing in self._tables:

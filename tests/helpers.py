@@ -1,10 +1,14 @@
 """Building small tables and comparing results."""
 
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from factorloom.model import Model
@@ -43,6 +47,20 @@ def assert_same_vectors(actual: dict, expected: dict, atol: float = 1e-9) -> Non
     np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=atol)
 
 
+@contextmanager
+def stopping(owner, name: str, after: int):
+    """Expect the block to be stopped by a function that fails once it has worked ``after`` times."""
+    original, calls = getattr(owner, name), count()
+
+    def failing(*arguments, **options):
+        if next(calls) >= after:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(InterruptedError):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

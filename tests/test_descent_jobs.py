@@ -8,9 +8,11 @@ import pytest
 
 from factorloom.operators.gradients import random_vectors
 from factorloom.plans import training, tuning
+from factorloom.sources import storage
 from factorloom.sources.model_store import load_model
+from factorloom.sources.versions import Versions
 from tests.brute_force import Descent, entities, load, scorable, squared_error, stored_vectors
-from tests.helpers import assert_same_vectors, rating_table, vectors_of
+from tests.helpers import assert_same_vectors, rating_table, stopping, vectors_of
 
 
 def warm(folder, folds=None, user_reg=0.5, item_reg=0.25) -> Descent:
@@ -134,6 +136,26 @@ def test_resume(spark, any_dir, tmp_path):
     assert load_model(spark, f"{tmp_path}/model").stacked().count() == len(descent.keys)
 
 
+def test_resume_after_real_stops(spark, odd_dir, tmp_path):
+    with stopping(Versions, "commit", after=2):
+        training.train_resume(spark, odd_dir, str(tmp_path))
+    assert Versions(spark, f"{tmp_path}/state").latest() == 14
+    with stopping(storage, "rename", after=1):
+        training.train_resume(spark, odd_dir, str(tmp_path))
+    assert [folder.name for folder in tmp_path.glob("model_*")] == ["model_U"]
+
+    result = training.train_resume(spark, odd_dir, str(tmp_path))
+    descent = warm(odd_dir, None, 400, 400)
+    assert_same_vectors(vectors_of(result), descent.run(20, descent.capped(0.0001)))
+    assert result.first().resumed_after == 20
+
+
+def test_resume_does_not_adopt_another_model(spark, odd_dir, tmp_path):
+    (tmp_path / "model_U").mkdir()
+    with pytest.raises(FileExistsError):
+        training.train_resume(spark, odd_dir, str(tmp_path))
+
+
 def test_cross_validate_resume(spark, any_dir):
     expected = []
     for fold in range(5):
