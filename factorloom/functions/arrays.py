@@ -19,6 +19,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A hash of each unsigned 64-bit number, by the last step of the SplitMix64 generator."""
+    numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> 27)) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> 31)
+
+
 def times_matrix(vector: str, matrix: np.ndarray) -> Column:
     """A vector column multiplied by a small constant matrix."""
 
@@ -42,6 +49,6 @@ def solve_ridge(gram: np.ndarray, moment: np.ndarray, penalty: float | np.ndarra
 def from_triangle(triangles: np.ndarray, rank: int) -> np.ndarray:
     """The symmetric matrices whose lower triangles lie along the last axis."""
     rows, columns = np.tril_indices(rank)
-    matrices = np.empty((*triangles.shape[:-1], rank, rank))
-    matrices[..., rows, columns] = matrices[..., columns, rows] = triangles
-    return matrices
+    places = np.empty((rank, rank), int)
+    places[rows, columns] = places[columns, rows] = np.arange(len(rows))
+    return triangles.take(places, axis=-1)

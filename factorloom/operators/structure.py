@@ -1,5 +1,7 @@
 """What a model's vectors look like as a whole: their spectrum and their clusters."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +13,8 @@ from factorloom.functions.vectors import componentwise, gram_triangle, norm
 from factorloom.model import DEFAULT_SEED, SIDES, Model
 from factorloom.sources.storage import materialize, small_table
 
+log = logging.getLogger(__name__)
+
 
 def spectrum(model: Model) -> DataFrame:
     """The singular values of the matrix of all predictions, without forming that matrix.
@@ -33,13 +37,17 @@ def spectrum(model: Model) -> DataFrame:
     return small_table(model.users.sparkSession, rows, schema)
 
 
-def segment_users(model: Model, n_segments: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def segment_users(
+    model: Model, n_segments: int, seed: int = DEFAULT_SEED, max_iter: int = 25
+) -> DataFrame:
     """Each user's k-means ``segment``, and the ``distance`` to the mean of its members."""
     points = model.users.withColumn("features", array_to_vector("u"))
     if points.isEmpty():
         return model.users.selectExpr("user_id", "0 AS segment", "0D AS distance")
-    kmeans = KMeans(k=n_segments, seed=seed, maxIter=25, predictionCol="segment")
-    members = materialize(kmeans.fit(points).transform(points).drop("features"))
+    kmeans = KMeans(k=n_segments, seed=seed, maxIter=max_iter, predictionCol="segment").fit(points)
+    if kmeans.summary.numIter == max_iter:
+        log.warning("k-means used all its %d iterations, so segments may still be moving", max_iter)
+    members = materialize(kmeans.transform(points).drop("features"))
     while True:
         mean = componentwise("avg(u[{k}])", model.rank)
         varied = F.min(F.xxhash64("u")) != F.max(F.xxhash64("u"))

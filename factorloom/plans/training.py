@@ -14,6 +14,7 @@ from factorloom.sources.model_store import load_model, require_unused, save_mode
 from factorloom.sources.rating_text import unpack_folds
 from factorloom.sources.storage import small_table
 from factorloom.sources.tables import Tables
+from factorloom.sources.versions import Versions
 from factorloom.training import alternating, backtracking, descent, resumable, workflows
 from factorloom.training.biases import fit_biases
 from factorloom.training.descent import ITERATION_SCHEMA, Options, Trial, on_max_iter
@@ -132,13 +133,19 @@ def train_divergence_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train in two sittings; the second continues from the ``state`` that the first one saved."""
+    """Train in two sittings; the second continues from the ``state`` that the first one saved.
+
+    Run again with the same ``out_dir`` after a stop, it goes on from the last complete state.
+    """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir, "resumed-training")
-    require_unused(spark, f"{out}/model")
-    job = tables.usable_ratings(), f"{out}/state", replace(CAUTIOUS, save_every=7), tables.model()
-    resumable.train_resumably(*job, on_max_iter, pause_after=7, allow_empty=True)
+    options, saved_step = replace(CAUTIOUS, save_every=7), Versions(spark, f"{out}/state").latest()
+    if saved_step != options.max_iter:
+        require_unused(spark, f"{out}/model")
+    job = tables.usable_ratings(), f"{out}/state", options, tables.model()
+    if saved_step is None:
+        resumable.train_resumably(*job, on_max_iter, pause_after=7, allow_empty=True)
     fit, resumed_after = resumable.train_resumably(*job, on_max_iter, allow_empty=True)
-    save_model(fit.model, f"{out}/model")
+    save_model(fit.model, f"{out}/model", resume=True)
     saved = load_model(spark, f"{out}/model")
     return saved.stacked().withColumn("resumed_after", F.lit(resumed_after))
 
@@ -172,8 +179,8 @@ def train_alternating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn vectors from scratch by many small steps on batches of the training folds."""
-    method = alternating.MiniBatches(TRAINING_FOLDS)
-    return alternating.fit(Tables(spark, data_dir).usable_ratings(), [method], passes=12).vectors
+    method, passes = alternating.MiniBatches(TRAINING_FOLDS), alternating.Passes(12, 20)
+    return alternating.fit(Tables(spark, data_dir).usable_ratings(), [method], passes).vectors
 
 
 def train_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:

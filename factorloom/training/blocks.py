@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import json
 import time
 from collections import defaultdict
@@ -87,20 +86,18 @@ def sweep_block(lists: pa.Table, copies: pa.Table, sweep: Sweep) -> pa.Table:
     A spread id keeps its vector for now and gets the ``sums`` over the ratings that lie here. A
     block without lists belongs to the side that rests, and passes its vectors on.
     """
-    # A worker collects garbage after every task, which is slow unless its modules are exempt.
-    if not gc.get_freeze_count():
-        gc.freeze()
     if not len(lists):
         return _Update(copies, sweep).result(copies)
     cells, spread = _Cells(lists, copies), lists["spread"].to_numpy()
-    update = _Update(copies.take(cells.owners), sweep)
+    update = _Update(copies.take(cells.owners), sweep, pieces=np.flatnonzero(spread))
     old_vectors = sweep.per_rule(to_matrix(copies["factors"]))
     for split, indexes in sweep.by_split().items():
         batches = list(cells.batches(split, with_test=update.side == "user"))
         for index in indexes:
             old, own = np.ascontiguousarray(old_vectors[index]), update.vectors[index]
             for rows, partners, *figures in batches:
-                batch = Batch(update.side, own[rows], old.take(partners, axis=0), *figures)
+                vectors = own[rows], old.take(partners, axis=0)
+                batch = Batch(update.side, cells.ids[rows], *vectors, *figures)
                 update.learn(index, rows, batch, spread[rows])
     return update.result(copies)
 
@@ -135,9 +132,9 @@ class _Cells:
         cells = np.frombuffer(b"".join(lists["cells"].to_numpy()), CELL)
         if len(copies) != len(lists) + cells["partner"].max() + 1:
             raise ValueError("every rated user and item needs exactly one vector")
-        self._ids = lists["entity_id"].to_numpy()
+        self.ids, self._copy_ids = lists["entity_id"].to_numpy(), ids
         self._sizes = pc.binary_length(lists["cells"]).to_numpy() // CELL.itemsize
-        self.owners = by_id[is_owner][np.argsort(np.argsort(self._ids))]
+        self.owners = by_id[is_owner][np.argsort(np.argsort(self.ids))]
         self._partners = by_id[~is_owner].take(cells["partner"])
         self._rated_in, self._folds = copies["folds"].to_numpy(), np.int64(1) << cells["fold"]
         self._ratings, self._weights = cells["rating"].copy(), cells["weight"].copy()
@@ -145,7 +142,8 @@ class _Cells:
     def batches(self, split: Split, with_test: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """A split's cells as padded rectangles, each for lists of similar length.
 
-        A rectangle is its lists' rows, then its partners, ratings, training and test weights.
+        A rectangle is its lists' rows, then its partners, ratings, training and test weights, and
+        partners' ids.
         """
         trains = self._folds & fold_mask(split.train) != 0
         tests = np.zeros_like(trains)
@@ -161,10 +159,11 @@ class _Cells:
             real = offsets < sizes[rows, None]
             at = used.take((ends[rows] - sizes[rows])[:, None] + offsets * real)
             train, test = (weight.take(at) * real for weight in weights)
-            yield rows, self._partners.take(at), self._ratings.take(at), train, test
+            partners = self._partners.take(at)
+            yield rows, partners, self._ratings.take(at), train, test, self._copy_ids.take(partners)
 
     def _similar_lists(self, sizes: np.ndarray) -> list[np.ndarray]:
-        rows = np.lexsort((self._ids, sizes))[np.count_nonzero(sizes == 0) :]
+        rows = np.lexsort((self.ids, sizes))[np.count_nonzero(sizes == 0) :]
         group = np.cumsum(sizes[rows]) // CELLS_PER_BATCH + np.floor(np.log2(sizes[rows]))
         return np.split(rows, np.flatnonzero(np.diff(group)) + 1) if len(rows) else []
 
@@ -175,11 +174,11 @@ class _Update:
     A diverging run reports itself through its objective, so overflow raises no warning here.
     """
 
-    def __init__(self, rows: pa.Table, sweep: Sweep):
+    def __init__(self, rows: pa.Table, sweep: Sweep, pieces: Sequence[int] = ()):
         self._rows, self._sweep = rows, sweep
         self._factors = to_matrix(rows["factors"]).copy()
         self._notes: dict[tuple[int, str], float | np.ndarray] = defaultdict(float)
-        self._piece_sums: dict[int, list] = defaultdict(lambda: [[]] * len(sweep.rules))
+        self._piece_sums = {row: [[]] * len(sweep.rules) for row in pieces}
         self.side = "user" if rows["home"][0].as_py() >= 0 else "item"
         self.vectors = sweep.per_rule(self._factors)
 

@@ -23,9 +23,8 @@ from factorloom.functions.vectors import end_to_end
 from factorloom.model import DEFAULT_RANK, DEFAULT_SEED, ENTITY, USER, Model, Penalty
 from factorloom.operators.gradients import capped_gain, with_draws
 from factorloom.operators.ratings import Split, in_folds
-from factorloom.operators.scoring import matched
 from factorloom.training.matrix import EVERYTHING, RatingMatrix, Totals, as_one_fold
-from factorloom.training.rules import Batch, Notes, Sweep, weighted_sum
+from factorloom.training.rules import Batch, Notes, Resting, Sweep, weighted_sum
 
 log = logging.getLogger(__name__)
 
@@ -284,8 +283,7 @@ def _prepared(
     splits, ranks = [t.split for t in trials], [t.options.rank for t in trials]
     if start and set(ranks) != {start.rank}:
         raise ValueError(f"the starting model has rank {start.rank}, but the options say {ranks}")
-    scorable = matched(ratings, start) if start else ratings
-    with RatingMatrix(scorable, splits, ranks, sides_per_sweep=2) as matrix:
+    with RatingMatrix(ratings, splits, ranks, sides_per_sweep=2, known_to=start) as matrix:
         n_test = {split: matrix.sizes[split].n_test for split in splits}
         tested = sorted({fold for split in splits for fold in split.test})
         if start and tested:
@@ -348,8 +346,10 @@ class _Descent:
         return self._matrix.sweep(self._saved[done], sweeps)
 
     @staticmethod
-    def _step(run: Run, iteration: int) -> GradientStep:
+    def _step(run: Run, iteration: int) -> GradientStep | Resting:
         split, options, _ = run.trial
+        if run.stop and iteration > run.stop.steps:
+            return Resting(options.rank)
         per_rating = options.scaling == "own"
         return GradientStep(
             split, options.rank, run.step_size(iteration), options.penalty, per_rating

@@ -8,8 +8,8 @@ A *sweep* explodes the vectors by block and cogroups them with the lists, and ea
 the new vectors of its users or items. Several models, such as one per fold, share a sweep: their
 vectors lie end to end in ``factors``.
 
-An id too busy for one block is salted over several. Those blocks return partial sums, which a
-second grouping adds up.
+An id too busy for one block is salted over several. Those blocks return partial sums, and only
+these rows are grouped a second time, to add them up.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.model import ENTITY, ITEM, PAIR, SIDES, USER, by_side, per_side
+from factorloom.model import ENTITY, ITEM, SIDES, USER, Model, by_side, per_side
 from factorloom.operators.ratings import Split, entity_counts, in_folds, split_sizes
-from factorloom.session import task_count
+from factorloom.operators.scoring import matched
+from factorloom.session import task_count, using
 from factorloom.sources.storage import Scratch, materialize
 from factorloom.training import blocks
 from factorloom.training.rules import Notes, Sweep
@@ -41,6 +43,9 @@ LONGEST_CHAIN = 13
 # Users' blocks are numbered from 0 up and items' blocks from -1 down.
 BLOCKS_OF = {USER: "block >= 0", ITEM: "block < 0"}
 
+# Blocks are of bounded size already, and measuring an Arrow batch after every row is slow.
+WHOLE_BLOCKS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 VECTOR_SCHEMA = from_arrow_schema(blocks.VECTORS)
 EVERYTHING = Split(train=(0,))
 
@@ -94,7 +99,8 @@ class RatingMatrix:
     """Usable ratings as lists in blocks. Use it in a ``with`` statement, which frees its storage.
 
     The blocks are sized for models with the given ``splits`` and ``widths``, and for sweeps that
-    work on ``sides_per_sweep`` sides. ``sizes`` holds each split's row of ``split_sizes``.
+    work on ``sides_per_sweep`` sides. ``sizes`` holds each split's row of ``split_sizes``. With
+    ``known_to``, only the ratings that this model can score are used.
     """
 
     def __init__(
@@ -103,6 +109,7 @@ class RatingMatrix:
         splits: Sequence[Split],
         widths: Sequence[int],
         sides_per_sweep: int,
+        known_to: Model | None = None,
     ):
         used = Split(tuple(sorted({fold for s in splits for fold in s.train + s.test})))
         if any(not 0 <= fold < MAX_FOLDS for fold in used.train):
@@ -110,28 +117,34 @@ class RatingMatrix:
         ratings = ratings.where(in_folds(used.train)).selectExpr(
             "bigint(user_id)", "bigint(item_id)", "double(rating)", "tinyint(fold)"
         )
+        self._scratch = Scratch(ratings.sparkSession)
+        if known_to:
+            ratings = self._scratch.save(matched(ratings, known_to))
         distinct = list(dict.fromkeys([used, *splits]))
         self.sizes: dict[Split, Row] = {
             distinct[row.split]: row for row in split_sizes(ratings, distinct).collect()
         }
         self._choose_layout(ratings, self.sizes[used], widths, sides_per_sweep)
 
-        self._scratch = Scratch(ratings.sparkSession)
         self.spread_sides: set[str] = set()
+        self._last_swept: DataFrame | None = None
         if self.sizes[used].busiest > self._spread_above:
             cells = self._salted_cells(ratings)
         else:
             cells = _cells(ratings).selectExpr("*", "0 AS salt")
-        self._members = self._scratch.save(self._to_lists(cells))
+        self._members = self._scratch.save(self._to_lists(cells), replacing=ratings)
         lists = self._partitioned(self._members.drop("folds", "new_partners"), "block")
         self.lists = lists.sortWithinPartitions("block").persist()
         # Only a filled cache tells Spark its partitioning, which spares the sweeps a shuffle.
         self.lists.select("block").write.format("noop").mode("append").save()
 
     def __enter__(self) -> RatingMatrix:
+        self._settings = ExitStack()
+        self._settings.enter_context(using(self.lists.sparkSession, WHOLE_BLOCKS))
         return self
 
     def __exit__(self, *error) -> None:
+        self._settings.close()
         self.lists.unpersist()
         self._scratch.close()
 
@@ -156,13 +169,13 @@ class RatingMatrix:
     def sweep(self, vectors: DataFrame, sweeps: Sequence[Sweep]) -> DataFrame:
         """The vectors after ``sweeps``, with their notes and no earlier ones.
 
-        Up to ``LONGEST_CHAIN`` sweeps form one lazy plan with a shuffle each, or two where an id is
-        spread. Longer runs are saved in between.
+        Up to ``LONGEST_CHAIN`` sweeps form one lazy plan with a shuffle each, and longer runs are
+        saved in between. Save the result if it is needed after the next call.
         """
         vectors = vectors.withColumn("notes", F.lit(""))
         saved = None
         for done, sweep in enumerate(sweeps):
-            if done and done % LONGEST_CHAIN == 0:
+            if done and done % LONGEST_CHAIN == 0 and not self.spread_sides:
                 vectors = saved = self.save(vectors, replacing=saved)
             vectors = self._sweep_once(vectors, sweep)
         return vectors
@@ -221,11 +234,11 @@ class RatingMatrix:
         busy = entity_counts(ratings).where(f"n_ratings > {self._spread_above}")
         busy = self._scratch.save(busy.selectExpr(*ENTITY, f"{pieces} AS pieces"))
         self.spread_sides = {row.side for row in busy.select("side").distinct().collect()}
-        weighted = ratings.groupBy(*PAIR, "rating", "fold").agg(F.count("*").alias("weight"))
-        # Each busy id would fill a block, so at most one row per block is broadcast.
-        cells = _cells(weighted, "weight").join(F.broadcast(busy), ENTITY, "left")
-        salt = "coalesce(pmod(xxhash64(partner_id, rating), pieces), 0) AS salt"
-        return cells.selectExpr("*", "pieces IS NOT NULL AS spread", salt)
+        hot, plain = (_cells(ratings).join(busy, ENTITY, how) for how in ("inner", "left_anti"))
+        hot = hot.groupBy(F.struct(*hot.columns).alias("cell")).agg(F.count("*").alias("weight"))
+        salt = "pmod(xxhash64(cell.partner_id, cell.rating), cell.pieces) AS salt"
+        hot = hot.selectExpr("cell.*", "weight", "true AS spread", salt).drop("pieces")
+        return hot.unionByName(plain.selectExpr("*", "1L weight", "false spread", "0L salt"))
 
     def _to_lists(self, cells: DataFrame) -> DataFrame:
         """A row per block and id. The pieces of a salted id go to consecutive blocks."""
@@ -250,8 +263,12 @@ class RatingMatrix:
         )
         if self.spread_sides.isdisjoint(side.name for side in sweep.sides):
             return swept
-        homes = self._partitioned(swept, "home").groupBy("home")
-        return homes.applyInArrow(lambda rows: blocks.join_pieces(rows, sweep), VECTOR_SCHEMA)
+        # Two plans read the sweep, so it is saved, with the few pieces in files of their own.
+        swept = swept.withColumn("is_piece", F.size("sums") > 0)
+        swept = self._last_swept = self._scratch.save(swept, self._last_swept, by="is_piece")
+        pieces, whole = (swept.where(F.col("is_piece") == x).drop("is_piece") for x in (True, False))
+        homes = pieces.groupBy("home")
+        return whole.union(homes.applyInArrow(lambda x: blocks.join_pieces(x, sweep), VECTOR_SCHEMA))
 
     @cached_property
     def _copy_columns(self) -> list[Column]:

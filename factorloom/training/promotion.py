@@ -10,6 +10,8 @@ from factorloom.operators.scoring import predict
 from factorloom.sources.storage import Scratch, small_table
 from factorloom.sources.versions import Versions
 from factorloom.training import alternating
+from factorloom.training.alternating import Passes
+from factorloom.training.matrix import EVERYTHING, as_one_fold
 
 
 class ModelRegistry:
@@ -18,9 +20,12 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self.versions = Versions(spark, path)
 
-    def publish(self, model: Model, **facts) -> int:
+    def publish(self, model: Model, benchmark: Model | None = None, **facts) -> int:
+        """``benchmark`` is the model as it was tested, before it saw the held-out ratings."""
         tables = {"users": model.users, "items": model.items}
-        return self.versions.append(tables, rank=model.rank, **facts)
+        if benchmark:
+            tables["benchmark"] = benchmark.stacked()
+        return self.versions.append(tables, rank=model.rank, refitted=bool(benchmark), **facts)
 
     def live(self) -> Model:
         number = self.versions.latest()
@@ -29,43 +34,57 @@ class ModelRegistry:
         users, items = (self.versions.read(name, number) for name in ("users", "items"))
         return Model(users, items, self.versions.facts(number)["rank"])
 
+    def benchmark(self) -> Model:
+        """What a successor has to beat. The live model may have been fitted to the test itself."""
+        live, number = self.live(), self.versions.latest()
+        if not self.versions.facts(number).get("refitted"):
+            return live
+        return Model.from_stacked(self.versions.read("benchmark", number), live.rank)
+
 
 def retrain_and_promote(
     ratings: DataFrame,
     registry: ModelRegistry,
     penalty: Penalty = Penalty(2.0, 2.0),
-    passes: int = 3,
+    passes: Passes | int = Passes(at_least=3),
     hold_out_one_in: int = 10,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Retrain from the live model and publish the result if its held-out error is lower.
+    """Retrain, and if the held-out error is lower, refit on all ratings and publish the result.
 
     Rated ids without a vector join the model, and unrated ones keep theirs. Both models are tested
     on the same held-out pairs, and predict the mean training rating where they have no vector, so
-    that neither gains by leaving rows unscored. The result has a row for each model.
+    that neither gains by leaving rows unscored. Keep ``seed`` the same from run to run, so that
+    neither has seen those pairs. The result has a row for each model.
     """
-    live, split = registry.live(), Split.holding_out(0, hold_out_one_in)
+    previous, split = registry.benchmark(), Split.holding_out(0, hold_out_one_in)
+    method = alternating.LeastSquares(EVERYTHING, previous.rank, penalty, seed)
     with Scratch(ratings.sparkSession) as scratch:
         ratings = scratch.save(deal_folds(ratings, hold_out_one_in, seed))
         train, test = ratings.where(in_folds(split.train)), ratings.where(in_folds(split.test))
         n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
         if not n_train:
             raise ValueError("there are no ratings to retrain on")
-        newcomers = by_side(train).distinct().join(live.stacked(), ENTITY, "left_anti")
-        newcomers = newcomers.withColumn("draw", starting_vector(live.rank, seed))
-        newcomers = newcomers.selectExpr(*ENTITY, f"{near_mean('draw', live.rank, mean)} factors")
-        start = Model.from_stacked(scratch.save(live.stacked().unionByName(newcomers)), live.rank)
 
-        method = alternating.LeastSquares(Split(split.train), live.rank, penalty)
-        trained = alternating.fit(train, [method], passes, start).vectors
-        unrated = live.stacked().join(trained, ENTITY, "left_anti")
-        candidate = Model.from_stacked(scratch.save(trained.unionByName(unrated)), live.rank)
+        def completed(vectors: DataFrame, others: DataFrame) -> Model:
+            missing = others.join(vectors, ENTITY, "left_anti")
+            return Model.from_stacked(scratch.save(vectors.unionByName(missing)), method.rank)
+
+        def continued(model: Model, rows: DataFrame) -> Model:
+            drawn = by_side(rows).distinct().withColumn("draw", starting_vector(model.rank, seed))
+            drawn = drawn.selectExpr(*ENTITY, f"{near_mean('draw', model.rank, mean)} factors")
+            start = completed(model.stacked(), drawn)
+            trained = alternating.fit(as_one_fold(rows), [method], passes, start).vectors
+            return completed(trained, model.stacked())
 
-        before, after = (_held_out_error(test, model, mean) for model in (live, candidate))
+        candidate = continued(previous, train)
+        before, after = (_held_out_error(test, model, mean) for model in (previous, candidate))
         promoted = after.n_test > 0 and after.rmse < before.rmse
         versions = [registry.versions.latest(), None]
         if promoted:
-            versions[1] = registry.publish(candidate, rmse=after.rmse, replaced_rmse=before.rmse)
+            final = continued(completed(candidate.stacked(), registry.live().stacked()), ratings)
+            errors = {"rmse": after.rmse, "replaced_rmse": before.rmse}
+            versions[1] = registry.publish(final, benchmark=candidate, **errors)
     rows = [
         ("previous", n_train, *before, versions[0], not promoted),
         ("retrained", n_train, *after, versions[1], promoted),

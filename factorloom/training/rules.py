@@ -21,11 +21,13 @@ class Batch(NamedTuple):
     """
 
     side: str
+    ids: np.ndarray  # entities
     own: np.ndarray  # entities x width
     partners: np.ndarray  # entities x length x width
-    ratings: np.ndarray  # entities x length, like the two below
+    ratings: np.ndarray  # entities x length, like the three below
     train: np.ndarray
     test: np.ndarray
+    partner_ids: np.ndarray
 
     def deltas(self) -> np.ndarray:
         return products(self.partners, self.own) - self.ratings
@@ -44,10 +46,16 @@ class Rule(Protocol):
         """The new vectors of trained entities, and figures to be totalled over all of them."""
 
 
+class Resting(NamedTuple):
+    """Stands for a model that has finished: its vectors are passed on, and nothing is computed."""
+
+    width: int
+
+
 class Sweep(NamedTuple):
     """One pass that applies a rule per model to ``sides``. Its notes are filed under ``label``."""
 
-    rules: Sequence[Rule]
+    rules: Sequence[Rule | Resting]
     sides: Sequence[Side] = SIDES
     label: int = 0
 
@@ -55,7 +63,8 @@ class Sweep(NamedTuple):
         """The positions of the rules that use each split."""
         positions = {}
         for index, rule in enumerate(self.rules):
-            positions.setdefault(rule.split, []).append(index)
+            if not isinstance(rule, Resting):
+                positions.setdefault(rule.split, []).append(index)
         return positions
 
     def per_rule(self, factors: np.ndarray) -> list[np.ndarray]:

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from factorloom.plans import training, tuning
+from factorloom.plans.ingest_sql import MERGED_RATINGS
 from factorloom.training.promotion import ModelRegistry
 from tests.brute_force import (
     entities,
@@ -15,7 +16,7 @@ from tests.brute_force import (
     scorable,
     stored_vectors,
 )
-from tests.helpers import assert_same_vectors, vectors_of
+from tests.helpers import assert_same_vectors, run_sql, vectors_of
 
 FROM_SCRATCH = [training.train_stochastic, training.train_nonnegative, training.train_with_biases]
 
@@ -152,7 +153,11 @@ def test_a_better_model_is_promoted(spark, sample_dir, tmp_path):
     assert retrained.rmse < previous.rmse and retrained.n_scored > previous.n_scored
     assert (previous.live, retrained.live, retrained.version) == (False, True, 1)
     live = vectors_of(ModelRegistry(spark, str(tmp_path)).live().stacked())
-    assert live.keys() > stored_vectors(sample_dir).keys()
+    merged = run_sql(sample_dir, MERGED_RATINGS).to_pandas()
+    assert live.keys() == stored_vectors(sample_dir).keys() | entities(merged)
+    tested = vectors_of(ModelRegistry(spark, str(tmp_path)).benchmark().stacked())
+    both = scorable(merged, tested)
+    assert rmse(predictions(both, live), both.rating) < rmse(predictions(both, tested), both.rating)
 
 
 def test_a_model_fitted_to_noise_is_not_promoted(spark, odd_dir, tmp_path):

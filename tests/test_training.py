@@ -20,6 +20,7 @@ from factorloom.training.descent import Options, Stop, train
 from factorloom.training.matrix import EVERYTHING, RatingMatrix, Totals
 from factorloom.training.rules import Sweep
 from factorloom.training.spectral import spectral_vectors
+from factorloom.training.tuning import nested_cross_validation
 from factorloom.training.workflows import cross_validate
 from tests.brute_force import Descent, squared_error
 from tests.helpers import assert_same_vectors, model_of, rating_table, vectors_of
@@ -229,6 +230,56 @@ def test_spreading_does_not_change_least_squares(spark, configure, skewed):
     assert whole.train_rmse[-1] ** 2 * len(trained) == pytest.approx(squared_error(trained, first))
 
 
+def test_the_seed_alone_fixes_stochastic_descent(spark, configure, skewed):
+    def fitted(seed=1):
+        ratings = rating_table(spark, skewed.itertuples(index=False))
+        method = alternating.MiniBatches(Split((0, 1)), rank=3, seed=seed)
+        return vectors_of(alternating.fit(ratings, [method], passes=3).vectors)
+
+    whole, other = fitted(), fitted(seed=2)
+    assert not any(np.allclose(whole[key], other[key]) for key in whole)
+    configure({**SMALL_BLOCKS, "spark.factorloom.min_ratings_to_spread": 10**9})
+    assert_same_vectors(fitted(), whole)
+    configure(SMALL_BLOCKS)
+    assert_same_vectors(fitted(), whole)
+
+
+def test_a_stochastic_step_by_hand(spark):
+    # The user moves by 1 / (4 + 1) times the slope 2 * (2 - 5) + 1, and then the item likewise.
+    method = alternating.MiniBatches(EVERYTHING, rank=1, penalty=Penalty(1.0, 1.0), gain=1.0)
+    ratings, start = rating_table(spark, [(1, 1, 5.0)]), model_of(spark, {1: [1.0]}, {1: [2.0]})
+    fitted = alternating.fit(ratings, [method, replace(method, gain=0.5)], 1, start)
+    expected = {("user", 1): [2.0, 1.5], ("item", 1): [2.0, 2 + 0.5 / 3.25]}
+    assert_same_vectors(vectors_of(fitted.vectors), expected)
+
+
+def test_each_model_stops_when_it_settles_and_a_cap_is_reported(spark, skewed, caplog):
+    ratings = rating_table(spark, skewed.drop_duplicates(["user_id", "item_id"]).itertuples(False))
+    quick = alternating.LeastSquares(Split((0, 1)), 1, Penalty(5.0, 5.0))
+    slow = alternating.LeastSquares(Split((0, 1)), 8, Penalty(0.1, 0.1))
+    passes = alternating.Passes(at_least=3, at_most=7, tolerance=0.02)
+    alone = alternating.fit(ratings, [quick], passes)
+    assert 3 <= len(alone.train_rmse) < 7 and "not settled" not in caplog.text
+    together = vectors_of(alternating.fit(ratings, [quick, slow], passes).vectors)
+    assert_same_vectors({key: x[:1] for key, x in together.items()}, vectors_of(alone.vectors))
+    assert caplog.text.count("not settled after 7 passes") == 1
+
+
+def test_an_outer_fold_has_no_say_in_its_own_settings(spark):
+    # Held-out ratings of 0 would favor the crushing penalty; all other folds speak against it.
+    cells = [(user, item, (user + item) % 3) for user in range(12) for item in range(12)]
+    cells += [(user, item, (fold + 1) % 3) for user, item, fold in cells]
+    grid = [1], [1.0], [Penalty(1e6, 1e6), Penalty(0.1, 0.1)]
+    before, after = (
+        nested_cross_validation(rating_table(spark, rows), 3, *grid, passes=2).first()
+        for rows in ([(u, i, x if k == 0 else 4.0, k) for u, i, k in cells] for x in (4.0, 0.0))
+    )
+    assert before[:6] == after[:6] and (after.fold, after.user_reg) == (0, 0.1)
+    assert before.test_rmse < 0.5 and after.test_rmse > 3.5
+    with pytest.raises(ValueError, match="no candidate"):
+        nested_cross_validation(rating_table(spark, [(1, 1, 1.0)]), 3, *grid, passes=1)
+
+
 def test_held_out_ratings_never_affect_a_fit(spark, skewed):
     changed = skewed.assign(rating=np.where(skewed.fold == 0, 100.0, skewed.rating))
     methods = [alternating.MiniBatches(Split((1, 2))), alternating.WithBiases(Split((1, 2)))]
