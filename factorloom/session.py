@@ -5,16 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Stream state grows with the number of events and ids, so keep it off the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split the join partitions of busy users and items, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state grows with the number of events and ids, so keep it off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_SETTINGS,
     # Free the shuffle files of finished iterations soon.
     "spark.cleaner.periodicGC.interval": "2min",
     # Recording a call site for every column expression slows down loops that build many plans.

@@ -1,17 +1,16 @@
 """Parquet tables that change by whole, numbered versions.
 
-Nothing is overwritten or deleted. Each attempt at a version writes a folder of its own and marks
-it complete last, so a job that stops midway leaves readers with the earlier versions, and a
-restarted job can simply try again. A table has one writer at a time.
+Nothing is overwritten. Each attempt at a version writes a folder of its own and marks it complete
+last, so a job that stops midway leaves readers with the earlier versions, and a restarted job can
+simply try again. A table has one writer at a time, which removes only what it wrote itself.
 """
 
 import json
 import math
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from factorloom.sources import storage
 _ATTEMPT = re.compile(r"(\d+)-[0-9a-f]{32}")
 _DETAILS = "_details.json"
 _COMPLETE = "_COMPLETE"
+_DELETED = "_deleted"
 
 
 class Versions:
@@ -32,6 +32,7 @@ class Versions:
         self.path = path
         self._complete: dict[int, str] = {}
         self._known_details: dict[int, dict] = {}
+        self._own: dict[int, storage.OwnFolder] = {}
         self._is_writer = False
 
     def numbers(self) -> list[int]:
@@ -50,14 +51,25 @@ class Versions:
         """Write version ``number``, unless it is there already."""
         if number in self.numbers():
             return
-        folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex}"
-        for name, rows in tables.items():
-            rows.write.parquet(f"{folder}/{name}")
+        folder = storage.OwnFolder(self.spark, f"{self.path}/{number:010d}")
+        try:
+            for name, rows in tables.items():
+                rows.write.parquet(f"{folder.path}/{name}")
+        except Exception:
+            folder.remove()
+            raise
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         details = json.dumps({"schemas": schemas, "facts": facts})
-        storage.write_small_file(self.spark, f"{folder}/{_DETAILS}", details)
-        storage.write_small_file(self.spark, f"{folder}/{_COMPLETE}", "")
-        self._complete[number], self._is_writer = folder, True
+        storage.write_small_file(self.spark, f"{folder.path}/{_DETAILS}", details)
+        storage.write_small_file(self.spark, f"{folder.path}/{_COMPLETE}", "")
+        self._complete[number], self._own[number], self._is_writer = folder.path, folder, True
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below a number that this object wrote. Those of earlier runs stay."""
+        for number in [number for number in self._own if number < before]:
+            del self._complete[number]
+            self._known_details.pop(number, None)
+            self._own.pop(number).remove()
 
     def append(self, tables: dict[str, DataFrame], **facts) -> int:
         """Write the next version and return its number."""
@@ -96,20 +108,39 @@ class KeyedTable:
 
     An upsert writes only the changed rows. Once ``max_pending`` batches have piled up, the next
     one writes a new snapshot, so that reading never merges more than that many rows per key.
+    A writer keeps its last ``keep_snapshots`` snapshots and what follows them, or with None all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], max_pending: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        max_pending: int = 16,
+        keep_snapshots: int | None = 2,
+    ):
         self.versions = Versions(spark, path)
         self.keys = keys
         self.max_pending = max_pending
+        self.keep_snapshots = keep_snapshots
+
+    def upsert(self, changes: DataFrame, batch_id: int, delete_where: str = "false") -> None:
+        """Insert or replace rows by key, or delete the keys of those that meet ``delete_where``.
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows by key. Repeating a ``batch_id`` has no effect."""
+        Repeating a ``batch_id`` has no effect.
+        """
         live = self._live()
-        snapshot = len(live) > self.max_pending
-        if snapshot:
-            changes = self._merge([*(self.versions.read("rows", n) for n in live), changes])
+        if live and batch_id <= live[-1]:
+            return
+        changes, snapshot = changes.withColumn(_DELETED, F.expr(delete_where)), False
+        if len(live) > self.max_pending:
+            merged = self._merge([*(self.versions.read("rows", n) for n in live), changes])
+            changes, snapshot = merged, True
         self.versions.commit(batch_id, {"rows": changes}, snapshot=snapshot)
+        if snapshot and self.keep_snapshots:
+            snapshots = [n for n in self.versions.numbers() if self.versions.facts(n)["snapshot"]]
+            if len(snapshots) >= self.keep_snapshots:
+                self.versions.expire(before=snapshots[-self.keep_snapshots])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key is in ``only``."""
@@ -128,14 +159,16 @@ class KeyedTable:
         return live
 
     def _merge(self, layers: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        row = F.struct(*layers[0].columns)
         numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-        rows = reduce(DataFrame.unionByName, numbered)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
-        if len(layers) == 1:
-            return rows.select(*layers[0].columns)
-        return rows.groupBy(*self.keys).agg(F.max_by(row, "_layer").alias("_row")).select("_row.*")
+        if len(layers) > 1:
+            newest = F.max_by(F.struct(*rows.columns), "_layer").alias("_row")
+            rows = rows.groupBy(*self.keys).agg(newest).select("_row.*")
+        if _DELETED in rows.columns:
+            rows = rows.where(f"{_DELETED} IS NOT TRUE")
+        return rows.select(*(name for name in layers[0].columns if name != _DELETED))
 
 
 class DailyLog:

@@ -1,7 +1,5 @@
 """Turning arriving rating text and rating changes into tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +60,7 @@ def ingest_folds(lines: DataFrame, path: str) -> StreamJob:
 def current_ratings(feed: DataFrame, path: str) -> StreamJob:
     """Keep each pair's current rating, however late or often its events arrive.
 
-    A withdrawal stays in the state and the table as a null rating, so that an older event cannot
-    bring the pair back. The result leaves such rows out.
+    A withdrawal deletes the pair from the table. It stays in the stream's state, so that an older
+    event cannot bring the pair back.
     """
-    job = upserting(latest_changes(feed), path, PAIR)
-    return replace(job, result=lambda: job.result().where(F.isnotnull("rating")))
+    return upserting(latest_changes(feed), path, PAIR, delete_where="rating IS NULL")

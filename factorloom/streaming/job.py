@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from factorloom.functions.numbers import sum_or_zero
+from factorloom.session import STREAM_SETTINGS, using
 from factorloom.sources.storage import Scratch
 from factorloom.sources.versions import KeyedTable, Versions
 
@@ -24,9 +25,15 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start with the given trigger, such as ``processingTime="1 minute"``."""
+        """Start with the given trigger, such as ``processingTime="1 minute"``.
+
+        State is kept in RocksDB unless the session names a state store itself.
+        """
         writer = self.writer.option("checkpointLocation", f"{self.path}/progress")
-        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+        spark = writer._spark
+        unset = {key: x for key, x in STREAM_SETTINGS.items() if spark.conf.get(key, None) is None}
+        with using(spark, unset):
+            return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -55,7 +62,7 @@ def running_totals(rows: DataFrame, key: str, table: Versions, batch_id: int) ->
     return rows.groupBy(key).agg(*(sum_or_zero(c).alias(c) for c in rows.columns if c != key))
 
 
-def upserting(changes: DataFrame, path: str, keys: list[str]) -> StreamJob:
+def upserting(changes: DataFrame, path: str, keys: list[str], delete_where: str) -> StreamJob:
     """Keep the table ``<path>/table`` equal to a streaming aggregate, writing only changed rows."""
     table = KeyedTable(changes.sparkSession, f"{path}/table", keys)
 
@@ -64,7 +71,7 @@ def upserting(changes: DataFrame, path: str, keys: list[str]) -> StreamJob:
             # The stream's state only advances if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, batch_id)
+            table.upsert(batch, batch_id, delete_where)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(path, writer, table.read)

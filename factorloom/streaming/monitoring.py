@@ -1,7 +1,7 @@
 """Watching a model against a stream of ratings.
 
 An event may be delivered again at any later time and must still count once, so these jobs
-remember every event id instead of using a watermark. Run them with the RocksDB state store.
+remember every event id instead of using a watermark.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from factorloom.functions.numbers import root_mean
 from factorloom.model import ENTITY, PAIR, Model, by_side
 from factorloom.operators.feeds import rating_events
 from factorloom.operators.scoring import residuals
-from factorloom.sources.versions import Versions
-from factorloom.streaming.job import StreamJob, batch_by_batch, running_totals, upserting
+from factorloom.sources.storage import Scratch
+from factorloom.sources.versions import KeyedTable, Versions
+from factorloom.streaming.job import StreamJob, batch_by_batch, running_totals
 
 
 def scored_events(feed: DataFrame, model: Model, path: str) -> StreamJob:
@@ -59,13 +60,30 @@ def daily_error(feed: DataFrame, model: Model, path: str, max_delay_hours: int =
 def cold_entities(feed: DataFrame, model: Model, path: str) -> StreamJob:
     """Keep the users and items that get ratings but have no vector, and when they were logged.
 
-    Events are counted before the model is consulted, so the join sees one row per id.
+    Only these ids are stored. One that has gained a vector is deleted by the first batch after a
+    restart, and left out of the result until then. One that has lost it is counted from then on.
     """
-    mentions = by_side(rating_events(feed), "logged_at").groupBy(*ENTITY)
-    active = mentions.agg(
-        F.count("*").alias("n_events"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.max("logged_at").alias("last_logged_at"),
-    )
-    cold = active.join(model.stacked().select(*ENTITY), ENTITY, "left_anti")
-    return upserting(cold, path, ENTITY)
+    table, known = KeyedTable(feed.sparkSession, f"{path}/table", ENTITY), model.stacked()
+    last_before_start = table.versions.latest()
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ENTITY).agg(
+            F.sum("n_events").alias("n_events"),
+            F.min("first_logged_at").alias("first_logged_at"),
+            F.max("last_logged_at").alias("last_logged_at"),
+        )
+
+    def add(events: DataFrame, batch_id: int) -> None:
+        times = (F.col("logged_at").alias(f"{end}_logged_at") for end in ("first", "last"))
+        mentions = by_side(events, F.lit(1).alias("n_events"), *times)
+        with Scratch(events.sparkSession) as scratch:
+            changes = cold = scratch.save(tally(mentions).join(known, ENTITY, "left_anti"))
+            if batch_id > 0:
+                changes = tally(cold.unionByName(table.read(only=cold.select(*ENTITY))))
+            if batch_id - 1 == last_before_start:
+                warmed = table.read(only=known.select(*ENTITY)).withColumn("n_events", F.lit(0))
+                changes = changes.unionByName(warmed)
+            table.upsert(changes, batch_id, delete_where="n_events = 0")
+
+    writer = batch_by_batch(rating_events(feed).select(*PAIR, "logged_at"), add)
+    return StreamJob(path, writer, lambda: table.read().join(known, ENTITY, "left_anti"))

@@ -121,6 +121,18 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
     assert table.versions.facts(4)["snapshot"]
 
 
+def test_a_writer_expires_only_its_own_superseded_versions(spark, tmp_path):
+    def upsert(table, batch_id):
+        table.upsert(small_table(spark, [(batch_id % 4, batch_id)], "key int, value int"), batch_id)
+
+    upsert(KeyedTable(spark, str(tmp_path), ["key"]), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=1)
+    for batch_id in [*range(1, 7), 1]:
+        upsert(table, batch_id)
+    assert Versions(spark, str(tmp_path)).numbers() == [0, 4, 5, 6]
+    assert sorted(table.read().collect()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+
+
 def test_a_daily_log_opens_only_the_batches_that_hold_a_day(spark, tmp_path):
     log = DailyLog(spark, str(tmp_path))
     for batch_id, days in enumerate([[1, 1, 2], [3], []]):

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the batches, their order, and the restarts in between."""
 
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,12 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from factorloom.plans import streams, streams_sql
-from factorloom.session import RECOMMENDED_SETTINGS
-from factorloom.sources.versions import Versions
-from factorloom.streaming import ingest
+from factorloom.sources import storage
+from factorloom.sources.storage import small_table
+from factorloom.sources.tables import SCHEMAS, Tables
+from factorloom.sources.versions import KeyedTable, Versions
+from factorloom.streaming import ingest, monitoring
 from tests import odd_tables
 from tests.brute_force import Descent, load, ridge_fit, scorable, stored_vectors
-from tests.helpers import assert_same_rows, assert_same_vectors, run_sql, vectors_of
+from tests.helpers import (
+    assert_same_rows,
+    assert_same_vectors,
+    model_of,
+    run_sql,
+    stopping,
+    vectors_of,
+)
 
 N_DELIVERIES = 3
 
@@ -65,10 +76,56 @@ def test_restarts_neither_lose_nor_double(spark, tmp_path, job):
     assert_same_rows(run_in_pieces(spark, job, tmp_path), run_sql(str(tmp_path), CASES[job]))
 
 
-def test_the_recommended_state_store_restarts_too(spark, configure, tmp_path):
-    configure({key: value for key, value in RECOMMENDED_SETTINGS.items() if "streaming" in key})
+@pytest.mark.parametrize("provider, suffix", [(None, "changelog"), ("HDFSBacked", "delta")])
+def test_state_is_in_rocksdb_unless_the_caller_chooses(spark, configure, tmp_path, provider, suffix):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if provider:
+        configure({key: f"org.apache.spark.sql.execution.streaming.state.{provider}StateStoreProvider"})
     result = run_in_pieces(spark, streams.stream_cold_entities, tmp_path)
     assert_same_rows(result, run_sql(str(tmp_path), streams_sql.COLD_ENTITIES))
+    assert list(tmp_path.glob(f"out/progress/state/**/*.{suffix}"))
+    assert (spark.conf.get(key, None) is None) == (provider is None)
+
+
+def deliver(spark, folder: Path, *events):
+    """Add ``(event_id, user, item, rating, day)`` events to a feed, and return it as a stream."""
+    rows = [(*event[:4], datetime(2025, 1, event[4]), datetime(2025, 2, 1)) for event in events]
+    feed = small_table(spark, rows, SCHEMAS["rating_feed"])
+    feed.coalesce(1).write.mode("append").parquet(f"{folder}/rating_feed.parquet")
+    return Tables(spark, str(folder)).stream("rating_feed")
+
+
+def test_a_withdrawn_pair_leaves_the_table_for_good(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("factorloom.streaming.job.KeyedTable", partial(KeyedTable, max_pending=1))
+    withdrawal, older_event = (3, 1, 1, None, 5), (4, 1, 1, 5.0, 4)
+    deliveries = [(1, 1, 1, 3.0, 1), (2, 1, 2, 4.0, 1)], [withdrawal], [older_event]
+    for events, items in zip(deliveries, [[1, 2], [2], [2]]):
+        ingest.current_ratings(deliver(spark, tmp_path, *events), f"{tmp_path}/out").catch_up()
+        table = KeyedTable(spark, f"{tmp_path}/out/table", ["user_id", "item_id"])
+        assert sorted(row.item_id for row in table.read().collect()) == items
+    assert table.versions.facts(2)["snapshot"] and table.versions.read("rows", 2).count() == 1
+
+
+def test_only_cold_ids_are_stored_and_a_new_vector_removes_one(spark, tmp_path):
+    def cold_ids(model, *events):
+        feed = deliver(spark, tmp_path, *events)
+        result = monitoring.cold_entities(feed, model, f"{tmp_path}/out").catch_up()
+        stored = KeyedTable(spark, f"{tmp_path}/out/table", ["side", "entity_id"]).read()
+        assert sorted(stored.collect()) == sorted(result.collect())
+        return sorted(row[:3] for row in result.collect())
+
+    before, after = (model_of(spark, dict.fromkeys(ids, [1.0]), {7: [1.0]}) for ids in ([1], [1, 2]))
+    events = (1, 1, 7, 3.0, 1), (2, 2, 8, 3.0, 1)
+    assert cold_ids(before, *events) == [("item", 8, 1), ("user", 2, 1)]
+    assert cold_ids(after, *events, (3, 1, 8, 2.0, 2)) == [("item", 8, 2)]
+
+
+@pytest.mark.parametrize("n_renames", [0, 2, 5])
+def test_a_stop_while_the_inbox_is_staged_loses_no_fold(spark, odd_dir, tmp_path, n_renames):
+    with stopping(storage, "rename", after=n_renames):
+        streams.stream_read_folds(spark, odd_dir, str(tmp_path))
+    result = streams.stream_read_folds(spark, odd_dir, str(tmp_path))
+    assert_same_rows(result, run_sql(odd_dir, streams_sql.FOLD_TOTALS))
 
 
 def test_batches_leave_nothing_in_shared_storage(spark, configure, odd_dir, tmp_path):
