@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import root_mean, sum_or_zero
 from factorloom.functions.vectors import dot
 from factorloom.model import SIDES, USER, Model, Penalty, Side, per_side
+from factorloom.sources.storage import small_table
 
 
 def attach_vectors(
@@ -28,11 +29,15 @@ def attach_vectors(
 
 
 def matched(rows: DataFrame, model: Model) -> DataFrame:
-    """The rows whose user and item both have a vector, without moving any vector."""
-    kept = rows
+    """The rows whose user and item both have a vector, without moving any vector.
+
+    The joins compare the ids' complements. A later grouping by id then cannot reuse their
+    partitions, which would stop Spark from splitting those of a busy id.
+    """
     for side in SIDES:
-        kept = kept.join(model.table(side).select(side.key), side.key, "left_semi")
-    return kept.select(*rows.columns)
+        known = model.table(side).select(F.bitwise_not(side.key).alias("_known"))
+        rows = rows.join(known, F.bitwise_not(side.key) == F.col("_known"), "left_semi")
+    return rows
 
 
 def predict(pairs: DataFrame, model: Model, how: str = "inner", first: Side = USER) -> DataFrame:
@@ -78,9 +83,12 @@ def squared_error(ratings: DataFrame, model: Model) -> DataFrame:
 
 def l2_penalty(model: Model, penalty: Penalty) -> DataFrame:
     """Per side: the number of vectors and the weighted sum of their squared lengths."""
-    weighted = per_side(penalty.user, penalty.item) * F.sum(dot("factors", "factors", model.rank))
-    sides = model.stacked().groupBy("side")
-    return sides.agg(F.count("*").alias("n_vectors"), weighted.alias("penalty"))
+    squares = model.stacked().select("side", dot("factors", "factors", model.rank).alias("square"))
+    placeholders = [(side.name, None) for side in SIDES]
+    placeholders = small_table(squares.sparkSession, placeholders, "side string, square double")
+    weighted = per_side(penalty.user, penalty.item) * sum_or_zero("square")
+    sides = squares.union(placeholders).groupBy("side")
+    return sides.agg(F.count("square").alias("n_vectors"), weighted.alias("penalty"))
 
 
 def objective(ratings: DataFrame, model: Model, penalty: Penalty) -> DataFrame:

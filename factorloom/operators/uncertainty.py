@@ -11,7 +11,7 @@ from factorloom.functions.vectors import dot
 from factorloom.model import Model
 from factorloom.operators.fold_in import fitted_vector, normal_equations
 from factorloom.operators.scoring import predict, residuals
-from factorloom.sources.storage import materialize
+from factorloom.sources.storage import materialize, small_table
 
 
 def leave_one_out_error(ratings: DataFrame, model: Model, weight: float) -> DataFrame:
@@ -51,19 +51,19 @@ def prediction_intervals(
     """Add a ``prediction``, and the range from ``low`` to ``high`` that should hold the rating.
 
     The range spans the central ``coverage`` of the model's errors on ratings that it was not
-    trained on, among predictions in the same bin. It is null for a bin with too few such ratings
-    to tell the tails.
+    trained on, among predictions in the same bin. A bin with too few such ratings to tell the
+    tails uses the errors of all bins. The range is null only if there are no such ratings at all.
     """
     if not 0 < coverage < 1:
         raise ValueError(f"coverage must lie between 0 and 1, not {coverage}")
     tail, bin_number = (1 - coverage) / 2, clamped_bin("prediction", bin_width, last_bin)
     quantiles = F.percentile_approx("delta", [tail, 1 - tail]).alias("quantiles")
-    per_bin = (
-        residuals(unseen_ratings, model)
-        .groupBy(bin_number.alias("bin"))
-        .agg(quantiles, F.count("*").alias("n"))
-        .where(F.col("n") * tail >= 1)
-    )
+    errors = residuals(unseen_ratings, model).withColumn("bin", bin_number)
+    # One row per bin, and one with a null bin for all of them together.
+    measured = errors.rollup("bin").agg(quantiles, F.count("*")).collect()
+    enough = {at: ends for at, ends, n in measured if at is None or n * tail >= 1}
+    rows = [(at, enough.get(at, enough.get(None))) for at in range(last_bin + 1)]
+    per_bin = small_table(pairs.sparkSession, rows, "bin long, quantiles array<double>")
     predicted = predict(pairs, model).withColumn("bin", bin_number)
     # The broadcast holds one row per bin.
     return predicted.join(F.broadcast(per_bin), "bin", "left").selectExpr(
@@ -88,12 +88,9 @@ def _ridge_inverse(weight: float, rank: int) -> Column:
 
 def _leverage(rank: int) -> Column:
     """vᵀAv for the row's ``v``, where ``inverse`` is the lower triangle of A."""
-    rows, columns = np.tril_indices(rank)
 
-    @F.arrow_udf("double")
-    def quadratic_form(triangles: pa.Array, vectors: pa.Array) -> pa.Array:
-        v = to_matrix(vectors)
-        terms = to_matrix(triangles) * v[:, rows] * v[:, columns]
-        return pa.array(terms @ np.where(rows == columns, 1.0, 2.0))
+    def row_sum(i: int) -> str:
+        first = i * (i + 1) // 2
+        return " + ".join(f"{1 + (j < i)} * inverse[{first + j}] * v[{j}]" for j in range(i + 1))
 
-    return quadratic_form("inverse", "v")
+    return F.expr(" + ".join(f"v[{i}] * ({row_sum(i)})" for i in range(rank)))

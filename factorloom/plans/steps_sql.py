@@ -61,9 +61,9 @@ SELECT count(*) AS n_matched, coalesce(sum(delta * delta), 0) AS squared_error F
 """
 
 SIDE_PENALTIES = f"""{WITH_SHARED_TERMS}
-SELECT side, count(*) AS n_vectors,
-    if(side = 'user', 0.5, 0.25) * sum(list_dot_product(factors, factors)) AS penalty
-FROM sound GROUP BY side
+SELECT side, count(factors) AS n_vectors,
+    if(side = 'user', 0.5, 0.25) * coalesce(sum(list_dot_product(factors, factors)), 0) AS penalty
+FROM (VALUES ('user'), ('item')) AS sides (side) LEFT JOIN sound USING (side) GROUP BY side
 """
 
 OBJECTIVE = f"""{WITH_SHARED_TERMS},

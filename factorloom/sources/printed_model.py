@@ -8,7 +8,9 @@ from factorloom.functions.vectors import is_finite
 from factorloom.model import ITEM, USER
 from factorloom.operators.ordered import running
 from factorloom.sources.model_store import SUFFIXES
+from factorloom.sources.storage import materialize
 
+RECORD = ["side", "file_no", "first_line"]
 # The id and the component list of a printed record whose white space has been removed.
 RECORD_ID = r"\A\(([^,]*),"
 RECORD_COMPONENTS = r"\A\([^,]*,array\(\[([^\]]*)\]\)\)\z"
@@ -33,9 +35,9 @@ def parse_printed_model(lines: DataFrame, name: str = "model") -> DataFrame:
     lines = running(lines, ["side", "file_no"], ["line_no"], first_line=(F.max, "opens"))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     records = (
-        lines.where(F.isnotnull("first_line"))
-        .groupBy("side", "file_no", "first_line")
-        .agg(F.array_join(pieces["text"], "").alias("text"))
+        _worth_gathering(lines.where("first_line IS NOT NULL AND text != ''"))
+        .groupBy(*RECORD)
+        .agg(F.array_join(pieces["text"], "").alias("text"), F.every("whole").alias("whole"))
     )
     components = F.split(F.regexp_extract("text", RECORD_COMPONENTS, 1), ",")
     parsed = records.select(
@@ -43,7 +45,28 @@ def parse_printed_model(lines: DataFrame, name: str = "model") -> DataFrame:
         "file_no",
         F.col("first_line").alias("line_no"),
         parse_long(F.regexp_extract("text", RECORD_ID, 1)).alias("entity_id"),
-        F.transform(components, parse_double).alias("factors"),
+        F.when(F.col("whole"), F.transform(components, parse_double)).alias("factors"),
     )
     sound = F.isnotnull("entity_id") & F.forall("factors", is_finite)
     return parsed.withColumn("factors", F.when(sound, F.col("factors")))
+
+
+def _worth_gathering(lines: DataFrame) -> DataFrame:
+    """The ``whole`` of each record that may be sound, and of the others the lines with the id.
+
+    A broken record can run on to the end of its file, which must not end up in one task.
+    """
+    text, line_no = F.col("text"), F.col("line_no")
+    brackets = (F.sum(F.regexp_count(text, F.lit(rf"\{mark}"))) for mark in "([])")
+    may_be_sound = (
+        (F.concat_ws(",", *brackets) == "2,1,1,2")
+        & F.max_by(text.endswith(")"), line_no)
+        & ~F.bool_or(text.rlike(r"[^-+.,0-9eE()\[\]ary]|\.\."))
+    )
+    past_digits = F.when(~text.rlike(r"\A\(?[-+0-9]*\z"), line_no)
+    id_end = F.when(F.min_by(text.contains(","), past_digits), F.min(past_digits))
+    last = F.when(may_be_sound, F.max(line_no)).otherwise(F.coalesce(id_end, F.min(line_no)))
+    # The struct keeps the gathering from reusing the join's partitions, so that they can be split.
+    lines = materialize(lines.withColumn("record", F.struct(*RECORD)))
+    limits = lines.groupBy("record").agg(last.alias("last_line"), may_be_sound.alias("whole"))
+    return lines.join(materialize(limits), "record").where("line_no <= last_line")
