@@ -16,8 +16,6 @@ ANGLE_MARGIN = 1e-6
 SCORE_MARGIN = 1e-9
 # Vectors are compared with all axes this many at a time.
 CHUNK = 1024
-# The cone number for candidates that may point anywhere.
-ANY_DIRECTION = -1
 
 
 class Cones(NamedTuple):
@@ -59,9 +57,17 @@ class Cones(NamedTuple):
         return cones, lengths, np.arccos(np.clip((units * self.axes[cones]).sum(1), -1, 1))
 
     def ceilings(
-        self, queries: np.ndarray, cones: np.ndarray, lengths: np.ndarray, angles: np.ndarray
+        self,
+        queries: np.ndarray,
+        cones: np.ndarray,
+        lengths: np.ndarray,
+        angles: np.ndarray,
+        optimism: float | np.ndarray = 1.0,
     ) -> np.ndarray:
-        """The most that each query can score in each listed cone, given how far it reaches."""
+        """The most that each query can score in each listed cone, given how far it reaches.
+
+        An ``optimism`` below 1 supposes that the members keep that much closer to the axis.
+        """
         turned = np.linalg.solve(self.whitening, queries.T).T
         cosines = np.clip(_unit(turned) @ self.axes.T, -1, 1)
         walls = np.zeros_like(cosines)
@@ -70,8 +76,9 @@ class Cones(NamedTuple):
             near, axes = cosines[:, self.bands == band], self.axes[self.bands == band]
             apart = np.sqrt(np.maximum(2 - 2 * axes[near.argmax(1)] @ axes.T, ANGLE_MARGIN))
             walls[:, self.bands == band] = (near.max(1, keepdims=True) - near) / apart
-        gaps = np.arcsin(np.minimum(walls[:, cones], 1))
-        gaps = np.maximum(gaps, np.arccos(cosines[:, cones]) - angles) * (cones != ANY_DIRECTION)
+        to_axis = np.arccos(cosines[:, cones])
+        gaps = np.maximum(np.arcsin(np.minimum(walls[:, cones], 1)), to_axis - angles)
+        gaps += (1 - optimism) * (to_axis - gaps)
         reach = _lengths(turned)[:, None] * lengths
         base = queries @ self.center + SCORE_MARGIN * np.abs(queries) @ np.abs(self.center)
         alignment = np.cos(np.clip(gaps - ANGLE_MARGIN, 0, np.pi / 2))

@@ -3,49 +3,86 @@
 import numpy as np
 import pyarrow as pa
 
+from factorloom.functions.arrays import to_matrix
+from factorloom.functions.cone_tree import ConeTree
 from factorloom.functions.cones import SCORE_MARGIN
 
 # Small enough that a chunk's scores stay in the processor's cache.
 SCORES_PER_CHUNK = 2**17
 
 
-def chunks(n_rows: int, n_columns: int) -> list[slice]:
-    """Cut the rows of a score matrix into pieces of bounded size."""
-    size = max(SCORES_PER_CHUNK // n_columns, 16)
-    return [slice(first, first + size) for first in range(0, n_rows, size)]
+class Leaders:
+    """Each query's best ``k`` matches so far, and the bar that another must reach.
+
+    Ties go to the lower id, and unfilled places score minus infinity.
+    """
+
+    def __init__(self, bars: np.ndarray, k: int):
+        self.bars, self.n_scored = bars.copy(), 0
+        self.scores = np.full((len(bars), k), -np.inf)
+        self.ids = np.zeros((len(bars), k), np.int64)
+
+    def admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        changed, k = np.unique(rows), self.ids.shape[1]
+        rows = np.append(rows, np.repeat(changed, k))
+        ids, scores = np.append(ids, self.ids[changed]), np.append(scores, self.scores[changed])
+        order = np.lexsort((ids, -scores, rows))
+        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+        self.bars[changed] = np.maximum(self.bars[changed], self.scores[changed, -1])
 
 
-def top_scores(
-    queries: np.ndarray,
-    bars: np.ndarray,
-    barred: pa.ListArray,
-    ids: np.ndarray,
-    vectors: np.ndarray,
-    k: int,
-) -> list[np.ndarray]:
-    """Query row, id and score of each query's best ``k`` vectors, in order.
+def search_cell(
+    visits: pa.Table, members: pa.Table, k: int, leaf_size: int, unit_length: bool
+) -> Leaders:
+    """The best ``k`` of the members (``match_id``, ``vector``) that reach each visit's bar.
 
-    ``ids`` are sorted, and ties go to the lower one. A query skips its ``barred`` ids and may skip
-    whatever scores below its bar.
+    A visit has a ``query``, a ``bar``, an ``optimism`` and the ``barred`` ids that it must skip.
     """
-    slack = SCORE_MARGIN * np.abs(queries) @ np.abs(vectors).max(0)
-    earlier_copies, results = _earlier_copies(vectors), []
-    for chunk in chunks(len(queries), len(ids)):
-        rough, barred_here = queries[chunk] @ vectors.T, barred[chunk]
-        n_barred = np.diff(barred_here.offsets)
-        # Break the mass ties here rather than shortlist them all.
-        rough[~queries[chunk].any(1)] = np.arange(len(ids), 0, -1)
-        rough[:, earlier_copies >= k + n_barred.max()] = -np.inf
-        barred_columns = np.searchsorted(ids, barred_here.flatten().to_numpy())
-        rough[np.repeat(np.arange(len(rough)), n_barred), barred_columns] = -np.inf
-
-        rows, columns = _shortlist(rough, bars[chunk], slack[chunk], k)
-        # A matrix product may treat equal vectors unequally, so add up the shortlist in order.
-        scores = np.add.accumulate(queries[chunk][rows] * vectors[columns], axis=1)[:, -1] + 0.0
-        order = np.lexsort((-scores, rows))
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        results.append((rows[order] + chunk.start, ids[columns[order]], scores[order]))
-    return [np.concatenate(column) for column in zip(*results)]
+    leaders = Leaders(visits["bar"].to_numpy(), k)
+    if not len(members):
+        return leaders
+    members, barred = members.sort_by("match_id"), visits["barred"].combine_chunks()
+    ids, vectors = members["match_id"].to_numpy(), to_matrix(members["vector"])
+    queries, tree = to_matrix(visits["query"]), ConeTree(vectors, leaf_size, unit_length)
+    path_rows, *steps = tree.paths(vectors)
+    tree.widen(*steps)
+    leaf_of = tree.leaves(path_rows, steps[0])
+    barred_rows = barred.value_parent_indices().to_numpy()
+    barred_members = np.searchsorted(ids, barred.flatten().to_numpy())
+    barred_leaves = leaf_of[barred_members]
+
+    def score(leaf: int, all_rows: np.ndarray) -> None:
+        inside, here = np.flatnonzero(leaf_of == leaf), np.flatnonzero(barred_leaves == leaf)
+        size = max(SCORES_PER_CHUNK // len(inside), 16)
+        for rows in (all_rows[first : first + size] for first in range(0, len(all_rows), size)):
+            own = here[np.isin(barred_rows[here], rows)]
+            skip = rows.searchsorted(barred_rows[own]), inside.searchsorted(barred_members[own])
+            found = _contenders(queries[rows], leaders.bars[rows], vectors[inside], skip, k)
+            leaders.admit(rows[found[0]], ids[inside[found[1]]], found[2])
+            leaders.n_scored += len(rows) * len(inside)
+
+    first_leaf, unset = np.full(len(queries), -1), np.flatnonzero(leaders.bars == -np.inf)
+    first_leaf[unset] = tree.most_promising(queries[unset])
+    for leaf in np.unique(first_leaf[unset]):
+        score(leaf, np.flatnonzero(first_leaf == leaf))
+    for leaf, rows, _ in tree.open_leaves(queries, leaders.bars, visits["optimism"].to_numpy()):
+        score(leaf, rows[first_leaf[rows] != leaf])
+    return leaders
+
+
+def _contenders(
+    queries: np.ndarray, bars: np.ndarray, vectors: np.ndarray, skip: tuple, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and score of the vectors, in order of id, that may be among a query's best."""
+    rough, slack = queries @ vectors.T, SCORE_MARGIN * np.abs(queries) @ np.abs(vectors).max(0)
+    # Break the mass ties here rather than shortlist them all.
+    rough[~queries.any(1)] = np.arange(len(vectors), 0, -1)
+    rough[:, _earlier_copies(vectors) >= k + np.bincount(skip[0], minlength=1).max()] = -np.inf
+    rough[skip] = -np.inf
+    rows, columns = _shortlist(rough, bars, slack, k)
+    # A matrix product may treat equal vectors unequally, so add up the shortlist in order.
+    return rows, columns, np.add.accumulate(queries[rows] * vectors[columns], axis=1)[:, -1] + 0.0
 
 
 def _shortlist(scores: np.ndarray, bars: np.ndarray, slack: np.ndarray, k: int) -> tuple:

@@ -1,40 +1,45 @@
 """Each query vector's best candidates by inner product, without scoring all pairs.
 
-Candidates are divided into cones, and a crowded cone into parts of bounded size. A query first
-visits its most promising cone, which sets a score to beat, and then only the cones whose upper
-bound reaches that score. Visits are rows that Spark shuffles to the parts, and a much-visited part
-is copied to several tasks. Only a bounded sample and one row per cone are collected.
+Candidates are divided into cones within cones. The upper levels end in cells of bounded size, and a
+task divides the cell that it is given further. A query first visits its most promising cell, which
+sets a bar to beat. It then visits the cells whose upper bound reaches the bar, the best first and in
+growing waves, and the bar rises after each. Visits are rows that Spark shuffles to the cells, and a
+much-visited cell is copied to several tasks. Only a bounded sample and a row per cell are collected.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factorloom.functions.arrays import to_matrix
-from factorloom.functions.cones import ANY_DIRECTION, CHUNK, Cones
-from factorloom.functions.top_scores import chunks, top_scores
+from factorloom.functions.cone_tree import SAMPLES_PER_CONE, ConeTree
+from factorloom.functions.top_scores import Leaders, search_cell
 from factorloom.functions.vectors import norm
 from factorloom.session import task_count
 from factorloom.sources.storage import Scratch, materialize, small_table
 
-USUAL_CELL_SIZE = 1024
-MAX_CELL_SIZE = 32_768
-MAX_CONES = 8192
-SAMPLES_PER_CONE = 32
-VISITS_PER_TASK = 4096
-CALIBRATION_QUERIES = 1000
-# With fewer cones, an exact search costs less than finding out which visits to leave out.
-MIN_CONES_TO_APPROXIMATE = 16
+CELL_SIZE = 8192
+LEAF_SIZE = 128
+VISITS_PER_TASK = 8192
+MAX_SAMPLE_SIZE = 2**20
+WAVE_GROWTH = 4
+CALIBRATION_QUERIES = 500
+OPTIMISMS = [0.0, 0.15, 0.3, 0.45, 0.6, 0.8, 1.0]
 
 MATCHES = "query_id long, position int, match_id long, score double"
-# A cell is one part of one cone.
-CELL = ["cone", "part"]
+# Scores are kept negated as ``cost``, so that structs sort the best first and then the lowest id.
+_FOUND = "found array<struct<cost double, id long>>"
+_FURTHER = "further array<struct<cost double, id long, cell long>>"
+_ASKER = ["query_id", "optimism"]
 
 
 def best_matches(
@@ -49,24 +54,22 @@ def best_matches(
     ``queries`` and ``candidates`` each hold an id and a sound vector, and ``excluded`` holds
     (query id, candidate id) pairs to leave out. Ties go to the lower candidate id.
 
-    The result is exact unless ``recall`` is below 1. Then each query visits only as many cones as
-    a sample of queries needed to find that share of their true matches.
+    The result is exact unless ``recall`` is below 1. Then the bounds of all cones are lowered as far
+    as still lets a sample of queries find that share of their true matches.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    candidates = candidates.toDF("match_id", "vector")
+    queries, candidates = queries.toDF("query_id", "query"), candidates.toDF("match_id", "vector")
     n_candidates = candidates.count()
     if not n_candidates:
         return small_table(queries.sparkSession, [], MATCHES)
     with Scratch(queries.sparkSession) as scratch:
-        search = _Search(scratch, *_place(candidates, n_candidates), excluded, k)
-        first = scratch.save(search.visit_first(queries.toDF("query_id", "query")))
-        if recall < 1 and search.n_cones >= MIN_CONES_TO_APPROXIMATE:
-            # A query that is still short of k matches makes all its visits.
-            few = f"slice(further, 1, {search.visits_needed(first, recall)})"
-            further = F.expr(f"if(size(match_ids) = {k}, {few}, further)")
-            first = first.withColumn("further", further)
-        return materialize(search.finish(first).drop("visit"))
+        search = _Search(scratch, candidates, n_candidates, excluded, k)
+        optimism = 1.0 if recall == 1 else search.optimism_for(queries, recall)
+        found = search.run(queries.withColumn("optimism", F.lit(optimism)), WAVE_GROWTH)
+    return found.selectExpr("query_id", "posexplode(found)").selectExpr(
+        "query_id", "pos + 1 AS position", "col.id AS match_id", "0D - col.cost AS score"
+    )
 
 
 def most_similar(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
@@ -77,177 +80,180 @@ def most_similar(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     # inside each task before it shuffles, so the copies never gather in one place.
     copy = F.row_number().over(Window.partitionBy("unit").orderBy("id"))
     candidates = materialize(units.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy"))
-    others = best_matches(units, candidates, k + 1, recall=recall).where("query_id != match_id")
+    # Every vector also finds itself, which must not count towards the recall.
+    matches = best_matches(units, candidates, k + 1, recall=(recall * k + 1) / (k + 1))
+    others = matches.where("query_id != match_id")
     position = F.row_number().over(Window.partitionBy("query_id").orderBy("position"))
     return others.withColumn("position", position).where(f"position <= {k}")
 
 
-class _Occupied(NamedTuple):
-    """The cones that hold candidates, with their greatest length, widest angle and part count."""
+class _Atlas(NamedTuple):
+    """The upper levels. Leaf ``n`` is dealt into the cells ``cells[n]`` to ``cells[n + 1] - 1``.
 
-    space: Cones
-    cones: np.ndarray
-    lengths: np.ndarray
-    angles: np.ndarray
-    n_parts: np.ndarray
-
-    def ceilings(self, queries: np.ndarray) -> np.ndarray:
-        return self.space.ceilings(queries, self.cones, self.lengths, self.angles)
-
-    def most_promising(self, queries: np.ndarray) -> np.ndarray:
-        pieces = chunks(len(queries), len(self.cones))
-        return self.cones[np.concatenate([self.ceilings(queries[p]).argmax(1) for p in pieces])]
+    ``lowest_ids`` lists the occupied cells. It lets a query that ties with everything, as a zero
+    vector does, rule cells out by id.
+    """
 
-    def still_open(self, queries: np.ndarray, bars: np.ndarray, visited: int) -> pa.ChunkedArray:
-        """Per query, the cones with unvisited parts that could reach its bar, best first."""
-        unvisited, lists = (self.cones != visited) | (self.n_parts > 1), []
-        for piece in chunks(len(queries), len(self.cones)):
-            ceilings = self.ceilings(queries[piece])
-            is_open, order = ~(ceilings < bars[piece, None]) & unvisited, np.argsort(-ceilings)
-            cones = self.cones[order[np.take_along_axis(is_open, order, 1)]].astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(np.append(0, is_open.sum(1).cumsum()), cones))
-        return pa.chunked_array(lists)
+    tree: ConeTree
+    cells: np.ndarray
+    lowest_ids: dict[int, int]
+
+    def further(self, visits: pa.Table, leaders: Leaders) -> pa.Array:
+        """Per visit, the other cells that could improve on its matches, with their best hope."""
+        asked = to_matrix(visits["query"]), leaders.bars, visits["optimism"].to_numpy()
+        parts, here = [tuple(np.zeros((4, 0), int))], visits["cell"][0].as_py()
+        for leaf, rows, hopes in self.tree.open_leaves(*asked):
+            for cell in range(self.cells[leaf], self.cells[leaf + 1]):
+                if cell != here and (lowest := self.lowest_ids.get(cell)) is not None:
+                    wins = (hopes != leaders.bars[rows]) | (lowest < leaders.ids[rows, -1])
+                    parts.append(np.broadcast_arrays(rows[wins], -hopes[wins], lowest, cell))
+        rows, costs, ids, cells = (np.concatenate(column) for column in zip(*parts))
+        # A bound that overflowed rules nothing out.
+        costs = np.where(np.isnan(costs), -np.inf, costs) + 0.0
+        order = np.lexsort((ids, costs, rows))
+        fields = {"cost": costs[order], "id": ids[order], "cell": cells[order]}
+        return _lists(rows[order], len(visits), fields)
 
 
 class _Search:
     """The candidates by cell, each query's excluded candidates by cell, and the visits to them."""
 
     def __init__(
-        self, scratch: Scratch, space: Cones, placed: DataFrame, excluded: DataFrame | None, k: int
+        self, scratch: Scratch, candidates: DataFrame, size: int, excluded: DataFrame | None, k: int
     ):
         self._k, self._scratch, self._barred = k, scratch, None
-        self._placed = scratch.save(placed)
-        extremes = F.max("length"), F.max("angle"), F.expr("max(part) + 1")
-        reach = sorted(self._placed.groupBy("cone").agg(*extremes).collect())
-        self._occupied, self.n_cones = _Occupied(space, *map(np.array, zip(*reach))), len(reach)
-        n_parts = [(row[0], row[-1]) for row in reach]
-        self._n_parts = small_table(placed.sparkSession, n_parts, "cone int, n_parts int")
+        n_samples = min(4 * SAMPLES_PER_CONE * math.ceil(size / CELL_SIZE + 8), MAX_SAMPLE_SIZE)
+        sample = candidates.orderBy(F.xxhash64("match_id")).limit(n_samples).toArrow()
+        points = to_matrix(sample["vector"])
+        self._unit_length = np.allclose(np.hypot.reduce(points, axis=1, initial=0.0), 1.0)
+        per_cell = CELL_SIZE * len(points) / size
+        tree = ConeTree(points, max(per_cell, 2), self._unit_length)
+        # A leaf that the sample could not divide is dealt into several cells by hash.
+        crowding = np.bincount(tree.leaves(*tree.paths(points)[:2]), minlength=tree.n_nodes)
+        cells = np.append(0, np.cumsum(crowding // (3 * per_cell) + 1)).astype(np.int64)
+
+        self._placed = scratch.save(_placed(candidates, tree, cells))
+        steps = self._placed.selectExpr("cell", "match_id", "inline(path)").groupBy("cell", "node")
+        reach = steps.agg(F.max("length"), F.max("angle"), F.min("match_id")).toArrow()
+        cell, *extents, lowest_id = (column.to_numpy() for column in reach.columns)
+        tree.widen(*extents)
+        self._atlas = _Atlas(tree, cells, dict(zip(cell.tolist(), lowest_id.tolist())))
         if excluded is not None:
             located = excluded.toDF("query_id", "match_id").join(self._placed, "match_id")
             barred = F.collect_set("match_id").alias("barred")
-            self._barred = scratch.save(located.groupBy("query_id", *CELL).agg(barred))
-
-    def visit_first(self, queries: DataFrame) -> DataFrame:
-        """Each query's matches in one cell, and the ``further`` cones that could beat them."""
-        occupied = self._occupied
-
-        @F.arrow_udf("int")
-        def best_cone(vectors: pa.Array) -> pa.Array:
-            return pa.array(occupied.most_promising(to_matrix(vectors)), pa.int32())
-
-        visits = self._scratch.save(queries.withColumn("cone", best_cone("query")))
-        visits = visits.selectExpr("*", "0 AS part", "0 AS visit", "double('-inf') AS bar")
-        return self._visit(visits, plan_with=occupied)
-
-    def finish(self, first: DataFrame) -> DataFrame:
-        """Make the further visits. Each match comes with the ``visit`` that found it."""
-        visits = (
-            first.withColumnRenamed("cone", "visited")
-            .selectExpr("*", "posexplode(further) AS (turn, cone)")
-            .join(F.broadcast(self._n_parts), "cone")
-            .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-            .where("cone != visited OR part > 0")
-            .selectExpr("query_id", "query", *CELL, "turn + 1 AS visit", "bar")
-        )
-        found = first.unionByName(self._visit(visits), allowMissingColumns=True).selectExpr(
-            "query_id", "inline(arrays_zip(match_ids, scores)) AS (match_id, score)", "visit"
-        )
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
-        position = F.row_number().over(order).alias("position")
-        ranked = found.select("query_id", position, "match_id", "score", "visit")
-        return ranked.where(f"position <= {self._k}")
-
-    def visits_needed(self, first: DataFrame, recall: float) -> int:
-        """How many further visits find ``recall`` of the true matches of a sample of queries."""
-        sample = first.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
-        exact = self.finish(self._scratch.save(sample))
-        return exact.agg(F.percentile_approx("visit", recall)).first()[0] or 0
-
-    def _visit(self, visits: DataFrame, plan_with: _Occupied | None = None) -> DataFrame:
-        # Both broadcasts in this class hold one row per cone.
-        load = visits.groupBy("cone").agg(
-            F.expr("max(part) AS last_part"),
-            F.expr(f"int(ceil(count(*) / (max(part) + 1) / {VISITS_PER_TASK})) AS copies"),
+            self._barred = scratch.save(located.groupBy("query_id", "cell").agg(barred))
+
+    def run(self, queries: DataFrame, wave_size: int) -> DataFrame:
+        """What each query has ``found`` in the end. Its second wave visits ``wave_size`` cells."""
+        tree, cells = self._atlas[:2]
+
+        @F.arrow_udf("long")
+        def best_cell(vectors: pa.Array) -> pa.Array:
+            return pa.array(cells[tree.most_promising(to_matrix(vectors))])
+
+        visits = self._scratch.save(queries.withColumn("cell", best_cell("query")))
+        state = self._visit(visits.withColumn("bar", F.lit(-math.inf)), plan_with=self._atlas)
+        state, finished = self._scratch.save(state, replacing=visits), []
+        while True:
+            self._scratch.keep(state)
+            finished.append(state.where("size(further) = 0").select(*_ASKER, "found"))
+            unfinished = state.where("size(further) > 0")
+            if unfinished.isEmpty():
+                return reduce(DataFrame.union, finished)
+            state = self._scratch.save(self._wave(unfinished, wave_size))
+            wave_size *= WAVE_GROWTH
+
+    def optimism_for(self, queries: DataFrame, recall: float) -> float:
+        """The least optimism with which a sample of queries finds ``recall`` of its matches."""
+        sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
+        trials = sample.withColumn("optimism", F.explode(F.lit(OPTIMISMS)))
+        found = self.run(trials, wave_size=len(self._atlas.lowest_ids))
+        exact = F.max_by("found.id", "optimism").over(Window.partitionBy("query_id"))
+        hits = found.withColumn("hits", F.size(F.array_intersect("found.id", exact)))
+        totals = dict(hits.groupBy("optimism").sum("hits").collect())
+        return min((x for x, n_hits in totals.items() if n_hits >= recall * totals[1]), default=1.0)
+
+    def _wave(self, state: DataFrame, size: int) -> DataFrame:
+        """Visit each query's next cells, and strike out those that its new bar rules out."""
+        last = f"get(found, {self._k - 1})"
+        bar = f"coalesce(-{last}.cost, double('-inf')) AS bar"
+        next_cells = f"explode(slice(further.cell, 1, {size})) AS cell"
+        news = self._visit(state.selectExpr(*_ASKER, "query", bar, next_cells))
+        news = news.groupBy(*_ASKER).agg(F.flatten(F.collect_list("found")).alias("news"))
+        found = f"slice(sort_array(found || coalesce(news, array())), 1, {self._k})"
+        may_win = f"coalesce(named_struct('cost', x.cost, 'id', x.id) < {last}, true)"
+        return (
+            state.join(news, _ASKER, "left")
+            .withColumn("found", F.expr(found))
+            .withColumn("further", F.expr(f"filter(further, (x, i) -> i >= {size} AND {may_win})"))
+            .drop("news")
         )
+
+    def _visit(self, visits: DataFrame, plan_with: _Atlas | None = None) -> DataFrame:
+        # The broadcast holds one row per cell.
+        n_copies = F.expr(f"int(ceil(count(*) / {VISITS_PER_TASK})) AS copies")
+        load = F.broadcast(visits.groupBy("cell").agg(n_copies))
         if self._barred is None:
             visits = visits.selectExpr("*", "cast(NULL AS array<long>) AS barred")
         else:
-            visits = visits.join(self._barred, ["query_id", *CELL], "left")
-        visits = visits.join(F.broadcast(load), "cone").selectExpr(
-            *CELL,
+            visits = visits.join(self._barred, ["query_id", "cell"], "left")
+        visits = visits.join(load, "cell").selectExpr(
+            "cell",
             "int(pmod(xxhash64(query_id), copies)) AS copy",
-            *("query_id", "query", "visit", "bar"),
+            *(*_ASKER, "query", "bar"),
             "coalesce(barred, array()) AS barred",
         )
-        members = self._placed.join(F.broadcast(load), "cone").where("part <= last_part")
         copy = "explode(sequence(0, copies - 1)) AS copy"
-        members = members.selectExpr(*CELL, copy, "match_id", "vector")
+        members = self._placed.join(load, "cell").selectExpr("cell", copy, "match_id", "vector")
         # A visit is few bytes but much work, so Spark must not merge the partitions by size.
         # Renaming the columns tells the two sides apart although they share ``load``.
-        n_tasks, keys = task_count(visits.sparkSession), [*CELL, "copy"]
+        n_tasks, keys = task_count(visits.sparkSession), ["cell", "copy"]
         left, right = (
             rows.toDF(*rows.columns).repartition(n_tasks, *keys).groupBy(*keys)
             for rows in (visits, members)
         )
-        k, schema = self._k, "query_id long, visit int, match_ids array<long>, scores array<double>"
+        schema = f"query_id long, optimism double, {_FOUND}"
         if plan_with:
-            schema += ", query array<double>, cone int, bar double, further array<int>"
-        return left.cogroup(right).applyInArrow(
-            lambda guests, hosts: _search_cell(guests, hosts, k, plan_with), schema
-        )
+            schema += f", query array<double>, {_FURTHER}"
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        settings = self._k, LEAF_SIZE, self._unit_length
+
+        def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+            if not len(guests):
+                return nothing
+            return _answers(guests, search_cell(guests, hosts, *settings), plan_with)
 
+        return left.cogroup(right).applyInArrow(search, schema)
 
-def _place(candidates: DataFrame, count: int) -> tuple[Cones, DataFrame]:
-    """Fit cones to a bounded sample, and give every candidate its cell, length and angle."""
-    n_cones = max(min(count // USUAL_CELL_SIZE, math.isqrt(count), MAX_CONES), 1)
-    n_samples = max(SAMPLES_PER_CONE * n_cones, CHUNK)
-    sample = candidates.orderBy(F.xxhash64("match_id")).limit(n_samples).toArrow()
-    points, stride = to_matrix(sample["vector"]), count / len(sample)
-    unit_length = np.allclose(np.hypot.reduce(points, axis=1, initial=0.0), 1.0)
-    space = Cones.fit(points, n_cones, unit_length)
-    sizes = stride * np.bincount(space.place(points)[0], minlength=n_cones)
-    n_parts = (sizes // MAX_CELL_SIZE).astype(np.int32) + 1
-    # A zero query ties with everything. The lowest ids get a cell that settles it in one visit.
-    lowest = candidates.select("match_id").orderBy("match_id").limit(USUAL_CELL_SIZE // 4)
-    last_low_id = None if unit_length else lowest.collect()[-1].match_id
-
-    @F.arrow_udf("struct<cone int, part int, length double, angle double>")
-    def locate(ids: pa.Array, hashes: pa.Array, vectors: pa.Array) -> pa.Array:
-        cones, lengths, angles = space.place(to_matrix(vectors))
-        parts = hashes.to_numpy() % n_parts[cones]
-        if last_low_id is not None:
-            low = ids.to_numpy() <= last_low_id
-            cones[low], parts[low] = ANY_DIRECTION, 0
-        columns = {"cone": cones, "part": parts, "length": lengths, "angle": angles}
-        return pa.StructArray.from_arrays(columns.values(), list(columns))
-
-    spot = locate("match_id", F.hash("match_id"), "vector")
-    return space, candidates.withColumn("spot", spot).select("match_id", "vector", "spot.*")
-
-
-def _search_cell(
-    visits: pa.Table, members: pa.Table, k: int, plan_with: _Occupied | None
-) -> pa.Table:
-    """The best ``k`` members that reach each visit's bar; with ``plan_with``, where to go next."""
-    rows, ids, scores = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
-    if len(visits) and len(members):
-        members, barred = members.sort_by("match_id"), visits["barred"].combine_chunks()
-        asked = to_matrix(visits["query"]), visits["bar"].to_numpy(), barred
-        offered = members["match_id"].to_numpy(), to_matrix(members["vector"])
-        rows, ids, scores = top_scores(*asked, *offered, k)
-    offsets = np.searchsorted(rows, np.arange(len(visits) + 1))
-    found = {name: visits[name] for name in ("query_id", "visit")}
-    found["match_ids"] = pa.ListArray.from_arrays(offsets, ids)
-    found["scores"] = pa.ListArray.from_arrays(offsets, scores)
+
+def _placed(candidates: DataFrame, tree: ConeTree, cells: np.ndarray) -> DataFrame:
+    """Give every candidate its ``cell``, and its length and angle in each cone on its ``path``."""
+
+    @F.arrow_udf("struct<cell long, path array<struct<node long, length double, angle double>>>")
+    def locate(hashes: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows, nodes, lengths, angles = tree.paths(to_matrix(vectors))
+        leaves = tree.leaves(rows, nodes)
+        cell = cells[leaves] + hashes.to_numpy() % (cells[leaves + 1] - cells[leaves])
+        path = _lists(rows, len(vectors), {"node": nodes, "length": lengths, "angle": angles})
+        return pa.StructArray.from_arrays([cell, path], ["cell", "path"])
+
+    located = candidates.withColumn("spot", locate(F.hash("match_id"), "vector"))
+    return located.select("match_id", "vector", "spot.*")
+
+
+def _answers(visits: pa.Table, leaders: Leaders, plan_with: _Atlas | None) -> pa.Table:
+    """The visits' matches; with ``plan_with``, also where each query should go next."""
+    is_match = leaders.scores > -np.inf
+    fields = {"cost": 0.0 - leaders.scores[is_match], "id": leaders.ids[is_match]}
+    answers = {name: visits[name] for name in _ASKER}
+    answers["found"] = _lists(np.nonzero(is_match)[0], len(visits), fields)
     if plan_with is None:
-        return pa.table(found).filter(np.diff(offsets) > 0)
-
-    bars, full = visits["bar"].to_numpy().copy(), np.diff(offsets) == k
-    bars[full] = scores[offsets[1:][full] - 1]
-    further = pa.array([], pa.list_(pa.int32()))
-    if len(visits):
-        queries, cone = to_matrix(visits["query"]), visits["cone"][0].as_py()
-        settled = full & ~queries.any(1) & (cone == ANY_DIRECTION)
-        further = plan_with.still_open(queries, np.where(settled, np.inf, bars), cone)
-    found["query"] = visits["query"].cast(pa.list_(pa.float64()))
-    return pa.table({**found, "cone": visits["cone"], "bar": bars, "further": further})
+        return pa.table(answers).filter(is_match[:, 0])
+    answers["query"] = visits["query"].cast(pa.list_(pa.float64()))
+    return pa.table({**answers, "further": plan_with.further(visits, leaders)})
+
+
+def _lists(rows: np.ndarray, n_rows: int, fields: dict[str, np.ndarray]) -> pa.Array:
+    """A list of structs per row, from entries in order of row."""
+    entries = pa.StructArray.from_arrays(fields.values(), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), entries)

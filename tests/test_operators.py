@@ -1,18 +1,22 @@
 """Operators on inputs built to be awkward: busy keys, ties, copies and long chains."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import solve_ridge
+from factorloom.functions.arrays import solve_ridge, to_lists
 from factorloom.functions.cones import Cones
+from factorloom.functions.top_scores import search_cell
 from factorloom.functions.vectors import dot
 from factorloom.model import SIDES, Model, Penalty
 from factorloom.operators import diagnostics, feeds, gradients, graph, nearest, structure
 from factorloom.operators.ordered import running
 from factorloom.operators.ratings import Split, label_split
+from factorloom.operators.scoring import matched
 from factorloom.plans import ingest
+from factorloom.plans.serving import TARGET_RECALL
 from factorloom.sources.tables import Tables
 from tests.helpers import assert_same_rows, model_of, rating_table, vector_table
 
@@ -51,8 +55,9 @@ def test_a_penalty_lost_to_rounding_still_gives_a_fit():
     np.testing.assert_allclose(fitted[0], 4.0 * partner / (partner @ partner))
 
 
-@pytest.mark.parametrize("side", SIDES, ids=lambda side: side.name)
-def test_shuffled_joins_split_a_busy_id_and_stay_in_the_jvm(spark, configure, side):
+@pytest.fixture
+def busy_join(spark, configure):
+    """Ratings with a busy user and a busy item, and a model that is too large to broadcast."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,13 +72,26 @@ def test_shuffled_joins_split_a_busy_id_and_stay_in_the_jvm(spark, configure, si
         "rand(1) rating",
     )
     tables = (spark.range(1000).selectExpr(f"id {s.key}", f"array(1D) {s.vector}") for s in SIDES)
-    model = Model(*tables, rank=1)
-    stepped = gradients.step_side(ratings, model, side, 0.001, Penalty())
-    stepped.collect()
-    plan = stepped._jdf.queryExecution().executedPlan().toString()
+    return ratings, Model(*tables, rank=1)
+
+
+def executed_plan(rows) -> str:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("side", SIDES, ids=lambda side: side.name)
+def test_shuffled_joins_split_a_busy_id_and_stay_in_the_jvm(busy_join, side):
+    plan = executed_plan(gradients.step_side(*busy_join, side, 0.001, Penalty()))
     assert plan.count("skew=true") == 2 and "Python" not in plan
 
 
+@pytest.mark.parametrize("keys", [["user_id"], ["item_id"], ["user_id", "item_id"]], ids=str)
+def test_matching_splits_both_joins_whatever_is_grouped_afterwards(busy_join, keys):
+    plan = executed_plan(matched(*busy_join).groupBy(*keys).sum("rating"))
+    assert plan.count("skew=true") == 2
+
+
 @pytest.mark.parametrize("unit_length", [False, True])
 def test_cone_ceilings_are_never_exceeded_yet_rule_out_most_cones(unit_length):
     draw = np.random.default_rng(2)
@@ -92,10 +110,41 @@ def test_cone_ceilings_are_never_exceeded_yet_rule_out_most_cones(unit_length):
 
 @pytest.fixture
 def small_cells(monkeypatch):
-    for name, value in {"USUAL_CELL_SIZE": 40, "MAX_CELL_SIZE": 80, "VISITS_PER_TASK": 50}.items():
+    for name, value in {"CELL_SIZE": 25, "LEAF_SIZE": 6, "VISITS_PER_TASK": 200}.items():
         monkeypatch.setattr(nearest, name, value)
 
 
+@pytest.mark.parametrize("unit_length", [False, True])
+def test_pairs_scored_per_query_grow_far_slower_than_the_candidates(unit_length):
+    vectors = np.random.default_rng(3).normal(size=(80_200, 8)) * np.linspace(0.5, 1.5, 8) + 0.3
+    if unit_length:
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, scored = vectors[-200:], {}
+    nothing_barred = pa.array([[]] * 200, pa.list_(pa.int64()))
+    for size, optimism in [(5000, 1.0), (80_000, 1.0), (80_000, 0.8)]:
+        visits = {"query": to_lists(queries), "bar": [-np.inf] * 200, "barred": nothing_barred}
+        visits = pa.table({**visits, "optimism": [optimism] * 200})
+        members = pa.table({"match_id": range(size), "vector": to_lists(vectors[:size])})
+        leaders = search_cell(visits, members, 10, nearest.LEAF_SIZE, unit_length)
+        true = np.argsort(-queries @ vectors[:size].T)[:, :10]
+        recall = np.mean([np.isin(found, best) for found, best in zip(leaders.ids, true)])
+        assert recall >= (1.0 if optimism == 1 else 0.9)
+        scored[size, optimism] = leaders.n_scored / len(queries)
+    assert scored[80_000, 1.0] < min(4 * scored[5000, 1.0], 0.06 * 80_000)
+    assert scored[80_000, 0.8] < 0.75 * scored[80_000, 1.0]
+
+
+def test_approximate_matches_leave_work_out_and_keep_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_SIZE", 2000)
+    draw = np.random.default_rng(8)
+    queries, candidates = draw.normal(size=(1500, 10)), draw.normal(size=(12_000, 10))
+    tables = (vector_table(spark, dict(enumerate(side))) for side in (queries, candidates))
+    rows = nearest.best_matches(*tables, 10, recall=TARGET_RECALL).collect()
+    tenth_best = np.sort(queries @ candidates.T)[:, -10] - 1e-9
+    assert len({row[::2] for row in rows}) == 15_000
+    assert 0.9 <= np.mean([row.score >= tenth_best[row.query_id] for row in rows]) < 1
+
+
 def test_best_matches_are_exact_among_copies_zeros_and_exclusions(spark, small_cells):
     draw = np.random.default_rng(4)
     queries, candidates = (draw.integers(-8, 16, (n, 4)) / 4 for n in (300, 900))
