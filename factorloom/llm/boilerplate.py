@@ -42,7 +42,7 @@ class Template:
 
     A block is template if the share ``coverage`` of its words lies in runs that are on ``share`` of
     the host's pages, and on two at least. Articles quote and copy each other, so text in an article
-    must be on ``article_share`` of the pages, and on ``article_pages`` at least.
+    must be on ``article_share`` of the distinct pages, and on ``article_pages`` at least.
     """
 
     share: float = 0.02
@@ -87,10 +87,11 @@ def _dealt(pages: DataFrame, pages_per_shard: int) -> DataFrame:
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host"),
         text_of("html").alias("html"),
-    )
+    ).withColumn("version", F.xxhash64("html"))
     by_count, by_size = F.count("*") / pages_per_shard, F.sum(F.octet_length("html"))
     n_shards = F.ceil(F.greatest(by_count, by_size / _HTML_BYTES_PER_SHARD)).cast("int")
-    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), n_shards.alias("n_shards"))
+    sizes = F.count("*").alias("host_pages"), F.count_distinct("version").alias("n_distinct")
+    hosts = pages.groupBy("host").agg(*sizes, n_shards.alias("n_shards"))
     sized = pages.join(materialize(hosts.where("n_shards > 1")), "host", "left")
     sized = sized.withColumn("n_shards", F.coalesce("n_shards", F.lit(1)))
     return sized.withColumn("shard", bucket(F.col("n_shards"), "page_id", "url", "html"))
@@ -176,13 +177,14 @@ def _count(shard: pa.Table, nominated: pa.Table) -> pa.Table:
 
 def _extract(shard: pa.Table, totals: pa.Table, template: Template) -> pa.Table:
     streams = _Streams(shard)
-    sharing, host_pages = np.zeros(len(streams.tokens.ids), np.int64), 1
+    sharing, host_pages, n_distinct = np.zeros(len(streams.tokens.ids), np.int64), 1, 1
     if _is_part_of_host(shard):
         starts, which = streams.find(totals["run"])
         sharing[starts] = totals["n_pages"].to_numpy()[which]
-        host_pages = shard["host_pages"][0].as_py()
+        host_pages, n_distinct = shard["host_pages"][0].as_py(), shard["n_distinct"][0].as_py()
     elif len(shard) and shard["host"][0].as_py():
         sharing, host_pages = streams.pages_sharing(), len(shard)
+        n_distinct = len(shard["version"].unique())
     sharing[(sharing < 2) | (sharing / host_pages < template.share)] = 0
 
     n_words = streams.tokens.counts - 1
@@ -197,7 +199,8 @@ def _extract(shard: pa.Table, totals: pa.Table, template: Template) -> pa.Table:
     n_copies = np.where(ragged.sums(is_long, streams.page_blocks) > 0, host_pages, 0)
     np.minimum.at(n_copies, page[is_long], spread[is_long])
     in_article = is_eligible & (has_article[page] | (spread <= n_copies[page]))
-    everywhere = (spread >= template.article_pages) & (spread / host_pages >= template.article_share)
+    surely_on = spread - (host_pages - n_distinct)
+    everywhere = surely_on >= max(template.article_pages, template.article_share * n_distinct - 1e-9)
     is_template = np.where(in_article, everywhere, spread > 0)
 
     is_kept = ~is_template & is_eligible

@@ -67,7 +67,7 @@ class _Reader:
         self._path = [_Element("", UNMARKED, "")]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._only_links = True
+        self._is_linked: set[bool] = set()
 
     def add_text(self, text: str) -> None:
         if self._path[-1].zone == _HIDDEN:
@@ -76,8 +76,8 @@ class _Reader:
             # Python refuses to convert absurdly long numbers, which name no character anyway.
             text = html.unescape(re.sub("&#[0-9]{100,};?", "�", text))
         self._parts.append(text)
-        if not self._n_open["a"] and re.search(r"\w", text):
-            self._only_links = False
+        if re.search(r"\w", text):
+            self._is_linked.add(self._n_open["a"] > 0)
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -109,8 +109,9 @@ class _Reader:
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             zone = next(e.zone for e in reversed(self._path) if e.zone != _HIDDEN)
-            self.blocks.append((text, FURNITURE if zone == UNMARKED and self._only_links else zone))
-        self._parts, self._only_links = [], True
+            is_menu = zone == UNMARKED and self._is_linked == {True}
+            self.blocks.append((text, FURNITURE if is_menu else zone))
+        self._parts, self._is_linked = [], set()
 
 
 def _zone(tag: str, attributes: str, around: int) -> int:
