@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import scrambled
 from factorloom.functions.draws import bucket
-from factorloom.llm.words import window_hashes
 from factorloom.llm.workspace import Workspace
 from factorloom.operators.graph import renamed
 
@@ -40,7 +40,7 @@ def connect(links: DataFrame, workspace: Workspace, links_per_block: int = 500_0
 def _merge(block: pa.Table) -> pa.Table:
     nodes, ends = np.unique([block["a"].to_numpy(), block["b"].to_numpy()], return_inverse=True)
     seed = np.uint64(block["seed"][0].as_py() << 56)
-    draws = window_hashes(nodes.view(np.uint64) ^ seed, 1).view(np.int64)
+    draws = scrambled(nodes.view(np.uint64) ^ seed).view(np.int64)
     order = np.argsort(draws)
     nodes, draws, ends = nodes[order], draws[order], np.argsort(order)[ends].reshape(2, -1)
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from factorloom.functions.arrays import scrambled
 from factorloom.llm import ragged
 
 # Arrays with an element per word take many times the text's size, so tasks work on this much.
@@ -61,10 +62,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` elements from each position on; those past the end count as 0."""
     padded = np.concatenate([hashes, np.zeros(width - 1, np.uint64)])
     mixed = np.zeros(len(hashes), np.uint64)
-    # The constants and shifts are those of the SplitMix64 generator.
     for offset in range(width):
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed += padded[offset : offset + len(hashes)]
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    return scrambled(mixed)
