@@ -30,7 +30,7 @@ from factorloom.sources.storage import materialize
 RUN_TOKENS = 8
 
 # Follows the words of every block. White space within blocks is plain, so no word equals it.
-_BLOCK_END = " "
+_BLOCK_END = "\u2029"
 _HOST = r"^(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _HTML_BYTES_PER_SHARD = 32 * 2**20
 _SHARD = ["host", "n_shards", "shard"]
@@ -134,7 +134,7 @@ class _Streams:
         return np.bincount(visits[ragged.starts_run(visits)] >> 32, minlength=n_groups)
 
     def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which a whole run starts, and the hashes that name runs across shards."""
+        """The positions where a whole run starts, and the hashes that name runs across shards."""
         n_runs = np.maximum(np.diff(self._page_tokens) - RUN_TOKENS + 1, 0)
         starts = ragged.ranges(self._page_tokens[:-1], n_runs)
         return starts, window_hashes(self.tokens.hashes(), RUN_TOKENS)[starts].view(np.int64)
@@ -200,7 +200,8 @@ def _extract(shard: pa.Table, totals: pa.Table, template: Template) -> pa.Table:
     np.minimum.at(n_copies, page[is_long], spread[is_long])
     in_article = is_eligible & (has_article[page] | (spread <= n_copies[page]))
     surely_on = spread - (host_pages - n_distinct)
-    everywhere = surely_on >= max(template.article_pages, template.article_share * n_distinct - 1e-9)
+    everywhere = surely_on / n_distinct >= template.article_share
+    everywhere &= surely_on >= template.article_pages
     is_template = np.where(in_article, everywhere, spread > 0)
 
     is_kept = ~is_template & is_eligible

@@ -17,8 +17,8 @@ def connect(links: DataFrame, workspace: Workspace, links_per_block: int = 500_0
     """Rows ``(old, new)`` that give all nodes joined by the links ``(a, b)`` the same name.
 
     Links are dealt into blocks of even size, whatever a node's degree. Each block merges what it
-    connects into the node with the lowest random number, and the shrunken graph is dealt again. Even
-    a long chain takes only a logarithmic number of steps.
+    connects into the node with the lowest random number, and the shrunken graph is dealt again.
+    Even a long chain takes only a logarithmic number of steps.
     """
     steps = []
     while True:
@@ -29,7 +29,8 @@ def connect(links: DataFrame, workspace: Workspace, links_per_block: int = 500_0
         merged = blocks.groupBy("block").applyInArrow(_merge, "old long, new long, draw long")
         if n_blocks == 1:
             break
-        steps.append(workspace.save(merged.groupBy("old").agg(F.min_by("new", "draw").alias("new"))))
+        lowest = F.min_by("new", "draw").alias("new")
+        steps.append(workspace.save(merged.groupBy("old").agg(lowest)))
         links = renamed(renamed(links, "a", steps[-1]), "b", steps[-1])
     names = workspace.save(merged.drop("draw"))
     for step in reversed(steps):

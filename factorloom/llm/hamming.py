@@ -48,8 +48,8 @@ def nearest_codes(
 
     Both tables have an integer ``id`` and a binary ``code`` of any length; other columns are
     ignored. A query is compared with the codes of its own length, but not with its own id. Ties go
-    to the smaller id. A repeated row counts once, and one with a null id or a null or empty code not
-    at all. A query gets fewer than ``k`` rows only if there are no more, so an empty table on
+    to the smaller id. A repeated row counts once, and one with a null id or a null or empty code
+    not at all. A query gets fewer than ``k`` rows only if there are no more, so an empty table on
     either side gives no rows. The two sizes bound a task's work and do not change the result.
     """
     if k < 1:

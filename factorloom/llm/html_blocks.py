@@ -74,7 +74,7 @@ class _Reader:
             return
         if "&" in text:
             # Python refuses to convert absurdly long numbers, which name no character anyway.
-            text = html.unescape(re.sub("&#[0-9]{100,};?", "�", text))
+            text = html.unescape(re.sub("&#[0-9]{100,};?", "\ufffd", text))
         self._parts.append(text)
         if re.search(r"\w", text):
             self._is_linked.add(self._n_open["a"] > 0)

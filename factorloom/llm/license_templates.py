@@ -32,8 +32,8 @@ _NAMES = (
     ("AGPL-3.0", "copyleft", "the GNU Affero General Public License, version 3"),
     ("CC-BY-4.0", "permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
     *(
-        (f"CC-BY-{terms}-4.0", kind, f"CC BY-{terms} 4.0", f"Creative Commons Attribution-{name} 4.0")
-        for terms, kind, name in (
+        (f"CC-BY-{tag}-4.0", kind, f"CC BY-{tag} 4.0", f"Creative Commons Attribution-{name} 4.0")
+        for tag, kind, name in (
             ("SA", "copyleft", "ShareAlike"),
             ("ND", "restricted", "NoDerivatives"),
             ("NC", "restricted", "NonCommercial"),

@@ -43,9 +43,9 @@ def scan_licenses(
     Matches are in text order, with offsets in code points. Of overlapping ones, that with the most
     matched words over missing ones stays; ties go to the shorter, the earlier and then the first
     template. Equally strict licenses are ranked by coverage and then by the later name. A text
-    without a match, such as a null or empty one, has nulls and an empty list. Long texts are scanned
-    whole. Every row is scanned on its own, so repeated rows and null ids come back as they are. An
-    empty table gives no rows. Other columns are ignored.
+    without a match, such as a null or empty one, has nulls and an empty list. Long texts are
+    scanned whole. Every row is scanned on its own, so repeated rows and null ids come back as they
+    are. An empty table gives no rows. Other columns are ignored.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")

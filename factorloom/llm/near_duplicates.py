@@ -31,6 +31,8 @@ from factorloom.operators.graph import renamed
 # Lets a similarity that equals the threshold count, however its sums were rounded.
 _ROUNDING = 1e-9
 _FOLLOWERS_PER_SALT = 256
+# Shingles in ascending order, and their weights.
+_Vector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,9 @@ def drop_near_duplicates(
 def _classes_by_digest(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
     distinct = (
         ids_and_texts(docs)
-        .groupBy(text_digest().alias("digest"))
-        .agg(F.first("text").alias("text"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        .groupBy(text_digest())
+        .agg(F.first("text"), F.min("doc_id"), F.count("*"))
+        .toDF("digest", "text", "doc_id", "n")
         .withColumns({"node": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")})
     )
     with Workspace(docs.sparkSession) as workspace:
@@ -162,7 +165,8 @@ def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             overlaps = map(_overlap, _each_vector(batch, "a_"), _each_vector(batch, "b_"))
-            yield batch.drop_columns(lists).append_column("overlap", pa.array(overlaps, pa.float64()))
+            overlaps = pa.array(overlaps, pa.float64())
+            yield batch.drop_columns(lists).append_column("overlap", overlaps)
 
     kept = pairs.drop(*lists).schema.toNullable().toDDL()
     return pairs.mapInArrow(measure, f"{kept}, overlap double")
@@ -197,13 +201,13 @@ def _unsettled_pairs(
     )
 
 
-def _each_vector(batch: pa.RecordBatch, prefix: str = "") -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _each_vector(batch: pa.RecordBatch, prefix: str = "") -> Iterator[_Vector]:
     columns = batch[f"{prefix}shingles"], batch[f"{prefix}weights"]
     cuts = np.cumsum(columns[0].value_lengths().to_numpy())
     return zip(*(np.split(column.flatten().to_numpy(), cuts)[:-1] for column in columns))
 
 
-def _overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+def _overlap(a: _Vector, b: _Vector) -> float:
     (a_shingles, a_weights), (b_shingles, b_weights) = a, b
     at = np.searchsorted(b_shingles[:-1], a_shingles)
     return float(np.minimum(a_weights, b_weights[at]) @ (b_shingles[at] == a_shingles))

@@ -94,10 +94,10 @@ class Packing:
 def pack(docs: DataFrame, tokenizer: str, packing: Packing = Packing()) -> DataFrame:
     """Tokenize and pack all documents, and return a row per piece.
 
-    ``tokenizer`` is a definition from ``read_tokenizer``. A piece holds ``length`` of its document's
-    ``doc_tokens`` tokens from ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset``
-    in ``sequence_id``. Sequence ids are unique but not consecutive. ``size_class`` is null for the
-    few sequences in which a task gathers its leftovers.
+    ``tokenizer`` is a definition from ``read_tokenizer``. A piece holds ``length`` of its
+    document's ``doc_tokens`` tokens from ``start`` on, as little-endian 32-bit ``ids``, and lies at
+    ``offset`` in ``sequence_id``. Sequence ids are unique but not consecutive. ``size_class`` is
+    null for the few sequences in which a task gathers its leftovers.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
     Repeated rows and rows with equal or null ids are each packed in full. Pieces of equal length
@@ -135,5 +135,5 @@ def assemble(pieces: DataFrame) -> DataFrame:
     """A row per sequence: its ``ids`` without padding, and the ``offsets`` where pieces begin."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
-    sequences = pieces.groupBy("sequence_id").agg(ordered)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    sequences, offsets = pieces.groupBy("sequence_id").agg(ordered), F.col("pieces.offset")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets.alias("offsets"))

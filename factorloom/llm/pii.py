@@ -46,11 +46,11 @@ def train_tagger(examples: DataFrame, max_examples: int = 5000) -> crf.Crf:
         raise ValueError("the examples label nothing")
     labels = ("", *sorted({span.kind for row in rows for span in row.spans or ()}))
 
-    def label_of(word: re.Match, spans: Iterable) -> int:
-        covering = (s.kind for s in spans if s.start < word.end() and word.start() < s.end)
+    def label_of(word: re.Match, spans: Iterable | None) -> int:
+        covering = (s.kind for s in spans or () if s.start < word.end() and word.start() < s.end)
         return labels.index(next(covering, ""))
 
-    truth = [label_of(word, row.spans or ()) for row in rows for word in re.finditer(WORD, row.text)]
+    truth = [label_of(word, row.spans) for row in rows for word in re.finditer(WORD, row.text)]
     words = Words.of(pa.array([row.text for row in rows]))
     return crf.fit(shapes_of(words), np.array(truth), labels)
 

@@ -16,7 +16,11 @@ SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>
 
 # In a form, « and » enclose the personal data, {cue} is one of a cue's words, and these symbols
 # stand for a random character. The other fields are filled by ``_Inventor``.
-_WILDCARDS = {"#": string.digits, "%": "0123456789abcdef", "~": string.ascii_letters + string.digits}
+_WILDCARDS = {
+    "#": string.digits,
+    "%": "0123456789abcdef",
+    "~": string.ascii_letters + string.digits,
+}
 _FORMS = {
     "email": (
         *("«{word}@{word}.com»", "«{word}.{word}##@{word}#.{word}.org»", "<«{word}_#@{word}.de»>"),
@@ -42,8 +46,9 @@ _FORMS = {
         *("{cue[label]} #.#", "#.#.##", "#.#", "3##.##.4##.#", "20##-0#-1#", "1#/0#/20##", "1#:3#"),
         *("#", "##", "###", "19##", "19##-20##", "(19##)", "#,###,###", "$##.##", "#### ####"),
         *("https://{word}.com/{word}/###", "{word}.{word}", "{word}-{word}", "@{word}", "CC BY-SA"),
-        *('{word} = "{word}"', "{word} = ##", "{word}={word}", "{word}_{word}", "{word}'s", "|", "-"),
-        *("{name} {name}", "{capitals}", "at {word}", "at {name}", "dot", "{word} at {word} at"),
+        *('{word} = "{word}"', "{word} = ##", "{word}={word}", "{word}_{word}", "{word}'s"),
+        *("|", "-", "{name} {name}", "{capitals}", "at {word}", "at {name}", "dot"),
+        "{word} at {word} at",
         *(f"{{cue[{cue}]}} {{word}}" for cue in CUES),
     ),
 }
@@ -65,7 +70,8 @@ class _Inventor:
             phrase = self._fill(self._random.choice(_FORMS[kind])).format_map(self)
             text += self._filler()
             if kind:
-                spans.append((kind, len(text) + phrase.index("«"), len(text) + phrase.index("»") - 1))
+                start, end = (len(text) + phrase.index(mark) for mark in "«»")
+                spans.append((kind, start, end - 1))
             text += phrase.replace("«", "").replace("»", "") + self._separator()
         return text + self._filler(), spans
 

@@ -37,10 +37,10 @@ def remove_repeats(
     """Remove every word in a ``window`` whose words also start at any other place in the corpus.
 
     Returns per row ``doc_id, n_words, n_removed``, the removed ``spans`` (in words, the end
-    excluded) and ``text``, the kept words joined by spaces. No occurrence is spared, so there are no
-    ties to break: repeated rows remove each other, as do repeats within a text. A null text has no
-    words, one shorter than the window stays whole, and a long one is searched whole. Null and equal
-    ids come back as they are. An empty table gives no rows. Other columns are ignored.
+    excluded) and ``text``, the kept words joined by spaces. No occurrence is spared, so there are
+    no ties to break: repeated rows remove each other, as do repeats within a text. A null text has
+    no words, one shorter than the window stays whole, and a long one is searched whole. Null and
+    equal ids come back as they are. An empty table gives no rows. Other columns are ignored.
 
     An anchor with more than ``crowd`` passages is split up by window, so that it cannot overfill a
     block. Neither ``crowd`` nor ``words_per_block`` changes the result.
@@ -106,8 +106,8 @@ def _with_repeated_anchor(
     places = workspace.save(located)
     uses = places.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
     repeated = workspace.save(uses.select("anchor", (F.col("uses") > crowd).alias("crowded")))
-    listed = F.collect_set(F.struct("start", "n_words", "anchor", "crowded"))
-    wanted = places.join(repeated, "anchor").groupBy("key").agg(F.sort_array(listed).alias("places"))
+    listed = F.sort_array(F.collect_set(F.struct("start", "n_words", "anchor", "crowded")))
+    wanted = places.join(repeated, "anchor").groupBy("key").agg(listed.alias("places"))
     return workspace.save(wanted, replacing=places)
 
 

@@ -35,7 +35,7 @@ def digest_of(content: bytes) -> str:
 def encode_record(headers: dict[str, str | None], block: bytes) -> bytes:
     """One gzip member. The block's digest and length are added, and null headers left out."""
     framing = {"WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": str(len(block))}
-    fields = (f"{name}: {value}" for name, value in (headers | framing).items() if value is not None)
+    fields = (f"{name}: {text}" for name, text in (headers | framing).items() if text is not None)
     head = "\r\n".join(["WARC/1.1", *fields]).encode()
     deflater = zlib.compressobj(wbits=_GZIP)
     return deflater.compress(head + _BLANK_LINE + block + _BLANK_LINE) + deflater.flush()

@@ -64,6 +64,6 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (4, prose(2, 70)),
         (4, prose(2, 70)),
         (4, prose(3, 50)),
-        (-(2**62), "é ü \U0001f600 x\x00y\x1c z\n\n" + prose(4, 40)),
+        (-(2**62), "é\u00a0ü \U0001f600\u2003x\x00y\x1c z\n\n" + prose(4, 40)),
         (5, prose(5, 40_000)),
     ]

@@ -28,7 +28,7 @@ def texts_of(spark, rows, **settings) -> dict:
         ('<p title="x>y" data-z=\'>\'>a<span hidden>b</span><svg/>c<button>d</button>', ["ac"]),
         ("<![odd]>a<?b?></nothing>c<div <<", ["ac"]),
         ("a<!-- never closed <p>b", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 50_000 + "deep" + "</i><a " * 50_000, ["deep"]),
     ],
     ids=range(7),
@@ -58,7 +58,8 @@ def test_the_job_returns_exactly_the_articles_and_parses_once(spark, sample_dir)
 
 @pytest.mark.parametrize("pages_per_shard", [7, 1000])
 def test_repetition_alone_finds_the_template_however_a_host_is_dealt(spark, pages_per_shard):
-    menu, footer, rare, rarer = "home news sport shop help".split(), *(prose(-n, 12) for n in (1, 2, 3))
+    menu = "home news sport shop help".split()
+    footer, rare, rarer = (prose(n, 12) for n in (1, 2, 3))
     rows, expected = [], {}
     for n in range(150):
         # Three pages are exactly the share that makes a template; two are not.

@@ -51,7 +51,7 @@ def test_the_job_reaches_its_targets_without_python(spark, sample_dir):
 
 
 def test_odd_rows_and_a_hot_source_under_any_partitioning(spark, configure):
-    names = ["b", None, "B", "\U0001f600", "￮", ""]
+    names = ["b", None, "B", "\U0001f600", "\uffee", ""]
     rows = [(*row, names[abs(row[0] or 0) % 6]) for row in odd_rows()] + [(9, None, "wordless")]
     rows += [(n, "w " * (n % 37), names[n % 6] if n % 5 == 0 else "hot") for n in range(10, 3000)]
     docs = documents(spark, rows, SCHEMA)

@@ -51,7 +51,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(n_features):
     draw, sampler = np.random.default_rng(0), WeightedSampler(4000, seed=0)
     features = draw.integers(-(2**63), 2**63, n_features)
     a, b = draw.uniform(0.1, 20, (2, n_features))
-    agreement = np.mean(sampler.sample(features, a) == sampler.sample(features[::-1].copy(), b[::-1]))
+    agreement = np.mean(sampler.sample(features, a) == sampler.sample(features[::-1], b[::-1]))
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
 
 

@@ -34,8 +34,8 @@ def sequences_of(pieces, capacity=2048) -> dict:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_equals_the_plain_tokenizer(name):
-    bits = [*"   ..,,'\n\t\r\x0b\x1c\x85  　é語\U0001f600́", "a", "the", "Z", "42"]
-    bits += ["'s", "'ll", "<|endoftext|>", "\x00"]
+    bits = [*"   ..,,'\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000é語\U0001f600\u0301"]
+    bits += ["a", "the", "Z", "42", "'s", "'ll", "<|endoftext|>", "\x00"]
     draw, encoder = random.Random(0), Encoder(read_tokenizer(name))
     for _ in range(3):
         texts = ["".join(draw.choices(bits, k=draw.randrange(40))) for _ in range(1500)]
@@ -51,7 +51,8 @@ def test_the_job_covers_every_token_once_with_little_padding(spark, sample_dir):
     ids, done = dict(zip(doc_ids, plain_ids(texts))), Counter()
     for piece in pieces:
         assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(ids[piece.doc_id]) // 4)
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        own = ids[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)]
+        assert piece.ids_crc32 == zlib.crc32(own)
         done[piece.doc_id] += piece.length
     assert done == {doc_id: len(own) // 4 for doc_id, own in ids.items()}
     assert done.total() > 0.99 * 2048 * len(sequences_of(pieces))

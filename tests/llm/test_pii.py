@@ -111,7 +111,7 @@ def test_redaction_of_sentences_written_by_hand(spark, tagger):
         "Ask Dr. Alma Reyes about it.": "Ask Dr. [NAME] about it.",
         "\U0001f600 write to jo [at] example [dot] org today": "\U0001f600 write to [EMAIL] today",
         "Ring us on (212) 555-0147, any day.": "Ring us on [PHONE], any day.",
-        "The host 2001:db8::8a2e:7334 is down, as is 192.0.2.7.": "The host [IP] is down, as is [IP].",
+        "Host 2001:db8::8a2e:7334 is down, as is 192.0.2.7.": "Host [IP] is down, as is [IP].",
         'Use password = "' + "0f9e8d7c" * 4 + '" here': 'Use password = "[SECRET]" here',
         "Paid with 4111 1111 1111 1111 by jo@example.com": "Paid with [CARD] by [EMAIL]",
         "Their number is 000-12-3456 now": "Their number is [SSN] now",

@@ -42,7 +42,8 @@ def test_the_suffix_array_knows_the_longest_match_elsewhere(depth):
         max(len(commonprefix([own, other])) for m, other in enumerate(suffixes) if m != n)
         for n, own in enumerate(suffixes)
     ]
-    index = SuffixArray(np.array(sum(streams, [])), ragged.bounds_of(list(map(len, streams))), depth)
+    bounds = ragged.bounds_of(list(map(len, streams)))
+    index = SuffixArray(np.array(sum(streams, [])), bounds, depth)
     assert index.longest_elsewhere().tolist() == expected
 
 
@@ -56,7 +57,7 @@ def test_a_duplicate_across_a_factor_boundary_is_found():
 def test_the_job_matches_brute_force(spark, sample_dir):
     expected = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), 35)
     digests = {(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected}
-    assert sorted(map(tuple, jobs.repeated_passages(spark, sample_dir).collect())) == sorted(digests)
+    assert sorted(jobs.repeated_passages(spark, sample_dir).collect()) == sorted(digests)
 
 
 @pytest.mark.parametrize("crowd", [1, 256])

@@ -21,7 +21,7 @@ def expected_index(rows) -> Counter:
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
     index = Counter()
     for page_id, payload in payloads:
-        first = min((i for i, other in payloads if other == payload and i is not None), default=None)
+        first = min({i for i, other in payloads if other == payload} - {None}, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         role = ("response", None) if page_id == first else ("revisit", first)
         index[(page_id, len(payload), digest, *role)] += 1
@@ -40,8 +40,8 @@ def test_the_job_reads_back_every_page(spark, sample_dir):
 
 def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", random.randbytes(2**21).hex()
-    rows = [(7, None, None), (3, "", ""), (5, "http://a.example/x y\r\nz", tricky), (-1, "u", tricky)]
-    rows += [(-1, "u", tricky), (None, "u", tricky), (None, "u", "alone"), (5, "u", long)]
+    rows = [(7, None, None), (3, "", ""), (5, "http://a.example/x y\r\nz", tricky)]
+    rows += [*[(-1, "u", tricky)] * 2, (None, "u", tricky), (None, "u", "alone"), (5, "u", long)]
     rows += [(n, "u", "hot") for n in range(100, 400)]
     folder = str(tmp_path / "my archives")
     warc.write_archives(documents(spark, rows, PAGES), folder)
