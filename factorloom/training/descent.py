@@ -308,7 +308,7 @@ class _Descent:
         self, matrix: RatingMatrix, runs: Sequence[Run], start: Model | None, stop_rule: StopRule
     ):
         self._matrix, self._runs, self._stop_rule = matrix, runs, stop_rule
-        self._began = time.time()
+        self._began = time.monotonic()
         if start:
             first, parts = matrix.entities().join(start.stacked(), ENTITY), ["factors"] * len(runs)
         else:
@@ -321,14 +321,18 @@ class _Descent:
         live = [run.trial.options for run in self._runs if not run.stop]
         done, last = max(self._saved), max(options.max_iter for options in live)
         end = min(done + min(options.save_every for options in live), last)
+        elapsed_s = time.monotonic() - self._began
         vectors = self.vectors_after(end)
         if keep_last or end < last:
             # A stop rule may go back as far as the stretch before this one.
             outdated = self._saved.pop(min(self._saved)) if len(self._saved) > 2 else None
             vectors = self._saved[end] = self._matrix.save(vectors, replacing=outdated)
         totals = Totals(vectors)
+        stretch_ended = time.monotonic() - self._began
         for iteration in range(done + 1, end + 1):
-            elapsed_s = max(totals.finished_at[iteration] - self._began, 0.0)
+            # The executors' clocks may differ from ours, so only their differences are used.
+            before_end = max(totals.finished_at[end] - totals.finished_at[iteration], 0.0)
+            elapsed_s = max(elapsed_s, stretch_ended - before_end)
             for index, run in enumerate(self._runs):
                 if not run.stop:
                     run.record(totals.of(iteration, index), elapsed_s)
