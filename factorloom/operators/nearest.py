@@ -2,9 +2,10 @@
 
 Candidates are divided into cones within cones. The upper levels end in cells of bounded size, and a
 task divides the cell that it is given further. A query first visits its most promising cell, which
-sets a bar to beat. It then visits the cells whose upper bound reaches the bar, the best first and in
-growing waves, and the bar rises after each. Visits are rows that Spark shuffles to the cells, and a
-much-visited cell is copied to several tasks. Only a bounded sample and a row per cell are collected.
+sets a bar to beat. It then visits the cells whose upper bound reaches the bar, the best first and
+in growing waves, and the bar rises after each. Visits are rows that Spark shuffles to the cells,
+and a much-visited cell is copied to several tasks. Only a bounded sample and a row per cell are
+collected.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def best_matches(
     ``queries`` and ``candidates`` each hold an id and a sound vector, and ``excluded`` holds
     (query id, candidate id) pairs to leave out. Ties go to the lower candidate id.
 
-    The result is exact unless ``recall`` is below 1. Then the bounds of all cones are lowered as far
-    as still lets a sample of queries find that share of their true matches.
+    The result is exact unless ``recall`` is below 1. Then the bounds of all cones are lowered as
+    far as still lets a sample of queries find that share of their true matches.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")

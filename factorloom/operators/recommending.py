@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import power_of_two_band
+from factorloom.functions.vectors import dot, norm
 from factorloom.model import PAIR, USER, Model, Side
 from factorloom.operators.nearest import best_matches
 from factorloom.operators.ordered import numbered
@@ -28,6 +29,24 @@ def recommend(
     return best.toDF(side.key, "position", side.other.key, "score")
 
 
+def explain(offers: DataFrame, liked: DataFrame, model: Model) -> DataFrame:
+    """For each offered pair, the user's ``liked`` item with the most similar vector, by cosine.
+
+    Ties go to the lower id. Zero vectors have no direction, and an offer without a reason gets
+    nulls. Each liked item is compared only with its user's few offers.
+    """
+    lengths = model.items.withColumn("length", norm("v")).where("length > 0")
+    units = materialize(lengths.selectExpr("item_id", "transform(v, x -> x / length) AS unit"))
+    reasons = liked.select(*PAIR).distinct().join(units, "item_id")
+    reasons = reasons.selectExpr("user_id", "item_id AS reason", "unit AS reason_unit")
+    compared = reasons.join(offers.select(*PAIR).join(units, "item_id"), "user_id")
+    closest = F.min(F.struct((-dot("unit", "reason_unit", model.rank)).alias("cost"), "reason"))
+    # Grouping on the join's own key would stop Spark from splitting a busy user, hence the struct.
+    best = compared.groupBy(F.struct(*PAIR).alias("pair")).agg(closest.alias("best"))
+    best = best.selectExpr("pair.*", "best.reason because_item_id", "0D - best.cost similarity")
+    return offers.select(*PAIR).join(best, PAIR, "left")
+
+
 def ranking_metrics(
     ratings: DataFrame, model: Model, split: Split, k: int, liked_from: float
 ) -> DataFrame:

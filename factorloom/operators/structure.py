@@ -1,4 +1,4 @@
-"""What a model's vectors look like as a whole: their spectrum and their clusters."""
+"""What a model's vectors look like as a whole: their spectrum, their basis and their clusters."""
 
 import logging
 
@@ -8,26 +8,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import from_triangle
+from factorloom.functions.arrays import from_triangle, times_matrix
 from factorloom.functions.vectors import componentwise, gram_triangle, norm
-from factorloom.model import DEFAULT_SEED, SIDES, Model
+from factorloom.model import DEFAULT_SEED, ENTITY, SIDES, Model, Side
 from factorloom.sources.storage import materialize, small_table
 
 log = logging.getLogger(__name__)
 
 
+def gram_matrices(vectors: DataFrame, rank: int) -> dict[Side, np.ndarray]:
+    """UᵀU and VᵀV of ``(side, entity_id, factors)`` rows. An empty side gives zeros."""
+    found = dict(vectors.groupBy("side").agg(gram_triangle("factors", rank)).collect())
+    zeros = [0.0] * (rank * (rank + 1) // 2)
+    return {side: from_triangle(np.array(found.get(side.name, zeros)), rank) for side in SIDES}
+
+
 def spectrum(model: Model) -> DataFrame:
     """The singular values of the matrix of all predictions, without forming that matrix.
 
     They depend only on UᵀU and VᵀV, which are one small aggregate each.
     """
     rank = model.rank
-    grams = dict(model.stacked().groupBy("side").agg(gram_triangle("factors", rank)).collect())
-    values = np.zeros(rank)
-    if len(grams) == len(SIDES):
-        users, items = (_root(from_triangle(np.array(grams[side.name]), rank)) for side in SIDES)
-        values = np.linalg.svd(users.T @ items, compute_uv=False)
-        values[values <= _tolerance(rank) * values[0]] = 0.0
+    users, items = map(_root, gram_matrices(model.stacked(), rank).values())
+    values = np.linalg.svd(users.T @ items, compute_uv=False)
+    values[values <= _tolerance(rank) * values[0]] = 0.0
     energy = np.cumsum(values**2)
     rows = [
         (k + 1, float(values[k]), float(energy[k] / energy[-1]) if energy[-1] else None)
@@ -37,6 +41,34 @@ def spectrum(model: Model) -> DataFrame:
     return small_table(model.users.sparkSession, rows, schema)
 
 
+def compress(model: Model, rank: int) -> Model:
+    """The model of a lower ``rank`` whose predictions for all pairs change the least."""
+    if not 1 <= rank <= model.rank:
+        raise ValueError(f"rank must lie between 1 and {model.rank}, not {rank}")
+    users, items = map(_root, gram_matrices(model.stacked(), model.rank).values())
+    left, values, right = np.linalg.svd(users.T @ items)
+    roots = np.where(values > _tolerance(model.rank) * values[0], np.sqrt(values), np.inf)
+    return Model(
+        model.users.withColumn("u", times_matrix("u", (items @ right.T / roots)[:, :rank])),
+        model.items.withColumn("v", times_matrix("v", (users @ left / roots)[:, :rank])),
+        rank,
+    )
+
+
+def align(model: Model, target: Model) -> DataFrame:
+    """The model's vectors, turned or mirrored as one so that they lie closest to the target's.
+
+    No prediction changes. ``drift`` is the distance that remains, null for an id the target lacks.
+    """
+    rank, goals = model.rank, target.stacked().withColumnRenamed("factors", "goal")
+    both = materialize(model.stacked().join(goals, ENTITY, "left"))
+    sums = (f"coalesce(sum(factors[{i}] * goal[{{k}}]), 0)" for i in range(rank))
+    left, _, right = np.linalg.svd(both.agg(*(componentwise(row, rank) for row in sums)).first())
+    turned = both.withColumn("factors", times_matrix("factors", left @ right))
+    drift = norm(F.zip_with("factors", "goal", lambda x, goal: x - goal))
+    return turned.select(*ENTITY, "factors", drift.alias("drift"))
+
+
 def segment_users(
     model: Model, n_segments: int, seed: int = DEFAULT_SEED, max_iter: int = 25
 ) -> DataFrame:

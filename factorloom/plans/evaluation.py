@@ -14,6 +14,7 @@ from factorloom.operators import (
 from factorloom.operators.feeds import latest_user_vectors
 from factorloom.operators.ratings import in_folds
 from factorloom.plans.settings import FOLDS, HOLD_OUT, PENALTY
+from factorloom.sources.printed_model import latest_model, parse_printed_model
 from factorloom.sources.tables import Tables
 
 
@@ -99,6 +100,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.compare_user_vectors(tables.usable_ratings(), tables.model(), updated)
 
 
+def align_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the printed model into the stored one's basis, and show how far each vector moved."""
+    tables = Tables(spark, data_dir)
+    older = latest_model(parse_printed_model(tables.read("model_lines")), DEFAULT_RANK)
+    return structure.align(older, tables.model())
+
+
 def factor_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many latent features the model really uses."""
     return structure.spectrum(Tables(spark, data_dir).model())

@@ -1,16 +1,18 @@
 """Jobs that put the stored model to use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.model import ITEM, PAIR
 from factorloom.operators import uncertainty
 from factorloom.operators.feeds import point_in_time_residuals
 from factorloom.operators.fold_in import fit_newcomers
 from factorloom.operators.nearest import most_similar
-from factorloom.operators.recommending import recommend, rerank
-from factorloom.operators.scoring import predict
-from factorloom.operators.structure import segment_users
-from factorloom.plans.settings import PENALTY
+from factorloom.operators.recommending import explain, recommend, rerank
+from factorloom.operators.scoring import predict, rmse
+from factorloom.operators.structure import compress, segment_users
+from factorloom.plans.settings import PENALTY, output_folder
+from factorloom.sources.model_store import load_model, save_model
 from factorloom.sources.tables import Tables
 
 # The share of true matches that an approximate search aims for.
@@ -49,6 +51,13 @@ def approx_recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(tables.read("ratings"), tables.model(), k=10, recall=TARGET_RECALL)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each recommendation a reason: the most similar item that the user has rated highly."""
+    tables = Tables(spark, data_dir)
+    liked = tables.usable_ratings().where("rating >= 4")
+    return explain(recommend_items(spark, data_dir), liked, tables.model())
+
+
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's twenty users who have not rated it and would like it most."""
     tables = Tables(spark, data_dir)
@@ -83,3 +92,14 @@ def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the users into eight taste segments."""
     return segment_users(Tables(spark, data_dir).model(), n_segments=8)
+
+
+def compress_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the best five-component version of the stored model, and give both models' errors."""
+    tables, prefix = Tables(spark, data_dir), f"{output_folder(spark, out_dir, 'compressed')}/model"
+    save_model(compress(tables.model(), rank=5), prefix)
+    models = {"rmse_before": tables.model(), "rmse_after": load_model(spark, prefix, rank=5)}
+    ratings = tables.usable_ratings()
+    errors = {name: rmse(ratings, model).first().rmse_scored for name, model in models.items()}
+    columns = {name: F.lit(error).cast("double") for name, error in errors.items()}
+    return models["rmse_after"].stacked().withColumns(columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factorloom.model import DEFAULT_RANK, ENTITY, Penalty
 from factorloom.operators.gradients import starting_vector
-from factorloom.operators.ratings import Split
+from factorloom.operators.ratings import Split, in_folds
 from factorloom.plans.settings import HOLD_OUT, N_FOLDS, PENALTY, output_folder
 from factorloom.sources.model_store import load_model, require_unused, save_model
 from factorloom.sources.rating_text import unpack_folds
@@ -18,6 +18,7 @@ from factorloom.sources.versions import Versions
 from factorloom.training import alternating, backtracking, descent, resumable, workflows
 from factorloom.training.biases import fit_biases
 from factorloom.training.descent import ITERATION_SCHEMA, Options, Trial, on_max_iter
+from factorloom.training.implicit import fit_implicit
 from factorloom.training.matrix import EVERYTHING, as_one_fold
 from factorloom.training.spectral import spectral_vectors
 
@@ -201,6 +202,15 @@ def train_with_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_implicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn and save vectors that rank the items which a user will rate, ignoring the stars."""
+    prefix = f"{output_folder(spark, out_dir, 'implicit')}/model"
+    require_unused(spark, prefix)
+    ratings = Tables(spark, data_dir).usable_ratings()
+    save_model(fit_implicit(ratings.where(in_folds(TRAINING_FOLDS.train))), prefix)
+    return load_model(spark, prefix).stacked()
+
+
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn only the offsets from the mean, as a baseline or to centre ratings."""
     return fit_biases(Tables(spark, data_dir).usable_ratings())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import parse_double, parse_long
 from factorloom.functions.vectors import is_finite
-from factorloom.model import ITEM, USER
+from factorloom.model import ENTITY, ITEM, USER, Model
 from factorloom.operators.ordered import running
 from factorloom.sources.model_store import SUFFIXES
 from factorloom.sources.storage import materialize
@@ -51,6 +51,13 @@ def parse_printed_model(lines: DataFrame, name: str = "model") -> DataFrame:
     return parsed.withColumn("factors", F.when(sound, F.col("factors")))
 
 
+def latest_model(records: DataFrame, rank: int) -> Model:
+    """The model made of each id's last record with ``rank`` sound components."""
+    last = F.max_by("factors", F.struct("file_no", "line_no")).alias("factors")
+    vectors = records.where(F.size("factors") == rank).groupBy(*ENTITY).agg(last)
+    return Model.from_stacked(vectors, rank)
+
+
 def _worth_gathering(lines: DataFrame) -> DataFrame:
     """The ``whole`` of each record that may be sound, and of the others the lines with the id.
 

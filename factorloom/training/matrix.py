@@ -266,9 +266,9 @@ class RatingMatrix:
         # Two plans read the sweep, so it is saved, with the few pieces in files of their own.
         swept = swept.withColumn("is_piece", F.size("sums") > 0)
         swept = self._last_swept = self._scratch.save(swept, self._last_swept, by="is_piece")
-        pieces, whole = (swept.where(F.col("is_piece") == x).drop("is_piece") for x in (True, False))
-        homes = pieces.groupBy("home")
-        return whole.union(homes.applyInArrow(lambda x: blocks.join_pieces(x, sweep), VECTOR_SCHEMA))
+        homes = swept.where("is_piece").drop("is_piece").groupBy("home")
+        joined = homes.applyInArrow(lambda rows: blocks.join_pieces(rows, sweep), VECTOR_SCHEMA)
+        return swept.where("NOT is_piece").drop("is_piece").union(joined)
 
     @cached_property
     def _copy_columns(self) -> list[Column]:

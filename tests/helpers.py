@@ -49,7 +49,7 @@ def assert_same_vectors(actual: dict, expected: dict, atol: float = 1e-9) -> Non
 
 @contextmanager
 def stopping(owner, name: str, after: int):
-    """Expect the block to be stopped by a function that fails once it has worked ``after`` times."""
+    """Expect the block to be stopped by a function that works only ``after`` times."""
     original, calls = getattr(owner, name), count()
 
     def failing(*arguments, **options):

@@ -55,15 +55,15 @@ TABLES = {
     ],
 }
 
-GLOBAL, BY_USER, BY_ITEM = (
-    (sqrt(20.75 / 3), sqrt(13 / 2)),
-    (sqrt(20.25 / 3), sqrt(8 / 2)),
-    (sqrt(25.25 / 3), sqrt(10.25 / 2)),
-)
+BASELINES = {
+    "global_mean": (sqrt(20.75 / 3), sqrt(13 / 2)),
+    "item_mean": (sqrt(25.25 / 3), sqrt(10.25 / 2)),
+    "user_mean": (sqrt(20.25 / 3), sqrt(8 / 2)),
+}
 EXPECTED = {
     evaluation.baseline_rmse: [
         (name, fold, errors[fold], sum(errors) / 2)
-        for name, errors in [("global_mean", GLOBAL), ("item_mean", BY_ITEM), ("user_mean", BY_USER)]
+        for name, errors in BASELINES.items()
         for fold in (0, 1)
     ],
     evaluation.error_by_activity: [
@@ -84,7 +84,10 @@ EXPECTED = {
     ],
     serving.point_in_time_scores: [(1, None, 2, -1), (2, 7, 4, 0.5)],
     preparation.fold_overlap: [(0, 3, 1, 1, 1, 1), (1, 2, 0, 1, 1, 1)],
-    preparation.validate_ratings: [(0, 4, 1, 0, 0, 3, 0, 3, 5, 4), (1, 3, 0, 0, 1, 2, 0, 1, 2, 1.5)],
+    preparation.validate_ratings: [
+        (0, 4, 1, 0, 0, 3, 0, 3, 5, 4),
+        (1, 3, 0, 0, 1, 2, 0, 1, 2, 1.5),
+    ],
     preparation.validate_factors: [
         ("item", 10, 3, "ok", 1),
         ("item", 20, 1, "ok", 2),
@@ -128,14 +131,14 @@ def test_split_latest_per_user(spark, folder):
 def test_entity_ids(spark, folder):
     rows = sorted(preparation.entity_ids(spark, folder).collect())
     assert [row[1:3] for row in rows] == [(10, 3), (20, 1), (40, 1), (1, 2), (2, 2), (3, 1)]
-    assert {row.dense_index for row in rows[:3]} == {row.dense_index for row in rows[3:]} == {0, 1, 2}
+    assert all({row.dense_index for row in side} == {0, 1, 2} for side in (rows[:3], rows[3:]))
 
 
 def test_worst_fit(spark, folder):
     tables = Tables(spark, folder)
-    rows = diagnostics.worst_fit(tables.usable_ratings(), tables.model(), 1, min_ratings=2).collect()
+    rows = diagnostics.worst_fit(tables.usable_ratings(), tables.model(), 1, min_ratings=2)
     expected = ("item", 1, 10, 3, sqrt(11 / 3), 1), ("user", 1, 1, 2, sqrt(4.5), 9 / 11)
-    assert sorted(map(tuple, rows)) == [pytest.approx(row) for row in expected]
+    assert sorted(map(tuple, rows.collect())) == [pytest.approx(row) for row in expected]
 
 
 def test_damaged_updates_are_set_aside_once(spark, folder, tmp_path):

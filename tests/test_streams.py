@@ -77,10 +77,11 @@ def test_restarts_neither_lose_nor_double(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("provider, suffix", [(None, "changelog"), ("HDFSBacked", "delta")])
-def test_state_is_in_rocksdb_unless_the_caller_chooses(spark, configure, tmp_path, provider, suffix):
+def test_rocksdb_is_the_default_state_store(spark, configure, tmp_path, provider, suffix):
     key = "spark.sql.streaming.stateStore.providerClass"
     if provider:
-        configure({key: f"org.apache.spark.sql.execution.streaming.state.{provider}StateStoreProvider"})
+        package = "org.apache.spark.sql.execution.streaming.state"
+        configure({key: f"{package}.{provider}StateStoreProvider"})
     result = run_in_pieces(spark, streams.stream_cold_entities, tmp_path)
     assert_same_rows(result, run_sql(str(tmp_path), streams_sql.COLD_ENTITIES))
     assert list(tmp_path.glob(f"out/progress/state/**/*.{suffix}"))
@@ -114,7 +115,7 @@ def test_only_cold_ids_are_stored_and_a_new_vector_removes_one(spark, tmp_path):
         assert sorted(stored.collect()) == sorted(result.collect())
         return sorted(row[:3] for row in result.collect())
 
-    before, after = (model_of(spark, dict.fromkeys(ids, [1.0]), {7: [1.0]}) for ids in ([1], [1, 2]))
+    before, after = (model_of(spark, dict.fromkeys(x, [1.0]), {7: [1.0]}) for x in ([1], [1, 2]))
     events = (1, 1, 7, 3.0, 1), (2, 2, 8, 3.0, 1)
     assert cold_ids(before, *events) == [("item", 8, 1), ("user", 2, 1)]
     assert cold_ids(after, *events, (3, 1, 8, 2.0, 2)) == [("item", 8, 2)]
