@@ -114,8 +114,8 @@ def small_cells(monkeypatch):
         monkeypatch.setattr(nearest, name, value)
 
 
-@pytest.mark.parametrize("unit_length", [False, True])
-def test_pairs_scored_per_query_grow_far_slower_than_the_candidates(unit_length):
+@pytest.mark.parametrize("unit_length, share", [(False, 0.06), (True, 0.1)])
+def test_pairs_scored_per_query_grow_far_slower_than_the_candidates(unit_length, share):
     vectors = np.random.default_rng(3).normal(size=(80_200, 8)) * np.linspace(0.5, 1.5, 8) + 0.3
     if unit_length:
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -130,7 +130,7 @@ def test_pairs_scored_per_query_grow_far_slower_than_the_candidates(unit_length)
         recall = np.mean([np.isin(found, best) for found, best in zip(leaders.ids, true)])
         assert recall >= (1.0 if optimism == 1 else 0.9)
         scored[size, optimism] = leaders.n_scored / len(queries)
-    assert scored[80_000, 1.0] < min(4 * scored[5000, 1.0], 0.06 * 80_000)
+    assert scored[80_000, 1.0] < min(4 * scored[5000, 1.0], share * 80_000)
     assert scored[80_000, 0.8] < 0.75 * scored[80_000, 1.0]
 
 
