@@ -11,7 +11,7 @@ from factorloom.llm import mixing, near_duplicates, packing, pii, quality
 from factorloom.llm.jobs import RECIPE, read_table
 from factorloom.llm.pii_examples import labelled_examples
 from factorloom.llm.tokens import read_tokenizer
-from factorloom.llm.workspace import Workspace
+from factorloom.llm.workspace import Workspace, prefer_small_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,6 +35,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, repeated or not. A null text stays null, and then so is its length.
     """
+    prefer_small_batches(spark)
     redacted = pii.redact(docs, pii.train_tagger(labelled_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -52,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone, and a long one spans several sequences.
     """
+    prefer_small_batches(spark)
     return packing.pack(docs, read_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -22,6 +22,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
     for batch in batches:
         for rows in ragged.portions(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES):
             yield batch[rows]
+    # Workers outlive their tasks, and would otherwise hold on to their peak of memory.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

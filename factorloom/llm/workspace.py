@@ -1,23 +1,36 @@
 """Intermediate tables for steps that each move about as much data as the corpus holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.session import using
 from factorloom.sources.storage import Scratch
 
+# An Arrow batch exists several times over outside the heap, in the executor and in its worker, and
+# rows of whole texts or vectors quickly fill Spark's default of 64 MiB.
+_BATCH_LIMIT, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _FRUGAL = {
+    _BATCH_LIMIT: _SMALL_BATCH,
     "spark.sql.parquet.compression.codec": "zstd",
     # A written table never needs its shuffle files again, not even after an executor is lost.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches for plans that the caller will run, unless the session sets a limit."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _SMALL_BATCH)
+
+
 class Workspace(Scratch):
     """Scratch tables that are compressed well, and free their shuffle files once written."""
 
-    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    def save(
+        self, rows: DataFrame, replacing: DataFrame | None = None, by: str | None = None
+    ) -> DataFrame:
         with using(rows.sparkSession, _FRUGAL):
-            return super().save(rows, replacing)
+            return super().save(rows, replacing, by)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Save a table that lasts until the application ends."""
