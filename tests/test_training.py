@@ -185,6 +185,16 @@ def test_a_sweep_shuffles_only_vectors_and_broadcasts_nothing(spark):
     assert "ENSURE_REQUIREMENTS" not in plan and "Broadcast" not in plan
 
 
+def test_a_salted_sweep_groups_only_the_pieces_a_second_time(spark, configure, skewed):
+    configure(SMALL_BLOCKS)
+    ratings, split = rating_table(spark, skewed.itertuples(index=False)), Split((0, 1, 2))
+    with RatingMatrix(ratings, [split], [2], sides_per_sweep=2) as matrix:
+        plan = three_sweeps(matrix, split)._jdf.queryExecution().executedPlan().toString()
+    whole, pieces = plan.split("FlatMapGroupsInArrow")
+    assert "NOT is_piece" in whole and "Exchange" not in whole
+    assert "NOT is_piece" not in pieces and pieces.count("Exchange") == 1
+
+
 def test_lost_blocks_are_recomputed_to_the_same_vectors_and_figures(spark, configure, skewed):
     configure(SMALL_BLOCKS)
     ratings, split = rating_table(spark, skewed.itertuples(index=False)), Split((0, 1, 2))
