@@ -6,7 +6,9 @@ verifies what it meets, and stops once ``k`` codes lie within the distance that
 (Norouzi, Punjani and Fleet, 2014).
 
 Rows are dealt to shards by hash, which spreads equal codes evenly. Each task indexes one shard and
-searches it for one block of queries, and the shards' best are then merged.
+searches it for one block of queries. Shards are visited in waves of growing size, and a query's
+``k``-th best so far is a bar that ends its search in the later ones. So its radius shrinks as the
+table grows, and only rows that improve on its answer are shuffled.
 """
 
 import math
@@ -23,6 +25,10 @@ from factorloom.llm.workspace import Workspace
 _SEGMENT_BITS = 16
 # Bounds the candidates in memory, even if these queries all meet every row of the shard.
 _QUERIES_AT_ONCE = 16
+_WAVE_GROWTH = 8
+_NO_BAR = 2**63 - 1
+_TILE = ["shard", "block", "width"]
+_FOUND = ["query_id", "neighbor_id", "distance"]
 
 
 def sign_code(vector: Column) -> Column:
@@ -55,24 +61,46 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1")
     with Workspace(rows.sparkSession) as workspace:
-        rows, queries = workspace.result(_usable(rows)), workspace.result(_usable(queries))
-    n_shards = max(1, math.ceil(rows.count() / rows_per_shard))
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(queries.count() / queries_per_block, n_cores / n_shards))
-
-    def tiled(table: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = table.withColumns({own: bucket(n_own, "id", "code"), "width": F.length("code")})
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.groupBy("shard", "block", "width")
-
-    shards = tiled(rows, "shard", n_shards, "block", n_blocks)
-    blocks = tiled(queries, "block", n_blocks, "shard", n_shards)
-    found = shards.cogroup(blocks).applyInArrow(
+        rows, queries = workspace.save(_usable(rows)), workspace.save(_usable(queries))
+        n_shards = max(1, math.ceil(rows.count() / rows_per_shard))
+        n_queries, n_cores = queries.count(), rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.withColumn("shard", bucket(n_shards, "id", "code"))
+        best = rows.selectExpr(*(f"0L AS {name}" for name in _FOUND), "0 AS rank").where("false")
+        nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
+        wave = range(1)
+        while wave:
+            n_blocks = math.ceil(max(n_queries / queries_per_block, n_cores / len(wave)))
+            found = _search_wave(rows, _with_bars(queries, best, k), wave, n_blocks, k)
+            merged = found.union(best.drop("rank"))
+            ranked = merged.withColumn("rank", F.row_number().over(nearest_first))
+            best = workspace.save(ranked.where(F.col("rank") <= k), replacing=best)
+            wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_shards))
+        workspace.keep(best)
+    return best
+
+
+def _with_bars(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the distance ``bar`` and the ``bar_id`` of each query's ``k``-th best row so far."""
+    last = best.where(F.col("rank") == k).select(*_FOUND).toDF("id", "bar_id", "bar")
+    unset = {name: F.coalesce(name, F.lit(_NO_BAR)) for name in ("bar", "bar_id")}
+    return queries.join(last, "id", "left").withColumns(unset)
+
+
+def _search_wave(
+    rows: DataFrame, queries: DataFrame, wave: range, n_blocks: int, k: int
+) -> DataFrame:
+    def each_of(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+    shards = rows.where(F.col("shard").between(wave[0], wave[-1]))
+    shards = shards.withColumn("block", each_of(range(n_blocks)))
+    blocks = queries.withColumn("block", bucket(n_blocks, "id", "code"))
+    blocks = blocks.withColumn("shard", each_of(wave))
+    tiles = shards.groupBy(*_TILE).cogroup(blocks.groupBy(*_TILE))
+    return tiles.applyInArrow(
         lambda shard, block: _search_tile(shard, block, k),
         "query_id long, neighbor_id long, distance long",
     )
-    nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
-    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
 class MultiIndex:
@@ -86,9 +114,11 @@ class MultiIndex:
         flips = np.arange(2**_SEGMENT_BITS, dtype=np.uint16)
         self._flips = [flips[np.bitwise_count(flips) == r] for r in range(_SEGMENT_BITS + 1)]
 
-    def verified(self, ids: np.ndarray, codes: np.ndarray, k: int) -> np.ndarray:
-        """Rows of query number, id and distance that include each query's ``k`` nearest."""
-        n_segments = codes.shape[1]
+    def verified(
+        self, ids: np.ndarray, codes: np.ndarray, k: int, bars: np.ndarray | int = _NO_BAR
+    ) -> np.ndarray:
+        """Rows of query number, id and distance, with each query's ``k`` nearest up to its bar."""
+        n_segments, bars = codes.shape[1], np.broadcast_to(bars, len(codes))
         tally = np.zeros((len(codes), n_segments * _SEGMENT_BITS + 1), np.int64)
         searching, found = np.arange(len(codes)), []
         for covered in range(tally.shape[1]):
@@ -105,30 +135,34 @@ class MultiIndex:
             found.append(np.column_stack([query, self._ids[row], distance]))
             np.add.at(tally, (query, distance), 1)
 
-            searching = searching[tally[searching, : covered + 1].sum(axis=1) < k]
+            is_short = tally[searching, : covered + 1].sum(axis=1) < k
+            searching = searching[is_short & (covered < bars[searching])]
             if not len(searching):
                 break
         return np.concatenate(found)
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    coded = table.select(F.col("id").cast("long"), "code")
-    return coded.where("id IS NOT NULL AND length(code) > 0").distinct()
+    coded = table.select(F.col("id").cast("long"), "code", F.length("code").alias("width"))
+    return coded.where("id IS NOT NULL AND width > 0").distinct()
 
 
 def _search_tile(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     best = [np.empty((0, 3), np.int64)]
     if len(shard) and len(block):
         index = MultiIndex(shard["id"].to_numpy(), _segments(shard))
-        all_ids, all_codes = block["id"].to_numpy(), _segments(block)
+        columns = _segments(block), *(block[name].to_numpy() for name in ("id", "bar", "bar_id"))
         for at in range(0, len(block), _QUERIES_AT_ONCE):
-            ids = all_ids[at : at + _QUERIES_AT_ONCE]
-            found = index.verified(ids, all_codes[at : at + _QUERIES_AT_ONCE], k)
+            codes, ids, bars, bar_ids = (column[at : at + _QUERIES_AT_ONCE] for column in columns)
+            found = index.verified(ids, codes, k, bars)
+            query, neighbor, distance = found.T
+            wins_tie = (distance == bars[query]) & (neighbor < bar_ids[query])
+            found = found[(distance < bars[query]) | wins_tie]
             found = found[np.lexsort((found[:, 1], found[:, 2], found[:, 0]))]
             starts, counts = ragged.runs(found[:, 0])
             found = found[ragged.ranges(starts, np.minimum(counts, k))]
             best.append(np.column_stack([ids[found[:, 0]], found[:, 1:]]))
-    return pa.table(list(np.concatenate(best).T), names=["query_id", "neighbor_id", "distance"])
+    return pa.table(list(np.concatenate(best).T), names=_FOUND)
 
 
 def _segments(table: pa.Table) -> np.ndarray:

@@ -57,3 +57,13 @@ def test_sign_codes_and_empty_tables(spark):
     empty = documents(spark, [], CODES)
     assert hamming.nearest_codes(codes, empty).count() == 0
     assert hamming.nearest_codes(empty, codes).count() == 0
+
+
+def test_a_bar_ends_the_search_early_and_hides_nothing_up_to_it():
+    codes = np.random.default_rng(1).integers(0, 2**16, (50_000, 4)).astype(np.uint16)
+    codes[1:4] = codes[0] ^ np.array([[1, 0, 0, 0], [3, 3, 1, 1], [3, 3, 3, 3]], np.uint16)
+    ids = np.arange(len(codes))
+    index = hamming.MultiIndex(ids, codes)
+    barred = index.verified(ids[:1], codes[:1], 10, bars=8)
+    assert sorted(barred[barred[:, 2] <= 8, 1]) == [1, 2, 3]
+    assert 10 * len(barred) < len(index.verified(ids[:1], codes[:1], 10))
