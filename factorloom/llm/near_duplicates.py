@@ -19,18 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import to_lists
-from factorloom.functions.draws import bucket
 from factorloom.llm.columns import boxed, ids_and_texts, text_digest
 from factorloom.llm.components import connect
+from factorloom.llm.salting import BusyKeys
 from factorloom.llm.tfidf import shingle_vectors
 from factorloom.llm.weighted_minhash import WeightedSampler
 from factorloom.llm.words import window_hashes
 from factorloom.llm.workspace import Workspace
 from factorloom.operators.graph import renamed
+from factorloom.operators.ordered import running
 
 # Lets a similarity that equals the threshold count, however its sums were rounded.
 _ROUNDING = 1e-9
-_FOLLOWERS_PER_SALT = 256
+_FOLLOWERS_PER_BLOCK = 256
 # Shingles in ascending order, and their weights.
 _Vector = tuple[np.ndarray, np.ndarray]
 
@@ -125,10 +126,13 @@ def _link(vectors: DataFrame, similarity: Similarity, workspace: Workspace) -> D
         .groupBy(F.col("node").alias("a"), "b")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
     )
-    followers = workspace.save(_compare(followers, vectors), replacing=buckets)
+    followers = _compare(workspace.save(followers, replacing=buckets), vectors, workspace)
     links = followers.where(is_link).select("a", "b")
-    unsettled = _unsettled_pairs(followers, connect(links, workspace), similarity, workspace)
-    more_links = _compare(unsettled, vectors).where(is_link).select("a", "b")
+    names = connect(links, workspace)
+    unsettled = workspace.save(_unsettled_pairs(followers, names, similarity, workspace))
+    if unsettled.isEmpty():
+        return names
+    more_links = _compare(unsettled, vectors, workspace).where(is_link).select("a", "b")
     return connect(links.union(more_links), workspace)
 
 
@@ -154,12 +158,14 @@ def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.select("node", "rarity", F.posexplode("keys").alias("band", "key"))
 
 
-def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, vectors: DataFrame, workspace: Workspace) -> DataFrame:
     """Add the common weight ``overlap`` of nodes ``a`` and ``b``, and each one's own weights."""
-    for side in "ab":
+    busy = BusyKeys(pairs.select(F.explode(F.array("a", "b"))), workspace)
+    for side, other in ("ab", "ba"):
         fields = (F.col(name).alias(f"{side}_{name}") for name in ("shingles", "weights", "shared"))
         total = (F.col("shared") + F.col("private")).alias(f"{side}_total")
-        pairs = pairs.join(vectors.select(F.col("node").alias(side), *fields, total), side)
+        own = vectors.select(F.col("node").alias(side), *fields, total)
+        pairs = busy.join(pairs, own, [side], spread_by=other)
     lists = [f"{side}_{name}" for side in "ab" for name in ("shingles", "weights")]
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +175,7 @@ def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
             yield batch.drop_columns(lists).append_column("overlap", overlaps)
 
     kept = pairs.drop(*lists).schema.toNullable().toDDL()
-    return pairs.mapInArrow(measure, f"{kept}, overlap double")
+    return workspace.save(pairs.mapInArrow(measure, f"{kept}, overlap double"))
 
 
 def _unsettled_pairs(
@@ -184,16 +190,10 @@ def _unsettled_pairs(
         *("a AS node", "b AS leader", "a AS class", "b AS leader_class", "bands", "overlap"),
         *("a_shared - overlap AS beyond", "a_total AS total"),
     )
-    n_salts = F.ceil(F.count("*") / _FOLLOWERS_PER_SALT).cast("int").alias("n_salts")
-    facts = facts.join(workspace.save(facts.groupBy("leader").agg(n_salts)), "leader")
     facts = workspace.save(renamed(renamed(facts, "class", names), "leader_class", names))
-
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    strays = facts.where("class != leader_class").withColumn("salt", every_salt).alias("x")
-    others = facts.withColumn("salt", bucket(F.col("n_salts"), "node")).alias("y")
     at_most = F.least("x.overlap", "y.overlap") + F.least("x.beyond", "y.beyond")
     return (
-        strays.join(others, ["leader", "salt"])
+        within_reach(facts, similarity, workspace)
         .where("x.bands & y.bands != 0 AND (y.class = y.leader_class OR x.class < y.class)")
         .where(similarity.is_reached(at_most, F.col("x.total") + F.col("y.total")))
         .selectExpr("x.node AS a", "y.node AS b")
@@ -201,6 +201,31 @@ def _unsettled_pairs(
     )
 
 
+def within_reach(facts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Set each follower ``x`` outside its leader's class beside the ``y`` that it might link to.
+
+    A link needs a fixed share of both totals in common. What ``x`` lacks of its part in ``overlap``
+    with the leader, ``y`` must have to spare ``beyond`` the leader. So a leader's followers are put
+    in blocks by what they can spare, and ``x`` visits only the first blocks, often none.
+    """
+    lenient = similarity.threshold - 2 * _ROUNDING
+    part = F.col("total") * (lenient / (1 + lenient))
+    whole = F.struct("*").alias("facts")
+    spare, lack = F.col("beyond") - part, part - F.col("overlap")
+    offers = facts.select("leader", "node", whole, spare.alias("weight"), F.lit(1).alias("offers"))
+    needs = facts.where("class != leader_class").select("leader", "node", whole, lack, F.lit(0))
+    order = [F.desc("weight"), F.desc("offers"), "node"]
+    ranked = running(offers.union(needs), ["leader"], order, workspace, n_offers=(F.sum, "offers"))
+    block = F.expr(f"(n_offers - 1) div {_FOLLOWERS_PER_BLOCK}").alias("block")
+    ranked = workspace.save(ranked.where("n_offers > 0").select("leader", block, "offers", "facts"))
+
+    visited = F.explode(F.sequence(F.lit(0), "block")).alias("block")
+    visits = ranked.where("offers = 0").select("leader", visited, F.col("facts").alias("x"))
+    members = ranked.where("offers = 1").select("leader", "block", F.col("facts").alias("y"))
+    busy = BusyKeys(visits.select("leader", "block"), workspace)
+    return busy.join(visits, members, ["leader", "block"], spread_by="x.node")
+
+
 def _each_vector(batch: pa.RecordBatch, prefix: str = "") -> Iterator[_Vector]:
     columns = batch[f"{prefix}shingles"], batch[f"{prefix}weights"]
     cuts = np.cumsum(columns[0].value_lengths().to_numpy())

@@ -71,6 +71,21 @@ def test_no_link_is_lost_in_a_crowded_family(spark):
     assert classes_of(spark, rows, Similarity(n_bands=8, band_size=1), 10_000) == expected
 
 
+def test_strays_of_a_large_family_meet_only_those_within_reach(spark):
+    # Half of the followers are strays. Ten others have enough beyond the leader to link to 100.
+    facts = spark.range(20_000).selectExpr(
+        *("id AS node", "-1L AS leader", "if(id < 10000, id, -1) AS class", "-1L AS leader_class"),
+        "double(CASE WHEN id < 100 THEN 85 WHEN id < 10000 THEN 75 ELSE 90 END) AS overlap",
+        "double(if(id >= 19990, 10, 0)) AS beyond",
+        "100D AS total",
+    )
+    with Workspace(spark) as workspace:
+        met = near_duplicates.within_reach(facts, Similarity(), workspace)
+        pairs = set(map(tuple, met.select("x.node", "y.node").collect()))
+    assert pairs >= {(x, y) for x in range(100) for y in range(19_990, 20_000)}
+    assert len(pairs) <= 100 * 256
+
+
 def test_a_passage_that_many_share_counts_for_less(spark):
     rows = [(n, f"{prose(0, 100)} {prose(n, 9)}") for n in range(1, 40)]
     rows += [(n, f"{prose(99, 100)} {prose(n, 9)}") for n in (50, 51)]
