@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept. All but the last ret
 they were given, extra ones included, and an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from factorloom.llm import mixing, near_duplicates, packing, pii, quality
 from factorloom.llm.jobs import RECIPE, read_table
 from factorloom.llm.pii_examples import labelled_examples
 from factorloom.llm.tokens import read_tokenizer
-from factorloom.llm.workspace import Workspace, prefer_small_batches
+from factorloom.llm.workspace import Workspace, frugally, prefer_small_batches
+from factorloom.session import build_session
+from factorloom.sources import storage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +74,40 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as workspace:
+    with frugally(spark), Workspace(spark) as workspace:
         for _, stage in STAGES:
             docs = workspace.save(stage(spark, docs, sf_dir), replacing=docs)
         workspace.keep(docs)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in a folder of its name under ``out_dir``.
+
+    A folder appears only when it is complete. So after a stop, a call with the same input and
+    ``out_dir`` goes on from the first stage that is missing.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    with frugally(spark):
+        for name, stage in STAGES:
+            folder = f"{out_dir}/{name}"
+            if not storage.exists(spark, folder):
+                with storage.staged(spark, folder) as draft:
+                    stage(spark, docs, sf_dir).write.parquet(draft)
+            docs = spark.read.parquet(folder)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="gets a folder per stage; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run_into(spark, options.data_dir, options.out_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{options.out_dir}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """Intermediate tables for steps that each move about as much data as the corpus holds."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.session import using
@@ -23,13 +25,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, _SMALL_BATCH)
 
 
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spare memory and disk inside a ``with`` block, and leave the session as it was after it."""
+    return using(spark, _FRUGAL)
+
+
 class Workspace(Scratch):
     """Scratch tables that are compressed well, and free their shuffle files once written."""
 
     def save(
         self, rows: DataFrame, replacing: DataFrame | None = None, by: str | None = None
     ) -> DataFrame:
-        with using(rows.sparkSession, _FRUGAL):
+        with frugally(rows.sparkSession):
             return super().save(rows, replacing, by)
 
     def result(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from factorloom.sources.storage import materialize
+from tests.helpers import stopping
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -34,6 +35,25 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sum(row.length for row in whole) == sum(row.length for row in outputs["packing"])
 
 
-def test_an_empty_table_passes_through(spark, tmp_path):
+def test_an_empty_table_passes_through_and_the_session_is_left_as_it_was(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    settings = spark.conf.getAll
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert spark.conf.getAll == settings
+
+
+def test_a_stopped_run_goes_on_from_the_first_missing_stage(spark, tmp_path, capsys):
+    rows = [(n, prose(n % 4, 100), "en", "web", None) for n in range(6)]
+    documents(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "out")]
+    with stopping(corpus_pipeline.storage, "rename", after=2):
+        corpus_pipeline.main(arguments)
+    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/[a-z]*/*")}
+    assert {path.parent.name for path in finished} == {"quality_rules", "near_duplicates"}
+
+    corpus_pipeline.main(arguments)
+    assert finished == {path: path.stat().st_mtime_ns for path in finished}
+    counts = [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+    assert counts[:4] == [6, 4, 4, 6]
+    assert spark.read.parquet(str(tmp_path / "out/packing")).where("start = 0").count() == 6
