@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.draws import bucket
 from factorloom.llm import ragged
 from factorloom.llm.workspace import Workspace
+from factorloom.session import task_count
 
 _SEGMENT_BITS = 16
 # Bounds the candidates in memory, even if these queries all meet every row of the shard.
@@ -96,8 +97,10 @@ def _search_wave(
     shards = shards.withColumn("block", each_of(range(n_blocks)))
     blocks = queries.withColumn("block", bucket(n_blocks, "id", "code"))
     blocks = blocks.withColumn("shard", each_of(wave))
-    tiles = shards.groupBy(*_TILE).cogroup(blocks.groupBy(*_TILE))
-    return tiles.applyInArrow(
+    # A tile is few bytes but much work, so Spark must not merge the partitions by size.
+    n_tasks = min(task_count(rows.sparkSession), 4 * len(wave) * n_blocks)
+    shards, blocks = (side.repartition(n_tasks, *_TILE).groupBy(_TILE) for side in (shards, blocks))
+    return shards.cogroup(blocks).applyInArrow(
         lambda shard, block: _search_tile(shard, block, k),
         "query_id long, neighbor_id long, distance long",
     )
