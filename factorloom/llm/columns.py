@@ -14,6 +14,16 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def between_spaces(text: Column) -> Column:
+    """A text cut at every white space: its words, and empty strings where spaces adjoin.
+
+    Cutting at a single character needs no regular expression, and takes half the time.
+    """
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.columns import WORD, let, text_of
+from factorloom.llm.columns import WORD, between_spaces, let, text_of
 
 REPEAT_WINDOW = 8
 
@@ -125,28 +125,35 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
         words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
+            "word_chars": F.length(text) - parts["n_spaces"],
+            "n_symbols": _n_characters(marks, "#*$%&|<>"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i + 1))),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-            "n_exclamations": F.regexp_count(marks, F.lit("!")),
-            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(marks, F.lit(r"[^\p{L}\p{M}]")),
+            "n_exclamations": _n_characters(marks, "!"),
+            "n_capitals": _n_characters(marks, r"\p{Lu}"),
+            "n_non_letters": _n_characters(marks, r"^\p{L}\p{M}"),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, _is_bulleted)),
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    split_up = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # One pass takes out the bulk of the text, so that counting characters costs little.
-        F.regexp_replace(text, r"[a-z\s]+", "").alias("marks"),
-    )
-    return let(split_up, count)
+    def split_up(pieces: Column) -> Column:
+        return F.struct(
+            F.array_remove(pieces, "").alias("words"),
+            (F.size(pieces) - 1).alias("n_spaces"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+            # One pass takes out the bulk of the text, so that counting characters costs little.
+            F.regexp_replace(text, r"[a-z\s]+", "").alias("marks"),
+        )
+
+    return let(let(between_spaces(text), split_up), count)
+
+
+def _n_characters(text: Column, character_class: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{character_class}]+", ""))
 
 
 def _is_bulleted(line: Column) -> Column:
