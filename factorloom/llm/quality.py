@@ -153,7 +153,8 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _n_characters(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"[{character_class}]+", ""))
+    runs = F.regexp_extract_all(text, F.lit(f"[{character_class}]+"), 0)
+    return F.length(F.array_join(runs, ""))
 
 
 def _is_bulleted(line: Column) -> Column:
