@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -12,16 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm import ragged
 
 ID = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 8 * 2**20
-_WORDS_PER_ROW = 128
+_WORDS_PER_ROW = 32
 _BYTES_PER_CALL = 2**14
 # First bytes of the characters that Unicode counts as white space, and of ASCII controls.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -36,8 +39,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A plain byte-level tokenizer always starts a new token at a single space between two visible
-    characters, and at a stop or comma after a letter. Texts are then cut there and each distinct
-    chunk is encoded once, which is several times faster.
+    characters, at punctuation after a letter, and on both sides of a line break before a letter.
+    Texts are then cut there and each distinct chunk is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -46,6 +49,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._by_chunk = _is_plain_byte_level(json.loads(definition))
         self._chunks, self._chunk_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         vocabulary = self._tokenizer.get_vocab()
@@ -55,41 +60,55 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         if not self._by_chunk:
-            return _as_bytes(*self._ids(texts)).to_pylist()
+            return _as_bytes(*_ids(self._tokenizer, texts)).to_pylist()
         chunks, bounds = _cut(texts.cast(pa.string()))
         chunks = chunks.dictionary_encode()
         ids = self._look_up(chunks.dictionary).take(chunks.indices)
         return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"").to_pylist()
 
-    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and each text's bounds among them."""
-        lists = []
-        for some in ragged.portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            spelled = texts[some].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            lists += [encoding.ids for encoding in encoded]
-        return np.fromiter(chain.from_iterable(lists), ID), ragged.bounds_of(list(map(len, lists)))
-
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         """The ids of distinct chunks. Those met first, and so the common ones, are remembered."""
-        at = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
-        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False)
-        words, others = np.flatnonzero((at < 0) & is_word), np.flatnonzero((at < 0) & ~is_word)
+        # Arrow hashes the second argument anew in every call, so that must be the smaller one.
+        asked = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        at = np.full(len(chunks), -1)
+        at[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unknown = np.flatnonzero(at < 0)
+        is_word = np.asarray(pc.match_substring_regex(chunks.take(unknown), r"^ \pL+$"), bool)
+        words, others = unknown[is_word], unknown[~is_word]
         new = np.concatenate([words, others])
         at[new] = len(self._chunks) + np.arange(len(new))
-        new_ids = self._encode_words(chunks.take(words)), _as_bytes(*self._ids(chunks.take(others)))
-        all_ids = pa.concat_arrays([self._chunk_ids, *new_ids])
+        word_ids = self._encode_words(chunks.take(words))
+        other_ids = _as_bytes(*_ids(self._tokenizer, chunks.take(others)))
+        all_ids = pa.concat_arrays([self._chunk_ids, word_ids, other_ids])
         if self._chunks.nbytes < _REMEMBERED_BYTES:
             self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
             self._chunk_ids = all_ids
         return all_ids.take(at)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words that begin with a space can be encoded in a row, and told apart by their bytes."""
+        """Words that begin with a space can be encoded in a row, and told apart by their bytes.
+
+        The row need not be split either: unless a token spans two words, no merge joined them.
+        """
         row_bounds = np.append(np.arange(0, len(words), _WORDS_PER_ROW), len(words))
-        ids, _ = self._ids(pc.binary_join(pa.ListArray.from_arrays(row_bounds, words), ""))
+        rows = pc.binary_join(pa.ListArray.from_arrays(row_bounds, words), "")
+        ids, _ = _ids(self._unsplit, rows)
+        token_ends = ragged.bounds_of(self._token_bytes[ids])
         word_ends = ragged.bounds_of(pc.binary_length(words).to_numpy())
-        return _as_bytes(ids, np.searchsorted(ragged.bounds_of(self._token_bytes[ids]), word_ends))
+        bounds = np.searchsorted(token_ends[:-1], word_ends)
+        if not np.array_equal(token_ends[bounds], word_ends):
+            ids, bounds = _ids(self._tokenizer, words)
+        return _as_bytes(ids, bounds)
+
+
+def _ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the texts, and each text's bounds among them."""
+    lists = []
+    for some in ragged.portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+        spelled = texts[some].to_numpy(zero_copy_only=False).tolist()
+        encoded = tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        lists += [encoding.ids for encoding in encoded]
+    return np.fromiter(chain.from_iterable(lists), ID), ragged.bounds_of(list(map(len, lists)))
 
 
 def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -98,10 +117,15 @@ def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
     raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
     at = np.flatnonzero(raw[1:-1] <= ord(".")) + 1
-    before, here = raw[at - 1], raw[at]
-    is_space = (here == ord(" ")) & (before > ord(" ")) & ~_MAYBE_SPACE[raw[at + 1]]
-    is_stop = ((here == ord(".")) | (here == ord(","))) & (before - ord("a") < 26)
-    cuts = at[is_space | is_stop] + offsets[0]
+    before, here, after = raw[at - 1], raw[at], raw[at + 1]
+    is_space = (here == ord(" ")) & (before > ord(" ")) & ~_MAYBE_SPACE[after]
+    # A letter that opens the next text does not count as following a line break.
+    breaks = at[(here == ord("\n")) & _IS_LETTER[after]]
+    line_starts = np.setdiff1d(breaks + 1, offsets - offsets[0])
+    is_cut = np.zeros(len(raw), bool)
+    is_cut[at] = is_space | _IS_LETTER[before]
+    is_cut[line_starts - 1] = is_cut[line_starts] = True
+    cuts = np.flatnonzero(is_cut) + offsets[0]
     places = np.searchsorted(cuts, offsets)
     cuts = np.insert(cuts, places, offsets).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
@@ -115,15 +139,18 @@ def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
-    model = settings["model"]
+    variants = "dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search("[^!-~]|[.,]", token["content"])
-            for token in settings["added_tokens"]
-        )
+        and not any(map(settings["model"].get, variants))
+        and not any(map(_is_upset_by_cuts, settings["added_tokens"]))
     )
+
+
+def _is_upset_by_cuts(added_token: dict) -> bool:
+    """Whether a cut could fall inside an added token, or part it from a neighbor that matters."""
+    heeds_neighbors = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+    return heeds_neighbors or bool(re.search("^[A-Za-z]|[^/-~]", added_token["content"]))

@@ -6,7 +6,8 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE
 
 from factorloom.llm import jobs, packing
 from factorloom.llm.packing import Packing, Piece
@@ -35,7 +36,7 @@ def sequences_of(pieces, capacity=2048) -> dict:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_equals_the_plain_tokenizer(name):
     bits = [*"   ..,,'\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000é語\U0001f600\u0301"]
-    bits += ["a", "the", "Z", "42", "'s", "'ll", "<|endoftext|>", "\x00"]
+    bits += ["a", "the", "Z", "42", "'s", "'ll", "<|endoftext|>", "\x00", *"\n!$&(-?"]
     draw, encoder = random.Random(0), Encoder(read_tokenizer(name))
     for _ in range(3):
         texts = ["".join(draw.choices(bits, k=draw.randrange(40))) for _ in range(1500)]
@@ -43,6 +44,24 @@ def test_the_encoder_equals_the_plain_tokenizer(name):
     assert encoder.encode(pa.array([""])) == [b""]
 
 
+@pytest.mark.parametrize("token", ["<end-of-turn>", "user", AddedToken("<s>", lstrip=True)])
+def test_added_tokens_are_never_cut(token):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    tokenizer.add_tokens([token])
+    text = f"one\n\n{token} two  {token}."
+    expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert Encoder(tokenizer.to_str()).encode(pa.array([text])) == [expected]
+
+
+def test_merges_stay_within_words_and_texts():
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    tokenizer.model = BPE({"Ġ": 0, "a": 1, "aĠ": 2, "Ġa": 3}, [("a", "Ġ"), ("Ġ", "a")])
+    (ids,) = Encoder(tokenizer.to_str()).encode(pa.array([" a aa"]))
+    assert np.frombuffer(ids, "<u4").tolist() == [3, 3, 1]
+    texts = ["one\n\n", "two\n\nthree"]
+    assert Encoder(read_tokenizer()).encode(pa.array(texts)) == plain_ids(texts, end=())
+
+
 def test_the_job_covers_every_token_once_with_little_padding(spark, sample_dir):
     result = jobs.packed_pieces(spark, sample_dir)
     assert "Exchange" not in plan_of(result)
