@@ -4,6 +4,9 @@ Equal texts are merged first. Each distinct text then draws a signature by consi
 sampling, texts that agree in a whole band of it are candidates, and candidates are linked if their
 exact weighted Jaccard similarity reaches the threshold. A class is what links connect.
 
+A text in a group of near copies takes part twice: as it is, and with its IDF capped, so that the
+size of the group does not magnify the edits. Two texts are linked if they are similar either way.
+
 The members of a bucket are not all compared with each other. Each is compared with the bucket's
 leader, its most ordinary text, which joins most of a group of copies. Only a member left outside
 the leader's class meets the others, and only where the comparisons with the leader leave room for a
@@ -127,15 +130,21 @@ def _link(vectors: DataFrame, similarity: Similarity, workspace: Workspace) -> D
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
     )
     followers = _compare(workspace.save(followers, replacing=buckets), vectors, workspace)
-    links = followers.where(is_link).select("a", "b")
+    ends = [f"{_text_of(side)} AS {side}" for side in "ab"]
+    links = followers.where(is_link).selectExpr(*ends)
     names = connect(links, workspace)
     unsettled = workspace.save(_unsettled_pairs(followers, names, similarity, workspace))
     if unsettled.isEmpty():
         return names
-    more_links = _compare(unsettled, vectors, workspace).where(is_link).select("a", "b")
+    more_links = _compare(unsettled, vectors, workspace).where(is_link).selectExpr(*ends)
     return connect(links.union(more_links), workspace)
 
 
+def _text_of(node: str) -> str:
+    """SQL for the text behind a vector. A capped vector bears the complement of the text's node."""
+    return f"greatest({node}, ~{node})"
+
+
 def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per node and band, whose ``key`` is a hash of the band's samples."""
     band_size, n_samples = similarity.band_size, similarity.n_bands * similarity.band_size
@@ -151,7 +160,8 @@ def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
                     shingles, weights = np.append(shingles, shingle), np.append(weights, weight)
                 samples.append(sampler.sample(shingles, weights))
             keys = window_hashes(np.concatenate(samples), band_size)[::band_size].view(np.int64)
-            keys = to_lists(keys.reshape(len(batch), -1))
+            # Capped vectors get the complements of their keys, and so meet only each other.
+            keys = to_lists(keys.reshape(len(batch), -1) ^ batch["node"].to_numpy()[:, None] >> 63)
             yield batch.select(["node", "rarity"]).append_column("keys", keys)
 
     signed = vectors.mapInArrow(sign, "node long, rarity double, keys array<long>")
@@ -187,8 +197,8 @@ def _unsettled_pairs(
     leader's weights, and at most the lesser of their remaining shared weights beyond them.
     """
     facts = followers.selectExpr(
-        *("a AS node", "b AS leader", "a AS class", "b AS leader_class", "bands", "overlap"),
-        *("a_shared - overlap AS beyond", "a_total AS total"),
+        *("a AS node", "b AS leader", f"{_text_of('a')} class", f"{_text_of('b')} leader_class"),
+        *("bands", "overlap", "a_shared - overlap AS beyond", "a_total AS total"),
     )
     facts = workspace.save(renamed(renamed(facts, "class", names), "leader_class", names))
     at_most = F.least("x.overlap", "y.overlap") + F.least("x.beyond", "y.beyond")

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import median_high
 
 import numpy as np
 import pytest
@@ -23,17 +24,22 @@ def brute_force(rows, threshold=0.8) -> Counter:
         counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
         for shingle in counts[text]:
             holders[shingle].append(text)
-    totals, overlaps = Counter(), Counter()
-    for shingle, texts in holders.items():
-        idf = 1 + math.log((1 + len(counts)) / (1 + len(texts)))
-        for text in texts:
-            totals[text] += idf * counts[text][shingle]
-        for a, b in combinations(texts, 2):
-            overlaps[a, b] += idf * min(counts[a][shingle], counts[b][shingle])
+    medians = {text: median_high(len(holders[x]) for x in own) for text, own in counts.items()}
+    in_groups = {text: median for text, median in medians.items() if median >= 3}
     classes = {text: {text} for text in counts}
-    for (a, b), overlap in overlaps.items():
-        if overlap / (totals[a] + totals[b] - overlap) >= threshold - 1e-12:
-            classes.update(dict.fromkeys(merged := classes[a] | classes[b], merged))
+    for least_df in (dict.fromkeys(counts, 1), in_groups):
+        totals, overlaps = Counter(), Counter()
+        for shingle, texts in holders.items():
+            weights = {}
+            for text in filter(least_df.get, texts):
+                idf = 1 + math.log((1 + len(counts)) / (1 + max(len(texts), least_df[text])))
+                weights[text] = idf * counts[text][shingle]
+            totals.update(weights)
+            for a, b in combinations(weights, 2):
+                overlaps[a, b] += min(weights[a], weights[b])
+        for (a, b), overlap in overlaps.items():
+            if overlap / (totals[a] + totals[b] - overlap) >= threshold - 1e-12:
+                classes.update(dict.fromkeys(merged := classes[a] | classes[b], merged))
     result = Counter()
     for doc_id, text in rows:
         ids = [other_id for other_id, other in rows if (other or "") in classes[text or ""]]
@@ -90,7 +96,15 @@ def test_a_passage_that_many_share_counts_for_less(spark):
     rows = [(n, f"{prose(0, 100)} {prose(n, 9)}") for n in range(1, 40)]
     rows += [(n, f"{prose(99, 100)} {prose(n, 9)}") for n in (50, 51)]
     sizes = {doc_id: size for doc_id, _, size in classes_of(spark, rows)}
-    assert sizes == dict.fromkeys(range(1, 40), 1) | {50: 2, 51: 2}
+    assert sizes == dict.fromkeys(range(1, 40), 39) | {50: 2, 51: 2}
+
+
+def test_near_copies_are_found_however_many_there_are_and_a_common_footer_counts_for_less(spark):
+    footer = prose(1000, 30)
+    rows = [(0, prose(0, 120))] + [(n, edited(prose(0, 120), n, 2)) for n in range(1, 200)]
+    rows += [(n, f"{prose(n, 100)} {footer}") for n in range(200, 300)] + [(300, prose(200, 100))]
+    classes = {doc_id: class_id for doc_id, class_id, _ in classes_of(spark, rows)}
+    assert classes == dict.fromkeys(range(200), 0) | {n: n for n in range(200, 300)} | {300: 200}
 
 
 @pytest.mark.parametrize("threshold", [0.8, 1.0])
