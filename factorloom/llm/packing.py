@@ -104,11 +104,13 @@ def pack(docs: DataFrame, tokenizer: str, packing: Packing = Packing()) -> DataF
     are placed in order of arrival. An empty table gives no rows. Other columns are ignored.
     """
     end = packing.end_id.to_bytes(ID.itemsize, "little")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer})
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
         for batch in in_slices(batches):
-            encoder = encoder or Encoder(tokenizer)
+            kept = per_worker.value
+            encoder = kept["encoder"] = kept.get("encoder") or Encoder(kept["definition"])
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 yield Piece(doc_id, 0, len(ids) // ID.itemsize + 1, ids + end)
 

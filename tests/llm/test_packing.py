@@ -10,6 +10,7 @@ from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 
 from factorloom.llm import jobs, packing
+from factorloom.llm import tokens as tokenizing
 from factorloom.llm.packing import Packing, Piece
 from factorloom.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import documents, odd_rows, plan_of, sample_rows
@@ -62,6 +63,36 @@ def test_merges_stay_within_words_and_texts():
     assert Encoder(read_tokenizer()).encode(pa.array(texts)) == plain_ids(texts, end=())
 
 
+def made_up_words(seed: int, n_words: int, length: int = 12) -> str:
+    letters = np.random.default_rng(seed).integers(97, 123, (n_words, length), np.uint8)
+    letters[:, 0] = ord(" ")
+    return letters.tobytes().decode()
+
+
+def test_words_that_turn_up_late_are_still_remembered(monkeypatch):
+    encoder, late, n_bytes = Encoder(read_tokenizer()), made_up_words(1, 1000), []
+    encoder.encode(pa.array([made_up_words(0, 540_000)]))
+    encoder.encode(pa.array([late]))
+
+    def counting(words, encode=encoder._encode_words):
+        n_bytes.extend(map(len, words.to_pylist()))
+        return encode(words)
+
+    monkeypatch.setattr(encoder, "_encode_words", counting)
+    assert encoder.encode(pa.array([late])) == plain_ids([late], end=())
+    assert sum(n_bytes) < 0.02 * len(late)
+
+
+def test_displaced_and_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", {16: 4, 64: 2})
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 6000)
+    monkeypatch.setattr(tokenizing, "_CHUNKS_AT_ONCE", 7)
+    encoder = Encoder(read_tokenizer())
+    for n_words in (3, 3, 10, 10, 10, 10, 60, 3):
+        texts = [made_up_words(0, n_words, length) for length in (2, 15, 16, 17, 63, 64, 65)]
+        assert encoder.encode(pa.array(texts)) == plain_ids(texts, end=())
+
+
 def test_the_job_covers_every_token_once_with_little_padding(spark, sample_dir):
     result = jobs.packed_pieces(spark, sample_dir)
     assert "Exchange" not in plan_of(result)
