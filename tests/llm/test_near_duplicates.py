@@ -73,7 +73,17 @@ def test_no_link_is_lost_in_a_crowded_family(spark):
         texts.append(edited(draw.choice(texts), n, draw.randint(1, 4)))
     rows = list(enumerate(texts + [f"{prose(0, 60)} {prose(n, 60)}" for n in range(1, 600, 2)]))
     expected = brute_force(rows)
-    assert 5 < len({class_id for doc_id, class_id, _ in expected if doc_id < 150}) < 140
+    assert {class_id for doc_id, class_id, _ in expected if doc_id < 150} == {0, 108, 112}
+    assert classes_of(spark, rows, Similarity(n_bands=8, band_size=1), 10_000) == expected
+
+
+def test_no_link_is_lost_in_a_family_that_falls_into_many_classes(spark):
+    draw, texts = random.Random(0), [prose(0, 200)]
+    for n in range(1, 150):
+        texts.append(edited(draw.choice(texts), n, draw.randint(1, 7)))
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 5 < len({class_id for _, class_id, _ in expected}) < 140
     assert classes_of(spark, rows, Similarity(n_bands=8, band_size=1), 10_000) == expected
 
 
