@@ -19,6 +19,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """A hash of each unsigned 64-bit number, by the last step of the SplitMix64 generator."""
     numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

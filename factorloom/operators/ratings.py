@@ -95,11 +95,14 @@ def index_entities(ratings: DataFrame) -> DataFrame:
     return indexed.withColumn("dense_index", F.col("dense_index") - 1)
 
 
-def split_sizes(ratings: DataFrame, splits: Sequence[Split]) -> DataFrame:
+def split_sizes(
+    ratings: DataFrame, splits: Sequence[Split], busy_above: int | None = None
+) -> DataFrame:
     """Size any number of splits in one pass; ``split`` is the position in ``splits``.
 
     ``n_users`` and ``n_items`` count the training set's ids, ``busiest`` is the most training rows
     that any one of them has, and ``train_mean`` is the mean training rating, or 0 without any.
+    With ``busy_above``, ``busy`` lists side, id and training rows of the ids that have more.
     """
     per_entity, overall = [], []
     for k, split in enumerate(splits):
@@ -109,6 +112,8 @@ def split_sizes(ratings: DataFrame, splits: Sequence[Split]) -> DataFrame:
             f"count_if({test}) AS test_{k}",
             f"sum(if({train}, rating, 0)) AS sum_{k}",
         ]
+        busy = f"collect_list(struct(side, entity_id, train_{k} AS n_train)) "
+        busy += f"FILTER (WHERE train_{k} > {busy_above}) AS busy,"
         overall.append(
             f"""struct(
                 {k} AS split,
@@ -117,6 +122,7 @@ def split_sizes(ratings: DataFrame, splits: Sequence[Split]) -> DataFrame:
                 count_if(side = 'user' AND train_{k} > 0) AS n_users,
                 count_if(side = 'item' AND train_{k} > 0) AS n_items,
                 coalesce(max(train_{k}), 0) AS busiest,
+                {"" if busy_above is None else busy}
                 coalesce(try_divide(sum(sum_{k}), sum(train_{k})), 0) AS train_mean
             )"""
         )

@@ -6,27 +6,17 @@ import json
 import time
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from factorloom.functions.arrays import to_matrix
+from factorloom.functions.arrays import release_memory, to_matrix
 from factorloom.operators.ratings import Split
-from factorloom.training import packs
+from factorloom.training import lists, packs
+from factorloom.training.lists import CELL
 from factorloom.training.rules import Batch, Notes, Sweep, learn
 
-# One rating in a list. ``partner`` is a position among the shelf's partners.
-CELL = np.dtype([("partner", "<i4"), ("fold", "i1"), ("rating", "<f8")])
-# The id whose list it is. ``folds`` has a bit for each fold that occurs among its ``size`` cells.
-OWNER = np.dtype([("id", "<i8"), ("folds", "<i8"), ("size", "<i8")])
-# A shelf is a part of a block's lists that a task works on at once. Its NumPy arrays are kept as
-# bytes, which reach a task without being converted number by number. ``partners`` are ascending
-# ids. Spread ids have shelves of their own, and only those have ``weights``: the number of equal
-# ratings that each cell stands for.
-_ARRAYS = {"owners": OWNER, "partners": "<i8", "cells": CELL, "weights": "<f8"}
-SHELVES = pa.schema({"shelf": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())})
-OCCURRENCES = "block int, entity_id long, own boolean, folds long"
 NOTE = "label int, rule int, name string, values array<double>, noted_at double"
 # Small enough that a batch's vectors stay in the processor's cache.
 CELLS_PER_BATCH = 16384
@@ -36,37 +26,6 @@ def fold_mask(folds: Sequence[int]) -> int:
     return sum(1 << fold for fold in set(folds))
 
 
-def gather_lists(rows: pa.Table) -> pa.Table:
-    """A shelf's ratings as one list per id, sorted so that no result depends on their arrival."""
-    order = [(name, "ascending") for name in ("entity_id", "partner_id", "fold", "rating")]
-    rows = rows.combine_chunks().sort_by(order)
-    column = {name: rows[name].to_numpy() for name in rows.column_names}
-    ids, starts, sizes = np.unique(column["entity_id"], return_index=True, return_counts=True)
-    owners, cells = np.empty(len(ids), OWNER), np.empty(len(rows), CELL)
-    owners["id"], owners["size"] = ids, sizes
-    owners["folds"] = np.bitwise_or.reduceat(np.int64(1) << column["fold"], starts)
-    partners, cells["partner"] = np.unique(column["partner_id"], return_inverse=True)
-    cells["fold"], cells["rating"] = column["fold"], column["rating"]
-    weights = np.asarray(rows["weight"].drop_null() if "weight" in column else [], float)
-    arrays = ([array.tobytes()] for array in (owners, partners, cells, weights))
-    return pa.table([column["shelf"][:1].copy(), *arrays], schema=SHELVES)
-
-
-def occurrences(shelves: pa.Table) -> pa.Table:
-    """A row for each of a block's ``own`` lists, and one for each partner in any of them."""
-    owners = np.concatenate(_arrays(shelves, "owners"))
-    partners = np.sort(np.concatenate(_arrays(shelves, "partners")))
-    ids = np.concatenate([owners["id"], partners[:1], partners[1:][partners[1:] != partners[:-1]]])
-    return pa.table(
-        {
-            "block": pa.repeat(shelves["block"][0], len(ids)),
-            "entity_id": ids,
-            "own": np.arange(len(ids)) < len(owners),
-            "folds": np.pad(owners["folds"], (0, len(ids) - len(owners))),
-        }
-    )
-
-
 def sweep_block(shelves: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
     """The new vectors of a block's ids, given ``parcels`` of their own and their partners' vectors.
 
@@ -76,11 +35,15 @@ def sweep_block(shelves: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
     received, is_own = packs.opened(parcels["pack"]), parcels["own"].to_numpy()
     if not is_own.any() or (len(shelves) and is_own.all()):
         raise _MissingOrDoubled
+    release_memory()
     update = _Update(list(compress(received, is_own)), sweep)
     if len(shelves):
-        partners = _Partners(list(compress(received, ~is_own)), sweep)
-        for arrays in zip(*(_arrays(shelves, name) for name in _ARRAYS)):
-            _Shelf(*arrays, update, partners).teach(sweep)
+        partners = _Partners(lists.partner_ids(shelves), list(compress(received, ~is_own)), sweep)
+        for split, indexes in sweep.by_split().items():
+            partners.select(split, indexes)
+            for shelf in lists.read(shelves):
+                _Shelf(shelf, update, partners).teach(split)
+        del partners
     return update.result(parcels)
 
 
@@ -99,8 +62,11 @@ def join_pieces(rows: pa.Table, sweep: Sweep) -> pa.Table:
     return update.result(rows)
 
 
-def _arrays(shelves: pa.Table, name: str) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), _ARRAYS[name]) for value in shelves[name]]
+def _is_among(folds: np.ndarray, wanted: Sequence[int]) -> np.ndarray:
+    found = np.zeros(len(folds), bool)
+    for fold in wanted:
+        found |= folds == fold
+    return found
 
 
 def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -118,52 +84,54 @@ class _MissingOrDoubled(ValueError):
 
 
 class _Partners:
-    """The other side's vectors that a block has received, as one matrix per active model."""
+    """The other side's vectors that a block has received, in the order of its ``ids``.
 
-    def __init__(self, parcels: Sequence[pa.RecordBatch], sweep: Sweep):
-        ids = np.concatenate([parcel["entity_id"] for parcel in parcels])
-        self.rows = np.argsort(ids)
-        self.ids = ids[self.rows]
-        self.folds = np.concatenate([parcel["folds"] for parcel in parcels])[self.rows]
-        active = Sweep([sweep.rules[index] for index in sweep.active()])
-        models = zip(*(active.per_rule(to_matrix(parcel["factors"])) for parcel in parcels))
-        self.vectors = dict(zip(sweep.active(), map(np.concatenate, models)))
+    Only the models of one split are unpacked at a time, as one matrix each.
+    """
+
+    def __init__(self, ids: np.ndarray, parcels: Sequence[pa.RecordBatch], sweep: Sweep):
+        self.ids, self._parcels, self._sweep = ids, parcels, sweep
+        self._rows = [_positions(ids, parcel["entity_id"].to_numpy()) for parcel in parcels]
+        self._folds = np.zeros(len(ids), np.int64)
+        for rows, parcel in zip(self._rows, parcels):
+            self._folds[rows] = parcel["folds"].to_numpy()
+        if sum(map(len, parcels)) != len(ids) or not self._folds.all():
+            raise _MissingOrDoubled
+
+    def select(self, split: Split, indexes: Sequence[int]) -> None:
+        """Provide ``is_trained`` for ``split``, and the ``vectors`` of the rules ``indexes``."""
+        rules, active = self._sweep.rules, self._sweep.active()
+        ends = dict(zip(active, np.cumsum([rules[index].width for index in active])))
+        self.is_trained, self.vectors = self._folds & fold_mask(split.train) != 0, {}
+        for index in indexes:
+            self.vectors[index] = np.empty((len(self.ids), rules[index].width))
+        for rows, parcel in zip(self._rows, self._parcels):
+            factors = to_matrix(parcel["factors"])
+            for index, vectors in self.vectors.items():
+                vectors[rows] = factors[:, ends[index] - rules[index].width : ends[index]]
 
 
 class _Shelf:
     """A shelf's ratings as flat arrays, with the row of each owner's and each partner's vector."""
 
-    def __init__(
-        self,
-        owners: np.ndarray,
-        partner_ids: np.ndarray,
-        cells: np.ndarray,
-        weights: np.ndarray,
-        update: _Update,
-        partners: _Partners,
-    ):
-        self._update, self._vectors = update, partners.vectors
-        self._ids, self._sizes, self._partner_ids = owners["id"], owners["size"], partner_ids
-        self._rows, found = _positions(update.ids, self._ids), _positions(partners.ids, partner_ids)
-        self._partner_rows, self._partner_folds = partners.rows[found], partners.folds[found]
-        self._partners, self._ratings = cells["partner"].astype(np.intp), cells["rating"].copy()
-        self._folds, self._is_spread = np.int64(1) << cells["fold"], len(weights) > 0
-        self._weights = weights if self._is_spread else 1.0
-
-    def teach(self, sweep: Sweep) -> None:
-        """Let every model learn from these ratings. Models of one split share its batches."""
-        update = self._update
-        if self._is_spread:
+    def __init__(self, shelf: lists.Shelf, update: _Update, partners: _Partners):
+        self._shelf, self._update, self._partners = shelf, update, partners
+        self._ids, self._sizes = shelf.owners["id"], shelf.owners["size"]
+        self._rows = _positions(update.ids, self._ids)
+        self._partner_rows, self._folds = (shelf.cells[name].copy() for name in CELL.names)
+
+    def teach(self, split: Split) -> None:
+        """Let the models of ``split`` learn from these ratings, in batches that they share."""
+        update, partners = self._update, self._partners
+        if len(self._shelf.weights):
             update.spread.update(self._rows.tolist())
-        for split, indexes in sweep.by_split().items():
-            for lists, whole, partners, *figures in self._batches(split):
-                rows, partner_rows = self._rows[lists], self._partner_rows.take(partners)
-                figures += self._partner_ids.take(partners), {}
-                for index in indexes:
-                    own, old = update.vectors[index][rows], self._vectors[index]
-                    vectors = own, old.take(partner_rows, axis=0)
-                    batch = Batch(update.side, self._ids[lists], *vectors, *figures)
-                    update.learn(index, rows, batch, whole)
+        for chosen, whole, partner_rows, *figures in self._batches(split):
+            rows = self._rows[chosen]
+            figures += partners.ids.take(partner_rows), {}
+            for index, old in partners.vectors.items():
+                vectors = update.vectors[index][rows], old.take(partner_rows, axis=0)
+                batch = Batch(update.side, self._ids[chosen], *vectors, *figures)
+                update.learn(index, rows, batch, whole)
 
     def _batches(self, split: Split) -> Iterator[tuple]:
         """A split's cells as padded rectangles, each for lists of similar length.
@@ -171,31 +139,33 @@ class _Shelf:
         A rectangle is its lists, whether it has all their ids' ratings, and then its partners,
         ratings, and training and test weights. A long list is cut into several.
         """
-        trained = fold_mask(split.train)
-        trains = self._folds & trained != 0
+        _, _, levels, marks, weights = self._shelf
+        trains = _is_among(self._folds, split.train)
         tests = np.zeros_like(trains)
         if self._update.side == "user" and split.test:
-            known = np.repeat(self._update.folds[self._rows] & trained != 0, self._sizes)
-            known &= (self._partner_folds & trained != 0).take(self._partners)
-            tests = known & (self._folds & fold_mask(split.test) != 0)
-        used, weights = np.flatnonzero(trains | tests), [x * self._weights for x in (trains, tests)]
+            is_trained = self._update.folds[self._rows] & fold_mask(split.train) != 0
+            tests = _is_among(self._folds, split.test) & np.repeat(is_trained, self._sizes)
+            tests &= self._partners.is_trained.take(self._partner_rows)
+        used = np.flatnonzero(trains | tests)
         ends = np.searchsorted(used, np.cumsum(self._sizes))
         sizes = np.diff(ends, prepend=0)
-        for lists in self._similar_lists(sizes):
-            longest = sizes[lists[-1]]
-            whole = longest <= CELLS_PER_BATCH and not self._is_spread
+        for chosen in self._similar_lists(sizes):
+            longest = sizes[chosen[-1]]
+            whole = longest <= CELLS_PER_BATCH and not len(weights)
             for first in range(0, longest, CELLS_PER_BATCH):
                 offsets = np.arange(first, min(first + CELLS_PER_BATCH, longest))
-                real = offsets < sizes[lists, None]
-                at = used.take((ends[lists] - sizes[lists])[:, None] + offsets * real)
-                train, test = (weight.take(at) * real for weight in weights)
-                yield lists, whole, self._partners.take(at), self._ratings.take(at), train, test
+                real = offsets < sizes[chosen, None]
+                at = used.take((ends[chosen] - sizes[chosen])[:, None] + offsets * real)
+                weight = weights.take(at) if len(weights) else 1.0
+                train, test = ((counts.take(at) & real) * weight for counts in (trains, tests))
+                ratings = levels.take(marks.take(at))
+                yield chosen, whole, self._partner_rows.take(at), ratings, train, test
 
     @staticmethod
     def _similar_lists(sizes: np.ndarray) -> list[np.ndarray]:
-        lists = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
-        group = np.cumsum(sizes[lists]) // CELLS_PER_BATCH + np.floor(np.log2(sizes[lists]))
-        return np.split(lists, np.flatnonzero(np.diff(group)) + 1) if len(lists) else []
+        order = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+        group = np.cumsum(sizes[order]) // CELLS_PER_BATCH + np.floor(np.log2(sizes[order]))
+        return np.split(order, np.flatnonzero(np.diff(group)) + 1) if len(order) else []
 
 
 class _Update:
@@ -205,9 +175,13 @@ class _Update:
     """
 
     def __init__(self, own: Sequence[pa.RecordBatch], sweep: Sweep):
-        self._rows, self._sweep = pa.concat_batches(own).sort_by("entity_id"), sweep
-        self._factors = to_matrix(self._rows["factors"]).copy()
-        self._rows = packs.with_factors(self._rows, self._factors)
+        rows = pa.concat_batches([pack.drop_columns("factors") for pack in own])
+        order = np.argsort(rows["entity_id"].to_numpy(), kind="stable")
+        self._rows, self._sweep = rows.take(order), sweep
+        self._factors = np.empty((len(rows), to_matrix(own[0]["factors"]).shape[1]))
+        places = np.split(np.argsort(order, kind="stable"), np.cumsum([len(pack) for pack in own]))
+        for pack, at in zip(own, places):
+            self._factors[at] = to_matrix(pack["factors"])
         self._notes: dict[tuple[int, str], float | np.ndarray] = defaultdict(float)
         self._sums: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
         self.ids, self.folds = (self._rows[name].to_numpy() for name in ("entity_id", "folds"))
@@ -237,7 +211,8 @@ class _Update:
                     self._accept(index, [row], *rules[index].update(self.side, old, sums[None]))
 
         rows = packs.with_factors(self._rows, self._factors)
-        parts = packs.cut(rows.take(np.delete(np.arange(len(rows)), spread)) if spread else rows)
+        between = pairwise([-1, *spread, len(rows)])
+        parts = [part for last, end in between for part in packs.cut(rows[last + 1 : end])]
         for row in spread:
             sums = [[self._sums[row].get(index, []) for index in range(len(rules))]]
             sums = pa.array(sums, pa.list_(pa.list_(pa.float64())))
@@ -250,7 +225,7 @@ class _Update:
             notes.append(json.dumps({**stamp, "rule": rule, "name": name, "values": values}))
         columns = {
             "home": [part["home"][0].as_py() for part in parts],
-            "pack": [packs.to_bytes(part) for part in parts],
+            "pack": pa.chunked_array([packs.as_value(packs.to_bytes(part)) for part in parts]),
             "notes": ["\n".join(notes)] + [""] * (len(parts) - 1),
             "is_piece": ["sums" in part.column_names for part in parts],
         }

@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.model import ENTITY, ITEM, SIDES, USER, Model, by_side, per_side
+from factorloom.model import ENTITY, ITEM, SIDES, USER, Model
 from factorloom.operators.gradients import with_draws
-from factorloom.operators.ratings import Split, entity_counts, in_folds, split_sizes
+from factorloom.operators.ratings import Split, in_folds, split_sizes
 from factorloom.operators.scoring import matched
 from factorloom.session import using
 from factorloom.sources.storage import Scratch, materialize
-from factorloom.training import blocks, packs
+from factorloom.training import blocks, lists, packs
 from factorloom.training.rules import Notes, Sweep
 
 # The folds that an id is rated in are the bits of one signed 64-bit number.
@@ -42,8 +42,6 @@ SHARED_WIDTH = 64
 LONGEST_CHAIN = 13
 # A task's working arrays are as long as one shelf, however large its block is.
 CELLS_PER_SHELF = 2**18
-# Few enough that a task sorts their ratings without spilling.
-SHELVES_PER_TASK = 8
 # Users' blocks are numbered from 0 up and items' blocks from -1 down.
 BLOCKS_OF = {USER: "block >= 0", ITEM: "block < 0"}
 
@@ -58,6 +56,7 @@ SWEEPING = {**WRITING, "spark.sql.parquet.columnarReaderBatchSize": "16"}
 # Single ratings make small Arrow batches anyway, and measuring a batch after every row is slow.
 ARRANGING = {**WRITING, "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
+BUNDLE_SCHEMA = from_arrow_schema(lists.BUNDLES)
 PACK_SCHEMA = from_arrow_schema(packs.PACKS)
 PARCEL_SCHEMA = from_arrow_schema(packs.PARCELS)
 EVERYTHING = Split(train=(0,))
@@ -133,24 +132,20 @@ class RatingMatrix:
         )
         spark = ratings.sparkSession
         self._scratch, self._limits = Scratch(spark), Limits.of(ratings)
-        self.spread_sides: set[str] = set()
         self._last_swept: DataFrame | None = None
         with using(spark, ARRANGING):
             if known_to:
                 ratings = self._scratch.save(matched(ratings, known_to))
             distinct = list(dict.fromkeys([used, *splits]))
-            self.sizes: dict[Split, Row] = {
-                distinct[row.split]: row for row in split_sizes(ratings, distinct).collect()
-            }
+            sizes = split_sizes(ratings, distinct, self._limits.min_ratings_to_spread).collect()
+            self.sizes: dict[Split, Row] = {distinct[row.split]: row for row in sizes}
             self._choose_layout(ratings, self.sizes[used], max(widths), sides_per_sweep)
-            if self.sizes[used].busiest > self._spread_above:
-                cells = self._salted_cells(ratings)
-            else:
-                cells = _cells(ratings).selectExpr("*", "false AS spread", "0 AS salt")
-            shelves = self._scratch.save(self._to_shelves(cells), replacing=ratings)
+            pieces = self._pieces(self.sizes[used].busy)
+            self.spread_sides = set(pieces)
+            shelves = self._scratch.save(self._to_shelves(ratings, pieces), replacing=ratings)
         with using(spark, SWEEPING):
-            lists = self._partitioned(shelves, "block")
-            self.lists = lists.sortWithinPartitions("block", "shelf").persist()
+            shelves = self._partitioned(shelves, "block")
+            self.lists = shelves.sortWithinPartitions("block", "shelf").persist()
             # Only a filled cache tells Spark its partitioning, which spares the sweeps a shuffle.
             self.lists.select("block").write.format("noop").mode("append").save()
 
@@ -169,8 +164,8 @@ class RatingMatrix:
 
         Between sweeps a vector stays in its ``home``, a block that holds its own list.
         """
-        by_block = self.lists.select("block", "owners", "partners").groupBy("block")
-        occurrences = by_block.applyInArrow(blocks.occurrences, blocks.OCCURRENCES).selectExpr(
+        by_block = self.lists.select("block", "shelf", "owners", "partners").groupBy("block")
+        occurrences = by_block.applyInArrow(lists.occurrences, lists.OCCURRENCES).selectExpr(
             "*", f"if(own = ({BLOCKS_OF[USER]}), 'user', 'item') AS side"
         )
         entities = occurrences.repartition(self._n_partitions, *ENTITY).groupBy(*ENTITY)
@@ -275,48 +270,32 @@ class RatingMatrix:
         width = sum(rule.width for rule in sweep.rules)
         return 8 * (width + 1) * self._copies_per_side * len(sweep.sides)
 
-    def _salted_cells(self, ratings: DataFrame) -> DataFrame:
-        """Cells whose ``salt`` cuts a busy id into pieces of about an eighth of a block.
-
-        No salt could tell equal ratings apart, so they become one cell with a ``weight``.
-        """
-        pieces = f"least(ceil(8 * n_ratings / {self._block_size}), {self._blocks_per_side})"
-        busy = entity_counts(ratings).where(f"n_ratings > {self._spread_above}")
-        busy = self._scratch.save(busy.selectExpr(*ENTITY, f"{pieces} AS pieces"))
-        self.spread_sides = {row.side for row in busy.select("side").distinct().collect()}
-        hot, plain = (_cells(ratings).join(busy, ENTITY, how) for how in ("inner", "left_anti"))
-        hot = hot.groupBy(F.struct(*hot.columns).alias("cell")).agg(F.count("*").alias("weight"))
-        salt = "pmod(xxhash64(cell.partner_id, cell.rating), cell.pieces) AS salt"
-        hot = hot.selectExpr("cell.*", "weight", "true AS spread", salt).drop("pieces")
-        plain = plain.selectExpr("*", "bigint(NULL) weight", "false spread", "0L salt")
-        return hot.unionByName(plain)
-
-    def _to_shelves(self, cells: DataFrame) -> DataFrame:
-        """A row per shelf. The pieces of a salted id go to consecutive blocks.
-
-        Shelves are numbered block by block, and then once more for those of the spread ids.
-        """
-        count, per_block = self._blocks_per_side, math.ceil(self._block_size / CELLS_PER_SHELF)
-        n_shelves = 2 * count * per_block
-        index = f"(pmod(xxhash64(entity_id), {count}) + salt) % {count}"
-        block = f"if(side = 'user', {index}, -1 - {index})"
-        within = f"pmod(hash(if(spread, partner_id, entity_id)), {per_block})"
-        shelf = f"int(({block} + {count}) * {per_block} + {within} + if(spread, {n_shelves}, 0))"
-        placed = cells.selectExpr("*", f"{shelf} AS shelf").drop("side", "salt", "spread")
-        n_tasks = max(self._n_partitions, n_shelves // SHELVES_PER_TASK)
-        by_shelf = placed.repartitionById(n_tasks, "shelf").groupBy("shelf")
-        shelves = by_shelf.applyInArrow(blocks.gather_lists, from_arrow_schema(blocks.SHELVES))
-        return shelves.selectExpr(f"int(shelf % {n_shelves} div {per_block} - {count}) block", "*")
+    def _pieces(self, busy: Sequence[Row]) -> dict[str, dict[int, int]]:
+        """By side and id, into how many pieces of about an eighth of a block a busy id is cut."""
+        pieces: dict[str, dict[int, int]] = {}
+        for side, entity_id, n_ratings in busy:
+            if n_ratings > self._spread_above:
+                count = min(math.ceil(8 * n_ratings / self._block_size), self._blocks_per_side)
+                pieces.setdefault(side, {})[entity_id] = count
+        return pieces
+
+    def _to_shelves(self, ratings: DataFrame, pieces: dict[str, dict[int, int]]) -> DataFrame:
+        """A row per shelf, built by one task per block."""
+        per_block = math.ceil(self._block_size / CELLS_PER_SHELF)
+        layout = lists.Layout(self._blocks_per_side, per_block, pieces)
+        bundles = ratings.mapInArrow(lambda batches: lists.deal(batches, layout), BUNDLE_SCHEMA)
+        by_block = bundles.repartitionById(2 * self._blocks_per_side, "block").groupBy("block")
+        return by_block.applyInArrow(lists.shelve, from_arrow_schema(lists.SHELVES))
 
     def _sweep_once(self, vectors: DataFrame, sweep: Sweep) -> DataFrame:
         vectors = vectors.select(["pack", "notes"] if "pack" in vectors.columns else packs.COLUMNS)
         parcels = vectors.mapInArrow(lambda batches: packs.post(batches, sweep), PARCEL_SCHEMA)
-        lists = self.lists
+        shelves = self.lists
         if len(sweep.sides) < len(SIDES):
-            lists = lists.where(BLOCKS_OF[sweep.sides[0]])
+            shelves = shelves.where(BLOCKS_OF[sweep.sides[0]])
         # Renaming the columns tells this use of the lists apart from earlier ones in ``vectors``.
         return (
-            lists.toDF(*self.lists.columns)
+            shelves.toDF(*self.lists.columns)
             .groupBy("block")
             .cogroup(self._partitioned(parcels, "block").groupBy("block"))
             .applyInArrow(lambda own, sent: blocks.sweep_block(own, sent, sweep), PACK_SCHEMA)
@@ -332,9 +311,3 @@ class RatingMatrix:
     def _partitioned(self, rows: DataFrame, block: str) -> DataFrame:
         """Deal the blocks to the partitions in turn; hashing them would leave some idle."""
         return rows.repartitionById(self._n_partitions, block)
-
-
-def _cells(ratings: DataFrame, *columns: str) -> DataFrame:
-    """Each rating twice: as a cell of its user's list and as a cell of its item's list."""
-    partner = per_side("item_id", "user_id").alias("partner_id")
-    return by_side(ratings, partner, "rating", "fold", *columns)

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from factorloom.functions.arrays import to_lists, to_matrix
+from factorloom.functions.arrays import release_memory, to_lists, to_matrix
 from factorloom.model import ITEM, USER
 from factorloom.training.rules import Sweep
 
@@ -31,21 +31,28 @@ UNPACKED = "entity_id long, home int, folds long, factors array<double>"
 PACK_BYTES = 2**20
 
 
-def to_bytes(pack: pa.RecordBatch) -> bytes:
+def to_bytes(pack: pa.RecordBatch, **options) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, pack.schema) as writer:
+    with pa.ipc.new_stream(sink, pack.schema, options=pa.ipc.IpcWriteOptions(**options)) as writer:
         writer.write_batch(pack)
     return sink.getvalue().to_pybytes()
 
 
-def opened(column: pa.Array | pa.ChunkedArray) -> list[pa.RecordBatch]:
+def as_value(content: bytes) -> pa.Array:
+    """A column of one value, without copying it."""
+    ends = pa.py_buffer(np.array([0, len(content)], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, ends, pa.py_buffer(content)])
+
+
+def opened(column: Iterable[pa.BinaryScalar]) -> list[pa.RecordBatch]:
     """The packs in a column, without copying them."""
     return [pa.ipc.open_stream(value.as_buffer()).read_next_batch() for value in column]
 
 
 def with_factors(rows: pa.RecordBatch, factors: np.ndarray) -> pa.RecordBatch:
     column = pa.FixedSizeListArray.from_arrays(factors.ravel(), factors.shape[1])
-    return rows.drop_columns("factors").append_column("factors", column)
+    others = [name for name in rows.column_names if name != "factors"]
+    return rows.select(others).append_column("factors", column)
 
 
 def cut(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
@@ -72,8 +79,7 @@ def post(batches: Iterable[pa.RecordBatch], sweep: Sweep) -> Iterator[pa.RecordB
             rows = pa.record_batch(batch.columns, names=COLUMNS)
             for pack in cut(with_factors(rows, to_matrix(rows["factors"]))):
                 yield _parcels(pack, "", sweep)
-    # Workers outlive their tasks, and would otherwise hold on to their peak of memory.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _parcels(pack: pa.RecordBatch, notes: str, sweep: Sweep) -> pa.RecordBatch:
