@@ -1,6 +1,6 @@
 """Predictions, residuals and losses of a model.
 
-Vector tables grow with the data, so no join here carries a broadcast hint. Spark broadcasts a
+Vector tables grow with the data, so no join with one carries a broadcast hint. Spark broadcasts a
 table only while it is under the session's size threshold; beyond that it shuffles, and adaptive
 execution splits the partitions of busy users and items.
 """
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import root_mean, sum_or_zero
 from factorloom.functions.vectors import dot
-from factorloom.model import SIDES, USER, Model, Penalty, Side, per_side
-from factorloom.sources.storage import small_table
+from factorloom.model import ENTITY, SIDES, USER, Model, Penalty, Side, by_side, per_side
+from factorloom.operators.ratings import has_both_ids
+from factorloom.sources.storage import Scratch, small_table
+
+MAX_BROADCAST_IDS = 2**20
 
 
 def attach_vectors(
@@ -40,6 +43,24 @@ def matched(rows: DataFrame, model: Model) -> DataFrame:
     return rows
 
 
+def matched_for_reuse(rows: DataFrame, model: Model, scratch: Scratch) -> DataFrame:
+    """``matched`` rows that are cheap to read many times, for as long as ``scratch`` is open.
+
+    A model usually lacks few ids, and striking those out neither shuffles nor saves the rows.
+    """
+    rows = rows.where(has_both_ids())
+    rated = by_side(rows).distinct()
+    known = model.stacked().select(*ENTITY, F.lit(True).alias("known"))
+    # Spark would move an anti join below the ``distinct``, and shuffle every row for it.
+    unknown = scratch.save(rated.join(known, ENTITY, "left").where("known IS NULL"))
+    if unknown.count() > MAX_BROADCAST_IDS:
+        return scratch.save(matched(rows, model), replacing=unknown)
+    for side in SIDES:
+        ids = unknown.where(f"side = '{side.name}'").selectExpr("entity_id AS _unknown")
+        rows = rows.join(F.broadcast(ids), F.col(side.key) == F.col("_unknown"), "left_anti")
+    return rows
+
+
 def predict(pairs: DataFrame, model: Model, how: str = "inner", first: Side = USER) -> DataFrame:
     """Add both vectors and their inner product, ``prediction``."""
     joined = attach_vectors(pairs, model, how, first)

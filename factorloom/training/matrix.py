@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from factorloom.model import ENTITY, ITEM, SIDES, USER, Model
 from factorloom.operators.gradients import with_draws
 from factorloom.operators.ratings import Split, in_folds, split_sizes
-from factorloom.operators.scoring import matched
+from factorloom.operators.scoring import matched_for_reuse
 from factorloom.session import using
 from factorloom.sources.storage import Scratch, materialize
 from factorloom.training import blocks, lists, packs
@@ -135,7 +135,7 @@ class RatingMatrix:
         self._last_swept: DataFrame | None = None
         with using(spark, ARRANGING):
             if known_to:
-                ratings = self._scratch.save(matched(ratings, known_to))
+                ratings = matched_for_reuse(ratings, known_to, self._scratch)
             distinct = list(dict.fromkeys([used, *splits]))
             sizes = split_sizes(ratings, distinct, self._limits.min_ratings_to_spread).collect()
             self.sizes: dict[Split, Row] = {distinct[row.split]: row for row in sizes}
