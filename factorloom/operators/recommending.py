@@ -5,15 +5,21 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from factorloom.functions.closest import REASONS, closest_liked
 from factorloom.functions.numbers import power_of_two_band
-from factorloom.functions.vectors import dot, norm
+from factorloom.functions.vectors import norm
 from factorloom.model import PAIR, USER, Model, Side
 from factorloom.operators.nearest import best_matches
 from factorloom.operators.ordered import numbered
 from factorloom.operators.ratings import Split, has_both_ids, in_folds, usable
 from factorloom.operators.scoring import matched, predict
-from factorloom.sources.storage import materialize
+from factorloom.sources.storage import Scratch, materialize
+
+# A task holds about this many offered and liked pairs, and at most as many vectors.
+PAIRS_PER_BLOCK = 2**19
+REASON_SCHEMA = from_arrow_schema(REASONS)
 
 
 def recommend(
@@ -33,20 +39,50 @@ def explain(offers: DataFrame, liked: DataFrame, model: Model) -> DataFrame:
     """For each offered pair, the user's ``liked`` item with the most similar vector, by cosine.
 
     Ties go to the lower id. Zero vectors have no direction, and an offer without a reason gets
-    nulls. Each liked item is compared only with its user's few offers.
+    nulls. Each liked item is compared only with its user's few offers. Users are dealt into blocks
+    of bounded size, and an item's vector goes once to each block that needs it.
     """
     lengths = model.items.withColumn("length", norm("v")).where("length > 0")
-    units = materialize(lengths.selectExpr("item_id", "transform(v, x -> x / length) AS unit"))
-    reasons = liked.select(*PAIR).distinct().join(units, "item_id")
-    reasons = reasons.selectExpr("user_id", "item_id AS reason", "unit AS reason_unit")
-    compared = reasons.join(offers.select(*PAIR).join(units, "item_id"), "user_id")
-    closest = F.min(F.struct((-dot("unit", "reason_unit", model.rank)).alias("cost"), "reason"))
-    # Grouping on the join's own key would stop Spark from splitting a busy user, hence the struct.
-    best = compared.groupBy(F.struct(*PAIR).alias("pair")).agg(closest.alias("best"))
-    best = best.selectExpr("pair.*", "best.reason because_item_id", "0D - best.cost similarity")
+    unit = f"transform(slice(v, 1, {model.rank}), x -> x / length) AS unit"
+    with Scratch(offers.sparkSession) as scratch:
+        pairs, n_blocks = _in_blocks(offers, liked, scratch)
+        needed = pairs.select("block", "item_id").distinct()
+        units = needed.join(lengths.selectExpr("item_id", unit), "item_id")
+        # Renaming the columns tells the two sides apart although both come from ``pairs``.
+        left, right = (
+            rows.toDF(*rows.columns).repartitionById(n_blocks, "block").groupBy("block")
+            for rows in (pairs, units)
+        )
+        found = materialize(left.cogroup(right).applyInArrow(closest_liked, REASON_SCHEMA))
+    best = found.groupBy(*PAIR).agg(F.min(F.struct("cost", "reason")).alias("best"))
+    best = best.selectExpr(*PAIR, "best.reason because_item_id", "0D - best.cost similarity")
     return offers.select(*PAIR).join(best, PAIR, "left")
 
 
+def _in_blocks(offers: DataFrame, liked: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """``(block, user_id, item_id, offered)`` rows, and the number of blocks.
+
+    A busy user's liked items are cut into parts for consecutive blocks, and each gets the offers.
+    """
+    offers, liked = (
+        rows.where(has_both_ids()).selectExpr("bigint(user_id)", "bigint(item_id)")
+        for rows in (offers, liked)
+    )
+    liked = scratch.save(liked.distinct())
+    cores = liked.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil((offers.count() + liked.count()) / PAIRS_PER_BLOCK), cores)
+    n_parts = F.expr(f"least(ceil(8 * count(*) / {PAIRS_PER_BLOCK}), {n_blocks}) AS n_parts")
+    # The broadcast holds at most eight users per block.
+    busy = F.broadcast(scratch.save(liked.groupBy("user_id").agg(n_parts).where("n_parts > 1")))
+    offers, liked = (
+        rows.join(busy, "user_id", "left").fillna({"n_parts": 1}) for rows in (offers, liked)
+    )
+    offers = offers.selectExpr(*PAIR, "true AS offered", "explode(sequence(0, n_parts - 1)) part")
+    liked = liked.selectExpr(*PAIR, "false AS offered", "pmod(xxhash64(item_id), n_parts) part")
+    block = f"int((pmod(xxhash64(user_id), {n_blocks}) + part) % {n_blocks}) AS block"
+    return offers.union(liked).selectExpr(block, *PAIR, "offered"), n_blocks
+
+
 def ranking_metrics(
     ratings: DataFrame, model: Model, split: Split, k: int, liked_from: float
 ) -> DataFrame:
