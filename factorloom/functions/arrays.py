@@ -1,5 +1,8 @@
 """Linear algebra on batches of vectors inside tasks, where Spark has no function for it."""
 
+import ctypes
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +26,9 @@ def release_memory() -> None:
     """Hand freed memory back. Workers outlive their tasks, and would hold on to their peak."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+    # NumPy's arrays and the batches that Spark sends lie on the C heap, which Arrow may not trim.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def scrambled(numbers: np.ndarray) -> np.ndarray:

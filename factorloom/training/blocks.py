@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import time
+import weakref
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import compress, pairwise
@@ -234,8 +235,11 @@ class _Update:
         for (rule, name), value in self._notes.items():
             values = np.ravel(value).tolist()
             notes.append(json.dumps({**stamp, "rule": rule, "name": name, "values": values}))
+        homes = np.array([part["home"][0].as_py() for part in parts], np.int32)
+        # What a block has received is still in use now. It is free once the result has been sent.
+        weakref.finalize(homes, release_memory)
         columns = {
-            "home": [part["home"][0].as_py() for part in parts],
+            "home": homes,
             "pack": pa.chunked_array([packs.as_value(packs.to_bytes(part)) for part in parts]),
             "notes": ["\n".join(notes)] + [""] * (len(parts) - 1),
             "is_piece": ["sums" in part.column_names for part in parts],
