@@ -21,6 +21,8 @@ from factorloom.training.rules import Batch, Notes, Sweep, learn
 NOTE = "label int, rule int, name string, values array<double>, noted_at double"
 # Small enough that a batch's vectors stay in the processor's cache.
 CELLS_PER_BATCH = 16384
+# Unpacking all of a block's partners at once is quickest, but holds their vectors a second time.
+UNPACKED_BYTES = 32 * 2**20
 
 
 def fold_mask(folds: Sequence[int]) -> int:
@@ -87,31 +89,54 @@ class _MissingOrDoubled(ValueError):
 
 
 class _Partners:
-    """The other side's vectors that a block has received, in the order of its ``ids``.
+    """The other side's vectors that a block has received. Cells refer to positions in ``ids``.
 
-    Only the models of one split are unpacked at a time, as one matrix each.
+    Only the models of one split are unpacked at a time, as one matrix each, and beyond
+    ``UNPACKED_BYTES`` only for one shelf. A vector's *place* counts the parcels' rows end to end.
     """
 
     def __init__(self, ids: np.ndarray, parcels: Sequence[pa.RecordBatch], sweep: Sweep):
-        self.ids, self._parcels, self._sweep = ids, parcels, sweep
-        self._rows = [_positions(ids, parcel["entity_id"].to_numpy()) for parcel in parcels]
-        self._folds = np.zeros(len(ids), np.int64)
-        for rows, parcel in zip(self._rows, parcels):
-            self._folds[rows] = parcel["folds"].to_numpy()
-        if sum(map(len, parcels)) != len(ids) or not self._folds.all():
+        self.ids, self._sweep = ids, sweep
+        self._factors = [to_matrix(parcel["factors"]) for parcel in parcels]
+        self._starts = np.cumsum([0, *map(len, parcels)])
+        self._folds, self._places = np.zeros(len(ids), np.int64), np.empty(len(ids), np.int32)
+        for parcel, ends in zip(parcels, pairwise(self._starts)):
+            rows = _positions(ids, parcel["entity_id"].to_numpy())
+            self._folds[rows], self._places[rows] = parcel["folds"].to_numpy(), np.arange(*ends)
+        if self._starts[-1] != len(ids) or not self._folds.all():
             raise _MissingOrDoubled
 
     def select(self, split: Split, indexes: Sequence[int]) -> None:
         """Provide ``is_trained`` for ``split``, and the ``vectors`` of the rules ``indexes``."""
         rules, active = self._sweep.rules, self._sweep.active()
-        ends = dict(zip(active, np.cumsum([rules[index].width for index in active])))
-        self.is_trained, self.vectors = self._folds & fold_mask(split.train) != 0, {}
-        for index in indexes:
-            self.vectors[index] = np.empty((len(self.ids), rules[index].width))
-        for rows, parcel in zip(self._rows, self._parcels):
-            factors = to_matrix(parcel["factors"])
-            for index, vectors in self.vectors.items():
-                vectors[rows] = factors[:, ends[index] - rules[index].width : ends[index]]
+        self._ends = dict(zip(active, np.cumsum([rules[index].width for index in active])))
+        self._widths = {index: rules[index].width for index in indexes}
+        self.is_trained, self._all = self._folds & fold_mask(split.train) != 0, {}
+        if 8 * len(self.ids) * sum(self._widths.values()) <= UNPACKED_BYTES:
+            self._all = self._unpack(np.arange(len(self.ids)))
+
+    def vectors(self, wanted: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """A matrix per rule, and the row in it for each of the ``wanted`` positions."""
+        places = self._places.take(wanted)
+        if self._all:
+            return self._all, places
+        is_wanted, rows = np.zeros(len(self.ids), bool), np.empty(len(self.ids), np.int32)
+        is_wanted[places] = True
+        distinct = np.flatnonzero(is_wanted)
+        rows[distinct] = np.arange(len(distinct))
+        return self._unpack(distinct), rows.take(places)
+
+    def _unpack(self, places: np.ndarray) -> dict[int, np.ndarray]:
+        """Each selected rule's vectors at ascending ``places``."""
+        vectors = {index: np.empty((len(places), width)) for index, width in self._widths.items()}
+        parts = pairwise(places.searchsorted(self._starts))
+        for factors, start, (first, end) in zip(self._factors, self._starts, parts):
+            if end - first < len(factors):
+                factors = factors.take(places[first:end] - start, axis=0)
+            for index, width in self._widths.items():
+                last = self._ends[index]
+                vectors[index][first:end] = factors[:, last - width : last]
+        return vectors
 
 
 class _Shelf:
@@ -128,10 +153,11 @@ class _Shelf:
         update, partners = self._update, self._partners
         if len(self._shelf.weights):
             update.spread.update(self._rows.tolist())
-        for chosen, whole, partner_rows, *figures in self._batches(split):
-            rows = self._rows[chosen]
-            figures += partners.ids.take(partner_rows), {}
-            for index, old in partners.vectors.items():
+        models, vector_rows = partners.vectors(self._partner_rows)
+        for chosen, whole, cells, *figures in self._batches(split):
+            rows, partner_rows = self._rows[chosen], vector_rows.take(cells)
+            figures += partners.ids.take(self._partner_rows.take(cells)), {}
+            for index, old in models.items():
                 vectors = update.vectors[index][rows], old.take(partner_rows, axis=0)
                 batch = Batch(update.side, self._ids[chosen], *vectors, *figures)
                 update.learn(index, rows, batch, whole)
@@ -139,7 +165,7 @@ class _Shelf:
     def _batches(self, split: Split) -> Iterator[tuple]:
         """A split's cells as padded rectangles, each for lists of similar length.
 
-        A rectangle is its lists, whether it has all their ids' ratings, and then its partners,
+        A rectangle is its lists, whether it has all their ids' ratings, and then its cells,
         ratings, and training and test weights. A long list is cut into several.
         """
         _, _, levels, marks, weights = self._shelf
@@ -162,7 +188,7 @@ class _Shelf:
                 weight = weights.take(at) if len(weights) else 1.0
                 train, test = ((counts.take(at) & real) * weight for counts in (trains, tests))
                 ratings = levels.take(marks.take(at))
-                yield chosen, whole, self._partner_rows.take(at), ratings, train, test
+                yield chosen, whole, at, ratings, train, test
 
     @staticmethod
     def _similar_lists(sizes: np.ndarray) -> list[np.ndarray]:

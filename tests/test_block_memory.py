@@ -2,13 +2,14 @@
 
 import mmap
 import platform
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from factorloom.functions.arrays import release_memory, to_lists
+from factorloom.functions.arrays import release_memory, to_lists, to_matrix
 from factorloom.model import USER, Penalty
 from factorloom.training import blocks, lists, packs
 from factorloom.training.descent import GradientStep
@@ -50,3 +51,19 @@ def test_memory_is_handed_back_once_the_result_is_gone(monkeypatch):
     releases.clear()
     del batches
     assert releases == [True]
+
+
+def test_a_large_block_makes_no_second_copy_of_its_partners(monkeypatch):
+    monkeypatch.setattr(blocks, "UNPACKED_BYTES", 2**20, raising=False)
+    draw = np.random.default_rng(1)
+    users, items = draw.normal(size=(500, 40)), draw.normal(size=(50_000, 40))
+    block = user_block(users, items)
+    tracemalloc.start()
+    result = blocks.sweep_block(*block)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    rated = items.reshape(-1, *users.shape)
+    expected = users - 2 * ((np.vecdot(rated, users) - 3)[:, :, None] * rated).sum(0)
+    found = np.vstack([to_matrix(pack["factors"]) for pack in packs.opened(result["pack"])])
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+    assert peak_bytes < items.nbytes / 2
