@@ -66,7 +66,7 @@ def fit_implicit(
         for number in range(1, passes.at_most + 1):
             for side in SIDES:
                 sweep = Sweep([_Refit(rank, confidence, penalty, grams[side.other])], [side])
-                vectors = matrix.save(matrix.sweep(vectors, [sweep]), replacing=vectors)
+                vectors = matrix.advance(vectors, [sweep])
                 notes = Totals(vectors).of()
                 grams[side] = np.resize(notes["gram"], (rank, rank))
             objectives.append(notes["error"] + penalty * sum(map(np.trace, grams.values())))
