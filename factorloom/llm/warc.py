@@ -9,10 +9,9 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +61,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (system, path) = TaskContext.get(), _file_system(location)
+        task, (system, path) = TaskContext.get(), storage.arrow_location(location)
         rows = (row for batch in in_slices(batches, "payload") for row in batch.to_pylist())
         if (first := next(rows, None)) is None:
             return
@@ -90,7 +89,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            system, inside = _file_system(file)
+            system, inside = storage.arrow_location(file)
             with system.open_input_stream(inside, compression=None, buffer_size=2**20) as stream:
                 for record in read_records(stream):
                     if strict and record.problem:
@@ -183,11 +182,3 @@ def _record_row(file: str, record: Record) -> dict:
         "payload_digest": None if record.payload is None else digest_of(record.payload),
         "problem": record.problem,
     }
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI, and the path within it."""
-    parts = urlsplit(uri)
-    if parts.scheme == "file":
-        return fs.LocalFileSystem(), unquote(parts.path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +27,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, and the path within it."""
+    parts = urlsplit(uri)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem(), unquote(parts.path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def is_open_to_arrow(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow finds an existing folder. It knows fewer file systems than Spark does."""
+    try:
+        system, path = arrow_location(qualified(spark, folder))
+        return system.get_file_info(path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -6,7 +6,7 @@ import json
 import time
 import weakref
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import compress, pairwise
 
 import numpy as np
@@ -24,6 +24,8 @@ CELLS_PER_BATCH = 16384
 # Unpacking all of a block's partners at once is quickest, but holds their vectors a second time.
 UNPACKED_BYTES = 32 * 2**20
 
+Packs = Iterable[pa.RecordBatch]
+
 
 def fold_mask(folds: Sequence[int]) -> int:
     return sum(1 << fold for fold in set(folds))
@@ -67,6 +69,21 @@ def join_pieces(rows: pa.Table, sweep: Sweep) -> pa.Table:
     return update.result(rows)
 
 
+def sum_block(shelves: pa.Table, own: Packs, stripe: Packs, sweep: Sweep) -> pa.Table:
+    """A block's partial sums, given its home's ``own`` vectors and a ``stripe`` of partners."""
+    return _Sums(shelves, own, stripe, sweep).to_send(shelves["block"][0].as_py())
+
+
+def finish_block(
+    shelves: pa.Table, sent: pa.Table, own: Packs, stripe: Packs, sweep: Sweep
+) -> pa.Table:
+    """A home's new vectors, from the ratings that lie here and what its other blocks ``sent``."""
+    sums = _Sums(shelves, own, stripe, sweep)
+    sums.receive(sent)
+    sums.apply()
+    return sums.result(sent)
+
+
 def _is_among(folds: np.ndarray, wanted: Sequence[int]) -> np.ndarray:
     found = np.zeros(len(folds), bool)
     for fold in wanted:
@@ -139,10 +156,36 @@ class _Partners:
         return vectors
 
 
+class _Stripe:
+    """Like ``_Partners``, but picked from a stripe's packs, of which only one is held at a time."""
+
+    def __init__(self, ids: np.ndarray, stripe: Packs, sweep: Sweep):
+        self.ids, self._folds, n_found = ids, np.zeros(len(ids), np.int64), 0
+        self._models = {k: np.empty((len(ids), sweep.rules[k].width)) for k in sweep.active()}
+        for pack in stripe:
+            offered = pack["entity_id"].to_numpy()
+            at = np.searchsorted(ids[:-1], offered)
+            rows = np.flatnonzero(ids[at] == offered)
+            at, n_found = at[rows], n_found + len(rows)
+            self._folds[at] = pack["folds"].to_numpy()[rows]
+            models = sweep.per_rule(to_matrix(pack["factors"]).take(rows, axis=0))
+            for index, vectors in self._models.items():
+                vectors[at] = models[index]
+        if n_found != len(ids) or not self._folds.all():
+            raise _MissingOrDoubled
+
+    def select(self, split: Split, indexes: Sequence[int]) -> None:
+        self.is_trained = self._folds & fold_mask(split.train) != 0
+        self._selected = {index: self._models[index] for index in indexes}
+
+    def vectors(self, wanted: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        return self._selected, wanted
+
+
 class _Shelf:
     """A shelf's ratings as flat arrays, with the row of each owner's and each partner's vector."""
 
-    def __init__(self, shelf: lists.Shelf, update: _Update, partners: _Partners):
+    def __init__(self, shelf: lists.Shelf, update: _Update, partners: _Partners | _Stripe):
         self._shelf, self._update, self._partners = shelf, update, partners
         self._ids, self._sizes = shelf.owners["id"], shelf.owners["size"]
         self._rows = _positions(update.ids, self._ids)
@@ -256,11 +299,7 @@ class _Update:
             sums = pa.array(sums, pa.list_(pa.list_(pa.float64())))
             parts.append(rows.take([row]).append_column("sums", sums))
 
-        stamp = {"label": self._sweep.label, "noted_at": time.time()}
-        notes = list(filter(None, received["notes"].to_pylist()))
-        for (rule, name), value in self._notes.items():
-            values = np.ravel(value).tolist()
-            notes.append(json.dumps({**stamp, "rule": rule, "name": name, "values": values}))
+        notes = [*sorted(filter(None, received["notes"].to_pylist())), *self._note_lines()]
         homes = np.array([part["home"][0].as_py() for part in parts], np.int32)
         # What a block has received is still in use now. It is free once the result has been sent.
         weakref.finalize(homes, release_memory)
@@ -274,5 +313,81 @@ class _Update:
 
     def _accept(self, index: int, rows: Sequence[int], vectors: np.ndarray, notes: Notes) -> None:
         self.vectors[index][rows] = vectors
+        self._note(index, notes)
+
+    def _note(self, index: int, notes: Notes) -> None:
         for name, value in notes.items():
             self._notes[index, name] += value
+
+    def _note_lines(self) -> Iterator[str]:
+        stamp = {"label": self._sweep.label, "noted_at": time.time()}
+        for (rule, name), value in self._notes.items():
+            values = np.ravel(value).tolist()
+            yield json.dumps({**stamp, "rule": rule, "name": name, "values": values})
+
+
+class _Sums(_Update):
+    """A home's vectors with the sums over ``shelves``, which hold only a part of their ratings."""
+
+    def __init__(self, shelves: pa.Table, own: Packs, stripe: Packs, sweep: Sweep):
+        if not (own := list(own)):
+            raise _MissingOrDoubled
+        super().__init__(own, sweep)
+        del own
+        self._totals: dict[int, np.ndarray] = {}
+        if len(shelves):
+            partners = _Stripe(lists.partner_ids(shelves), stripe, sweep)
+            for split, indexes in sweep.by_split().items():
+                partners.select(split, indexes)
+                for shelf in lists.read(shelves):
+                    _Shelf(shelf, self, partners).teach(split)
+        # The sums of all ids meet at home, so a spread id needs no piece of its own.
+        self.spread.clear()
+
+    def learn(self, index: int, rows: np.ndarray, batch: Batch, whole: bool) -> None:
+        rule = self._sweep.rules[index]
+        with np.errstate(all="ignore"):
+            sums, notes = rule.condense(rule.gather(batch))
+            self._note(index, notes)
+        self._add_rows(index, rows, sums)
+
+    def to_send(self, source: int) -> pa.Table:
+        """The notes, and the sums that are not 0. Rows are named by their gaps, which compress."""
+        address = {"block": self._rows["home"][0].as_py(), "source": source}
+        sent = [{**address, "notes": "\n".join(self._note_lines())}]
+        while self._totals:
+            index, totals = self._totals.popitem()
+            n_parts = totals.nbytes // packs.PACK_BYTES + 1
+            for rows in filter(len, np.array_split(np.flatnonzero(totals.any(axis=1)), n_parts)):
+                gaps = pa.record_batch({"gap": np.diff(rows, prepend=0)})
+                part = packs.to_bytes(packs.with_factors(gaps, totals.take(rows, axis=0)))
+                sent.append({**address, "rule": index, "pack": part})
+        return pa.Table.from_pylist(sent, packs.SUMS)
+
+    def receive(self, sent: pa.Table) -> None:
+        """Add other blocks' sums in order of source, so that their arrival does not matter."""
+        sources, indexes = sent["source"].to_pylist(), sent["rule"].to_pylist()
+        parts = [row for row, index in enumerate(indexes) if index is not None]
+        for row in sorted(parts, key=sources.__getitem__):
+            (part,) = packs.opened([sent["pack"][row]])
+            rows = np.cumsum(part["gap"].to_numpy())
+            self._add_rows(indexes[row], rows, to_matrix(part["factors"]))
+
+    def apply(self) -> None:
+        """Update the trained vectors, once their sums are complete."""
+        if self.side not in (side.name for side in self._sweep.sides):
+            self.rest()
+        while self._totals:
+            index, totals = self._totals.popitem()
+            rule = self._sweep.rules[index]
+            trained = np.flatnonzero(self.folds & fold_mask(rule.split.train))
+            for rows in np.array_split(trained, totals.nbytes // packs.PACK_BYTES + 1):
+                with np.errstate(all="ignore"):
+                    updated = rule.update(self.side, self.vectors[index][rows], totals[rows])
+                    self._accept(index, rows, *updated)
+
+    def _add_rows(self, index: int, rows: np.ndarray, sums: np.ndarray) -> None:
+        if index not in self._totals:
+            self._totals[index] = np.zeros((len(self.ids), sums.shape[1]))
+        with np.errstate(all="ignore"):
+            self._totals[index][rows] += sums

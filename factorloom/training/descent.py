@@ -25,6 +25,7 @@ from factorloom.operators.gradients import capped_gain
 from factorloom.operators.ratings import Split, in_folds
 from factorloom.training.matrix import EVERYTHING, RatingMatrix, Totals, as_one_fold
 from factorloom.training.rules import Batch, Notes, Resting, Sweep, weighted_sum
+from factorloom.training.stripes import StripedMatrix
 
 log = logging.getLogger(__name__)
 
@@ -214,10 +215,13 @@ class GradientStep:
             sums += [batch.test.sum(1)]
         return np.column_stack(sums)
 
+    def condense(self, sums: np.ndarray) -> tuple[np.ndarray, Notes]:
+        needed, errors = sums[:, : self.width + 1], sums[:, self.width + 1 :].sum(0)
+        return needed, dict(zip(("squared_error", "test_error", "n_scored"), errors))
+
     def update(self, side: str, vectors: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, Notes]:
+        (sums, notes), weight = self.condense(sums), self.penalty.of(side)
         gradient, n_ratings = sums[:, : self.width], sums[:, self.width, None]
-        errors, weight = sums[:, self.width + 1 :].sum(0), self.penalty.of(side)
-        notes = dict(zip(("squared_error", "test_error", "n_scored"), errors))
         notes |= self.at_rest(side, vectors)
         step_size = self.step_size / n_ratings if self.per_rating else self.step_size
         return vectors - step_size * (gradient + 2 * weight * vectors), notes
@@ -295,7 +299,7 @@ def _prepared(
     splits, ranks = [t.split for t in trials], [t.options.rank for t in trials]
     if start and set(ranks) != {start.rank}:
         raise ValueError(f"the starting model has rank {start.rank}, but the options say {ranks}")
-    with RatingMatrix(ratings, splits, ranks, sides_per_sweep=2, known_to=start) as matrix:
+    with StripedMatrix(ratings, splits, ranks, sides_per_sweep=2, known_to=start) as matrix:
         n_test = {split: matrix.sizes[split].n_test for split in splits}
         tested = sorted({fold for split in splits for fold in split.test})
         if start and tested:

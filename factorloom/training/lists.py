@@ -8,6 +8,7 @@ on at once. A shelf's NumPy arrays are kept as bytes, which reach a task without
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -51,13 +52,25 @@ SHELVES = pa.schema(
 OCCURRENCES = "block int, entity_id long, own boolean, folds long"
 
 
-class Layout(NamedTuple):
+@dataclass(frozen=True)
+class Layout:
     """Where cells go. ``pieces`` says, by side and id, over how many blocks an id is spread."""
 
     blocks_per_side: int
     shelves_per_block: int
     pieces: dict[str, dict[int, int]]
 
+    def slots(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The home, counted from 0, and the shelf that each id hashes to."""
+        slots = scrambled(ids.view(np.uint64)) % (self.blocks_per_side * self.shelves_per_block)
+        return np.divmod(slots.astype(np.int32), self.shelves_per_block)
+
+    def blocks(
+        self, side: Side, homes: np.ndarray, partners: np.ndarray, salts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The blocks of cells whose owners have ``homes``. Cells of spread ids have ``salts``."""
+        return homes if salts is None else (homes + salts) % self.blocks_per_side
+
 
 def deal(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """The bundles of some ratings. Users' blocks are numbered from 0 up and items' from -1 down."""
@@ -149,12 +162,12 @@ def _placed(
     A spread id is salted over consecutive blocks. No salt could tell its equal ratings apart, so
     they become one cell with a ``weight``. All other cells have the weight 0.
     """
-    n_blocks, n_shelves, pieces = layout
+    n_shelves, pieces = layout.shelves_per_block, layout.pieces
     cells = ratings.select([side.key, side.other.key, "rating", "fold"])
     cells = cells.rename_columns(["owner", "partner", "rating", "fold"])
     owners, weights = cells["owner"].to_numpy(), np.zeros(len(cells), np.int32)
-    slots = scrambled(owners.view(np.uint64)) % (n_blocks * n_shelves)
-    blocks, shelves = np.divmod(slots.astype(np.int32), n_shelves)
+    homes, shelves = layout.slots(owners)
+    blocks = layout.blocks(side, homes, cells["partner"].to_numpy())
     kept = np.ones(len(cells), bool)
     if side.name in pieces:
         busy, n_pieces = np.array(sorted(pieces[side.name].items())).T
@@ -167,7 +180,7 @@ def _placed(
         kept[hot], weights[hot] = True, np.diff(order.firsts, append=len(order.cells))
         partners, values = (cells[x].to_numpy()[hot].view(np.uint64) for x in ("partner", "rating"))
         salts = scrambled(scrambled(partners) + values).view(np.int64) % n_pieces[which[hot]]
-        blocks[hot] = (blocks[hot] + salts) % n_blocks
+        blocks[hot] = layout.blocks(side, homes[hot], partners, salts)
         shelves[hot] = n_shelves + scrambled(partners) % n_shelves
     shelves = shelves.astype(np.min_scalar_type(2 * n_shelves))
     cells = cells.append_column("weight", pa.array(weights))

@@ -81,6 +81,7 @@ class Limits:
     vector_bytes_per_block: int = 256 * 2**20
     min_ratings_per_block: int = 20_000
     min_ratings_to_spread: int = 100_000
+    min_ratings_to_stripe: int = 1_000_000
     shuffle_bytes_between_saves: int = 2 * 2**30
 
     @classmethod
@@ -148,9 +149,9 @@ class RatingMatrix:
             sizes = split_sizes(ratings, distinct, self._limits.min_ratings_to_spread).collect()
             self.sizes: dict[Split, Row] = {distinct[row.split]: row for row in sizes}
             self._choose_layout(ratings, self.sizes[used], widths, sides_per_sweep)
-            pieces = self._pieces(self.sizes[used].busy)
-            self.spread_sides = set(pieces)
-            shelves = self._scratch.save(self._to_shelves(ratings, pieces), replacing=ratings)
+            self.layout = self._place(self.sizes[used].busy)
+            self.spread_sides = set(self.layout.pieces)
+            shelves = self._scratch.save(self._to_shelves(ratings, self.layout), replacing=ratings)
         with using(spark, SWEEPING):
             shelves = self._partitioned(shelves, "block")
             self.lists = shelves.sortWithinPartitions("block", "shelf").persist()
@@ -341,19 +342,18 @@ class RatingMatrix:
         width = sum(rule.width for rule in sweep.rules)
         return 8 * (width + 1) * self._copies_per_side * len(sweep.sides)
 
-    def _pieces(self, busy: Sequence[Row]) -> dict[str, dict[int, int]]:
-        """By side and id, into how many pieces of about an eighth of a block a busy id is cut."""
+    def _place(self, busy: Sequence[Row]) -> lists.Layout:
+        """Where the cells go. A busy id is cut into pieces of about an eighth of a block."""
         pieces: dict[str, dict[int, int]] = {}
         for side, entity_id, n_ratings in busy:
             if n_ratings > self._spread_above:
                 count = min(math.ceil(8 * n_ratings / self._block_size), self._blocks_per_side)
                 pieces.setdefault(side, {})[entity_id] = count
-        return pieces
+        per_block = math.ceil(self._block_size / CELLS_PER_SHELF)
+        return lists.Layout(self._blocks_per_side, per_block, pieces)
 
-    def _to_shelves(self, ratings: DataFrame, pieces: dict[str, dict[int, int]]) -> DataFrame:
+    def _to_shelves(self, ratings: DataFrame, layout: lists.Layout) -> DataFrame:
         """A row per shelf, built by one task per block."""
-        per_block = math.ceil(self._block_size / CELLS_PER_SHELF)
-        layout = lists.Layout(self._blocks_per_side, per_block, pieces)
         bundles = ratings.mapInArrow(lambda batches: lists.deal(batches, layout), BUNDLE_SCHEMA)
         by_block = bundles.repartitionById(2 * self._blocks_per_side, "block").groupBy("block")
         return by_block.applyInArrow(lists.shelve, from_arrow_schema(lists.SHELVES))

@@ -27,6 +27,11 @@ PACKS = pa.schema(
 PARCELS = pa.schema(
     {"block": pa.int32(), "own": pa.bool_(), "pack": pa.binary(), "notes": pa.string()}
 )
+# Partial sums of one ``rule`` on their way from the block ``source`` to their home ``block``.
+SUMS = pa.schema(
+    dict.fromkeys(("block", "source", "rule"), pa.int32())
+    | {"pack": pa.binary(), "notes": pa.string()}
+)
 UNPACKED = "entity_id long, home int, folds long, factors array<double>"
 PACK_BYTES = 2**20
 
@@ -61,6 +66,14 @@ def cut(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [rows.slice(first, size) for first in range(0, len(rows), size)]
 
 
+def pack_home(rows: pa.Table) -> pa.Table:
+    """The plain rows of one home as packs, in order of id."""
+    rows = pa.concat_batches(rows.to_batches()).sort_by("entity_id")
+    parts = [to_bytes(part) for part in cut(with_factors(rows, to_matrix(rows["factors"])))]
+    shared = {"home": rows["home"][0].as_py(), "notes": "", "is_piece": False}
+    return pa.Table.from_pylist([{**shared, "pack": part} for part in parts], PACKS)
+
+
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per vector in the packs."""
     for batch in batches:

@@ -39,7 +39,8 @@ class Rule(Protocol):
 
     A rule may also offer ``learn(batch)``, a quicker way to the result of ``gather`` and ``update``
     for entities whose ratings all lie in one batch, and ``at_rest(side, vectors)``, its notes on
-    the trained vectors of a side that the sweep leaves out.
+    the trained vectors of a side that the sweep leaves out. To work in stripes it must offer
+    ``condense(sums)``: the columns that ``update`` needs per entity, and notes for the others.
     """
 
     split: Split
