@@ -49,3 +49,8 @@ def test_folds_too_wide_to_share_a_sweep(ratings, configure, shuffled):
     configure({"spark.factorloom.vector_bytes_per_block": 2 * MODEL_BYTES})
     workflows.cross_validate(ratings, 3, OPTIONS, folds=[0, 1])
     assert 0.5 < max(shuffled) < 1.5 and len(shuffled) == 2 * (1 + OPTIONS.max_iter)
+
+
+def test_folds_that_share_a_sweep(ratings, shuffled):
+    workflows.cross_validate(ratings, 3, OPTIONS)
+    assert 0.5 < max(shuffled) / 3 < 1.5 and len(shuffled) == 1 + OPTIONS.max_iter
