@@ -1,5 +1,6 @@
 """However many blocks there are, a sweep of descent shuffles about one vector per id."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -54,3 +55,8 @@ def test_folds_too_wide_to_share_a_sweep(ratings, configure, shuffled):
 def test_folds_that_share_a_sweep(ratings, shuffled):
     workflows.cross_validate(ratings, 3, OPTIONS)
     assert 0.5 < max(shuffled) / 3 < 1.5 and len(shuffled) == 1 + OPTIONS.max_iter
+
+
+def test_a_random_start_with_each_step_saved_once(ratings, shuffled):
+    descent.train(ratings, replace(OPTIONS, save_every=1))
+    assert 0.5 < max(shuffled) < 1.5 and len(shuffled) == 1 + OPTIONS.max_iter
