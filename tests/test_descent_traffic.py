@@ -8,6 +8,7 @@ import pytest
 from factorloom.model import Penalty
 from factorloom.sources.storage import Scratch
 from factorloom.training import descent, matrix, workflows
+from factorloom.training.resumable import train_resumably
 
 OPTIONS = descent.Options(rank=20, penalty=Penalty(0.5, 0.25), scaling="busiest", max_iter=2)
 N_USERS, N_ITEMS = 500, 400
@@ -60,3 +61,11 @@ def test_folds_that_share_a_sweep(ratings, shuffled):
 def test_a_random_start_with_each_step_saved_once(ratings, shuffled):
     descent.train(ratings, replace(OPTIONS, save_every=1))
     assert 0.5 < max(shuffled) < 1.5 and len(shuffled) == 1 + OPTIONS.max_iter
+
+
+def test_a_resumed_run_equals_an_unbroken_one(ratings, shuffled, tmp_path):
+    train_resumably(ratings, str(tmp_path), OPTIONS, pause_after=1)
+    fits = train_resumably(ratings, str(tmp_path), OPTIONS)[0], descent.train(ratings, OPTIONS)
+    assert 0.5 < max(shuffled) < 1.5
+    resumed, unbroken = (sorted(fit.model.stacked().collect()) for fit in fits)
+    assert resumed == unbroken
