@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from factorloom.model import Penalty
+from factorloom.operators.ratings import Split
 from factorloom.sources.storage import Scratch
 from factorloom.training import descent, matrix, workflows
 from factorloom.training.resumable import train_resumably
@@ -69,3 +70,13 @@ def test_a_resumed_run_equals_an_unbroken_one(ratings, shuffled, tmp_path):
     assert 0.5 < max(shuffled) < 1.5
     resumed, unbroken = (sorted(fit.model.stacked().collect()) for fit in fits)
     assert resumed == unbroken
+
+
+def test_a_history_is_the_same_in_both_layouts(ratings, configure, shuffled):
+    trials = [descent.Trial(Split.holding_out(0, 3), OPTIONS)]
+    (striped,) = descent.run_trials(ratings, trials)
+    assert 0.5 < max(shuffled) < 1.5
+    configure({"spark.factorloom.min_ratings_to_stripe": 10**9})
+    (plain,) = descent.run_trials(ratings, trials)
+    for found, expected in zip(striped.history, plain.history, strict=True):
+        assert found[2:] == pytest.approx(expected[2:], rel=1e-12)
