@@ -10,6 +10,7 @@ from factorloom.operators.ratings import Split
 from factorloom.sources.storage import Scratch
 from factorloom.training import descent, matrix, workflows
 from factorloom.training.resumable import train_resumably
+from tests.helpers import assert_same_vectors, vectors_of
 
 OPTIONS = descent.Options(rank=20, penalty=Penalty(0.5, 0.25), scaling="busiest", max_iter=2)
 N_USERS, N_ITEMS = 500, 400
@@ -80,3 +81,12 @@ def test_a_history_is_the_same_in_both_layouts(ratings, configure, shuffled):
     (plain,) = descent.run_trials(ratings, trials)
     for found, expected in zip(striped.history, plain.history, strict=True):
         assert found[2:] == pytest.approx(expected[2:], rel=1e-12)
+
+
+def test_scaled_steps_count_the_ratings_of_all_stripes(ratings, configure, shuffled):
+    options = replace(OPTIONS, gain=0.05, scaling="own")
+    striped = vectors_of(descent.train(ratings, options).model.stacked())
+    assert 0.5 < max(shuffled) < 1.5
+    configure({"spark.factorloom.min_ratings_to_stripe": 10**9})
+    plain = vectors_of(descent.train(ratings, options).model.stacked())
+    assert_same_vectors(striped, plain, atol=1e-14)
