@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from factorloom.model import Penalty
+from factorloom.model import Model, Penalty
+from factorloom.operators.gradients import random_vectors
 from factorloom.operators.ratings import Split
 from factorloom.sources.storage import Scratch
 from factorloom.training import descent, matrix, workflows
@@ -90,3 +91,10 @@ def test_scaled_steps_count_the_ratings_of_all_stripes(ratings, configure, shuff
     configure({"spark.factorloom.min_ratings_to_stripe": 10**9})
     plain = vectors_of(descent.train(ratings, options).model.stacked())
     assert_same_vectors(striped, plain, atol=1e-14)
+
+
+def test_a_stored_start(ratings, shuffled):
+    start = Model.from_stacked(random_vectors(ratings, OPTIONS.rank), OPTIONS.rank)
+    start = replace(start, users=start.users.where("user_id > 0"))
+    model, _ = descent.train(ratings, OPTIONS, start)
+    assert 0.5 < shuffled[-1] < 1.5 and model.stacked().count() == N_USERS - 1 + N_ITEMS
