@@ -98,3 +98,9 @@ def test_a_stored_start(ratings, shuffled):
     start = replace(start, users=start.users.where("user_id > 0"))
     model, _ = descent.train(ratings, OPTIONS, start)
     assert 0.5 < shuffled[-1] < 1.5 and model.stacked().count() == N_USERS - 1 + N_ITEMS
+
+
+def test_no_sweep_is_made_after_convergence(ratings, shuffled):
+    _, run = descent.train(ratings, replace(OPTIONS, max_iter=5, epsilon=1e99))
+    assert run.stop == descent.Stop("converged", 2)
+    assert 0.5 < max(shuffled) < 1.5 and len(shuffled) == 1 + run.stop.steps
